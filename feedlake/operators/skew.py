@@ -1,0 +1,66 @@
+"""Joins that stay balanced when one key holds much of a table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from feedlake.session import shuffle_partitions
+
+# The most data that is ever copied to every executor.
+BROADCAST_BYTES = 64 * 2**20
+
+# A group smaller than this is never worth splitting.
+HOT_GROUP_ROWS = 2_000
+
+
+def split_count(rows: DataFrame) -> int:
+    """Into how many parts hot groups are cut: enough for each task to get several."""
+    return 4 * shuffle_partitions(rows.sparkSession)
+
+
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for membership in the largest groups, or None if no group is large.
+
+    At most ``split_count`` groups are named, so any other holds less than one such part of the
+    table. Groups are told apart by a hash: a collision only splits a group needlessly.
+    """
+    group = F.xxhash64(*keys)
+    sizes = rows.groupBy(group.alias("group")).count().where(F.col("count") >= HOT_GROUP_ROWS)
+    largest = sizes.orderBy(F.desc("count"), "group").take(split_count(rows))
+    return group.isin([row["group"] for row in largest]) if largest else None
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a table of numbers, dates and strings against ``BROADCAST_BYTES``."""
+    row_bytes = F.lit(32 + 8 * len(rows.columns))
+    for name, data_type in rows.dtypes:
+        if data_type == "string":
+            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    small: bool | None = None,
+) -> DataFrame:
+    """Inner or left join of possibly skewed ``rows`` to a ``lookup`` with one row per key.
+
+    A lookup that is measured to be small is broadcast; pass ``small`` if it was measured before.
+    Otherwise the rows of hot keys are scattered by their ``spread_by`` columns, which must vary
+    within a key, and only those keys' lookup rows are repeated to meet them.
+    """
+    if fits_broadcast(lookup) if small is None else small:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    is_hot = hot_groups(rows, on)
+    if is_hot is None:
+        return rows.join(lookup, list(on), how)
+    parts = split_count(rows)
+    salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(parts))).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, parts - 1).otherwise(0))
+    repeated = lookup.withColumn("_salt", F.explode(every_salt))
+    return rows.withColumn("_salt", salt).join(repeated, [*on, "_salt"], how).drop("_salt")
