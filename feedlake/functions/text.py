@@ -1,7 +1,9 @@
 """Cleaning text and extracting its tokens, keywords, entities and topic."""
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
+from string import ascii_lowercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,16 +11,19 @@ from pyspark.sql import functions as F
 from feedlake.functions.binding import let
 from feedlake.rules import DEFAULT_RULES, Rules
 
-_TOKEN = "[a-z0-9]{3,}"
+# Spelled out, a character class is one table lookup in Java; as ranges it is several times slower.
+_ALPHANUMERIC = ascii_lowercase + digits
+_TOKEN = f"[{_ALPHANUMERIC}]{{3,}}"
+_NOISE = rf"[^{_ALPHANUMERIC} \t\n\x0B\f\r]"
 
-# A whole word that is capitalised and has three letters or more, or is a two-letter acronym.
-_WORD_CHARACTER = r"[\p{L}\p{N}_]"
-_ENTITY = r"[A-Z](?:[A-Za-z]{2,}|[A-Z])"
+# A capital that starts a word, then two or more letters or one more capital, which end the word.
+# The look behind spans two units because a letter may take two in UTF-16.
+_ENTITY = r"[A-Z](?<![\p{L}\p{N}_]{1,2}.)(?:[A-Za-z]{2,}+|[A-Z])(?![\p{L}\p{N}_])"
 
 
 def clean_text(text: Column) -> Column:
     """Lowercase, blank out all but ASCII letters, digits and white space, and trim spaces."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^a-z0-9\s]", " "))
+    return F.trim(F.regexp_replace(F.lower(text), _NOISE, " "))
 
 
 def full_text(*parts: Column) -> Column:
@@ -33,46 +38,35 @@ def tokens(text: Column, rules: Rules = DEFAULT_RULES) -> Column:
 
 
 def token_counts(text: Column, rules: Rules = DEFAULT_RULES) -> Column:
-    """One ``(token, occurrences)`` per distinct token, in token order.
+    """One ``(token, occurrences)`` per distinct token, in token order."""
 
-    Counting is done within the row, by measuring the runs in its sorted tokens: it needs no
-    shuffle and takes n log n steps however long the text is.
-    """
+    def counted(token: Column, occurrences: Column) -> Column:
+        return F.struct(token.alias("token"), occurrences.alias("occurrences"))
+
+    return let(F.sort_array(tokens(text, rules)), lambda words: _runs(words, counted))
 
-    def runs(words: Column) -> Column:
-        offsets = F.sequence(F.lit(0), F.array_size(words))
-        edges = F.filter(offsets, lambda at: ~F.get(words, at).eqNullSafe(F.get(words, at - 1)))
 
-        def measure(edges: Column) -> Column:
-            starts = F.array_remove(edges, F.array_size(words))
-            return F.transform(
-                starts,
-                lambda start, run: F.struct(
-                    words[start].alias("token"), (edges[run + 1] - start).alias("occurrences")
-                ),
-            )
+def keywords(text: Column, rules: Rules = DEFAULT_RULES) -> Column:
+    """The most frequent tokens, ties in token order; null if the text has none.
 
-        return let(edges, measure)
+    Only the few tokens that repeat are counted and ranked. The others follow as they are sorted.
+    """
 
-    return let(F.sort_array(tokens(text, rules)), runs)
+    def by_frequency(repeats: Column) -> Column:
+        runs = _runs(repeats, lambda token, length: F.struct(-length, token.alias("token")))
+        return F.sort_array(runs)["token"]
 
+    def leading(words: Column) -> Column:
+        repeats = F.filter(words, lambda word, place: word == F.get(words, place - 1))
+        ranked = F.array_union(let(repeats, by_frequency), words)
+        return F.when(F.size(words) > 0, F.slice(ranked, 1, rules.keywords_per_item))
 
-def keywords(text: Column, rules: Rules = DEFAULT_RULES) -> Column:
-    """The most frequent tokens, ties in token order; null if the text has none."""
-    ranked = F.sort_array(
-        F.transform(
-            token_counts(text, rules),
-            lambda count: F.struct(-count["occurrences"], count["token"].alias("token")),
-        )
-    )
-    leading = F.slice(ranked, 1, rules.keywords_per_item)["token"]
-    return let(leading, lambda words: F.when(F.size(words) > 0, words))
+    return let(F.sort_array(tokens(text, rules)), leading)
 
 
 def entities(title: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """The first distinct capitalised words and acronyms, in order; empty if there are none."""
-    words = F.regexp_extract_all(F.coalesce(title, F.lit("")), F.lit(f"{_WORD_CHARACTER}+"), 0)
-    named = F.filter(words, lambda word: word.rlike(rf"^{_ENTITY}\z"))
+    named = F.regexp_extract_all(F.coalesce(title, F.lit("")), F.lit(_ENTITY), 0)
     return F.slice(F.array_distinct(named), 1, rules.entities_per_item)
 
 
@@ -85,3 +79,20 @@ def topic(title: Column, rules: Rules = DEFAULT_RULES) -> Column:
         if words
     ]
     return F.coalesce(*matches, F.lit(rules.default_topic))
+
+
+def _runs(words: Column, describe: Callable[[Column, Column], Column]) -> Column:
+    """Describe each run of equal words in a sorted array by its word and its length.
+
+    This counts within the row, without a shuffle, in linear time however long the text is.
+    """
+    end = F.array_size(words)
+
+    def is_border(place: Column) -> Column:
+        return ~F.get(words, place).eqNullSafe(F.get(words, place - 1))
+
+    def measure(borders: Column) -> Column:
+        starts = F.array_remove(borders, end)
+        return F.transform(starts, lambda at, run: describe(words[at], borders[run + 1] - at))
+
+    return let(F.filter(F.sequence(F.lit(0), end), is_border), measure)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.text import tokens
 from feedlake.operators.enrich import item_text
+from feedlake.operators.tables import union_all
 from feedlake.rules import DEFAULT_RULES, Rules
 from feedlake.sources.scratch import materialize
 
@@ -38,17 +39,15 @@ def discover_themes(
         theme, leading = F.lit(None).cast("int"), F.lit(None).cast("array<string>")
         return texts.select(*kept, theme.alias("theme"), leading.alias("theme_words"))
 
-    vocabulary = list(weights)
-    vectors = _unit_vectors(texts, weights)
-    has_words = F.exists("words", lambda word: word.isin(vocabulary))
-    clustering = KMeans(k=themes, predictionCol="cluster", distanceMeasure="cosine", seed=_SEED)
+    vectors = materialize(_unit_vectors(texts, weights).select(*kept, "features"), "vectors")
+    has_words = F.size(F.unwrap_udt("features")["values"]) > 0
+    clustering = KMeans(k=themes, predictionCol="theme", distanceMeasure="cosine", seed=_SEED)
     model = clustering.fit(vectors.where(has_words))
 
-    leading = F.lit(_leading_words(model, vocabulary, words_per_theme))
-    themed = model.transform(vectors.where(has_words)).select(
-        *kept, F.col("cluster").alias("theme"), leading[F.col("cluster")].alias("theme_words")
-    )
-    return themed.unionByName(texts.where(~has_words).select(*kept), allowMissingColumns=True)
+    leading = F.lit(_leading_words(model, list(weights), words_per_theme))
+    themed = model.transform(vectors.where(has_words))
+    themed = themed.withColumn("theme_words", leading[F.col("theme")])
+    return union_all([themed, vectors.where(~has_words)]).drop("features")
 
 
 def _word_weights(texts: DataFrame, max_item_share: float) -> dict[str, float]:

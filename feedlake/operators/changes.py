@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedlake.operators.ordered import max_before, rows_before, scan_groups
 from feedlake.operators.pages import ARRIVAL_ORDER, CRAWL, valid_entries
+from feedlake.operators.skew import hot_groups
 from feedlake.operators.tables import union_all
 from feedlake.schemas import ENDPOINTS, STATE_KEY
 
@@ -28,15 +29,14 @@ def classify_changes(entries: DataFrame, state: DataFrame) -> DataFrame:
         union_all([entries, state.select(*STATE_KEY, "updated_at")]),
         STATE_KEY,
         ARRIVAL_ORDER,
+        hot_groups(entries, STATE_KEY),
         times_seen=rows_before(),
         newest_seen=max_before(F.col("updated_at")),
     )
     updated_at, newest_seen = F.col("updated_at"), F.col("newest_seen")
-    decision = (
-        F.when(F.col("times_seen") == 0, "new")
-        .when(updated_at.isNotNull() & (newest_seen.isNull() | (updated_at > newest_seen)), "updated")
-        .otherwise("skipped")
-    )
+    is_newer = updated_at.isNotNull() & (newest_seen.isNull() | (updated_at > newest_seen))
+    is_new = F.col("times_seen") == 0
+    decision = F.when(is_new, "new").when(is_newer, "updated").otherwise("skipped")
     fetched = sightings.where(F.col("page_id").isNotNull())
     return fetched.select(*entries.columns, decision.alias("decision"))
 

@@ -8,7 +8,7 @@ from feedlake.functions.json_text import parse_object
 from feedlake.operators.graphs import follow_chains
 from feedlake.operators.ordered import with_blocks
 from feedlake.operators.pages import CRAWL
-from feedlake.operators.skew import join_lookup
+from feedlake.operators.skew import hot_groups, join_lookup
 from feedlake.operators.tables import union_all
 from feedlake.sources.scratch import materialize
 
@@ -58,12 +58,13 @@ def _stretches(standing: DataFrame) -> DataFrame:
     """Contract pages that arrived in link order and can only be entered at the first of them.
 
     An orderly crawl shrinks to a few stretches, each named by its first page as ``node``, so
-    little is left to follow link by link. Stretches end at block borders, which keeps the longest
+    little is left to follow link by link. Stretches end at block borders, which keeps a very long
     crawl spread over many tasks.
     """
     links_to = standing.groupBy(*CRAWL, F.col("next_url").alias("url")).count()
     junctions = links_to.where(F.col("count") > 1)
-    placed = with_blocks(standing, F.col("page_id"), "block").join(junctions, [*CRAWL, "url"], "left")
+    blocked = with_blocks(standing, hot_groups(standing, CRAWL), "page_id", "block")
+    placed = blocked.join(junctions, [*CRAWL, "url"], "left")
 
     arrival = Window.partitionBy(*CRAWL, "block").orderBy("page_id")
     is_first = F.col("page_no") == 1

@@ -21,14 +21,12 @@ NATURAL_KEYS = {
 def date_members(*tables: DataFrame) -> DataFrame:
     """The distinct publication days of the tables. Gaps between them are not filled."""
     day = F.col("published_date")
-    return (
-        _pool(tables, ["published_date"]).select(
-            date_key(day).alias("date_key"),
-            day.alias("date"),
-            F.year(day).alias("year"),
-            F.month(day).alias("month"),
-            F.dayofmonth(day).alias("day"),
-        )
+    return _pool(tables, ["published_date"]).select(
+        date_key(day).alias("date_key"),
+        day.alias("date"),
+        F.year(day).alias("year"),
+        F.month(day).alias("month"),
+        F.dayofmonth(day).alias("day"),
     )
 
 
@@ -42,6 +40,15 @@ def source_members(*tables: DataFrame) -> DataFrame:
     return _pool(tables, NATURAL_KEYS["dim_source"])
 
 
+def all_members(content: DataFrame, *trends: DataFrame) -> dict[str, DataFrame]:
+    """The members that enriched items and any daily trends give each of the three dimensions."""
+    return {
+        "dim_date": date_members(content, *trends),
+        "dim_topic": topic_members(content, *trends),
+        "dim_source": source_members(content),
+    }
+
+
 def is_topic(name: Column) -> Column:
     """Whether a name can be a member of the topic dimension; never null."""
     return name.isNotNull() & name.rlike(r"(?U)\S")
@@ -53,19 +60,18 @@ def highest_key(key: str, *tables: DataFrame) -> Column:
     return keys.agg(F.greatest(F.max(key), F.lit(0))).scalar()
 
 
-def with_new_keys(rows: DataFrame, identity: Sequence[str], key: str, above: Column) -> DataFrame:
-    """Give each distinct ``identity`` its own ``key``, greater than ``above``.
+def fill_keys(rows: DataFrame, identity: Sequence[str], key: str, above: Column) -> DataFrame:
+    """Give each row whose ``key`` is null a key of its own, greater than ``above``.
 
-    Rows are hashed into stripes that number themselves independently and interleave, so no task
-    sees them all and only few numbers are skipped. Keys depend on the rows alone, not on which
-    task got them, so a task that is run again hands out the same ones.
+    Rows are hashed by their distinct ``identity`` into stripes that number themselves
+    independently and interleave, so no task sees them all and only few numbers are skipped. Keys
+    do not depend on which task got a row, so a task that is run again hands out the same ones.
     """
     stripes = split_count(rows)
     stripe = F.pmod(F.xxhash64(*identity), F.lit(stripes))
-    place = F.row_number().over(Window.partitionBy(stripe).orderBy(*identity)).cast("long")
-    return rows.withColumn(key, (place - 1) * stripes + stripe + 1).withColumn(
-        key, F.col(key) + above
-    )
+    place = F.row_number().over(Window.partitionBy(stripe, F.isnull(key)).orderBy(*identity))
+    numbered = rows.withColumn("_number", (place.cast("long") - 1) * stripes + stripe + 1)
+    return numbered.withColumn(key, F.coalesce(key, above + F.col("_number"))).drop("_number")
 
 
 def merge_dimension(
@@ -77,13 +83,18 @@ def merge_dimension(
     also avoid those in ``facts``, or a new member could inherit facts whose own member is lost.
     """
     key, natural_key = DIMENSION_KEYS[name], NATURAL_KEYS[name]
-    incoming = members.select(*natural_key, F.lit("updated").alias("action"))
-    held = stored.join(incoming, natural_key, "left").fillna({"action": "kept"})
-    absent = members.join(stored, natural_key, "left_anti")
     if key not in natural_key:
-        absent = with_new_keys(absent, natural_key, key, highest_key(key, stored, *facts))
-    merged = held.unionByName(absent.withColumn("action", F.lit("inserted")))
-    return merged.select(*stored.columns, "action")
+        members = members.withColumn(key, F.lit(None).cast("long"))
+    row, old, new = F.struct(*stored.columns), F.col("old"), F.col("new")
+    both = stored.select(*natural_key, row.alias("old")).join(
+        members.select(*natural_key, row.alias("new")), natural_key, "full"
+    )
+    action = F.when(old.isNull(), "inserted").when(new.isNull(), "kept").otherwise("updated")
+    member = F.coalesce(old, new)
+    merged = both.select(*(member[c].alias(c) for c in stored.columns), action.alias("action"))
+    if key in natural_key:
+        return merged
+    return fill_keys(merged, natural_key, key, highest_key(key, stored, *facts))
 
 
 def with_member_keys(

@@ -9,13 +9,15 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 from feedlake.functions.times import parse_instant
 from feedlake.operators.tables import union_all
 
+TIME_TEXTS = ("published_at", "updated_at")
+
 # The field that stands for an element when a list holds objects rather than bare strings.
 LIST_VALUE_FIELDS = {"authors": "name", "events": "event_id", "launches": "launch_id"}
 
 
 def union_endpoints(tables: Iterable[DataFrame]) -> DataFrame:
     """Pool silver tables with every column of each; nested columns become JSON text."""
-    return union_all(with_instants(nested_to_json(table)) for table in tables)
+    return with_instants(union_all(map(nested_to_json, tables)), *TIME_TEXTS)
 
 
 def union_with_lists(tables: Iterable[DataFrame]) -> DataFrame:
@@ -26,7 +28,7 @@ def union_with_lists(tables: Iterable[DataFrame]) -> DataFrame:
         lists = {name: _list_values(name, types.get(name)) for name in LIST_VALUE_FIELDS}
         return nested_to_json(table.withColumns(lists), keep=lists)
 
-    return union_all(with_instants(flatten(table)) for table in tables)
+    return with_instants(union_all(map(flatten, tables)), *TIME_TEXTS)
 
 
 def nested_to_json(table: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
@@ -36,16 +38,16 @@ def nested_to_json(table: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     return table.withColumns({name: F.to_json(name) for name in names.difference(keep)})
 
 
-def with_instants(table: DataFrame) -> DataFrame:
-    """Add ``published_at_ts`` and ``updated_at_ts`` where a table has only the time text."""
+def with_instants(table: DataFrame, *texts: str) -> DataFrame:
+    """Add ``<name>_ts`` for each time text, reading the text only where a row has no instant."""
     present = table.columns
-    return table.withColumns(
-        {
-            f"{name}_ts": parse_instant(F.col(name))
-            for name in ("published_at", "updated_at")
-            if name in present and f"{name}_ts" not in present
-        }
-    )
+
+    def instant(name: str) -> Column:
+        stored = [F.col(f"{name}_ts")] if f"{name}_ts" in present else []
+        read = [parse_instant(F.col(name))] if name in present or not stored else []
+        return F.coalesce(*stored, *read)
+
+    return table.withColumns({f"{name}_ts": instant(name) for name in texts})
 
 
 def _list_values(name: str, data_type: DataType | None) -> Column:

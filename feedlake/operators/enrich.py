@@ -16,7 +16,9 @@ def item_text() -> Column:
 
 def with_time_buckets(items: DataFrame) -> DataFrame:
     """Add the publication instant, if absent, and its UTC day and month."""
-    dated = with_instants(items).withColumn("published_date", utc_date(F.col("published_at_ts")))
+    if "published_at_ts" not in items.columns:
+        items = with_instants(items, "published_at")
+    dated = items.withColumn("published_date", utc_date(F.col("published_at_ts")))
     return dated.withColumn("published_month_str", month_label(F.col("published_date")))
 
 

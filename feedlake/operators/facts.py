@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.times import date_key
-from feedlake.operators.dimensions import highest_key, is_topic, with_member_keys, with_new_keys
+from feedlake.operators.dimensions import fill_keys, highest_key, is_topic, with_member_keys
 from feedlake.schemas import FACT_KEY, STAR, TREND_KEY
 
 # Gold columns without a value in which a row gives no fact, in the order they are reported.
@@ -56,24 +56,23 @@ def trend_facts(trends: DataFrame, dim_topic: DataFrame) -> DataFrame:
     return with_member_keys(facts, "dim_topic", dim_topic, ["date_key"]).drop("topic_name")
 
 
-def with_content_keys(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Give incoming facts, one per item, their stored ``content_key`` or a new one.
+def with_content_keys(stored: DataFrame, incoming: DataFrame, above: Column) -> DataFrame:
+    """Give incoming facts, one per item, their stored ``content_key`` or a new one over ``above``.
 
     Keys are settled on the key columns alone, so the texts pass through a single join.
     """
-    items = incoming.select(*FACT_KEY)
     stored_keys = stored.select(*FACT_KEY, "content_key")
-    matched = stored_keys.join(items, FACT_KEY, "left_semi")
-    unseen = items.join(matched, FACT_KEY, "left_anti")
-    fresh = with_new_keys(unseen, FACT_KEY, "content_key", highest_key("content_key", stored))
-    keys = _marked(matched, "updated").unionByName(_marked(fresh, "inserted"))
+    items = incoming.select(*FACT_KEY).join(stored_keys, FACT_KEY, "left")
+    action = F.when(F.isnull("content_key"), "inserted").otherwise("updated")
+    keys = fill_keys(items.withColumn("action", action), FACT_KEY, "content_key", above)
     return incoming.join(keys, FACT_KEY).select(*STAR["fact_content"].names, "action")
 
 
 def upsert_content(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Overwrite matching facts, nulls included, and insert the rest. No stored key changes."""
     untouched = stored.join(incoming.select(*FACT_KEY), FACT_KEY, "left_anti")
-    return with_content_keys(stored, incoming).unionByName(_marked(untouched, "kept"))
+    keyed = with_content_keys(stored, incoming, highest_key("content_key", stored))
+    return keyed.unionByName(untouched.withColumn("action", F.lit("kept")))
 
 
 def upsert_trends(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -111,7 +110,3 @@ def _reject_reason(essentials: list[str]) -> Column:
         return ~is_topic(F.col(name)) if name == "topic" else F.isnull(name)
 
     return F.coalesce(*(F.when(is_missing(name), f"no_{name}") for name in essentials))
-
-
-def _marked(rows: DataFrame, action: str) -> DataFrame:
-    return rows.withColumn("action", F.lit(action))

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedlake.operators.skew import fits_broadcast, join_lookup
@@ -62,7 +62,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     its weights, or evenly to all nodes if it has no edges, so the scores always sum to 1.
     """
     nodes = cut_lineage(nodes.select("node"))
-    node_count = max(nodes.count(), 1)
+    node_count = nodes.count()
+    if not node_count:
+        return nodes.withColumn("score", F.lit(0.0))
     attach = partial(join_lookup, on=["node"], spread_by=["target"], small=fits_broadcast(nodes))
     weights = edges.groupBy("node").agg(F.sum("weight").alias("total"))
     shares = attach(edges, weights).select(
@@ -74,10 +76,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     scores = nodes.withColumn("score", F.lit(1 / node_count))
     for _ in range(iterations):
         flows = attach(shares, scores).groupBy(F.col("target").alias("node"))
-        inflows = cut_lineage(flows.agg(F.sum(F.col("score") * F.col("share")).alias("inflow")))
+        inflows = flows.agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
+        flowed = Observation()
+        inflows = cut_lineage(inflows.observe(flowed, F.sum("inflow").alias("total")))
         # Whatever did not flow along an edge is shared by all nodes.
-        remainder = 1 - inflows.agg(F.sum("inflow")).scalar()
-        scores = inflows.select("node", (F.col("inflow") + remainder / node_count).alias("score"))
+        even_share = (1 - flowed.get["total"]) / node_count
+        scores = inflows.select("node", (F.col("inflow") + even_share).alias("score"))
     return scores
 
 

@@ -12,9 +12,9 @@ from feedlake.functions.binding import with_column_once
 from feedlake.functions.identity import IDENTITY_FIELDS, identity_fault, parse_id
 from feedlake.functions.json_text import list_field_json, parse_object
 from feedlake.functions.times import utc_date
-from feedlake.operators.endpoints import with_instants
+from feedlake.operators.endpoints import TIME_TEXTS, with_instants
 
-TEXT_FIELDS = ("title", "summary", "news_site", "url", "published_at", "updated_at")
+TEXT_FIELDS = ("title", "summary", "news_site", "url", *TIME_TEXTS)
 LIST_FIELDS = ("authors", "events", "launches")
 
 
@@ -42,7 +42,7 @@ def silver_rows(lines: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame
         *(list_field_json(F.col("line"), name, item[name]).alias(name) for name in LIST_FIELDS),
     )
     published = utc_date(F.col("published_at_ts"))
-    return with_instants(typed).withColumns(
+    return with_instants(typed, *TIME_TEXTS).withColumns(
         {"published_year": F.year(published), "published_month": F.month(published)}
     )
 

@@ -8,7 +8,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedlake.operators.skew import hot_groups, split_count
+from feedlake.operators.skew import split_count
 
 
 @dataclass(frozen=True)
@@ -61,21 +61,20 @@ def next_row(*columns: str) -> Scan:
 
 
 def scan_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], is_hot: Column | None, **scans: Scan
 ) -> DataFrame:
     """Add one column per scan, over the groups of the non-null ``keys`` in a strict ``order``.
 
-    Ordinary groups go through one window. Hot ones are cut into blocks at quantiles of the first
-    order column, a number or a timestamp; each block is scanned by its own task and learns about
-    the others from one total per block. ``rows`` is read more than once.
+    Ordinary groups go through one window. The ``hot_groups`` are cut into blocks along the first
+    order column; each block is scanned by its own task and learns about the others from one total
+    per block. If there are any, ``rows`` is read three times.
     """
-    is_hot = hot_groups(rows, keys)
     if is_hot is None:
         group = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: s.over(s.value, group) for name, s in scans.items()})
 
     block_keys = [*keys, "_block"]
-    blocked = with_blocks(rows, F.when(is_hot, F.col(order[0])), "_block")
+    blocked = with_blocks(rows, is_hot, order[0], "_block")
     totals = (
         blocked.where(is_hot)
         .groupBy(*block_keys)
@@ -93,11 +92,17 @@ def scan_groups(
     return joined.select(*rows.columns, *results)
 
 
-def with_blocks(rows: DataFrame, position: Column, name: str) -> DataFrame:
-    """Number equally full ranges of ``position`` in rising order; nulls come first, as -1."""
-    placed = rows.withColumn("_position", position.cast("double"))
+def with_blocks(rows: DataFrame, is_hot: Column | None, position: str, name: str) -> DataFrame:
+    """Number equally full ranges of the hot rows' ``position``, a number or a timestamp.
+
+    Blocks rise with the position. Other rows, and those without a position, are in block -1.
+    """
+    if is_hot is None:
+        return rows.withColumn(name, F.lit(-1))
+    placed = rows.withColumn("_position", F.when(is_hot, F.col(position).cast("double")))
     parts = split_count(rows)
-    cuts = placed.approxQuantile("_position", [k / parts for k in range(1, parts)], 0.25 / parts)
+    shares = [part / parts for part in range(1, parts)]
+    cuts = placed.where(is_hot).approxQuantile("_position", shares, 0.25 / parts)
     splits = [-inf, *sorted(set(cuts or [0.0])), inf]
     bucketed = Bucketizer(splits=splits, inputCol="_position", outputCol=name).transform(placed)
     block = F.coalesce(F.col(name).cast("int"), F.lit(-1))

@@ -59,7 +59,8 @@ def ingest_lags(silver: DataFrame) -> DataFrame:
     day_end = (F.unix_date("landed").cast("long") + 1) * SECONDS_PER_DAY
     # A started second of the publication time is not a whole second of lag.
     published = F.unix_seconds(F.col("published_at_ts") + F.expr("INTERVAL 999999 MICROSECONDS"))
-    lags = with_instants(items).withColumn("lag", day_end - published).dropna(subset="lag")
+    lags = with_instants(items, "published_at").withColumn("lag", day_end - published)
+    lags = lags.dropna(subset="lag")
     quantiles = F.percentile_approx("lag", list(_LAG_QUANTILES.values()), _RANK_ACCURACY)
     return lags.groupBy("news_site", "content_type").agg(
         F.count("*").alias("items"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.text import topic
 from feedlake.operators.ordered import next_row, previous_row, rows_before, scan_groups
+from feedlake.operators.skew import hot_groups
 from feedlake.rules import DEFAULT_RULES, Rules
 from feedlake.schemas import ITEM_KEY
 
@@ -66,6 +67,7 @@ def version_history(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         versions.withColumn("topic", topic(F.col("title"), rules)),
         ITEM_KEY,
         ["updated_at_ts"],
+        hot_groups(silver, ITEM_KEY),
         earlier=rows_before(),
         before=previous_row(*compared),
         after=next_row("updated_at_ts"),

@@ -30,7 +30,7 @@ def run_snapshot(
     is_newer = F.isnull("held") | (F.col("fetch_id") > F.col("held"))
     newer = fetched.join(held, "ingestion_date", "left").where(is_newer).drop("held")
     # Every date is a file of its own, so the work is in the number of files, not in their size.
-    spread = newer.repartition(shuffle_partitions(spark), "ingestion_date")
+    spread = newer.repartition(shuffle_partitions(spark))
     files.replace_partitions(spread, snapshots, ["ingestion_date"])
     log_event("snapshot_finished", snapshots=snapshots)
 

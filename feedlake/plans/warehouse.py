@@ -42,12 +42,8 @@ def load_tables(
     """
     content = require_columns(content, CONTENT_COLUMNS, CONTENT)
     trends = require_columns(trends, TREND_ESSENTIALS, "trends_daily")
-    staged = stage_dimensions(
-        warehouse,
-        dim_date=dimensions.date_members(content, trends),
-        dim_topic=dimensions.topic_members(content, trends),
-        dim_source=dimensions.source_members(content),
-    )
+    stored = warehouse.star()
+    staged = stage_dimensions(warehouse, **dimensions.all_members(content, trends))
     staged["fact_content"], staged["fact_trends_daily"], *_ = run_together(
         warehouse.spark,
         [
@@ -60,7 +56,7 @@ def load_tables(
     check_loaded_rows(staged)
     warehouse.publish()
     log_event("warehouse_loaded", warehouse=warehouse.root, version=warehouse.version)
-    return _load_summary(staged)
+    return _load_summary(stored, staged)
 
 
 def stage_dimensions(warehouse: Warehouse, **members: DataFrame) -> dict[str, DataFrame]:
@@ -160,18 +156,20 @@ def _loaded(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("action") != "kept")
 
 
-def _load_summary(staged: Mapping[str, DataFrame]) -> DataFrame:
-    spark = staged["dim_date"].sparkSession
-    every_table = spark.range(1).select(F.explode(F.lit(list(STAR))).alias("table_name"))
-    actions = [t.select(F.lit(name).alias("table_name"), "action") for name, t in staged.items()]
-    action = F.col("action")
+def _load_summary(stored: Mapping[str, DataFrame], staged: Mapping[str, DataFrame]) -> DataFrame:
+    spark = stored["dim_date"].sparkSession
+    rows = [spark.range(1).select(F.explode(F.lit(list(STAR))).alias("table_name"))]
+    for name in STAR:
+        table_name = F.lit(name).alias("table_name")
+        rows.append(stored[name].select(table_name, F.lit(True).alias("was_stored")))
+        rows.append(staged[name].select(table_name, "action"))
     return (
-        union_all([every_table, *actions])
+        union_all(rows)
         .groupBy("table_name")
         .agg(
-            F.count_if(action != "inserted").alias("rows_before"),
-            F.count_if(action == "inserted").alias("inserted"),
-            F.count_if(action == "updated").alias("matched"),
-            F.count(action).alias("rows_after"),
+            F.count("was_stored").alias("rows_before"),
+            F.count_if(F.col("action") == "inserted").alias("inserted"),
+            F.count_if(F.col("action") == "updated").alias("matched"),
+            F.count("action").alias("rows_after"),
         )
     )

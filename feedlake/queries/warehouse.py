@@ -1,12 +1,12 @@
 """Loading and maintaining the star schema, as a whole and one table at a time."""
 
-import uuid
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.errors import ConfigurationError
-from feedlake.operators.dimensions import date_members, source_members, topic_members
+from feedlake.operators.dimensions import all_members, date_members, source_members, topic_members
 from feedlake.operators.enrich import enrich, with_time_buckets
 from feedlake.operators.facts import CONTENT_COLUMNS, CONTENT_ESSENTIALS
 from feedlake.operators.reports import with_member_names
@@ -16,7 +16,7 @@ from feedlake.plans.export import export_warehouse
 from feedlake.plans.gold import refresh_gold
 from feedlake.queries.dataset import Dataset
 from feedlake.session import runs_in_one_process
-from feedlake.sources.database import Database
+from feedlake.sources.database import Database, trial_database
 from feedlake.sources.scratch import materialize
 from feedlake.sources.warehouse import Warehouse
 
@@ -75,12 +75,7 @@ def upsert_fact_content(spark: SparkSession, data_dir: str) -> DataFrame:
     star = data.restore_warehouse(data.new_lake(), *CONTENT_STAR)
     items = enrich(data.items("published_at", "news_site", "title", "summary"))
     content = materialize(items.select(*CONTENT_COLUMNS), "content")
-    loads.stage_dimensions(
-        star,
-        dim_date=date_members(content),
-        dim_topic=topic_members(content),
-        dim_source=source_members(content),
-    )
+    loads.stage_dimensions(star, **all_members(content))
     facts = loads.stage_content_facts(star, content)
     star.publish()
     named = with_member_names(facts, star.table("dim_topic"), star.table("dim_source"))
@@ -130,17 +125,17 @@ def reclassify_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the star into the database that ``spark.feedlake.jdbc.url`` names.
 
-    A local session may leave that unset, and gets the in-memory Derby that ships with Spark. No
+    A local session may leave that unset to try the export on a database inside its own JVM. No
     other process can see such a database, so a cluster needs a real one.
     """
     url = spark.conf.get(DATABASE_SETTING, None)
     if not url and not runs_in_one_process(spark):
         raise ConfigurationError(f"set {DATABASE_SETTING} to a database that executors can reach")
-    database = Database(url or f"jdbc:derby:memory:star{uuid.uuid4().hex};create=true")
     data = Dataset(spark, data_dir)
     lake = data.new_lake()
     data.restore_warehouse(lake)
-    return export_warehouse(spark, lake.warehouse, database)
+    with nullcontext(Database(url)) if url else trial_database(spark) as database:
+        return export_warehouse(spark, lake.warehouse, database)
 
 
 def _days_and_topics(data: Dataset) -> tuple[DataFrame, DataFrame]:

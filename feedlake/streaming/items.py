@@ -98,14 +98,13 @@ def start_fact_stream(
     """
 
     def apply_batch(star: Warehouse, content: DataFrame) -> None:
-        stage_dimensions(
-            star,
-            dim_date=dimensions.date_members(content),
-            dim_topic=dimensions.topic_members(content),
-            dim_source=dimensions.source_members(content),
-        )
-        incoming = incoming_content_facts(star, content)
-        star.patch("fact_content", with_content_keys(star.table("fact_content"), incoming), FACT_KEY)
+        stage_dimensions(star, **dimensions.all_members(content))
+        stored = star.table("fact_content")
+        # The small batch is matched against the stored keys where they lie, without a shuffle.
+        matched = stored.join(content.select(*ITEM_KEY).toDF(*FACT_KEY), FACT_KEY, "left_semi")
+        above = dimensions.highest_key("content_key", stored)
+        facts = with_content_keys(matched, incoming_content_facts(star, content), above)
+        star.patch("fact_content", facts, FACT_KEY)
 
     rows = silver_rows(Bronze(spark, bronze).stream(pace.files_per_batch))
     complete = rows.dropna(subset=["published_at_ts", "news_site"])
