@@ -35,7 +35,7 @@ def is_json(text: Column) -> Column:
 
 def parse_object(text: Column, fields: Iterable[str]) -> Column:
     """The named fields as a struct of strings; null unless the text is one valid JSON object."""
-    return _parse_typed(text, _string_fields(fields))
+    return let(_parse_typed(text, _string_fields(fields)), lambda item: item.dropFields(_END_MARK))
 
 
 def array_entries(text: Column, array: str, fields: Iterable[str], with_text: bool) -> Column:

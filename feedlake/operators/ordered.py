@@ -17,7 +17,8 @@ class Scan:
 
     ``over`` applies it to ``value``, both among the rows of a block and among the blocks of a
     group. ``total`` reduces a block, given the value and the row order, to the one value that
-    other blocks need. ``merge`` joins the results from within the block and from outside it.
+    other blocks need. ``merge`` joins the results from within the block and from outside it;
+    the latter is null for a group that was not cut.
     """
 
     value: Column
@@ -32,7 +33,7 @@ def rows_before() -> Scan:
         F.lit(1),
         over=lambda value, window: F.coalesce(F.sum(value).over(_earlier(window)), F.lit(0)),
         total=lambda value, _: F.sum(value),
-        merge=lambda inside, outside: inside + outside,
+        merge=lambda inside, outside: inside + F.coalesce(outside, F.lit(0)),
     )
 
 

@@ -1,6 +1,9 @@
 """Measuring the rules that a database would enforce on the star and files do not."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +11,19 @@ from pyspark.sql import functions as F
 from feedlake.operators.tables import union_all
 from feedlake.schemas import FOREIGN_KEYS, OPTIONAL_COLUMNS, STAR, TREND_KEY, UNIQUE_KEYS
 
-# Every rule as (table, kind, columns).
+
+class Rule(NamedTuple):
+    """One rule of the star."""
+
+    table: str
+    kind: str
+    columns: list[str]
+
+
 RULES = [
-    *((table, "unique", key) for table, keys in UNIQUE_KEYS.items() for key in keys),
-    *((table, "not_null", ["*"]) for table in STAR),
-    *((table, "reference", [key]) for table, keys in FOREIGN_KEYS.items() for key in keys),
+    *(Rule(table, "unique", key) for table, keys in UNIQUE_KEYS.items() for key in keys),
+    *(Rule(table, "not_null", ["*"]) for table in STAR),
+    *(Rule(table, "reference", [key]) for table, keys in FOREIGN_KEYS.items() for key in keys),
 ]
 
 
@@ -20,23 +31,25 @@ def constraint_violations(star: Mapping[str, DataFrame]) -> DataFrame:
     """One row per rule with its number of ``violations``, zeros included.
 
     ``unique`` counts the rows beyond the first per key, ``not_null`` the rows with a null in a
-    mandatory column, and ``reference`` the facts whose key is not in its dimension. Each table is
-    scanned once, and all rules share one aggregation: a value breaks a rule if rows use it more
-    often than the rule allows.
+    mandatory column, and ``reference`` the facts whose key is not in its dimension.
+
+    Each table is scanned once and all rules share one aggregation. A row *uses* a value under each
+    rule that applies to it, and a dimension's row *offers* its key to the rules that point to it.
+    A unique value may be used once, any other only if it is offered.
     """
     values = (
-        union_all(rows.select(F.inline(_evidence(table))) for table, rows in star.items())
+        union_all(rows.select(F.inline(_claims(table))) for table, rows in star.items())
         .groupBy("number", "first", "second")
-        .agg(F.count_if("is_use").alias("uses"), F.bool_or(~F.col("is_use")).alias("is_member"))
+        .agg(F.count("*").alias("uses"), F.bool_or("offers").alias("offered"))
     )
     counts = values.groupBy("number").agg(
         F.sum(F.col("uses") - 1).alias("repeats"),
-        F.sum(F.when(~F.col("is_member"), F.col("uses"))).alias("unmatched"),
+        F.sum(F.when(~F.col("offered"), F.col("uses"))).alias("unoffered"),
     )
-    labels = F.lit([f"{table} {kind} {','.join(columns)}" for table, kind, columns in RULES])
+    labels = F.lit([[rule.table, rule.kind, ",".join(rule.columns)] for rule in RULES])
     rules = counts.sparkSession.range(1).select(F.posexplode(labels).alias("number", "label"))
-    table, kind, columns = (F.split("label", " ")[part] for part in range(3))
-    violations = F.when(kind == "unique", F.col("repeats")).otherwise(F.col("unmatched"))
+    table, kind, columns = (F.col("label")[part] for part in range(3))
+    violations = F.when(kind == "unique", F.col("repeats")).otherwise(F.col("unoffered"))
     return rules.join(counts, "number", "left").select(
         table.alias("table_name"),
         kind.alias("rule"),
@@ -54,22 +67,28 @@ def trend_differences(content_facts: DataFrame, trend_facts: DataFrame) -> DataF
     return both.withColumn("difference", difference).where(difference != 0)
 
 
-def _evidence(table: str) -> Column:
-    """What one row of a table says about each rule: it uses a value, or offers it as a member."""
+def _claims(table: str) -> Column:
+    """The values that one row of a table uses or offers, each with the number of its rule."""
     mandatory = [name for name in STAR[table].names if name not in OPTIONAL_COLUMNS]
-    evidence = []
+    claims = []
     for number, (ruled_table, kind, columns) in enumerate(RULES):
-        if ruled_table == table and kind == "not_null":
-            columns, is_use = [], " OR ".join(f"`{name}` IS NULL" for name in mandatory)
-        elif ruled_table == table:
-            is_use = "true" if kind == "unique" else f"{columns[0]} IS NOT NULL"
-        elif kind == "reference" and FOREIGN_KEYS[ruled_table][columns[0]] == table:
-            is_use = "false"
+        if ruled_table != table:
+            if kind == "reference" and FOREIGN_KEYS[ruled_table][columns[0]] == table:
+                claims.append(_claim(number, columns, offers=True))
+        elif kind == "unique":
+            claims.append(_claim(number, columns))
+        elif kind == "not_null":
+            claims.append(F.when(reduce(or_, map(F.isnull, mandatory)), _claim(number, [])))
         else:
-            continue
-        first, second = [*columns, "NULL", "NULL"][:2]
-        evidence.append(
-            f"struct({number} AS number, string({first}) AS first, string({second}) AS second,"
-            f" {is_use} AS is_use)"
-        )
-    return F.array(*map(F.expr, evidence))
+            claims.append(F.when(F.isnotnull(columns[0]), _claim(number, columns)))
+    return F.array(*claims)
+
+
+def _claim(number: int, columns: list[str], offers: bool = False) -> Column:
+    first, second, *_ = [*map(F.col, columns), F.lit(None), F.lit(None)]
+    return F.struct(
+        F.lit(number).alias("number"),
+        first.cast("string").alias("first"),
+        second.cast("string").alias("second"),
+        F.lit(offers).alias("offers"),
+    )

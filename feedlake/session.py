@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -18,11 +18,19 @@ TUNING = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
+# Settings that can only be chosen when the application starts.
+STARTUP_TUNING = {
+    # Recording the Python call site of every column operation triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load compiles more than the default of 100 classes, and a stream repeats it every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(name: str = "feedlake") -> SparkSession:
     """Get a session with ``TUNING`` applied wherever the cluster sets no value of its own."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
-    configured: SparkConf = spark.sparkContext.getConf()
+    spark = SparkSession.builder.appName(name).config(map=STARTUP_TUNING).getOrCreate()
+    configured = spark.sparkContext.getConf()
     for key, value in TUNING.items():
         if not configured.contains(key):
             spark.conf.set(key, value)
