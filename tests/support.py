@@ -1,10 +1,12 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import json
 import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from functools import cache
 from pathlib import Path
@@ -16,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedlake.queries.sql import statements
+from feedlake.session import STARTUP_TUNING
 
 
 def sample_folder(scale: str) -> str:
@@ -27,6 +30,7 @@ def local_session() -> SparkSession:
     """A small session in a time zone far from UTC, which no result may depend on."""
     spark = (
         SparkSession.builder.master("local[*]")
+        .config(map=STARTUP_TUNING)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.ui.enabled", "false")
@@ -68,13 +72,20 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 @cache
-def sql_result(folder: str, name: str) -> list[dict]:
+def sql_result(folder: str, name: str, *more_sql: Path) -> list[dict]:
     """The rows of one of the library's SQL statements, run by DuckDB on a dataset."""
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
             database.read_parquet(str(path)).create_view(path.stem)
-        return records(pa.table(database.sql(statements()[name])))
+        return records(pa.table(database.sql(statements(*more_sql)[name])))
 
 
 def assert_same_rows(
