@@ -14,6 +14,7 @@ from feedlake.errors import FeedlakeError
 from feedlake.log import LOGGER
 from feedlake.operators import reports
 from feedlake.operators.warehouse_audits import constraint_violations
+from feedlake.plans import adopt
 from feedlake.plans.chain import STAGES, Lake, run_chain
 from feedlake.plans.export import export_warehouse
 from feedlake.plans.extract import run_extract
@@ -43,7 +44,7 @@ _REPORTS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one subcommand. Results go to standard output, progress and refusals to standard error."""
+    """Run one subcommand. Results go to standard output, all messages to standard error."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     LOGGER.setLevel(logging.INFO)
@@ -137,11 +138,19 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _export(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Upsert the warehouse into a database, as FEEDLAKE_DB_USER with FEEDLAKE_DB_PASSWORD."""
-    login = {name: os.environ.get(f"FEEDLAKE_DB_{name.upper()}") for name in ("user", "password")}
-    properties = {name: value for name, value in login.items() if value}
-    database = Database(args.url, properties, args.connections)
-    return export_warehouse(spark, _lake(args).warehouse, database)
+    """Upsert the warehouse into a relational database."""
+    return export_warehouse(spark, _lake(args).warehouse, _database(args))
+
+
+def _adopt(spark: SparkSession, args: Arguments) -> None:
+    """Take over the raw files, the ingest state or the star schema of an existing pipeline."""
+    lake = _lake(args)
+    if args.layer == "bronze":
+        adopt.import_bronze(spark, args.url, lake.bronze)
+    elif args.layer == "state":
+        adopt.import_state(spark, _database(args), lake.state)
+    else:
+        adopt.import_warehouse(spark, _database(args), lake.warehouse)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -153,7 +162,9 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         "changes": lambda: pages.start_change_stream(
             spark, lake.pages, lake.state, lake.bronze, output, rejects, checkpoint, pace
         ),
-        "progress": lambda: pages.start_progress_stream(spark, lake.pages, output, checkpoint, pace),
+        "progress": lambda: pages.start_progress_stream(
+            spark, lake.pages, output, checkpoint, pace
+        ),
         "silver": lambda: items.start_silver_stream(
             spark, lake.bronze, output, rejects, checkpoint, pace
         ),
@@ -182,7 +193,8 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands; each takes its help from its function's docstring."""
-    lake, dates, rules, prune, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    shared = [argparse.ArgumentParser(add_help=False) for _ in range(6)]
+    lake, dates, rules, prune, database, result = shared
     lake.add_argument("--lake", required=True, help="root folder of the lake")
     lake.add_argument("--pages", help="landed pages, if not in <lake>/pages")
     lake.add_argument("--feed-info", help="landed metadata, if not in <lake>/feed_info")
@@ -191,6 +203,7 @@ def build_parser() -> argparse.ArgumentParser:
     dates.add_argument("--until", type=date.fromisoformat, help="last run date to take")
     rules.add_argument("--rules", type=Path, help="JSON file with topic rules and stop words")
     prune.add_argument("--prune", action="store_true", help="drop daily counts that gold lacks")
+    database.add_argument("--connections", type=int, default=4, help="connections per table")
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
     result.add_argument("--show", type=int, default=50, help="rows to print otherwise")
 
@@ -221,9 +234,10 @@ def build_parser() -> argparse.ArgumentParser:
     add(_report, lake, result).add_argument("report", choices=_REPORTS)
     add(_audit, lake, result)
     add(_sql, lake, result).add_argument("statement")
-    export = add(_export, lake, result)
-    export.add_argument("url", help="JDBC url")
-    export.add_argument("--connections", type=int, default=4, help="writers per table")
+    add(_export, lake, database, result).add_argument("url", help="JDBC url")
+    takeover = add(_adopt, lake, database)
+    takeover.add_argument("layer", choices=["bronze", "state", "warehouse"])
+    takeover.add_argument("url", help="JDBC url; for bronze, a folder pattern with {endpoint}")
     stream = add(_stream, lake, rules)
     stream.add_argument("job", choices=["changes", "progress", "silver", "trends", "facts"])
     stream.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
@@ -240,5 +254,12 @@ def _lake(args: Arguments) -> Lake:
     return Lake.under(args.lake, silver_history=tuple(args.silver_history), **landed)
 
 
+def _database(args: Arguments) -> Database:
+    """The login comes from the environment, which keeps it out of process lists."""
+    login = {name: os.environ.get(f"FEEDLAKE_DB_{name.upper()}") for name in ("user", "password")}
+    properties = {name: value for name, value in login.items() if value}
+    return Database(args.url, properties, args.connections)
+
+
 def _rules(args: Arguments) -> Rules:
     return Rules.from_json(args.rules.read_text("utf-8")) if args.rules else DEFAULT_RULES

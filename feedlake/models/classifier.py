@@ -13,7 +13,7 @@ from feedlake.functions.text import tokens
 from feedlake.rules import DEFAULT_RULES, Rules
 
 # The model weighs this many of the commonest words, whatever the size of the training set.
-VOCABULARY_SIZE = 2**16
+VOCABULARY_SIZE = 2**13
 
 # Added to every summary, so that there is a vocabulary even if all summaries are empty.
 _ANY_TEXT = "<summary>"

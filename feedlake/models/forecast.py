@@ -24,7 +24,7 @@ def forecast_volume(trends_daily: DataFrame, last_day: date, horizon: int = 14)
     """
     origin = F.lit(last_day.isoformat()).cast("date")
     day = F.col("day")
-    counts = trends_daily.select("topic", F.datediff("published_date", origin).alias("day"), "items")
+    counts = trends_daily.withColumn("day", F.datediff("published_date", origin))
     firsts = counts.where(day <= 0).groupBy("topic").agg(F.min("day").alias("first"))
     span = F.sequence(F.greatest("first", F.lit(1 - HISTORY_DAYS)), F.lit(horizon))
     calendar = firsts.select("topic", F.explode(span).alias("day"))

@@ -42,7 +42,7 @@ def classify_changes(entries: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def decide_entries(entries: DataFrame, state: DataFrame) -> DataFrame:
-    """Classify the valid ones among ``whole_entries``; only a change keeps its text, as ``line``."""
+    """Classify the valid ``whole_entries``; only a change keeps its payload, as ``line``."""
     decided = classify_changes(valid_entries(entries), state)
     line = F.when(F.col("decision") != "skipped", F.col("payload"))
     return decided.withColumn("line", line).drop("payload")

@@ -49,6 +49,19 @@ def term_frequencies(items: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return counted.withColumn("occurrences", occurrences).drop("title", "summary")
 
 
+def ranked_keywords(items: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The ``term_frequencies`` behind each keyword list, with their ``rank`` from 1."""
+    counts = text.token_counts(item_text(), rules)
+    ranked = F.sort_array(F.transform(counts, lambda c: F.struct(-c["occurrences"], c.alias("c"))))
+    leading = F.slice(ranked, 1, rules.keywords_per_item)["c"]
+    return items.select("*", F.posexplode(leading).alias("place", "counted")).select(
+        *items.drop("title", "summary").columns,
+        (F.col("place") + 1).alias("rank"),
+        "counted.token",
+        F.col("counted.occurrences").cast("long").alias("occurrences"),
+    )
+
+
 def token_occurrences(items: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per occurrence of a ``token`` in an item, in place of the texts."""
     token = F.explode(text.tokens(item_text(), rules))

@@ -58,8 +58,8 @@ def rule_hits(items: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         F.count_if(topics[F.col("found")[0]] != topics[number]).alias("overruled"),
         F.count_if(F.size("found") == 1).alias("sole_hits"),
     )
-    every_keyword = items.sparkSession.range(1).select(F.posexplode(words).alias("number", "keyword"))
-    labelled = every_keyword.withColumn("rule_topic", topics[number])
+    listed = items.sparkSession.range(1).select(F.posexplode(words).alias("number", "keyword"))
+    labelled = listed.withColumn("rule_topic", topics[number])
     return labelled.join(counts, "number", "left").drop("number").fillna(0)
 
 

@@ -17,8 +17,8 @@ _LAG_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
 def vocabulary_sketches(occurrences: DataFrame) -> DataFrame:
     """Per month and topic: the exact number of token occurrences and a sketch of the tokens."""
-    months = occurrences.dropna(subset="published_month_str").groupBy("published_month_str", "topic")
-    return months.agg(
+    dated = occurrences.dropna(subset="published_month_str")
+    return dated.groupBy("published_month_str", "topic").agg(
         F.count("*").alias("occurrences"), F.hll_sketch_agg("token", _REGISTER_BITS).alias("sketch")
     )
 

@@ -20,15 +20,17 @@ def split_count(rows: DataFrame) -> int:
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for membership in the largest groups, or None if no group is large.
+    """A test for membership in a hot group, or None if there is none.
 
-    At most ``split_count`` groups are named, so any other holds less than one such part of the
-    table. Groups are told apart by a hash: a collision only splits a group needlessly.
+    A group is hot if it holds more than one in ``split_count`` of the rows, so there are fewer
+    than that many. Groups are told apart by a hash: a collision only splits one needlessly.
     """
-    group = F.xxhash64(*keys)
+    group, parts = F.xxhash64(*keys), split_count(rows)
     sizes = rows.groupBy(group.alias("group")).count().where(F.col("count") >= HOT_GROUP_ROWS)
-    largest = sizes.orderBy(F.desc("count"), "group").take(split_count(rows))
-    return group.isin([row["group"] for row in largest]) if largest else None
+    largest = sizes.orderBy(F.desc("count"), "group").take(parts)
+    part_size = rows.count() / parts if largest else 0
+    hot = [hashed for hashed, size in largest if size > part_size]
+    return group.isin(hot) if hot else None
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlake.errors import ConstraintError, MissingColumnError
 
@@ -23,6 +24,12 @@ def require_columns(rows: DataFrame, columns: Sequence[str], table: str) -> Data
     return rows.select(*columns)
 
 
+def conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
+    """Select the schema's columns, which must all be present, in its types."""
+    present = require_columns(rows, schema.names, table)
+    return present.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+
+
 def require_unique(rows: DataFrame, key: Sequence[str], table: str) -> None:
     """Raise ``ConstraintError`` with an example if two rows share a key."""
     repeated = rows.groupBy(*key).count().where(F.col("count") > 1).select(*key).first()

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlake.errors import ConfigurationError
 from feedlake.log import log_event
@@ -18,6 +19,7 @@ from feedlake.sources.silver import read_layouts, write_silver
 from feedlake.sources.table_set import TableSet
 
 _MOVED_FILES = "bronze_files"
+_REPAIR_SUMMARY = "ingestion_date date, rows_found long, rows_kept long"
 
 
 def run_silver(
@@ -83,6 +85,8 @@ def repair_layout(spark: SparkSession, folder: str, target: str) -> DataFrame:
     partitioning of some layouts is dropped. Returns the rows found and kept per date.
     """
     layouts = read_layouts(spark, folder)
+    if not layouts:
+        return files.empty_table(spark, StructType.fromDDL(_REPAIR_SUMMARY))
     for layout, table in layouts.items():
         require_columns(table, ["ingestion_date"], f"the layout {list(layout)}")
     shared = set.intersection(*(set(table.columns) for table in layouts.values()))

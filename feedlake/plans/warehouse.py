@@ -19,13 +19,15 @@ from feedlake.operators.tables import require_columns, require_unique, union_all
 from feedlake.operators.warehouse_audits import constraint_violations
 from feedlake.plans.gold import CONTENT
 from feedlake.rules import DEFAULT_RULES, Rules
-from feedlake.schemas import FOREIGN_KEYS, ITEM_KEY, STAR
+from feedlake.schemas import FOREIGN_KEYS, ITEM_KEY, STAR, TREND_KEY
 from feedlake.session import run_together
 from feedlake.sources.table_set import TableSet
 from feedlake.sources.warehouse import Warehouse
 
 
-def load_warehouse(spark: SparkSession, gold: str, warehouse: str, prune: bool = False) -> DataFrame:
+def load_warehouse(
+    spark: SparkSession, gold: str, warehouse: str, prune: bool = False
+) -> DataFrame:
     """Merge published gold into the warehouse, creating it if absent; see ``load_tables``."""
     source = TableSet(spark, gold)
     content, trends = source.read(CONTENT), source.read("trends_daily")
@@ -73,7 +75,8 @@ def stage_dimensions(warehouse: Warehouse, **members: DataFrame) -> dict[str, Da
 def incoming_content_facts(warehouse: Warehouse, content: DataFrame) -> DataFrame:
     """The complete ones among enriched items as facts, keyed by the warehouse's dimensions."""
     complete = facts.complete_rows(content, CONTENT_ESSENTIALS)
-    return facts.content_facts(complete, warehouse.table("dim_topic"), warehouse.table("dim_source"))
+    topics, sources = warehouse.table("dim_topic"), warehouse.table("dim_source")
+    return facts.content_facts(complete, topics, sources)
 
 
 def stage_content_facts(warehouse: Warehouse, content: DataFrame) -> DataFrame:
@@ -124,7 +127,7 @@ def prune_trends(warehouse: Warehouse, trends: DataFrame) -> DataFrame:
     marked = facts.mark_stale_trends(stored, trends, warehouse.table("dim_topic"))
     stale = marked.where("stale").select("date_key", "topic_key", "topic_name", "items_count")
     pruned = warehouse.write("pruned_trends", stale)
-    warehouse.write("fact_trends_daily", stored.join(pruned, ["date_key", "topic_key"], "left_anti"))
+    warehouse.write("fact_trends_daily", stored.join(pruned, TREND_KEY, "left_anti"))
     warehouse.publish()
     log_event("trends_pruned", warehouse=warehouse.root, version=warehouse.version)
     return pruned

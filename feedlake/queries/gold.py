@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.operators.enrich import term_frequencies, with_keywords, with_time_buckets
+from feedlake.operators.enrich import (
+    ranked_keywords,
+    term_frequencies,
+    with_keywords,
+    with_time_buckets,
+)
 from feedlake.operators.lines import silver_rows
 from feedlake.operators.rollups import rollup
 from feedlake.plans.gold import CONTENT, refresh_gold, update_gold
@@ -16,6 +21,12 @@ def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("content_type", "id", "token", "occurrences")
 
 
+def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's ten most frequent tokens, one per row, with rank and count."""
+    ranked = ranked_keywords(Dataset(spark, data_dir).items("title", "summary"))
+    return ranked.select("content_type", "id", "rank", "token", "occurrences")
+
+
 def keyword_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's ten most frequent tokens, in rank order."""
     items = with_keywords(Dataset(spark, data_dir).items("title", "summary"))

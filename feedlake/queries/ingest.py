@@ -9,8 +9,9 @@ from feedlake.functions.times import parse_instant
 from feedlake.operators import changes, ingest_audits, metadata
 from feedlake.operators.crawls import crawl_outcomes
 from feedlake.operators.lines import silver_rows
-from feedlake.operators.pages import first_entries, page_entries, valid_entries
+from feedlake.operators.pages import TRIAL_ENTRIES, first_entries, page_entries, valid_entries
 from feedlake.operators.tables import union_all
+from feedlake.plans.chain import Lake
 from feedlake.plans.extract import run_extract, write_next_state
 from feedlake.plans.snapshot import read_snapshots, run_snapshot
 from feedlake.queries.dataset import Dataset
@@ -51,18 +52,19 @@ def advance_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the extract and report the counters of each run and endpoint."""
-    data = Dataset(spark, data_dir)
-    lake = data.new_lake()
-    data.restore_state(lake)
-    return run_extract(spark, lake.pages, lake.state, lake.bronze, lake.rejected_entries)
+    _, counters = _extract(Dataset(spark, data_dir))
+    return counters
+
+
+def extract_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the counters of a trial extract, which takes 300 entries per run and endpoint."""
+    _, counters = _extract(Dataset(spark, data_dir), TRIAL_ENTRIES)
+    return counters
 
 
 def extract_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the extract and read back the lines it landed."""
-    data = Dataset(spark, data_dir)
-    lake = data.new_lake()
-    data.restore_state(lake)
-    run_extract(spark, lake.pages, lake.state, lake.bronze, lake.rejected_entries)
+    lake, _ = _extract(Dataset(spark, data_dir))
     item = parse_object(F.col("line"), ["id", "updated_at", "title"])
     lines = Bronze(spark, lake.bronze).read().withColumn("item", item)
     return lines.select(
@@ -110,3 +112,10 @@ def state_lake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lake = union_all([data.silver(), silver_rows(data.table("bronze_lines"))])
     return ingest_audits.state_findings(data.table("ingest_state"), lake)
+
+
+def _extract(data: Dataset, limit: int | None = None) -> tuple[Lake, DataFrame]:
+    lake = data.new_lake()
+    data.restore_state(lake)
+    locations = (lake.pages, lake.state, lake.bronze, lake.rejected_entries)
+    return lake, run_extract(data.spark, *locations, limit=limit)

@@ -5,11 +5,14 @@ SELECT published_month_str, topic, coalesce(closed, 0) AS items_at_close, coales
 FROM (SELECT * FROM trends_monthly WHERE published_month_str IS NOT NULL)
 FULL JOIN (
     SELECT published_month_str, topic, count(*) AS closed
-    FROM versions v
-    WHERE origin = 'silver' AND ingestion_date <= last_day(published_date) AND NOT EXISTS (
-        SELECT 1 FROM versions newer
-        WHERE newer.origin = 'silver' AND newer.content_type = v.content_type AND newer.id = v.id
-            AND newer.recency > v.recency AND newer.ingestion_date <= last_day(v.published_date)
+    FROM (
+        SELECT max(recency) AS recency, month_end
+        FROM (SELECT DISTINCT content_type, id, last_day(published_date) AS month_end FROM versions)
+        JOIN versions USING (content_type, id)
+        WHERE origin = 'silver' AND ingestion_date <= month_end
+        GROUP BY content_type, id, month_end
     )
+    JOIN versions USING (recency)
+    WHERE last_day(published_date) = month_end
     GROUP BY ALL
 ) USING (published_month_str, topic)

@@ -2,12 +2,16 @@
 -- uses: item_links
 WITH RECURSIVE neighbours AS (
     SELECT DISTINCT a.label, b.label AS other FROM item_links a JOIN item_links b USING (content_type, id)
-), reachable AS (
-    SELECT label, other FROM neighbours
-    UNION
-    SELECT r.label, n.other FROM reachable r JOIN neighbours n ON n.label = r.other
+), lowest(label, thread) USING KEY (label) AS (
+    SELECT label, min(other) FROM neighbours GROUP BY label
+    UNION ALL
+    SELECT n.other, min(changed.thread)
+    FROM lowest changed JOIN neighbours n ON n.label = changed.label
+    JOIN recurring.lowest known ON known.label = n.other
+    WHERE changed.thread < known.thread
+    GROUP BY n.other
 ), threads AS (
-    SELECT label, min(other) AS thread, count(*) AS thread_links FROM reachable GROUP BY ALL
+    SELECT label, thread, count(*) OVER (PARTITION BY thread) AS thread_links FROM lowest
 )
 SELECT content_type, id, thread, count(*) OVER (PARTITION BY thread) AS thread_items, thread_links
 FROM (SELECT DISTINCT content_type, id, thread, thread_links FROM item_links JOIN threads USING (label))

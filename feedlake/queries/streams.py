@@ -86,7 +86,8 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = data.new_lake()
     data.restore_warehouse(lake, *CONTENT_STAR)
     _backfill_lines(
-        data, lambda bronze, checkpoint: start_fact_stream(spark, bronze, lake.warehouse, checkpoint)
+        data,
+        lambda bronze, checkpoint: start_fact_stream(spark, bronze, lake.warehouse, checkpoint),
     )
     star = Warehouse(spark, lake.warehouse).star()
     facts = with_member_names(star["fact_content"], star["dim_topic"], star["dim_source"])

@@ -59,10 +59,8 @@ class Bronze:
         return self.spark.read.format("binaryFile").load(self.root).select("path", "ingestion_date")
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Read files as they arrive, however old they claim to be."""
-        reader = self.spark.readStream.schema(schemas.BRONZE).option("maxFileAge", "36500d")
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        return reader.options(**limit).text(self.root)
+        """Read files as they arrive."""
+        return files.stream_reader(self.spark, schemas.BRONZE, files_per_batch).text(self.root)
 
     def _read(self, pattern: str) -> DataFrame:
         folders = files.glob(self.spark, f"{self.root}/{pattern}")

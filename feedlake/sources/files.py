@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 
@@ -23,7 +24,14 @@ def exists(spark: SparkSession, location: str) -> bool:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, in name order."""
     system, path = file_system(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
+    return [status.getPath().toString() for status in system.globStatus(path) or []]
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last path of ``glob``, without fetching the others from the JVM."""
+    system, path = file_system(spark, pattern)
+    matches = system.globStatus(path)
+    return matches[-1].getPath().toString() if matches else None
 
 
 def has_data(spark: SparkSession, location: str) -> bool:
@@ -71,6 +79,14 @@ def read_if_present(spark: SparkSession, location: str, schema: StructType) -> D
     return spark.read.schema(schema).parquet(location)
 
 
+def stream_reader(
+    spark: SparkSession, schema: StructType, files_per_batch: int | None
+) -> DataStreamReader:
+    """A reader of arriving files that skips none for being old, as Spark would after a week."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def replace_partitions(
     rows: DataFrame, location: str, partition_by: list[str], file_format: str = "parquet"
 ) -> None:

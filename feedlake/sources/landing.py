@@ -1,33 +1,44 @@
-"""What the fetcher lands: response pages and metadata documents, as Parquet."""
+"""What the fetcher lands: response pages and metadata documents, one row per response.
+
+A file or folder whose name ends in ``.json`` or ``.jsonl`` holds JSON lines, any other Parquet.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from feedlake import schemas
+from feedlake.sources.files import stream_reader
 
 
 def read_pages(
     spark: SparkSession, location: str, since: date | None = None, until: date | None = None
 ) -> DataFrame:
     """Read the response pages of a range of run dates, both ends included."""
-    return _run_dates(spark.read.schema(schemas.PAGES).parquet(location), since, until)
+    return _run_dates(_load(spark.read.schema(schemas.PAGES), location), since, until)
 
 
 def read_feed_info(
     spark: SparkSession, location: str, since: date | None = None, until: date | None = None
 ) -> DataFrame:
     """Read the metadata documents of a range of run dates, both ends included."""
-    return _run_dates(spark.read.schema(schemas.FEED_INFO).parquet(location), since, until)
+    return _run_dates(_load(spark.read.schema(schemas.FEED_INFO), location), since, until)
 
 
 def stream_pages(
     spark: SparkSession, location: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read page files as they arrive, oldest first."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schemas.PAGES).options(**limit).parquet(location)
+    return _load(stream_reader(spark, schemas.PAGES, files_per_batch), location)
+
+
+def _load(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+    if location.rstrip("/").endswith((".json", ".jsonl")):
+        # A body may hold anything, but the row around it is the fetcher's own and must be sound.
+        return reader.options(mode="FAILFAST", timeZone="UTC").json(location)
+    return reader.parquet(location)
 
 
 def _run_dates(rows: DataFrame, since: date | None, until: date | None) -> DataFrame:

@@ -53,7 +53,9 @@ def materialized(spark: SparkSession, rows: DataFrame, label: str) -> Iterator[D
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Checkpoint one step of an iteration, so that neither plan nor recovery grows with it."""
-    checkpoint_root(rows.sparkSession)
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(rows.sparkSession))
     return rows.checkpoint()
 
 

@@ -73,8 +73,8 @@ def read_layouts(spark: SparkSession, folder: str) -> dict[tuple[str, ...], Data
 
     Returns one table per layout, under the names of its partition columns.
     """
-    if not files.has_data(spark, folder):
-        raise MissingInputError(f"no silver data at {folder}")
+    if not files.exists(spark, folder):
+        raise MissingInputError(f"no silver folder at {folder}")
     listing = spark.read.format("binaryFile").options(
         recursiveFileLookup=True, pathGlobFilter="*.parquet"
     )

@@ -33,8 +33,8 @@ class TableSet:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        published = files.glob(spark, f"{self.root}/_versions/*.json")
-        manifest = json.loads(files.read_text(spark, published[-1])) if published else {}
+        published = files.last_match(spark, f"{self.root}/_versions/*.json")
+        manifest = json.loads(files.read_text(spark, published)) if published else {}
         self.version: int = manifest.get("version", 0)
         self.notes: dict[str, int] = manifest.get("notes", {})
         self._tables: dict[str, dict] = manifest.get("tables", {})

@@ -40,7 +40,8 @@ def start_change_stream(
 
     def extract_batch(tables: TableSet, entries: DataFrame) -> None:
         batch_id = tables.version + 1
-        stored = tables.read(STATE_TABLE, INGEST_STATE).join(entries, STATE_KEY, "left_semi")
+        fetched = entries.select(*STATE_KEY).distinct()
+        stored = tables.read(STATE_TABLE, INGEST_STATE).join(fetched, STATE_KEY, "left_semi")
         with materialized(spark, decide_entries(entries, stored), "decisions") as decided:
             changed = changed_entries(decided)
             raised = changed.groupBy(*STATE_KEY).agg(F.max("updated_at").alias("updated_at"))

@@ -6,6 +6,7 @@ Values are drawn from short lists, so that ties, repeats and collisions are comm
 import json
 import random
 from datetime import date, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -125,6 +126,7 @@ class _Tables:
         link = self.pick([*[f"page/{number + 1}"] * 6, "page/1", "page/3", "PAGE/2", "", None])
         body = self.dump({"next": link, "results": results}, self.pick([None, 2]))
         broken = [None, body[:-2], body + "]", *BROKEN_JSON, *NO_OBJECTS, *NO_RESULTS]
+        minute = self.pick(range(0, 40, 5))
         return {
             "page_id": page_id,
             "run_id": ["007", "run/b=1 %41", "run-c", "run-d"][run],
@@ -132,7 +134,7 @@ class _Tables:
             "endpoint": self.pick(schemas.ENDPOINTS[: 1 + run]),
             "page_no": number,
             "url": f"page/{number}",
-            "fetched_at": datetime(2024, 5, 30, 23, 40) + timedelta(minutes=self.pick(range(0, 40, 5))),
+            "fetched_at": datetime(2024, 5, 30, 23, 40) + timedelta(minutes=minute),
             "body": self.pick(broken) if self.sometimes(0.2) else body,
         }
 
@@ -168,7 +170,7 @@ class _Tables:
         def row() -> dict:
             lists = {name: self.some(NAMES if name == "authors" else LINKS, 2) for name in fields}
             if endpoint == "articles":
-                lists = {n: old and [{fields[n]: value} for value in old] for n, old in lists.items()}
+                lists = {n: old and [{fields[n]: v} for v in old] for n, old in lists.items()}
             day = date(2023, 12, 30) + timedelta(days=self.pick([0, 2, 32, 33, 61, 62]))
             featured = self.pick([True, False, None])
             identity = {"id": self.pick(IDS), "ingestion_date": day}
@@ -183,7 +185,7 @@ class _Tables:
         sources = [(site, kind) for site in ("Orbit", "Orbit ", "") for kind in schemas.ENDPOINTS]
         # The lost members' keys are those that new members would otherwise take.
         used_dates, used_topics = [*date_keys, 20240229], [1, 2, 5, 6, *range(7, 40)]
-        items = [(kind, key) for kind in schemas.ENDPOINTS for key in [*range(1, 9), *range(90, 110)]]
+        items = product(schemas.ENDPOINTS, [*range(1, 9), *range(90, 110)])
         return {
             "dim_date": [(key, d, d.year, d.month, d.day) for key, d in zip(date_keys, days)],
             "dim_topic": [(1, "other"), (2, "launch"), (5, " launch"), (6, "Science")],
@@ -202,6 +204,6 @@ class _Tables:
                 for key, (kind, item_id) in enumerate(items, 1)
             ],
             "fact_trends_daily": [
-                (day, topic, self.random.randrange(4)) for day in used_dates for topic in used_topics
+                (*group, self.random.randrange(4)) for group in product(used_dates, used_topics)
             ],
         }

@@ -5,6 +5,7 @@ from hypothesis import HealthCheck, settings
 
 from feedlake.operators import skew
 from feedlake.plans.chain import Lake
+from feedlake.sources.database import trial_database
 from tests.awkward import write_awkward_dataset
 from tests.support import local_session
 
@@ -35,6 +36,12 @@ def lake(tmp_path):
     return Lake.under(str(tmp_path))
 
 
+@pytest.fixture
+def database(spark):
+    with trial_database(spark) as empty:
+        yield empty
+
+
 @pytest.fixture
 def at_scale(monkeypatch):
     """Treat small tables as large ones: nothing may be broadcast and three rows are a hot group."""

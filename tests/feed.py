@@ -15,6 +15,17 @@ from tests.support import arrow_table, table
 
 DAY = date(2024, 3, 1)
 
+STORED_STAR = {
+    "dim_date": [(20240301, DAY, 2024, 3, 1)],
+    "dim_topic": [(4, "launch")],
+    "dim_source": [(7, "Orbit", "articles"), (8, "Orbit ", "articles")],
+    "fact_content": [
+        (10, "articles", 1, 20240301, 7, 4, "Rocket", "long " * 10_000, "[]", None),
+        (20, "articles", 2, 20240301, 7, 4, "Crew rocket", "kept", None, None),
+    ],
+    "fact_trends_daily": [(20240301, 4, 2)],
+}
+
 
 def hour(number: int | None) -> str | None:
     """An update time; greater numbers are later."""
@@ -56,6 +67,12 @@ def silver_table(spark: SparkSession, *lines: dict) -> DataFrame:
     return silver_rows(lines_table(spark, *lines))
 
 
+def star_tables(spark: SparkSession, **changed: list) -> dict[str, DataFrame]:
+    """The ``STORED_STAR``, with other rows for the tables that are named."""
+    star = STORED_STAR | changed
+    return {name: table(spark, schemas.STAR[name], rows) for name, rows in star.items()}
+
+
 def add_file(folder: str, schema: StructType, rows: list) -> None:
     """Make one whole Parquet file appear in a folder, as the fetcher would."""
     Path(folder).mkdir(parents=True, exist_ok=True)
@@ -73,21 +90,23 @@ def data_files(folder: str) -> set[str]:
     return {str(path) for path in Path(folder).rglob("[!._]*.*") if path.is_file()}
 
 
-def _golden(endpoint, item_id, title, summary, site, published, updated) -> dict:
-    texts = {"title": title, "summary": summary, "news_site": site}
-    times = {"published_at": published, "updated_at": updated}
-    return line({"id": item_id, **texts, **times}, endpoint=endpoint)
+def _golden(endpoint, item_id, updated, published, title, summary) -> dict:
+    site = {"articles": "Orbit Daily", "blogs": "Sky Notes"}.get(endpoint)
+    fields = {"title": title, "summary": summary, "published_at": published}
+    if (endpoint, item_id) == ("reports", 2):
+        site = "Agency"
+    return line(item(item_id, updated, news_site=site, **fields), endpoint=endpoint)
 
 
 _SIGNED = "The rocket, a new rocket, flies in 2025."
 
 # Seven lines of six items, which between them meet every rule of enrichment and of the load.
 GOLDEN_LINES = [
-    _golden("articles", 1, "Falcon booster lands", "Draft", "Orbit Daily", "2024-01-30", hour(1)),
-    _golden("articles", 1, "NASA signs rocket contract", _SIGNED, "Orbit Daily", "2024-01-30", hour(2)),
-    _golden("articles", 2, "Telesat revenue grows", None, "Orbit Daily", "2024-01-31T23:30:00-02:00", None),
-    _golden("blogs", 1, "A flaw in the US plan", "Plan B", "Sky Notes", "2024-02-29", hour(1)),
-    _golden("blogs", 2, None, "It is on", "Sky Notes", "2024-02-01T00:00:00Z", ""),
-    _golden("reports", 1, "Café tripod", "", None, "2024-02-01T12:00:00Z", None),
-    _golden("reports", 2, "James Webb update", "update", "Agency", "nope", None),
+    _golden("articles", 1, 1, "2024-01-30", "Falcon booster lands", "Draft"),
+    _golden("articles", 1, 2, "2024-01-30", "NASA signs rocket contract", _SIGNED),
+    _golden("articles", 2, None, "2024-01-31T23:30:00-02:00", "Telesat revenue grows", None),
+    _golden("blogs", 1, 1, "2024-02-29", "A flaw in the US plan", "Plan B"),
+    _golden("blogs", 2, None, "2024-02-01T00:00:00Z", None, "It is on"),
+    _golden("reports", 1, None, "2024-02-01T12:00:00Z", "Café tripod", ""),
+    _golden("reports", 2, None, "nope", "James Webb update", "update"),
 ]

@@ -11,6 +11,7 @@ from feedlake.plans.extract import STATE_TABLE, run_extract
 from feedlake.plans.snapshot import read_snapshots, run_snapshot
 from feedlake.schemas import FEED_INFO, INGEST_STATE
 from feedlake.sources.bronze import Bronze
+from feedlake.sources.landing import read_pages
 from feedlake.sources.table_set import TableSet
 from tests.feed import DAY, add_file, add_pages, data_files, item, page
 from tests.support import table, tuples
@@ -136,10 +137,19 @@ def test_a_trial_takes_the_first_entries_of_the_chosen_dates(spark, lake):
     assert stored_ids(spark, lake) == [2, 3]
 
 
+def test_pages_may_be_landed_as_json_lines(spark, lake, tmp_path):
+    landed_page = page(1, item(1))
+    (tmp_path / "pages.jsonl").write_text(json.dumps(landed_page, default=str))
+    add_pages(lake.pages, landed_page)
+    from_json = read_pages(spark, str(tmp_path / "pages.jsonl"))
+    assert tuples(from_json) == tuples(read_pages(spark, lake.pages))
+
+
 def test_a_snapshot_is_replaced_only_by_a_later_valid_document_of_its_date(spark, lake, tmp_path):
     def store(*documents):
         folder = str(tmp_path / f"fetch-{documents[0][0]}")
-        rows = [(key, date(2024, 3, day), datetime(2024, 4, 1), text) for key, day, text in documents]
+        fetched_at = datetime(2024, 4, 1)
+        rows = [(key, date(2024, 3, day), fetched_at, text) for key, day, text in documents]
         add_file(folder, FEED_INFO, rows)
         run_snapshot(spark, folder, lake.snapshots)
         return tuples(read_snapshots(spark, lake.snapshots), "fetch_id", "payload")

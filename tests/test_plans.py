@@ -21,7 +21,8 @@ def columns_read(plan):
 
 
 def test_enrichment_neither_shuffles_nor_leaves_the_jvm(spark, awkward_folder):
-    assert not re.search("Exchange|Python", plan_of(enrich(Dataset(spark, awkward_folder).silver())))
+    enriched = enrich(Dataset(spark, awkward_folder).silver())
+    assert not re.search("Exchange|Python", plan_of(enriched))
 
 
 def test_versions_are_reduced_before_their_only_shuffle(query_plan):

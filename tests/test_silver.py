@@ -42,7 +42,8 @@ def test_every_line_is_accepted_refused_or_blank(spark, lake):
     refused = ['{"id": 3', item(None), item(4, updated_at="soon")]
     land(spark, lake, *map(line, [*accepted, *refused, "", " \t"]))
 
-    assert move(spark, lake, DAY, extra_fields=["reading_minutes"]) == [(DAY, 1), (DAY, 1), (DAY, 2)]
+    moved = move(spark, lake, DAY, extra_fields=["reading_minutes"])
+    assert moved == [(DAY, 1), (DAY, 1), (DAY, 2)]
     assert tuples(spark.read.parquet(lake.silver), "reading_minutes")[-1] == ("4",)
     assert tuples(spark.read.parquet(lake.refused_lines), "reason", "line") == [
         ("bad_id", line(refused[1])["line"]),
@@ -109,6 +110,7 @@ def test_repair_keeps_one_of_each_row_from_all_layouts(spark, tmp_path):
 
 
 def test_repair_refuses_a_layout_without_ingestion_dates(spark, tmp_path):
-    table(spark, "id long, year int", [(1, 2024)]).write.partitionBy("year").parquet(f"{tmp_path}/a")
+    undated = table(spark, "id long, year int", [(1, 2024)])
+    undated.write.partitionBy("year").parquet(f"{tmp_path}/a")
     with pytest.raises(MissingColumnError, match="ingestion_date"):
         repair_layout(spark, f"{tmp_path}/a", f"{tmp_path}/b")

@@ -33,9 +33,10 @@ def crash_after_publishing(monkeypatch):
         raise OSError("made-up outage")
 
     def run(start):
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="outage"):
+        with monkeypatch.context() as patched:
             patched.setattr(TableSet, "publish", publish_and_crash)
-            await_streams(start())
+            with pytest.raises(StreamingQueryException, match="outage"):
+                await_streams(start())
 
     return run
 
@@ -102,7 +103,8 @@ def test_facts_keep_their_keys_and_newest_complete_line(
     spark, lake, checkpoint, crash_after_publishing
 ):
     def facts(*columns):
-        return tuples(Warehouse(spark, lake.warehouse).table("fact_content"), "id_content", *columns)
+        stored = Warehouse(spark, lake.warehouse).table("fact_content")
+        return tuples(stored, "id_content", *columns)
 
     start = partial(start_fact_stream, spark, lake.bronze, lake.warehouse, checkpoint)
     deliver(spark, lake, 1, item(1, updated=2, title="first"), item(2, updated=2, title="stays"))
@@ -110,7 +112,8 @@ def test_facts_keep_their_keys_and_newest_complete_line(
     keys = facts("content_key")
 
     late, incomplete = item(2, updated=1), item(2, updated=3, news_site=None)
-    deliver(spark, lake, 2, item(1, updated=3, title="second"), late, incomplete, item(3, title=None))
+    revised, new = item(1, updated=3, title="second"), item(3, title=None)
+    deliver(spark, lake, 2, late, incomplete, revised, new)
     await_streams(start())
     assert facts("title") == [(1, "second"), (2, "stays"), (3, None)]
     assert facts("content_key")[:2] == keys

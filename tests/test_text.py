@@ -81,7 +81,8 @@ def test_what_null_and_empty_text_give(spark):
 
 def test_entities_are_whole_words(spark):
     titles = ["NASA's Artemis-II: The US and NASA go to Io", "Café éESA X_AB JWST2 𝒜Star 🚀SpaceX"]
-    assert apply(spark, text.entities, titles) == [["NASA", "Artemis", "II", "The", "US"], ["SpaceX"]]
+    found = apply(spark, text.entities, titles)
+    assert found == [["NASA", "Artemis", "II", "The", "US"], ["SpaceX"]]
 
 
 def test_lists_are_cut_to_ten_after_repeats_are_removed(spark):

@@ -14,26 +14,16 @@ from feedlake.plans.export import export_warehouse
 from feedlake.plans.gold import refresh_gold
 from feedlake.rules import Rules
 from feedlake.schemas import STAR
-from feedlake.sources.database import Database, create_table_sql, trial_database, upsert_star
+from feedlake.sources.database import Database, create_table_sql, upsert_star
 from feedlake.sources.silver import write_silver
 from feedlake.sources.warehouse import Warehouse
-from tests.feed import DAY, GOLDEN_LINES, data_files, silver_table
+from tests.feed import DAY, GOLDEN_LINES, STORED_STAR, data_files, silver_table, star_tables
 from tests.support import table, tuples
 
 CONTENT = (
     "id long, content_type string, published_date date, news_site string, topic string, "
     "title string, summary string, keyword_list array<string>, entities array<string>"
 )
-STORED = {
-    "dim_date": [(20240301, DAY, 2024, 3, 1)],
-    "dim_topic": [(4, "launch")],
-    "dim_source": [(7, "Orbit", "articles"), (8, "Orbit ", "articles")],
-    "fact_content": [
-        (10, "articles", 1, 20240301, 7, 4, "Rocket", "long " * 10_000, "[]", None),
-        (20, "articles", 2, 20240301, 7, 4, "Crew rocket", "kept", None, None),
-    ],
-    "fact_trends_daily": [(20240301, 4, 2)],
-}
 
 
 def gold_of(spark, *items):
@@ -42,10 +32,6 @@ def gold_of(spark, *items):
     return content, rollup(content, "trends_daily")
 
 
-def star_of(spark, **changed):
-    return {name: table(spark, STAR[name], rows) for name, rows in (STORED | changed).items()}
-
-
 def visible(spark, lake):
     return {name: tuples(rows) for name, rows in Warehouse(spark, lake.warehouse).star().items()}
 
@@ -53,7 +39,7 @@ def visible(spark, lake):
 @pytest.fixture
 def warehouse(spark, lake):
     stored = Warehouse(spark, lake.warehouse)
-    for name, rows in star_of(spark).items():
+    for name, rows in star_tables(spark).items():
         stored.write(name, rows)
     stored.publish()
     return stored
@@ -72,10 +58,8 @@ def test_first_load_fills_the_star_and_a_second_changes_nothing(spark, lake):
         (1, "no_news_site"),
         (2, "no_published_date"),
     ]
-    assert tuples(reports.top_sources(loaded.table("fact_content"), loaded.table("dim_source"))) == [
-        ("Orbit Daily", "articles", 2),
-        ("Sky Notes", "blogs", 2),
-    ]
+    busiest = reports.top_sources(loaded.table("fact_content"), loaded.table("dim_source"))
+    assert tuples(busiest) == [("Orbit Daily", "articles", 2), ("Sky Notes", "blogs", 2)]
 
     before = visible(spark, lake)
     second = loads.load_warehouse(spark, lake.gold, lake.warehouse)
@@ -94,9 +78,9 @@ def test_a_match_is_overwritten_under_its_key(spark, lake, warehouse, prune):
     overwritten, kept, inserted = star["fact_content"]
     assert old_topic == (4, "launch")
     assert overwritten == (10, "articles", 1, 20240301, 7, new_topic, None, None, '["b","a"]', "[]")
-    assert kept == STORED["fact_content"][1]
+    assert kept == STORED_STAR["fact_content"][1]
     assert inserted[1:3] == ("blogs", 1)
-    stale = [] if prune else STORED["fact_trends_daily"]
+    stale = [] if prune else STORED_STAR["fact_trends_daily"]
     assert star["fact_trends_daily"] == [*stale, (20240301, new_topic, 2)]
 
 
@@ -119,7 +103,7 @@ def test_a_load_that_fails_halfway_shows_nothing_and_can_be_retried(spark, lake,
     new = {"id": 3, "news_site": "Sky"}
     with pytest.raises(ConstraintError, match="more than once"):
         loads.load_tables(*gold_of(spark, new, new | {"news_site": "Lost"}), warehouse)
-    assert visible(spark, lake) == STORED
+    assert visible(spark, lake) == STORED_STAR
 
     loads.load_tables(*gold_of(spark, new), Warehouse(spark, lake.warehouse))
     assert [site for _, site, _ in visible(spark, lake)["dim_source"]] == ["Orbit", "Orbit ", "Sky"]
@@ -130,7 +114,7 @@ def test_a_loaded_fact_without_its_member_stops_the_load(spark, lake, warehouse,
     monkeypatch.setattr(dimensions, "date_members", lambda *gold: all_dates(*gold).limit(0))
     with pytest.raises(ConstraintError, match="date_key"):
         loads.load_tables(*gold_of(spark, {"id": 3, "published_date": date(2024, 4, 1)}), warehouse)
-    assert visible(spark, lake) == STORED
+    assert visible(spark, lake) == STORED_STAR
 
 
 def test_blank_topics_are_no_members_and_padding_matters(spark):
@@ -139,8 +123,8 @@ def test_blank_topics_are_no_members_and_padding_matters(spark):
 
 
 def test_each_broken_rule_is_counted_under_its_own_name(spark):
-    fact = STORED["fact_content"][1]
-    star = star_of(
+    fact = STORED_STAR["fact_content"][1]
+    star = star_tables(
         spark,
         dim_topic=[(4, "launch"), (5, "launch"), (5, "Launch"), (6, None)],
         fact_content=[fact, fact, fact, (30, "blogs", 2, None, 99, 4, None, None, None, None)],
@@ -162,49 +146,43 @@ def test_each_broken_rule_is_counted_under_its_own_name(spark):
 def test_pruning_deletes_once(spark, lake, warehouse):
     _, trends = gold_of(spark, {"id": 1, "topic": "Launch"})
     assert tuples(loads.prune_trends(warehouse, trends)) == [(20240301, 4, "launch", 2)]
-    assert visible(spark, lake) == STORED | {"fact_trends_daily": []}
+    assert visible(spark, lake) == STORED_STAR | {"fact_trends_daily": []}
     assert tuples(loads.prune_trends(warehouse, trends)) == []
 
 
 def test_reclassifying_changes_nothing_but_topic_keys(spark, lake, warehouse):
     moves = loads.reclassify_facts(warehouse, Rules({"crewed": ["crew"], "launch": ["rocket"]}))
     assert tuples(moves) == [("launch", "crewed", 1, True), ("launch", "launch", 1, False)]
-    star, (unmoved, moved) = visible(spark, lake), STORED["fact_content"]
+    star, (unmoved, moved) = visible(spark, lake), STORED_STAR["fact_content"]
     crewed_key, crewed = star["dim_topic"][1]
     assert crewed == "crewed"
     assert star["fact_content"] == [unmoved, (*moved[:5], crewed_key, *moved[6:])]
 
 
-@pytest.fixture
-def database(spark):
-    with trial_database(spark) as empty:
-        yield empty
-
-
 def in_database(spark, database):
     return {n: tuples(spark.read.jdbc(database.url, n), *STAR[n].names) for n in STAR}
 
 
 def test_export_creates_the_tables_and_then_upserts(spark, lake, warehouse, database):
     export_warehouse(spark, lake.warehouse, database)
-    assert in_database(spark, database) == STORED
+    assert in_database(spark, database) == STORED_STAR
 
     changed = (20, "articles", 2, 20240301, 8, 4, None, "new", None, None)
     orphan = (30, "articles", 3, 20240301, 99, 4, None, None, None, None)
     warehouse.write("fact_content", table(spark, STAR["fact_content"], [changed, orphan]))
     warehouse.publish()
     assert ("fact_content", 1, 1, 2) in tuples(export_warehouse(spark, lake.warehouse, database))
-    assert in_database(spark, database)["fact_content"] == [STORED["fact_content"][0], changed]
+    assert in_database(spark, database)["fact_content"] == [STORED_STAR["fact_content"][0], changed]
 
 
 def test_rows_staged_twice_arrive_once_and_a_refused_row_undoes_all(spark, database):
-    upsert_star(database, star_of(spark, fact_content=STORED["fact_content"] * 2))
-    assert in_database(spark, database) == STORED
+    upsert_star(database, star_tables(spark, fact_content=STORED_STAR["fact_content"] * 2))
+    assert in_database(spark, database) == STORED_STAR
 
-    renamed_and_orphan = star_of(spark, dim_topic=[(4, "new")], fact_trends_daily=[(1, 4, 1)])
+    renamed_and_orphan = star_tables(spark, dim_topic=[(4, "new")], fact_trends_daily=[(1, 4, 1)])
     with pytest.raises(Py4JJavaError, match="foreign key"):
         upsert_star(database, renamed_and_orphan)
-    assert in_database(spark, database) == STORED
+    assert in_database(spark, database) == STORED_STAR
     tables = spark.read.jdbc(database.url, "sys.systables").where("tabletype = 'T'")
     assert tables.count() == len(STAR)
 
