@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.errors import FeedlakeError
+from feedlake.errors import FeedlakeError, MissingInputError
 from feedlake.log import LOGGER
 from feedlake.operators import reports
 from feedlake.operators.warehouse_audits import constraint_violations
@@ -69,7 +69,7 @@ def _run(spark: SparkSession, args: Arguments) -> None:
         since=args.since,
         until=args.until,
         stop_after=args.stop_after,
-        rules=_rules(args),
+        rules=args.rules,
         prune=args.prune,
     )
 
@@ -102,9 +102,9 @@ def _gold(spark: SparkSession, args: Arguments) -> None:
     """Rebuild gold from all of silver, or update it from the given ingestion dates."""
     lake = _lake(args)
     if args.dates:
-        update_gold(read_silver_dates(spark, lake.silver, args.dates), lake.gold, _rules(args))
+        update_gold(read_silver_dates(spark, lake.silver, args.dates), lake.gold, args.rules)
     else:
-        refresh_gold(spark, lake.all_silver, lake.gold, _rules(args))
+        refresh_gold(spark, lake.all_silver, lake.gold, args.rules)
 
 
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -115,18 +115,18 @@ def _load(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _reclassify(spark: SparkSession, args: Arguments) -> DataFrame:
     """Apply the topic rules to all stored content facts."""
-    return reclassify_facts(Warehouse(spark, _lake(args).warehouse), _rules(args))
+    return reclassify_facts(_loaded_warehouse(spark, args), args.rules)
 
 
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Report from the warehouse."""
     report, *tables = _REPORTS[args.report]
-    return report(*map(Warehouse(spark, _lake(args).warehouse).read, tables))
+    return report(*map(_loaded_warehouse(spark, args).table, tables))
 
 
 def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
     """Count the warehouse's violations of its key rules."""
-    return constraint_violations(Warehouse(spark, _lake(args).warehouse).star())
+    return constraint_violations(_loaded_warehouse(spark, args).star())
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -139,7 +139,7 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _export(spark: SparkSession, args: Arguments) -> DataFrame:
     """Upsert the warehouse into a relational database."""
-    return export_warehouse(spark, _lake(args).warehouse, _database(args))
+    return export_warehouse(spark, _loaded_warehouse(spark, args).root, _database(args))
 
 
 def _adopt(spark: SparkSession, args: Arguments) -> None:
@@ -155,7 +155,7 @@ def _adopt(spark: SparkSession, args: Arguments) -> None:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Follow arriving pages or bronze files. New tables go to streams/<job>/output."""
-    lake, rules, pace = _lake(args), _rules(args), Pace(args.files_per_batch, args.interval)
+    lake, rules, pace = _lake(args), args.rules, Pace(args.files_per_batch, args.interval)
     home = f"{args.lake}/streams/{args.job}"
     output, rejects, checkpoint = f"{home}/output", f"{home}/quarantine", f"{home}/checkpoint"
     jobs = {
@@ -201,7 +201,7 @@ def build_parser() -> argparse.ArgumentParser:
     lake.add_argument("--silver-history", action="append", default=[], help="more silver for gold")
     dates.add_argument("--since", type=date.fromisoformat, help="first run date to take")
     dates.add_argument("--until", type=date.fromisoformat, help="last run date to take")
-    rules.add_argument("--rules", type=Path, help="JSON file with topic rules and stop words")
+    rules.add_argument("--rules", type=_read_rules, default=DEFAULT_RULES, help="JSON rules file")
     prune.add_argument("--prune", action="store_true", help="drop daily counts that gold lacks")
     database.add_argument("--connections", type=int, default=4, help="connections per table")
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
@@ -261,5 +261,15 @@ def _database(args: Arguments) -> Database:
     return Database(args.url, properties, args.connections)
 
 
-def _rules(args: Arguments) -> Rules:
-    return Rules.from_json(args.rules.read_text("utf-8")) if args.rules else DEFAULT_RULES
+def _loaded_warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
+    warehouse = Warehouse(spark, _lake(args).warehouse)
+    if not warehouse.version:
+        raise MissingInputError(f"no warehouse is published under {warehouse.root}")
+    return warehouse
+
+
+def _read_rules(path: str) -> Rules:
+    try:
+        return Rules.from_json(Path(path).read_text("utf-8"))
+    except (OSError, FeedlakeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error

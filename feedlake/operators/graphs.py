@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.operators.skew import fits_broadcast, join_lookup
@@ -76,11 +76,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     scores = nodes.withColumn("score", F.lit(1 / node_count))
     for _ in range(iterations):
         flows = attach(shares, scores).groupBy(F.col("target").alias("node"))
-        inflows = flows.agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
-        flowed = Observation()
-        inflows = cut_lineage(inflows.observe(flowed, F.sum("inflow").alias("total")))
+        inflows = cut_lineage(flows.agg(F.sum(F.col("score") * F.col("share")).alias("inflow")))
         # Whatever did not flow along an edge is shared by all nodes.
-        even_share = (1 - flowed.get["total"]) / node_count
+        even_share = (1 - inflows.agg(F.sum("inflow")).scalar()) / node_count
         scores = inflows.select("node", (F.col("inflow") + even_share).alias("score"))
     return scores
 

@@ -1,4 +1,4 @@
-"""From raw JSON lines to typed rows. Both operators work on tables and on streams.
+"""From raw JSON lines to typed rows. The operators work on tables and on streams.
 
 Every line is blank, refused or accepted, so the three counts add up to the input.
 """
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from feedlake.functions.binding import with_column_once
 from feedlake.functions.identity import IDENTITY_FIELDS, identity_fault, parse_id
 from feedlake.functions.json_text import list_field_json, parse_object
-from feedlake.functions.times import utc_date
-from feedlake.operators.endpoints import TIME_TEXTS, with_instants
+from feedlake.functions.times import parse_instant, utc_date
+from feedlake.operators.endpoints import TIME_TEXTS
 
 TEXT_FIELDS = ("title", "summary", "news_site", "url", *TIME_TEXTS)
 LIST_FIELDS = ("authors", "events", "launches")
@@ -24,27 +24,40 @@ def refused_lines(lines: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
 
 
-def silver_rows(lines: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
-    """The accepted lines as silver rows, repeats and old versions included.
+def accepted_lines(lines: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """The usable lines with ``content_type``, ``id``, ``updated_at_ts`` and ``fields`` as text.
 
-    Lists stay JSON text because their shape differs between endpoints. ``extra_fields`` are kept
-    as text. An unreadable publication time gives a null instant, not a refusal.
+    Fields that nobody asks for are skipped without being decoded.
     """
-    fields = ["id", *TEXT_FIELDS, "featured", *LIST_FIELDS, *extra_fields]
+    checked = _check(lines, list(dict.fromkeys([*IDENTITY_FIELDS, *fields])))
     item = F.col("item")
-    accepted = _check(lines, fields).where(F.col("reason").isNull())
-    typed = accepted.select(
+    return checked.where(F.col("reason").isNull()).select(
+        "line",
         F.col("endpoint").alias("content_type"),
         "ingestion_date",
         parse_id(item["id"]).alias("id"),
-        *(item[name].alias(name) for name in (*TEXT_FIELDS, *extra_fields)),
-        item["featured"].try_cast("boolean").alias("featured"),
-        *(list_field_json(F.col("line"), name, item[name]).alias(name) for name in LIST_FIELDS),
+        *(f"item.`{name}`" for name in fields),
+        parse_instant(item["updated_at"]).alias("updated_at_ts"),
     )
-    published = utc_date(F.col("published_at_ts"))
-    return with_instants(typed, *TIME_TEXTS).withColumns(
-        {"published_year": F.year(published), "published_month": F.month(published)}
+
+
+def silver_rows(lines: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
+    """The accepted lines as silver rows, repeats and old versions included.
+
+    Lists stay JSON text because their shape differs between endpoints. ``extra_fields`` are kept
+    as text. An unreadable publication time gives a null instant, not a refusal.
+    """
+    accepted = accepted_lines(lines, [*TEXT_FIELDS, "featured", *LIST_FIELDS, *extra_fields])
+    typed = accepted.withColumns(
+        {
+            "featured": F.col("featured").try_cast("boolean"),
+            **{name: list_field_json(F.col("line"), name, F.col(name)) for name in LIST_FIELDS},
+            "published_at_ts": parse_instant(F.col("published_at")),
+        }
     )
+    published = utc_date(F.col("published_at_ts"))
+    calendar = {"published_year": F.year(published), "published_month": F.month(published)}
+    return typed.withColumns(calendar).drop("line")
 
 
 def _check(lines: DataFrame, fields: Sequence[str]) -> DataFrame:

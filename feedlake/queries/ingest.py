@@ -8,7 +8,7 @@ from feedlake.functions.json_text import parse_object
 from feedlake.functions.times import parse_instant
 from feedlake.operators import changes, ingest_audits, metadata
 from feedlake.operators.crawls import crawl_outcomes
-from feedlake.operators.lines import silver_rows
+from feedlake.operators.lines import accepted_lines
 from feedlake.operators.pages import TRIAL_ENTRIES, first_entries, page_entries, valid_entries
 from feedlake.operators.tables import union_all
 from feedlake.plans.chain import Lake
@@ -110,7 +110,7 @@ def silent_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_lake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items on which the ingest state disagrees with what bronze and silver hold."""
     data = Dataset(spark, data_dir)
-    lake = union_all([data.silver(), silver_rows(data.table("bronze_lines"))])
+    lake = union_all([data.silver(), accepted_lines(data.table("bronze_lines"))])
     return ingest_audits.state_findings(data.table("ingest_state"), lake)
 
 

@@ -7,13 +7,14 @@ from feedlake.functions.text import clean_text, full_text
 from feedlake.functions.times import date_key
 from feedlake.operators.enrich import with_entities, with_time_buckets, with_topic
 from feedlake.operators.ingest_audits import schema_drift
-from feedlake.operators.lines import refused_lines
 from feedlake.operators.skew import join_lookup
 from feedlake.operators.versions import VERSION_ORDER, latest_versions, version_history
 from feedlake.plans.chain import Lake
-from feedlake.plans.silver import ingestion_dates, run_silver
+from feedlake.plans.silver import ingestion_dates, quarantine_lines, run_silver
 from feedlake.queries.dataset import Dataset
+from feedlake.schemas import REFUSED_LINES
 from feedlake.sources.bronze import Bronze
+from feedlake.sources.files import read_if_present
 from feedlake.sources.scratch import materialize
 from feedlake.sources.silver import SILVER_PARTITIONS, read_silver
 
@@ -22,7 +23,10 @@ TYPED_TIMES = ["published_at_ts", "updated_at_ts", "published_year", "published_
 
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the unusable raw lines, with the reason, to a quarantine table and read it back."""
-    return materialize(refused_lines(Dataset(spark, data_dir).table("bronze_lines")), "quarantine")
+    data = Dataset(spark, data_dir)
+    lines, quarantine = data.table("bronze_lines"), data.new_lake().refused_lines
+    quarantine_lines(lines, quarantine)
+    return read_if_present(spark, quarantine, REFUSED_LINES).select(*REFUSED_LINES.names)
 
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,7 @@ SNAPSHOTS = _schema(fetch_id=_LONG, payload=_TEXT, ingestion_date=_DATE)
 INGEST_STATE = _schema(endpoint=_TEXT, item_id=_LONG, updated_at=_INSTANT)
 BRONZE = _schema(line=_TEXT, endpoint=_TEXT, ingestion_date=_DATE, run_id=_TEXT, batch_id=_LONG)
 BRONZE_BACKLOG = _schema(batch_id=_LONG, endpoint=_TEXT, ingestion_date=_DATE, line=_TEXT)
+REFUSED_LINES = StructType([*BRONZE_BACKLOG, StructField("reason", _TEXT)])
 SILVER = _schema(
     id=_LONG,
     title=_TEXT,

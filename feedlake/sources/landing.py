@@ -8,30 +8,32 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from feedlake import schemas
-from feedlake.sources.files import stream_reader
+from feedlake.errors import MissingInputError
+from feedlake.sources import files
 
 
 def read_pages(
     spark: SparkSession, location: str, since: date | None = None, until: date | None = None
 ) -> DataFrame:
     """Read the response pages of a range of run dates, both ends included."""
-    return _run_dates(_load(spark.read.schema(schemas.PAGES), location), since, until)
+    return _read_run_dates(spark, schemas.PAGES, location, since, until)
 
 
 def read_feed_info(
     spark: SparkSession, location: str, since: date | None = None, until: date | None = None
 ) -> DataFrame:
     """Read the metadata documents of a range of run dates, both ends included."""
-    return _run_dates(_load(spark.read.schema(schemas.FEED_INFO), location), since, until)
+    return _read_run_dates(spark, schemas.FEED_INFO, location, since, until)
 
 
 def stream_pages(
     spark: SparkSession, location: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read page files as they arrive, oldest first."""
-    return _load(stream_reader(spark, schemas.PAGES, files_per_batch), location)
+    return _load(files.stream_reader(spark, schemas.PAGES, files_per_batch), location)
 
 
 def _load(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
@@ -41,7 +43,12 @@ def _load(reader: DataFrameReader | DataStreamReader, location: str) -> DataFram
     return reader.parquet(location)
 
 
-def _run_dates(rows: DataFrame, since: date | None, until: date | None) -> DataFrame:
+def _read_run_dates(
+    spark: SparkSession, schema: StructType, location: str, since: date | None, until: date | None
+) -> DataFrame:
+    if not files.last_match(spark, location):
+        raise MissingInputError(f"nothing is landed at {location}")
+    rows = _load(spark.read.schema(schema), location)
     if since:
         rows = rows.where(F.col("run_date") >= F.lit(since.isoformat()).cast("date"))
     if until:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlake.operators import dimensions
 from feedlake.operators.enrich import enrich, with_time_buckets, with_topic
 from feedlake.operators.facts import CONTENT_COLUMNS, with_content_keys
-from feedlake.operators.lines import refused_lines, silver_rows
+from feedlake.operators.lines import accepted_lines, refused_lines, silver_rows
 from feedlake.operators.rollups import ROLLUPS, count_movements, moved_counts
 from feedlake.operators.versions import VERSION_ORDER, latest_versions, ranking_columns, revisions
 from feedlake.plans.warehouse import incoming_content_facts, stage_dimensions
@@ -79,7 +79,7 @@ def start_trend_stream(
             )
 
     lines = Bronze(spark, bronze).stream(pace.files_per_batch)
-    rows = silver_rows(lines).select(*ITEM_KEY, *ranking)
+    rows = accepted_lines(lines, ["published_at", "news_site", "title"]).drop("line")
     return [publish_batches(rows, partial(TableSet, spark, trends), apply_batch, checkpoint, pace)]
 
 
@@ -106,8 +106,9 @@ def start_fact_stream(
         facts = with_content_keys(matched, incoming_content_facts(star, content), above)
         star.patch("fact_content", facts, FACT_KEY)
 
-    rows = silver_rows(Bronze(spark, bronze).stream(pace.files_per_batch))
-    complete = rows.dropna(subset=["published_at_ts", "news_site"])
+    lines = Bronze(spark, bronze).stream(pace.files_per_batch)
+    rows = accepted_lines(lines, ["published_at", "news_site", "title", "summary"])
+    complete = with_time_buckets(rows).dropna(subset=["published_date", "news_site"])
     content = enrich(latest_versions(complete, VERSION_ORDER), rules).select(*CONTENT_COLUMNS)
     open_star = partial(Warehouse, spark, warehouse)
     return [publish_batches(content, open_star, apply_batch, checkpoint, pace, "update")]

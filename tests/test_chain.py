@@ -3,9 +3,9 @@
 from datetime import datetime
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from feedlake.cli import main
+from feedlake.errors import MissingInputError
 from feedlake.operators.tables import compare_digests, row_digests
 from feedlake.plans.chain import run_chain
 from feedlake.schemas import FEED_INFO
@@ -32,7 +32,7 @@ def command(spark, tmp_path, capsys):
 
 def test_a_failed_stage_stops_the_rest_and_the_run_resumes_there(spark, lake):
     add_pages(lake.pages, page(1, item(1)))
-    with pytest.raises(AnalysisException, match="feed_info"):
+    with pytest.raises(MissingInputError, match="feed_info"):
         run_chain(spark, lake, "daily/1")
     assert data_files(lake.bronze) and not data_files(lake.silver)
 
