@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.binding import with_column_once
 from feedlake.operators.ordered import top_per_group
+from feedlake.operators.tables import listed
 from feedlake.rules import DEFAULT_RULES, Rules
 
 
@@ -41,10 +42,13 @@ def distinctive_keywords(items: DataFrame, k: int = 10) -> DataFrame:
 
 
 def rule_hits(items: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per rule keyword, how many titles hold it: in all, only inside other words, overruled by
-    an earlier rule, and as their only keyword. Keywords that never fire report zeros.
+    """How many titles hold each rule keyword, zeros included.
+
+    Of those ``hits``, also how many have it only inside other words, take their topic from an
+    earlier rule, or hold no other keyword.
     """
-    words = F.lit([word for words in rules.topics.values() for word in words])
+    all_words = [word for words in rules.topics.values() for word in words]
+    words = F.lit(all_words)
     topics = F.lit([topic for topic, words in rules.topics.items() for _ in words])
     numbers = F.sequence(F.lit(0), F.size(words) - 1)
 
@@ -58,8 +62,8 @@ def rule_hits(items: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         F.count_if(topics[F.col("found")[0]] != topics[number]).alias("overruled"),
         F.count_if(F.size("found") == 1).alias("sole_hits"),
     )
-    listed = items.sparkSession.range(1).select(F.posexplode(words).alias("number", "keyword"))
-    labelled = listed.withColumn("rule_topic", topics[number])
+    labelled = listed(items.sparkSession, all_words, "keyword")
+    labelled = labelled.withColumn("rule_topic", topics[number])
     return labelled.join(counts, "number", "left").drop("number").fillna(0)
 
 

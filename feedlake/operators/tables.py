@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,12 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def listed(spark: SparkSession, values: Iterable, name: str) -> DataFrame:
+    """A few constants as a table of ``number``, from 0, and ``name``, for reports to show zeros."""
+    one_row = spark.range(1, numPartitions=1)
+    return one_row.select(F.posexplode(F.lit(list(values))).alias("number", name))
+
+
 def require_columns(rows: DataFrame, columns: Sequence[str], table: str) -> DataFrame:
     """Select the columns, or raise ``MissingColumnError`` naming those that are absent."""
     present = rows.columns
@@ -68,5 +74,5 @@ def compare_digests(before: DataFrame, after: DataFrame, names: Iterable[str]) -
         F.sum(F.greatest(-surplus, F.lit(0))).alias("rows_removed"),
         F.sum(F.greatest(surplus, F.lit(0))).alias("rows_added"),
     )
-    tables = before.sparkSession.range(1).select(F.explode(F.lit(list(names))).alias("table_name"))
+    tables = listed(before.sparkSession, names, "table_name").drop("number")
     return tables.join(totals, "table_name", "left").fillna(0)

@@ -1,6 +1,6 @@
 """Measuring the rules that a database would enforce on the star and files do not."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.operators.tables import union_all
+from feedlake.operators.tables import listed, union_all
 from feedlake.schemas import FOREIGN_KEYS, OPTIONAL_COLUMNS, STAR, TREND_KEY, UNIQUE_KEYS
 
 
@@ -27,7 +27,9 @@ RULES = [
 ]
 
 
-def constraint_violations(star: Mapping[str, DataFrame]) -> DataFrame:
+def constraint_violations(
+    star: Mapping[str, DataFrame], rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """One row per rule with its number of ``violations``, zeros included.
 
     ``unique`` counts the rows beyond the first per key, ``not_null`` the rows with a null in a
@@ -38,7 +40,7 @@ def constraint_violations(star: Mapping[str, DataFrame]) -> DataFrame:
     A unique value may be used once, any other only if it is offered.
     """
     values = (
-        union_all(rows.select(F.inline(_claims(table))) for table, rows in star.items())
+        union_all(rows.select(F.inline(_claims(table, rules))) for table, rows in star.items())
         .groupBy("number", "first", "second")
         .agg(F.count("*").alias("uses"), F.bool_or("offers").alias("offered"))
     )
@@ -46,11 +48,11 @@ def constraint_violations(star: Mapping[str, DataFrame]) -> DataFrame:
         F.sum(F.col("uses") - 1).alias("repeats"),
         F.sum(F.when(~F.col("offered"), F.col("uses"))).alias("unoffered"),
     )
-    labels = F.lit([[rule.table, rule.kind, ",".join(rule.columns)] for rule in RULES])
-    rules = counts.sparkSession.range(1).select(F.posexplode(labels).alias("number", "label"))
+    labels = [[rule.table, rule.kind, ",".join(rule.columns)] for rule in rules]
+    every_rule = listed(counts.sparkSession, labels, "label")
     table, kind, columns = (F.col("label")[part] for part in range(3))
     violations = F.when(kind == "unique", F.col("repeats")).otherwise(F.col("unoffered"))
-    return rules.join(counts, "number", "left").select(
+    return every_rule.join(counts, "number", "left").select(
         table.alias("table_name"),
         kind.alias("rule"),
         columns.alias("column_names"),
@@ -67,11 +69,11 @@ def trend_differences(content_facts: DataFrame, trend_facts: DataFrame) -> DataF
     return both.withColumn("difference", difference).where(difference != 0)
 
 
-def _claims(table: str) -> Column:
+def _claims(table: str, rules: Sequence[Rule]) -> Column:
     """The values that one row of a table uses or offers, each with the number of its rule."""
     mandatory = [name for name in STAR[table].names if name not in OPTIONAL_COLUMNS]
     claims = []
-    for number, (ruled_table, kind, columns) in enumerate(RULES):
+    for number, (ruled_table, kind, columns) in enumerate(rules):
         if ruled_table != table:
             if kind == "reference" and FOREIGN_KEYS[ruled_table][columns[0]] == table:
                 claims.append(_claim(number, columns, offers=True))

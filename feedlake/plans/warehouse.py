@@ -15,8 +15,8 @@ from feedlake.log import log_event
 from feedlake.operators import dimensions, facts
 from feedlake.operators.enrich import with_topic
 from feedlake.operators.facts import CONTENT_COLUMNS, CONTENT_ESSENTIALS, TREND_ESSENTIALS
-from feedlake.operators.tables import require_columns, require_unique, union_all
-from feedlake.operators.warehouse_audits import constraint_violations
+from feedlake.operators.tables import listed, require_columns, require_unique, union_all
+from feedlake.operators.warehouse_audits import RULES, constraint_violations
 from feedlake.plans.gold import CONTENT
 from feedlake.rules import DEFAULT_RULES, Rules
 from feedlake.schemas import FOREIGN_KEYS, ITEM_KEY, STAR, TREND_KEY
@@ -24,6 +24,9 @@ from feedlake.session import run_together
 from feedlake.sources.table_set import TableSet
 from feedlake.sources.warehouse import Warehouse
 
+# What is checked of the facts once they are written. Their items were found unique beforehand.
+_LOAD_RULES = [r for r in RULES if r.table in FOREIGN_KEYS and "id_content" not in r.columns]
+
 
 def load_warehouse(
     spark: SparkSession, gold: str, warehouse: str, prune: bool = False
@@ -46,12 +49,14 @@ def load_tables(
     trends = require_columns(trends, TREND_ESSENTIALS, "trends_daily")
     stored = warehouse.star()
     staged = stage_dimensions(warehouse, **dimensions.all_members(content, trends))
+    # A reject's full text stays in gold, so finding the rejects need not read all texts again.
+    headlines = content.select(*CONTENT_ESSENTIALS, "title")
     staged["fact_content"], staged["fact_trends_daily"], *_ = run_together(
         warehouse.spark,
         [
             partial(stage_content_facts, warehouse, content),
             partial(stage_trend_facts, warehouse, trends, prune),
-            partial(stage_rejects, warehouse, "rejected_content", content, CONTENT_ESSENTIALS),
+            partial(stage_rejects, warehouse, "rejected_content", headlines, CONTENT_ESSENTIALS),
             partial(stage_rejects, warehouse, "rejected_trends", trends, TREND_ESSENTIALS),
         ],
     )
@@ -111,8 +116,7 @@ def check_loaded_rows(staged: Mapping[str, DataFrame]) -> None:
     Faults in rows that were stored before and are not part of the load do not hold it up.
     """
     star = {name: _loaded(rows) if name in FOREIGN_KEYS else rows for name, rows in staged.items()}
-    is_broken = F.col("table_name").isin(*FOREIGN_KEYS) & (F.col("violations") > 0)
-    broken = constraint_violations(star).where(is_broken).collect()
+    broken = constraint_violations(star, _LOAD_RULES).where(F.col("violations") > 0).collect()
     if broken:
         raise ConstraintError(f"the load breaks {[rule.asDict() for rule in broken]}")
 
@@ -160,8 +164,7 @@ def _loaded(rows: DataFrame) -> DataFrame:
 
 
 def _load_summary(stored: Mapping[str, DataFrame], staged: Mapping[str, DataFrame]) -> DataFrame:
-    spark = stored["dim_date"].sparkSession
-    rows = [spark.range(1).select(F.explode(F.lit(list(STAR))).alias("table_name"))]
+    rows = [listed(stored["dim_date"].sparkSession, STAR, "table_name")]
     for name in STAR:
         table_name = F.lit(name).alias("table_name")
         rows.append(stored[name].select(table_name, F.lit(True).alias("was_stored")))
