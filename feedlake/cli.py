@@ -34,6 +34,8 @@ from feedlake.streaming.batches import Pace, await_streams
 
 Arguments = argparse.Namespace
 
+_SHOWN_ROWS = 50
+
 # Each report and the star tables it takes.
 _REPORTS = {
     "topics-by-month": (reports.topics_by_month, "fact_trends_daily", "dim_date", "dim_topic"),
@@ -61,8 +63,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
-    """Run or resume the whole chain."""
-    run_chain(
+    """Run or resume the whole chain, and print the counters of the extract and the load."""
+    results = run_chain(
         spark,
         _lake(args),
         args.run_name,
@@ -72,6 +74,9 @@ def _run(spark: SparkSession, args: Arguments) -> None:
         rules=args.rules,
         prune=args.prune,
     )
+    for result in results.values():
+        if isinstance(result, DataFrame):
+            result.show(_SHOWN_ROWS, truncate=False)
 
 
 def _extract(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -205,7 +210,7 @@ def build_parser() -> argparse.ArgumentParser:
     prune.add_argument("--prune", action="store_true", help="drop daily counts that gold lacks")
     database.add_argument("--connections", type=int, default=4, help="connections per table")
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
-    result.add_argument("--show", type=int, default=50, help="rows to print otherwise")
+    result.add_argument("--show", type=int, default=_SHOWN_ROWS, help="rows to print otherwise")
 
     parser = argparse.ArgumentParser(prog="feedlake", description=__doc__)
     commands = parser.add_subparsers(dest="name", required=True)

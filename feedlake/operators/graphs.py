@@ -40,15 +40,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges and flatten even a long path in a logarithmic number of passes.
     """
     ends = edges.columns
+    # Every edge points from its greater end to its lesser one.
     pairs = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     pairs = cut_lineage(pairs.where(F.col("node") != F.col("root")).distinct())
     # No later lookup has more rows than the graph has edges now.
     attach = partial(join_lookup, small=fits_broadcast(pairs))
     while not _is_flat(pairs):
+        # Large star: every edge's lower end is replaced by the least node that it points at.
         lowest = _least_neighbours(pairs).toDF("root", "least")
         raised = attach(pairs, lowest, ["root"], ["node"], "left")
         pairs = raised.select("node", F.coalesce("least", "root").alias("root"))
 
+        # Small star: a node and everything it points at then point at the least of those.
         joined = attach(pairs, _least_neighbours(pairs), ["node"], ["root"])
         moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
         pairs = cut_lineage(joined.select(moved, "least").toDF("node", "root").distinct())

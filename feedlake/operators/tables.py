@@ -1,6 +1,7 @@
 """Checking, combining and comparing whole tables."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,11 @@ def listed(spark: SparkSession, values: Iterable, name: str) -> DataFrame:
     return one_row.select(F.posexplode(F.lit(list(values))).alias("number", name))
 
 
+def distinct_dates(rows: DataFrame, column: str) -> list[date]:
+    """The values of a non-null date column in order, which the calendar keeps few."""
+    return sorted(day for (day,) in rows.select(column).distinct().collect())
+
+
 def require_columns(rows: DataFrame, columns: Sequence[str], table: str) -> DataFrame:
     """Select the columns, or raise ``MissingColumnError`` naming those that are absent."""
     present = rows.columns

@@ -1,6 +1,6 @@
 """The whole chain, from landed pages to the warehouse, as one resumable run."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import date
 from urllib.parse import quote
 
@@ -45,7 +45,7 @@ class Lake:
     @classmethod
     def under(cls, root: str, **elsewhere) -> "Lake":
         """Put every layer in a folder of its name under ``root``, unless it is ``elsewhere``."""
-        layers = [name for name in cls.__dataclass_fields__ if name != "silver_history"]
+        layers = [layer.name for layer in fields(cls) if layer.name != "silver_history"]
         return cls(**{name: f"{root.rstrip('/')}/{name}" for name in layers} | elsewhere)
 
     @property
@@ -63,11 +63,12 @@ def run_chain(
     stop_after: str = STAGES[-1],
     rules: Rules = DEFAULT_RULES,
     prune: bool = False,
-) -> list[str]:
-    """Run the stages in order, each reading what the one before wrote; return those that ran.
+) -> dict[str, object]:
+    """Run the stages in order, each reading what the one before wrote.
 
     A failed stage stops the later ones. A finished stage leaves a mark under ``run_name``, so
     calling again with that name resumes where the run stopped, and a new name starts over.
+    Returns the result of each stage that ran.
     """
     if stop_after not in STAGES:
         raise ConfigurationError(f"stop_after must be one of {', '.join(STAGES)}")
@@ -82,16 +83,15 @@ def run_chain(
         "gold": lambda: refresh_gold(spark, lake.all_silver, lake.gold, rules),
         "load": lambda: load_warehouse(spark, lake.gold, lake.warehouse, prune),
     }
-    ran = []
+    results = {}
     for stage in STAGES[: STAGES.index(stop_after) + 1]:
         mark = f"{lake.progress}/runs/{quote(run_name, safe='')}/{stage}.done"
         if files.exists(spark, mark):
             log_event("stage_already_done", run=run_name, stage=stage)
             continue
-        jobs[stage]()
+        results[stage] = jobs[stage]()
         files.create_text(spark, mark, "")
-        ran.append(stage)
-    return ran
+    return results
 
 
 def lake_tables(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlake.log import log_event
 from feedlake.operators import changes
 from feedlake.operators.pages import first_entries, rejected_entries, whole_entries
+from feedlake.operators.tables import distinct_dates
 from feedlake.schemas import INGEST_STATE
 from feedlake.sources.bronze import Bronze
 from feedlake.sources.files import write_batch
@@ -55,12 +56,13 @@ def extract_pages(
 
     decided = materialize(changes.decide_entries(entries, stored), "decisions")
     changed = changes.changed_entries(decided)
-    if not changed.isEmpty():
+    dates = distinct_dates(changed, "run_date")
+    if dates:
         bronze.land_changes(changed, batch_id)
         write_next_state(state, changed)
     state.publish()
-    log_event("extract_finished", batch_id=batch_id, bronze=bronze.root)
-    return changes.ingest_counts(pages, rejected, decided, bronze.read_batch(batch_id))
+    log_event("extract_finished", batch_id=batch_id, dates=len(dates), bronze=bronze.root)
+    return changes.ingest_counts(pages, rejected, decided, bronze.read_dates(dates, batch_id))
 
 
 def write_next_state(state: TableSet, entries: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from feedlake.errors import ConfigurationError
 from feedlake.log import log_event
 from feedlake.operators.lines import refused_lines, silver_rows
-from feedlake.operators.tables import require_columns, union_all
+from feedlake.operators.tables import distinct_dates, require_columns, union_all
 from feedlake.session import run_together
 from feedlake.sources import files
 from feedlake.sources.bronze import Bronze
@@ -60,7 +60,7 @@ def catch_up_silver(
     moved = TableSet(spark, ledger)
     present = Bronze(spark, bronze).list_files()
     unseen = present.join(moved.read(_MOVED_FILES, present.schema), "path", "left_anti")
-    dates = ingestion_dates(unseen)
+    dates = distinct_dates(unseen, "ingestion_date")
     if dates:
         run_silver(spark, bronze, silver, quarantine, dates)
         moved.write(_MOVED_FILES, present.hint("rebalance"))
@@ -73,11 +73,6 @@ def quarantine_lines(lines: DataFrame, quarantine: str) -> None:
     files.replace_partitions(refused_lines(lines), quarantine, ["ingestion_date"])
 
 
-def ingestion_dates(rows: DataFrame) -> list[date]:
-    """The distinct ingestion dates of a table, which the calendar keeps few."""
-    return sorted(day for (day,) in rows.select("ingestion_date").distinct().collect())
-
-
 def repair_layout(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Write the distinct rows of a folder with mixed layouts to ``target``, by ingestion date.
 

@@ -8,9 +8,10 @@ from feedlake.functions.times import date_key
 from feedlake.operators.enrich import with_entities, with_time_buckets, with_topic
 from feedlake.operators.ingest_audits import schema_drift
 from feedlake.operators.skew import join_lookup
+from feedlake.operators.tables import distinct_dates
 from feedlake.operators.versions import VERSION_ORDER, latest_versions, version_history
 from feedlake.plans.chain import Lake
-from feedlake.plans.silver import ingestion_dates, quarantine_lines, run_silver
+from feedlake.plans.silver import quarantine_lines, run_silver
 from feedlake.queries.dataset import Dataset
 from feedlake.schemas import REFUSED_LINES
 from feedlake.sources.bronze import Bronze
@@ -115,6 +116,6 @@ def _land_and_move(lines: DataFrame, lake: Lake) -> DataFrame:
     """Land lines in bronze, run silver for their dates, and read all of silver."""
     spark = lines.sparkSession
     Bronze(spark, lake.bronze).land_backlog(lines)
-    if dates := ingestion_dates(lines):
+    if dates := distinct_dates(lines, "ingestion_date"):
         run_silver(spark, lake.bronze, lake.silver, lake.refused_lines, dates)
     return read_silver(spark, lake.silver)

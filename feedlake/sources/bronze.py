@@ -46,13 +46,13 @@ class Bronze:
         """Read every line."""
         return self._read("endpoint=*")
 
-    def read_dates(self, dates: Iterable[date]) -> DataFrame:
-        """Read some ingestion dates without listing the others; an endpoint may lack any date."""
-        return self._read(f"endpoint=*/ingestion_date={{{','.join(map(str, dates))}}}")
+    def read_dates(self, dates: Iterable[date], batch_id: int | None = None) -> DataFrame:
+        """Read some ingestion dates, or one batch of them, without listing the other dates.
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """Read the lines of one landing."""
-        return self._read(f"endpoint=*/ingestion_date=*/run_id=*/batch_id={batch_id}")
+        An endpoint may lack any date.
+        """
+        folders = f"endpoint=*/ingestion_date={files.any_of(dates)}"
+        return self._read(folders if batch_id is None else f"{folders}/*/batch_id={batch_id}")
 
     def list_files(self) -> DataFrame:
         """The ``path`` and ``ingestion_date`` of every file, without reading any."""

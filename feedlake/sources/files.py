@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(path) or []]
 
 
+def any_of(values: Iterable[object]) -> str:
+    """The part of a pattern that matches each of the values."""
+    return "{" + ",".join(map(str, values)) + "}"
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path of ``glob``, without fetching the others from the JVM."""
     system, path = file_system(spark, pattern)

@@ -32,8 +32,8 @@ def read_silver(spark: SparkSession, location: str) -> DataFrame:
 
 def read_silver_dates(spark: SparkSession, location: str, dates: Iterable[date]) -> DataFrame:
     """Read all columns of some ingestion dates, without listing the other dates."""
-    wanted = ",".join(map(str, dates))
-    folders = files.glob(spark, f"{location}/content_type=*/ingestion_date={{{wanted}}}")
+    wanted = files.any_of(dates)
+    folders = files.glob(spark, f"{location}/content_type=*/ingestion_date={wanted}")
     if not folders:
         raise MissingInputError(f"no silver data for {wanted} at {location}")
     return spark.read.options(basePath=location, mergeSchema=True).parquet(*folders)

@@ -37,9 +37,9 @@ def test_a_failed_stage_stops_the_rest_and_the_run_resumes_there(spark, lake):
     assert data_files(lake.bronze) and not data_files(lake.silver)
 
     add_document(lake)
-    assert run_chain(spark, lake, "daily/1", stop_after="silver") == ["snapshot", "silver"]
-    assert run_chain(spark, lake, "daily/1") == ["gold", "load"]
-    assert run_chain(spark, lake, "daily/1") == []
+    assert list(run_chain(spark, lake, "daily/1", stop_after="silver")) == ["snapshot", "silver"]
+    assert list(run_chain(spark, lake, "daily/1")) == ["gold", "load"]
+    assert not run_chain(spark, lake, "daily/1")
     assert tuples(Warehouse(spark, lake.warehouse).table("fact_content"), "id_content") == [(1,)]
 
 
