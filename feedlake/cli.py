@@ -18,7 +18,7 @@ from feedlake.plans import adopt
 from feedlake.plans.chain import STAGES, Lake, run_chain
 from feedlake.plans.export import export_warehouse
 from feedlake.plans.extract import run_extract
-from feedlake.plans.gold import refresh_gold, update_gold
+from feedlake.plans.gold import catch_up_gold, refresh_gold
 from feedlake.plans.silver import repair_layout, run_silver
 from feedlake.plans.snapshot import run_snapshot
 from feedlake.plans.warehouse import load_warehouse, reclassify_facts
@@ -26,7 +26,6 @@ from feedlake.queries.catalog import all_queries
 from feedlake.rules import DEFAULT_RULES, Rules
 from feedlake.session import build_session
 from feedlake.sources.database import Database
-from feedlake.sources.silver import read_silver_dates
 from feedlake.sources.table_set import TableSet
 from feedlake.sources.warehouse import Warehouse
 from feedlake.streaming import items, pages
@@ -73,6 +72,7 @@ def _run(spark: SparkSession, args: Arguments) -> None:
         stop_after=args.stop_after,
         rules=args.rules,
         prune=args.prune,
+        incremental=args.incremental,
     )
     for result in results.values():
         if isinstance(result, DataFrame):
@@ -104,10 +104,10 @@ def _repair(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _gold(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild gold from all of silver, or update it from the given ingestion dates."""
+    """Rebuild gold from all of silver, or update it from the new silver alone."""
     lake = _lake(args)
-    if args.dates:
-        update_gold(read_silver_dates(spark, lake.silver, args.dates), lake.gold, args.rules)
+    if args.incremental:
+        catch_up_gold(spark, lake.silver, lake.gold, args.rules)
     else:
         refresh_gold(spark, lake.all_silver, lake.gold, args.rules)
 
@@ -115,7 +115,7 @@ def _gold(spark: SparkSession, args: Arguments) -> None:
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge gold into the warehouse."""
     lake = _lake(args)
-    return load_warehouse(spark, lake.gold, lake.warehouse, args.prune)
+    return load_warehouse(spark, lake.gold, lake.warehouse, args.prune, args.incremental)
 
 
 def _reclassify(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -198,8 +198,8 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands; each takes its help from its function's docstring."""
-    shared = [argparse.ArgumentParser(add_help=False) for _ in range(6)]
-    lake, dates, rules, prune, database, result = shared
+    shared = [argparse.ArgumentParser(add_help=False) for _ in range(7)]
+    lake, dates, rules, incremental, prune, database, result = shared
     lake.add_argument("--lake", required=True, help="root folder of the lake")
     lake.add_argument("--pages", help="landed pages, if not in <lake>/pages")
     lake.add_argument("--feed-info", help="landed metadata, if not in <lake>/feed_info")
@@ -207,6 +207,7 @@ def build_parser() -> argparse.ArgumentParser:
     dates.add_argument("--since", type=date.fromisoformat, help="first run date to take")
     dates.add_argument("--until", type=date.fromisoformat, help="last run date to take")
     rules.add_argument("--rules", type=_read_rules, default=DEFAULT_RULES, help="JSON rules file")
+    incremental.add_argument("--incremental", action="store_true", help="write only what changed")
     prune.add_argument("--prune", action="store_true", help="drop daily counts that gold lacks")
     database.add_argument("--connections", type=int, default=4, help="connections per table")
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
@@ -221,7 +222,7 @@ def build_parser() -> argparse.ArgumentParser:
         subcommand.set_defaults(command=command)
         return subcommand
 
-    run = add(_run, lake, dates, rules, prune)
+    run = add(_run, lake, dates, rules, incremental, prune)
     run.add_argument("run_name", help="use the name of a stopped run to resume it")
     run.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     extract = add(_extract, lake, dates, result)
@@ -233,8 +234,8 @@ def build_parser() -> argparse.ArgumentParser:
     repair = add(_repair, result)
     repair.add_argument("folder")
     repair.add_argument("target")
-    add(_gold, lake, rules).add_argument("dates", nargs="*", type=date.fromisoformat)
-    add(_load, lake, prune, result)
+    add(_gold, lake, rules, incremental)
+    add(_load, lake, incremental, prune, result)
     add(_reclassify, lake, rules, result)
     add(_report, lake, result).add_argument("report", choices=_REPORTS)
     add(_audit, lake, result)

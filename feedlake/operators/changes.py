@@ -13,7 +13,7 @@ from feedlake.operators.ordered import max_before, rows_before, scan_groups
 from feedlake.operators.pages import ARRIVAL_ORDER, CRAWL, valid_entries
 from feedlake.operators.skew import hot_groups
 from feedlake.operators.tables import union_all
-from feedlake.schemas import ENDPOINTS, STATE_KEY
+from feedlake.schemas import ENDPOINTS, INGEST_STATE, STATE_KEY
 
 OUTCOMES = ("rejected", "new", "updated", "skipped")
 
@@ -42,8 +42,13 @@ def classify_changes(entries: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def decide_entries(entries: DataFrame, state: DataFrame) -> DataFrame:
-    """Classify the valid ``whole_entries``; only a change keeps its payload, as ``line``."""
-    decided = classify_changes(valid_entries(entries), state)
+    """Classify the valid ``whole_entries``; only a change keeps its payload, as ``line``.
+
+    A run fetches few of all known items, so only their part of the state is shuffled.
+    """
+    valid = valid_entries(entries)
+    fetched = state.join(valid.select(*STATE_KEY).distinct(), STATE_KEY, "left_semi")
+    decided = classify_changes(valid, fetched)
     line = F.when(F.col("decision") != "skipped", F.col("payload"))
     return decided.withColumn("line", line).drop("payload")
 
@@ -53,8 +58,14 @@ def changed_entries(decided: DataFrame) -> DataFrame:
     return decided.where(F.col("decision") != "skipped")
 
 
+def raised_state(changed: DataFrame) -> DataFrame:
+    """The rows of the state that ``changed_entries`` insert or raise."""
+    items = changed.groupBy(*STATE_KEY).agg(F.max("updated_at").alias("updated_at"))
+    return items.select(*INGEST_STATE.names)
+
+
 def advance_state(state: DataFrame, entries: DataFrame) -> DataFrame:
-    """The state after the valid entries, with each item's ``change``.
+    """The whole state after the valid entries, with each item's ``change``.
 
     That is ``inserted``, ``raised`` or ``unchanged``. Order and repeats make no difference.
     """

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, fields
 from datetime import date
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from feedlake.errors import ConfigurationError
 from feedlake.log import log_event
 from feedlake.operators.endpoints import union_endpoints
 from feedlake.plans.extract import STATE_TABLE, run_extract
-from feedlake.plans.gold import GOLD_TABLES, refresh_gold
+from feedlake.plans.gold import GOLD_TABLES, catch_up_gold, refresh_gold
 from feedlake.plans.silver import catch_up_silver
 from feedlake.plans.snapshot import read_snapshots, run_snapshot
 from feedlake.plans.warehouse import load_warehouse
@@ -63,15 +64,23 @@ def run_chain(
     stop_after: str = STAGES[-1],
     rules: Rules = DEFAULT_RULES,
     prune: bool = False,
+    incremental: bool = False,
 ) -> dict[str, object]:
     """Run the stages in order, each reading what the one before wrote.
 
     A failed stage stops the later ones. A finished stage leaves a mark under ``run_name``, so
     calling again with that name resumes where the run stopped, and a new name starts over.
     Returns the result of each stage that ran.
+
+    An ``incremental`` run updates gold and the content fact instead of writing them anew, so what
+    it writes grows with the day's changes and not with the lake. It does not notice changed rules.
     """
     if stop_after not in STAGES:
         raise ConfigurationError(f"stop_after must be one of {', '.join(STAGES)}")
+    if incremental and TableSet(spark, lake.gold).version:
+        gold_job = partial(catch_up_gold, spark, lake.silver, lake.gold, rules)
+    else:
+        gold_job = partial(refresh_gold, spark, lake.all_silver, lake.gold, rules)
     jobs = {
         "extract": lambda: run_extract(
             spark, lake.pages, lake.state, lake.bronze, lake.rejected_entries, since, until
@@ -80,8 +89,8 @@ def run_chain(
         "silver": lambda: catch_up_silver(
             spark, lake.bronze, lake.silver, lake.refused_lines, f"{lake.progress}/silver"
         ),
-        "gold": lambda: refresh_gold(spark, lake.all_silver, lake.gold, rules),
-        "load": lambda: load_warehouse(spark, lake.gold, lake.warehouse, prune),
+        "gold": gold_job,
+        "load": lambda: load_warehouse(spark, lake.gold, lake.warehouse, prune, incremental),
     }
     results = {}
     for stage in STAGES[: STAGES.index(stop_after) + 1]:

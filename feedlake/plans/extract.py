@@ -8,7 +8,7 @@ from feedlake.log import log_event
 from feedlake.operators import changes
 from feedlake.operators.pages import first_entries, rejected_entries, whole_entries
 from feedlake.operators.tables import distinct_dates
-from feedlake.schemas import INGEST_STATE
+from feedlake.schemas import INGEST_STATE, STATE_KEY
 from feedlake.sources.bronze import Bronze
 from feedlake.sources.files import write_batch
 from feedlake.sources.landing import read_pages
@@ -59,13 +59,7 @@ def extract_pages(
     dates = distinct_dates(changed, "run_date")
     if dates:
         bronze.land_changes(changed, batch_id)
-        write_next_state(state, changed)
+        state.patch(STATE_TABLE, changes.raised_state(changed), STATE_KEY)
     state.publish()
     log_event("extract_finished", batch_id=batch_id, dates=len(dates), bronze=bronze.root)
     return changes.ingest_counts(pages, rejected, decided, bronze.read_dates(dates, batch_id))
-
-
-def write_next_state(state: TableSet, entries: DataFrame) -> DataFrame:
-    """Write, without publishing it, the state after the valid entries, with each ``change``."""
-    stored = state.read(STATE_TABLE, INGEST_STATE)
-    return state.write(STATE_TABLE, changes.advance_state(stored, entries))

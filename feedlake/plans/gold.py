@@ -1,6 +1,7 @@
 """The gold layer: the newest version of each item, enriched, and four rollups of it."""
 
 from collections.abc import Iterable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,12 @@ from feedlake.operators.endpoints import union_endpoints
 from feedlake.operators.enrich import enrich
 from feedlake.operators.rollups import ROLLUPS, count_movements, moved_counts, rollup
 from feedlake.operators.versions import latest_versions, revisions
+from feedlake.plans.ledger import take_new_dates
 from feedlake.rules import DEFAULT_RULES, Rules
 from feedlake.schemas import ITEM_KEY
 from feedlake.session import run_together
 from feedlake.sources.scratch import materialize
-from feedlake.sources.silver import silver_tables
+from feedlake.sources.silver import read_silver_dates, silver_tables
 from feedlake.sources.table_set import TableSet
 
 CONTENT = "content_enriched"
@@ -37,14 +39,24 @@ def refresh_gold(
     return tables
 
 
-def update_gold(arrivals: DataFrame, gold: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def catch_up_gold(
+    spark: SparkSession, silver: str, gold: str, rules: Rules = DEFAULT_RULES
+) -> list[date]:
+    """Update gold from the dates with silver files that no catch-up has taken, and return them."""
+    tables = TableSet(spark, gold)
+    dates = take_new_dates(tables, silver)
+    if dates:
+        update_gold(read_silver_dates(spark, silver, dates), tables, rules)
+    return dates
+
+
+def update_gold(arrivals: DataFrame, tables: TableSet, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Bring gold up to date with newly arrived silver rows, as a full refresh would.
 
     Only items that an arrival supersedes or adds are enriched and written, and the rollups move
     by their difference. Returns the movements of the daily topic counts.
     """
-    spark = arrivals.sparkSession
-    tables = TableSet(spark, gold)
+    spark = tables.spark
     grouped_by = sorted({column for columns in ROLLUPS.values() for column in columns})
     candidates = materialize(latest_versions(arrivals), "arrivals")
     revised = enrich(revisions(tables.read(CONTENT), candidates, grouped_by), rules)
@@ -56,5 +68,5 @@ def update_gold(arrivals: DataFrame, gold: str, rules: Rules = DEFAULT_RULES) ->
         spark, [*writes, partial(tables.patch, CONTENT, revised.drop("replaced"), ITEM_KEY)]
     )
     tables.publish()
-    log_event("gold_updated", gold=gold, version=tables.version)
+    log_event("gold_updated", gold=tables.root, version=tables.version)
     return movements["trends_daily"]

@@ -1,0 +1,26 @@
+"""Remembering which files of a layer the next layer has taken in."""
+
+from datetime import date
+
+from feedlake.operators.tables import distinct_dates
+from feedlake.sources import files
+from feedlake.sources.table_set import TableSet
+
+_TAKEN_FILES = "taken_files"
+
+
+def take_new_dates(ledger: TableSet, folder: str) -> list[date]:
+    """The ingestion dates under which ``folder`` has files that the ledger does not list yet.
+
+    No file is opened. The new listing is written but not published: the caller does that once it
+    has dealt with the dates, so a run that fails is offered them again.
+    """
+    spark = ledger.spark
+    if not files.has_data(spark, folder):
+        return []
+    present = spark.read.format("binaryFile").load(folder).select("path", "ingestion_date")
+    unseen = present.join(ledger.read(_TAKEN_FILES, present.schema), "path", "left_anti")
+    dates = distinct_dates(unseen, "ingestion_date")
+    if dates:
+        ledger.write(_TAKEN_FILES, present.hint("rebalance"))
+    return dates

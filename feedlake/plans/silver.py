@@ -11,14 +11,14 @@ from pyspark.sql.types import StructType
 from feedlake.errors import ConfigurationError
 from feedlake.log import log_event
 from feedlake.operators.lines import refused_lines, silver_rows
-from feedlake.operators.tables import distinct_dates, require_columns, union_all
+from feedlake.operators.tables import require_columns, union_all
+from feedlake.plans.ledger import take_new_dates
 from feedlake.session import run_together
 from feedlake.sources import files
 from feedlake.sources.bronze import Bronze
 from feedlake.sources.silver import read_layouts, write_silver
 from feedlake.sources.table_set import TableSet
 
-_MOVED_FILES = "bronze_files"
 _REPAIR_SUMMARY = "ingestion_date date, rows_found long, rows_kept long"
 
 
@@ -51,19 +51,11 @@ def run_silver(
 def catch_up_silver(
     spark: SparkSession, bronze: str, silver: str, quarantine: str, ledger: str
 ) -> list[date]:
-    """Run silver for the dates whose bronze has files that ``ledger`` does not list yet.
-
-    Returns those dates. The ledger is published last, so a failed run is simply repeated.
-    """
-    if not files.has_data(spark, bronze):
-        return []
+    """Run silver for the dates with bronze files that ``ledger`` does not list, and return them."""
     moved = TableSet(spark, ledger)
-    present = Bronze(spark, bronze).list_files()
-    unseen = present.join(moved.read(_MOVED_FILES, present.schema), "path", "left_anti")
-    dates = distinct_dates(unseen, "ingestion_date")
+    dates = take_new_dates(moved, bronze)
     if dates:
         run_silver(spark, bronze, silver, quarantine, dates)
-        moved.write(_MOVED_FILES, present.hint("rebalance"))
         moved.publish()
     return dates
 

@@ -19,26 +19,41 @@ from feedlake.operators.tables import listed, require_columns, require_unique, u
 from feedlake.operators.warehouse_audits import RULES, constraint_violations
 from feedlake.plans.gold import CONTENT
 from feedlake.rules import DEFAULT_RULES, Rules
-from feedlake.schemas import FOREIGN_KEYS, ITEM_KEY, STAR, TREND_KEY
+from feedlake.schemas import FACT_KEY, FOREIGN_KEYS, ITEM_KEY, STAR, TREND_KEY
 from feedlake.session import run_together
 from feedlake.sources.table_set import TableSet
 from feedlake.sources.warehouse import Warehouse
 
+Star = Mapping[str, DataFrame]
+
 # What is checked of the facts once they are written. Their items were found unique beforehand.
 _LOAD_RULES = [r for r in RULES if r.table in FOREIGN_KEYS and "id_content" not in r.columns]
 
 
 def load_warehouse(
-    spark: SparkSession, gold: str, warehouse: str, prune: bool = False
+    spark: SparkSession, gold: str, warehouse: str, prune: bool = False, incremental: bool = False
 ) -> DataFrame:
-    """Merge published gold into the warehouse, creating it if absent; see ``load_tables``."""
-    source = TableSet(spark, gold)
+    """Merge published gold into the warehouse, creating it if absent; see ``load_tables``.
+
+    An ``incremental`` load takes only the items that gold has updated since the last load, unless
+    gold was rebuilt in between.
+    """
+    source, target = TableSet(spark, gold), Warehouse(spark, warehouse)
     content, trends = source.read(CONTENT), source.read("trends_daily")
-    return load_tables(content, trends, Warehouse(spark, warehouse), prune)
+    last_loaded = target.notes.get(source.root, 0)
+    changes = source.changes_since(CONTENT, last_loaded) if incremental else None
+    target.notes[source.root] = source.version
+    if changes is None:
+        return load_tables(content, trends, target, prune)
+    return load_tables(changes, trends, target, prune, as_patch=True)
 
 
 def load_tables(
-    content: DataFrame, trends: DataFrame, warehouse: Warehouse, prune: bool = False
+    content: DataFrame,
+    trends: DataFrame,
+    warehouse: Warehouse,
+    prune: bool = False,
+    as_patch: bool = False,
 ) -> DataFrame:
     """Merge three dimensions and then two facts, and publish all five or none.
 
@@ -54,7 +69,7 @@ def load_tables(
     staged["fact_content"], staged["fact_trends_daily"], *_ = run_together(
         warehouse.spark,
         [
-            partial(stage_content_facts, warehouse, content),
+            partial(stage_content_facts, warehouse, content, as_patch),
             partial(stage_trend_facts, warehouse, trends, prune),
             partial(stage_rejects, warehouse, "rejected_content", headlines, CONTENT_ESSENTIALS),
             partial(stage_rejects, warehouse, "rejected_trends", trends, TREND_ESSENTIALS),
@@ -63,7 +78,7 @@ def load_tables(
     check_loaded_rows(staged)
     warehouse.publish()
     log_event("warehouse_loaded", warehouse=warehouse.root, version=warehouse.version)
-    return _load_summary(stored, staged)
+    return _load_summary(stored, staged, warehouse.star())
 
 
 def stage_dimensions(warehouse: Warehouse, **members: DataFrame) -> dict[str, DataFrame]:
@@ -77,20 +92,21 @@ def stage_dimensions(warehouse: Warehouse, **members: DataFrame) -> dict[str, Da
     return dict(zip(members, run_together(warehouse.spark, [partial(stage, n) for n in members])))
 
 
-def incoming_content_facts(warehouse: Warehouse, content: DataFrame) -> DataFrame:
-    """The complete ones among enriched items as facts, keyed by the warehouse's dimensions."""
-    complete = facts.complete_rows(content, CONTENT_ESSENTIALS)
-    topics, sources = warehouse.table("dim_topic"), warehouse.table("dim_source")
-    return facts.content_facts(complete, topics, sources)
-
+def stage_content_facts(
+    warehouse: Warehouse, content: DataFrame, as_patch: bool = False
+) -> DataFrame:
+    """Upsert enriched items, whose members must be staged already. Refuses a repeated item.
 
-def stage_content_facts(warehouse: Warehouse, content: DataFrame) -> DataFrame:
-    """Upsert enriched items, whose members must be staged already. Refuses a repeated item."""
+    ``as_patch`` suits few items: it writes and returns only their facts, not the whole table.
+    """
     content = require_columns(content, CONTENT_COLUMNS, CONTENT)
-    require_unique(facts.complete_rows(content, CONTENT_ESSENTIALS), ITEM_KEY, CONTENT)
-    incoming = incoming_content_facts(warehouse, content)
-    merged = facts.upsert_content(warehouse.table("fact_content"), incoming)
-    return warehouse.write("fact_content", merged)
+    complete = facts.complete_rows(content, CONTENT_ESSENTIALS)
+    require_unique(complete, ITEM_KEY, CONTENT)
+    stored, topics, sources = map(warehouse.table, ("fact_content", "dim_topic", "dim_source"))
+    incoming = facts.content_facts(complete, topics, sources)
+    if as_patch:
+        return warehouse.patch("fact_content", facts.upserted_rows(stored, incoming), FACT_KEY)
+    return warehouse.write("fact_content", facts.upsert_content(stored, incoming))
 
 
 def stage_trend_facts(warehouse: Warehouse, trends: DataFrame, prune: bool = False) -> DataFrame:
@@ -110,7 +126,7 @@ def stage_rejects(
     return warehouse.write(name, facts.incomplete_rows(rows, essentials))
 
 
-def check_loaded_rows(staged: Mapping[str, DataFrame]) -> None:
+def check_loaded_rows(staged: Star) -> None:
     """Raise ``ConstraintError`` if the facts that a load wrote break any rule of the star.
 
     Faults in rows that were stored before and are not part of the load do not hold it up.
@@ -163,19 +179,20 @@ def _loaded(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("action") != "kept")
 
 
-def _load_summary(stored: Mapping[str, DataFrame], staged: Mapping[str, DataFrame]) -> DataFrame:
-    rows = [listed(stored["dim_date"].sparkSession, STAR, "table_name")]
+def _load_summary(before: Star, staged: Star, after: Star) -> DataFrame:
+    events = [listed(before["dim_date"].sparkSession, STAR, "table_name")]
+    sides = [(before, F.lit("before")), (staged, F.col("action")), (after, F.lit("after"))]
     for name in STAR:
         table_name = F.lit(name).alias("table_name")
-        rows.append(stored[name].select(table_name, F.lit(True).alias("was_stored")))
-        rows.append(staged[name].select(table_name, "action"))
+        events += [star[name].select(table_name, event.alias("event")) for star, event in sides]
+    event = F.col("event")
     return (
-        union_all(rows)
+        union_all(events)
         .groupBy("table_name")
         .agg(
-            F.count("was_stored").alias("rows_before"),
-            F.count_if(F.col("action") == "inserted").alias("inserted"),
-            F.count_if(F.col("action") == "updated").alias("matched"),
-            F.count("action").alias("rows_after"),
+            F.count_if(event == "before").alias("rows_before"),
+            F.count_if(event == "inserted").alias("inserted"),
+            F.count_if(event == "updated").alias("matched"),
+            F.count_if(event == "after").alias("rows_after"),
         )
     )

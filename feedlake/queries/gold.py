@@ -46,8 +46,7 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold, update it from the raw lines, and show how the daily topic counts moved."""
     data = Dataset(spark, data_dir)
-    gold = data.new_lake().gold
-    refresh_gold(spark, data.silver_location, gold)
+    gold = refresh_gold(spark, data.silver_location, data.new_lake().gold)
     return update_gold(silver_rows(data.table("bronze_lines")), gold)
 
 

@@ -12,7 +12,7 @@ from feedlake.operators.lines import accepted_lines
 from feedlake.operators.pages import TRIAL_ENTRIES, first_entries, page_entries, valid_entries
 from feedlake.operators.tables import union_all
 from feedlake.plans.chain import Lake
-from feedlake.plans.extract import run_extract, write_next_state
+from feedlake.plans.extract import STATE_TABLE, run_extract
 from feedlake.plans.snapshot import read_snapshots, run_snapshot
 from feedlake.queries.dataset import Dataset
 from feedlake.sources.bronze import Bronze
@@ -45,7 +45,8 @@ def advance_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ingest state that follows from the landed pages, and show what changed."""
     data = Dataset(spark, data_dir)
     state = data.restore_state(data.new_lake())
-    written = write_next_state(state, valid_entries(page_entries(data.table("feed_pages"))))
+    entries = valid_entries(page_entries(data.table("feed_pages")))
+    written = state.write(STATE_TABLE, changes.advance_state(state.read(STATE_TABLE), entries))
     state.publish()
     return written
 

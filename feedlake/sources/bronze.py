@@ -54,10 +54,6 @@ class Bronze:
         folders = f"endpoint=*/ingestion_date={files.any_of(dates)}"
         return self._read(folders if batch_id is None else f"{folders}/*/batch_id={batch_id}")
 
-    def list_files(self) -> DataFrame:
-        """The ``path`` and ``ingestion_date`` of every file, without reading any."""
-        return self.spark.read.format("binaryFile").load(self.root).select("path", "ingestion_date")
-
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Read files as they arrive."""
         return files.stream_reader(self.spark, schemas.BRONZE, files_per_batch).text(self.root)

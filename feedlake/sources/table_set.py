@@ -51,9 +51,21 @@ class TableSet:
         table = self._tables[name]
         rows = self._read_part(table["base"])
         if table["patches"]:
-            rows = self._apply_patches(rows, table["patches"], table["key"])
+            key, patched = table["key"], self._read_patches(table["patches"])
+            untouched = rows.join(patched.select(*key), key, "left_anti").select(*rows.columns)
+            rows = _union([untouched, _last_per_key(patched, key)])
         return rows if schema is None else rows.select(*schema.names)
 
+    def changes_since(self, name: str, version: int) -> DataFrame | None:
+        """The rows patched after a version; None if the table was written whole since then."""
+        table = self._tables[name]
+        if table["base"]["version"] > version:
+            return None
+        patches = [part for part in table["patches"] if part["version"] > version]
+        if not patches:
+            return self.read(name).limit(0)
+        return _last_per_key(self._read_patches(patches), table["key"])
+
     def create_views(self) -> None:
         """Let the session's SQL read each table under its name."""
         for name in self._tables:
@@ -65,23 +77,23 @@ class TableSet:
         self._tables[name] = {"base": part, "patches": []}
         return self._read_part(part)
 
-    def patch(self, name: str, rows: DataFrame, key: list[str]) -> None:
-        """Insert or replace rows by their unique, non-null key, writing only those rows."""
+    def patch(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
+        """Insert or replace rows by their unique, non-null key; write and read back only those."""
         if name not in self:
-            self.write(name, rows)
-            return
-        table = self._tables[name]
+            return self.write(name, rows)
+        table, part = self._tables[name], self._write_part(name, rows)
         table["key"] = key
-        table["patches"].append(self._write_part(name, rows))
+        table["patches"].append(part)
         if len(table["patches"]) > self.max_patches:
             self.write(name, self.read(name))
+        return self._read_part(part)
 
     def adopt(self, name: str, location: str, schema: StructType) -> None:
         """Let existing Parquet files serve as a table. They are neither copied nor changed."""
         if not files.exists(self.spark, location):
             raise MissingInputError(f"no table at {location}")
         system, path = files.file_system(self.spark, location)
-        part = {"location": system.makeQualified(path).toString(), "schema": schema.jsonValue()}
+        part = self._part(schema, location=system.makeQualified(path).toString())
         self._tables[name] = {"base": part, "patches": []}
 
     def publish(self) -> None:
@@ -105,21 +117,26 @@ class TableSet:
     def _write_part(self, name: str, rows: DataFrame) -> dict:
         folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{folder}")
-        return {"folder": folder, "schema": rows.schema.jsonValue()}
+        return self._part(rows.schema, folder=folder)
+
+    def _part(self, schema: StructType, **place: str) -> dict:
+        return {"version": self.version + 1, "schema": schema.jsonValue(), **place}
 
     def _read_part(self, part: dict) -> DataFrame:
         location = part.get("location") or f"{self.root}/{part['folder']}"
         return self.spark.read.schema(StructType.fromJson(part["schema"])).parquet(location)
 
-    def _apply_patches(self, base: DataFrame, patches: list[dict], key: list[str]) -> DataFrame:
-        patched = _union(
+    def _read_patches(self, patches: list[dict]) -> DataFrame:
+        return _union(
             self._read_part(part).withColumn("_patch", F.lit(number))
             for number, part in enumerate(patches)
         )
-        last_patch = F.max("_patch").over(Window.partitionBy(*key))
-        current = patched.withColumn("_last", last_patch).where(F.col("_patch") == F.col("_last"))
-        untouched = base.join(patched.select(*key), key, "left_anti").select(*base.columns)
-        return _union([untouched, current.drop("_patch", "_last")])
+
+
+def _last_per_key(patched: DataFrame, key: list[str]) -> DataFrame:
+    last_patch = F.max("_patch").over(Window.partitionBy(*key))
+    current = patched.withColumn("_last", last_patch).where(F.col("_patch") == F.col("_last"))
+    return current.drop("_patch", "_last")
 
 
 def _version_of(folder: str) -> int:

@@ -5,15 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlake.operators import dimensions
+from feedlake.operators.dimensions import all_members
 from feedlake.operators.enrich import enrich, with_time_buckets, with_topic
-from feedlake.operators.facts import CONTENT_COLUMNS, with_content_keys
+from feedlake.operators.facts import CONTENT_COLUMNS
 from feedlake.operators.lines import accepted_lines, refused_lines, silver_rows
 from feedlake.operators.rollups import ROLLUPS, count_movements, moved_counts
 from feedlake.operators.versions import VERSION_ORDER, latest_versions, ranking_columns, revisions
-from feedlake.plans.warehouse import incoming_content_facts, stage_dimensions
+from feedlake.plans.warehouse import stage_content_facts, stage_dimensions
 from feedlake.rules import DEFAULT_RULES, Rules
-from feedlake.schemas import FACT_KEY, ITEM_KEY, TRENDS_DAILY
+from feedlake.schemas import ITEM_KEY, TRENDS_DAILY
 from feedlake.session import run_together
 from feedlake.sources.bronze import Bronze
 from feedlake.sources.scratch import materialized
@@ -98,13 +98,8 @@ def start_fact_stream(
     """
 
     def apply_batch(star: Warehouse, content: DataFrame) -> None:
-        stage_dimensions(star, **dimensions.all_members(content))
-        stored = star.table("fact_content")
-        # The small batch is matched against the stored keys where they lie, without a shuffle.
-        matched = stored.join(content.select(*ITEM_KEY).toDF(*FACT_KEY), FACT_KEY, "left_semi")
-        above = dimensions.highest_key("content_key", stored)
-        facts = with_content_keys(matched, incoming_content_facts(star, content), above)
-        star.patch("fact_content", facts, FACT_KEY)
+        stage_dimensions(star, **all_members(content))
+        stage_content_facts(star, content, as_patch=True)
 
     lines = Bronze(spark, bronze).stream(pace.files_per_batch)
     rows = accepted_lines(lines, ["published_at", "news_site", "title", "summary"])

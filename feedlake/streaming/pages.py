@@ -3,10 +3,9 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlake.operators.changes import changed_entries, decide_entries
+from feedlake.operators.changes import changed_entries, decide_entries, raised_state
 from feedlake.operators.pages import fetch_progress, rejected_entries, whole_entries
 from feedlake.plans.extract import STATE_TABLE
 from feedlake.schemas import INGEST_STATE, STATE_KEY
@@ -35,23 +34,21 @@ def start_change_stream(
 
     The state is the batch extract's own table, not Spark's per-key state: either job can take over
     from the other, and a live article's entries are spread over many tasks here too. As there, a
-    change reaches bronze before the state notes it. A batch writes only the items it changed.
+    change reaches bronze before the state notes it.
     """
 
     def extract_batch(tables: TableSet, entries: DataFrame) -> None:
         batch_id = tables.version + 1
-        fetched = entries.select(*STATE_KEY).distinct()
-        stored = tables.read(STATE_TABLE, INGEST_STATE).join(fetched, STATE_KEY, "left_semi")
+        stored = tables.read(STATE_TABLE, INGEST_STATE)
         with materialized(spark, decide_entries(entries, stored), "decisions") as decided:
             changed = changed_entries(decided)
-            raised = changed.groupBy(*STATE_KEY).agg(F.max("updated_at").alias("updated_at"))
             run_together(
                 spark,
                 [
                     partial(Bronze(spark, bronze).land_changes, changed, batch_id),
                     partial(write_batch, decided.drop("line"), decisions, batch_id),
                     partial(write_batch, rejected_entries(entries), quarantine, batch_id),
-                    partial(tables.patch, STATE_TABLE, raised, STATE_KEY),
+                    partial(tables.patch, STATE_TABLE, raised_state(changed), STATE_KEY),
                 ],
             )
 

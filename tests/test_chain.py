@@ -1,17 +1,17 @@
 """The whole chain and its command line, on a lake that starts empty."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from feedlake.cli import main
 from feedlake.errors import MissingInputError
 from feedlake.operators.tables import compare_digests, row_digests
-from feedlake.plans.chain import run_chain
+from feedlake.plans.chain import Lake, lake_tables, run_chain
 from feedlake.schemas import FEED_INFO
 from feedlake.sources.warehouse import Warehouse
 from tests.feed import DAY, add_file, add_pages, data_files, item, page
-from tests.support import table, tuples
+from tests.support import assert_same_rows, records, table, tuples
 
 
 def add_document(lake):
@@ -43,6 +43,27 @@ def test_a_failed_stage_stops_the_rest_and_the_run_resumes_there(spark, lake):
     assert tuples(Warehouse(spark, lake.warehouse).table("fact_content"), "id_content") == [(1,)]
 
 
+def test_incremental_runs_write_only_changes_and_end_like_full_ones(spark, lake, tmp_path):
+    full = Lake.under(str(tmp_path / "full"), pages=lake.pages, feed_info=lake.feed_info)
+    add_document(lake)
+    add_pages(lake.pages, page(1, item(1), item(2), item(3)))
+    run_chain(spark, full, "first")
+    run_chain(spark, lake, "first", incremental=True)
+
+    add_pages(lake.pages, page(2, item(1, updated=2, title="Moon"), run_date=date(2024, 3, 2)))
+    run_chain(spark, lake, "abandoned", stop_after="gold", incremental=True)
+    add_pages(lake.pages, page(3, item(4, news_site="Sky Notes")))
+    summary = run_chain(spark, lake, "second", incremental=True)["load"]
+    assert ("fact_content", 3, 1, 1, 4) in tuples(summary)
+    idle = run_chain(spark, lake, "idle", incremental=True)
+    assert idle["gold"] == [] and ("fact_content", 4, 0, 0, 4) in tuples(idle["load"])
+
+    run_chain(spark, full, "second")
+    updated, rebuilt = lake_tables(spark, lake), lake_tables(spark, full)
+    for name in rebuilt.keys() - {"bronze"}:
+        assert_same_rows(records(updated[name]), records(rebuilt[name]))
+
+
 def test_the_chain_and_then_its_stages_one_by_one_from_the_command_line(lake, command):
     add_document(lake)
     add_pages(lake.pages, page(1, item(1), item(2, title="Moon")))
@@ -55,7 +76,7 @@ def test_the_chain_and_then_its_stages_one_by_one_from_the_command_line(lake, co
     add_pages(lake.pages, page(2, item(1, updated=2, title="Mars"), run_id="run-b"))
     assert ["run-b", "articles", "1", "0", "0", "1", "0", "1"] in command("extract")
     command("silver", str(DAY))
-    command("gold", str(DAY))
+    command("gold", "--incremental")
     command("load", "--prune")
     assert command("report", "topics-by-month") == [["2024", "2", "science", "2"]]
     assert command("sql", "SELECT title FROM fact_content ORDER BY 1") == [["Mars"], ["Moon"]]

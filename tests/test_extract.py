@@ -9,12 +9,13 @@ import pytest
 from feedlake.operators.changes import advance_state, classify_changes
 from feedlake.plans.extract import STATE_TABLE, run_extract
 from feedlake.plans.snapshot import read_snapshots, run_snapshot
+from feedlake.queries.dataset import Dataset
 from feedlake.schemas import FEED_INFO, INGEST_STATE
 from feedlake.sources.bronze import Bronze
 from feedlake.sources.landing import read_pages
 from feedlake.sources.table_set import TableSet
 from tests.feed import DAY, add_file, add_pages, data_files, item, page
-from tests.support import table, tuples
+from tests.support import sql_result, table, tuples
 
 ENTRIES = "page_id long, position int, endpoint string, item_id long, updated_at timestamp"
 
@@ -102,6 +103,16 @@ def test_first_extract_lands_whole_items_and_a_second_changes_nothing(spark, lak
     assert stored_ids(spark, lake) == [1]
 
 
+def test_the_published_state_is_the_stored_one_advanced(spark, lake, awkward_folder):
+    data = Dataset(spark, awkward_folder)
+    data.restore_state(lake)
+    run_extract(spark, data.path("feed_pages"), lake.state, lake.bronze, lake.rejected_entries)
+    published = TableSet(spark, lake.state).read(STATE_TABLE)
+    advanced = sql_result(awkward_folder, "advance_state")
+    assert set(tuples(published)) == {tuple(row.values())[:3] for row in advanced}
+    assert published.count() == len(advanced)
+
+
 def test_late_pages_and_further_runs_add_to_a_date(spark, lake):
     add_pages(lake.pages, page(1, item(1)))
     extract(spark, lake)
@@ -111,7 +122,7 @@ def test_late_pages_and_further_runs_add_to_a_date(spark, lake):
     assert landed(spark, lake) == [item(1), item(1, updated=2), item(2)]
 
 
-@pytest.mark.parametrize("owner, step", [(Bronze, "land"), (TableSet, "write")])
+@pytest.mark.parametrize("owner, step", [(Bronze, "land"), (TableSet, "patch")])
 def test_a_retry_after_a_failure_lands_every_change_once(spark, lake, monkeypatch, owner, step):
     add_pages(lake.pages, page(1, item(1), item(2)))
     working_step = getattr(owner, step)

@@ -55,7 +55,7 @@ def test_updates_leave_the_same_gold_as_a_full_refresh(spark, lake, awkward_fold
     lines = data.table("bronze_lines")
     refresh_gold(spark, data.silver_location, lake.gold)
     for arrived in ("batch_id >= 2", "batch_id <= 2"):
-        update_gold(silver_rows(lines.where(arrived)), lake.gold)
+        update_gold(silver_rows(lines.where(arrived)), TableSet(spark, lake.gold))
 
     write_silver(silver_rows(lines), lake.silver)
     afresh = refresh_gold(spark, [data.silver_location, lake.silver], str(tmp_path / "afresh"))
