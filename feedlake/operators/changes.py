@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from feedlake.operators.ordered import max_before, rows_before, scan_groups
 from feedlake.operators.pages import ARRIVAL_ORDER, CRAWL, valid_entries
-from feedlake.operators.skew import hot_groups
 from feedlake.operators.tables import union_all
 from feedlake.schemas import ENDPOINTS, INGEST_STATE, STATE_KEY
+from feedlake.skew import hot_groups
 
 OUTCOMES = ("rejected", "new", "updated", "skipped")
 

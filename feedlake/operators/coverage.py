@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.operators.graphs import connected_components, page_rank
-from feedlake.operators.skew import join_lookup
+from feedlake.skew import join_lookup
 from feedlake.sources.scratch import materialize
 
 # Each kind of link and the column of ``union_with_lists`` that holds its ids.

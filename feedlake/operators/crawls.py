@@ -8,8 +8,8 @@ from feedlake.functions.json_text import parse_object
 from feedlake.operators.graphs import follow_chains
 from feedlake.operators.ordered import with_blocks
 from feedlake.operators.pages import CRAWL
-from feedlake.operators.skew import hot_groups, join_lookup
 from feedlake.operators.tables import union_all
+from feedlake.skew import hot_groups, join_lookup
 from feedlake.sources.scratch import materialize
 
 

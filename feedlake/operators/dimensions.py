@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.times import date_key
-from feedlake.operators.skew import join_lookup, split_count
 from feedlake.operators.tables import require_columns, union_all
+from feedlake.skew import join_lookup, split_count
 
 # Each dimension's key, and the columns that identify a member.
 DIMENSION_KEYS = {"dim_date": "date_key", "dim_topic": "topic_key", "dim_source": "source_key"}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.operators.skew import fits_broadcast, join_lookup
+from feedlake.skew import fits_broadcast, join_lookup
 from feedlake.sources.scratch import materialize
 
 

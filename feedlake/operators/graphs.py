@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.operators.skew import fits_broadcast, join_lookup
+from feedlake.skew import fits_broadcast, join_lookup
 from feedlake.sources.scratch import cut_lineage
 
 

@@ -8,7 +8,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedlake.operators.skew import split_count
+from feedlake.skew import split_count
 
 
 @dataclass(frozen=True)

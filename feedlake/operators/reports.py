@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.times import month_label
-from feedlake.operators.skew import join_lookup
+from feedlake.skew import join_lookup
 
 SOURCE = ["news_site", "content_type"]
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.text import topic
 from feedlake.operators.ordered import next_row, previous_row, rows_before, scan_groups
-from feedlake.operators.skew import hot_groups
 from feedlake.rules import DEFAULT_RULES, Rules
 from feedlake.schemas import ITEM_KEY
+from feedlake.skew import hot_groups
 
 # The greatest row in this order is the newest, null ranking lowest. Update time decides, then
 # landing date; the rest only makes every rerun pick the same row.

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from feedlake.errors import ConfigurationError, MissingInputError
 from feedlake.log import log_event
-from feedlake.operators.skew import join_lookup
 from feedlake.operators.tables import conform, union_all
 from feedlake.plans.extract import STATE_TABLE
 from feedlake.schemas import ENDPOINTS, INGEST_STATE, STAR, UNIQUE_KEYS
 from feedlake.session import run_together
+from feedlake.skew import join_lookup
 from feedlake.sources import files
 from feedlake.sources.bronze import Bronze
 from feedlake.sources.database import Database, read_table

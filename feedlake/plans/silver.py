@@ -14,6 +14,7 @@ from feedlake.operators.lines import refused_lines, silver_rows
 from feedlake.operators.tables import require_columns, union_all
 from feedlake.plans.ledger import take_new_dates
 from feedlake.session import run_together
+from feedlake.skew import by_folder
 from feedlake.sources import files
 from feedlake.sources.bronze import Bronze
 from feedlake.sources.silver import read_layouts, write_silver
@@ -79,7 +80,7 @@ def repair_layout(spark: SparkSession, folder: str, target: str) -> DataFrame:
     shared = set.intersection(*(set(table.columns) for table in layouts.values()))
     found = union_all(table.drop(*set(layout) - shared) for layout, table in layouts.items())
 
-    distinct = found.distinct().hint("rebalance", "ingestion_date")
+    distinct = by_folder(found.distinct(), ["ingestion_date"], sized_like=found)
     distinct.write.partitionBy("ingestion_date").parquet(target)
     kept = spark.read.schema(found.schema).parquet(target)
     log_event("repair_finished", layouts=list(layouts), target=target)

@@ -7,13 +7,13 @@ from feedlake.functions.text import clean_text, full_text
 from feedlake.functions.times import date_key
 from feedlake.operators.enrich import with_entities, with_time_buckets, with_topic
 from feedlake.operators.ingest_audits import schema_drift
-from feedlake.operators.skew import join_lookup
 from feedlake.operators.tables import distinct_dates
 from feedlake.operators.versions import VERSION_ORDER, latest_versions, version_history
 from feedlake.plans.chain import Lake
 from feedlake.plans.silver import quarantine_lines, run_silver
 from feedlake.queries.dataset import Dataset
 from feedlake.schemas import REFUSED_LINES
+from feedlake.skew import join_lookup
 from feedlake.sources.bronze import Bronze
 from feedlake.sources.files import read_if_present
 from feedlake.sources.scratch import materialize

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds much of a table."""
+"""Joins and writes that stay balanced when one key holds much of a table."""
 
 from collections.abc import Sequence
 
@@ -25,12 +25,24 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     A group is hot if it holds more than one in ``split_count`` of the rows, so there are fewer
     than that many. Groups are told apart by a hash: a collision only splits one needlessly.
     """
-    group, parts = F.xxhash64(*keys), split_count(rows)
-    sizes = rows.groupBy(group.alias("group")).count().where(F.col("count") >= HOT_GROUP_ROWS)
-    largest = sizes.orderBy(F.desc("count"), "group").take(parts)
-    part_size = rows.count() / parts if largest else 0
-    hot = [hashed for hashed, size in largest if size > part_size]
-    return group.isin(hot) if hot else None
+    hot = _parts_of_hot_groups(rows, keys)
+    return F.xxhash64(*keys).isin(list(hot)) if hot else None
+
+
+def by_folder(
+    rows: DataFrame, folders: Sequence[str], sized_like: DataFrame | None = None
+) -> DataFrame:
+    """Shuffle rows for a partitioned write with few files and no overloaded task.
+
+    An ordinary folder goes to one task, a hot one to as many as its share of the rows calls for.
+    Shares are measured on ``sized_like`` if that is cheaper to scan.
+    """
+    hot = _parts_of_hot_groups(rows if sized_like is None else sized_like, folders)
+    if not hot:
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *folders)
+    parts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))[F.xxhash64(*folders)]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), parts))
+    return salted.hint("rebalance", *folders, "_salt").drop("_salt")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -66,3 +78,13 @@ def join_lookup(
     every_salt = F.sequence(F.lit(0), F.when(is_hot, parts - 1).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(every_salt))
     return rows.withColumn("_salt", salt).join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def _parts_of_hot_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Each hot group's hash, and how many of the table's ``split_count`` parts it fills."""
+    parts = split_count(rows)
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("group")).count()
+    large = sizes.where(F.col("count") >= HOT_GROUP_ROWS)
+    largest = large.orderBy(F.desc("count"), "group").take(parts)
+    total = rows.count() if largest else 0
+    return {group: size * parts // total for group, size in largest if size * parts > total}

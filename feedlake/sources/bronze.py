@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import schemas
+from feedlake.skew import by_folder
 from feedlake.sources import files
 
 _FOLDERS = ["endpoint", "ingestion_date", "run_id", "batch_id"]
@@ -30,7 +31,7 @@ class Bronze:
 
     def land(self, lines: DataFrame) -> None:
         """Write rows of the ``BRONZE`` schema. A large folder is split over several tasks."""
-        filed = lines.select(*schemas.BRONZE.names).hint("rebalance", *_FOLDERS)
+        filed = by_folder(lines.select(*schemas.BRONZE.names), _FOLDERS)
         files.replace_partitions(filed, self.root, _FOLDERS, "text")
 
     def land_changes(self, changed: DataFrame, batch_id: int) -> None:

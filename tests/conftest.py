@@ -3,7 +3,7 @@
 import pytest
 from hypothesis import HealthCheck, settings
 
-from feedlake.operators import skew
+from feedlake import skew
 from feedlake.plans.chain import Lake
 from feedlake.sources.database import trial_database
 from tests.awkward import write_awkward_dataset

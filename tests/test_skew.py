@@ -1,9 +1,12 @@
 """Joins and windows over tables in which one key holds a third of the rows."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from feedlake.operators import ordered, skew
+from feedlake import skew
+from feedlake.operators import ordered
 from feedlake.operators.dimensions import fill_keys
 from tests.support import plan_of, table, tuples
 
@@ -65,6 +68,17 @@ def test_a_lookup_over_the_limit_is_salted_instead_of_broadcast(spark, skewed, m
         assert ("_salt" in plan, "strategy=broadcast" in plan) == (salted, not salted)
 
 
+def test_only_a_hot_folder_is_written_by_several_tasks(spark, skewed):
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalescing, False)
+    try:
+        placed = skew.by_folder(skewed, ["key"]).select("key", F.spark_partition_id().alias("task"))
+        writers = Counter(key for key, _ in set(tuples(placed)))
+    finally:
+        spark.conf.unset(coalescing)
+    assert writers.pop(0) >= 4 and set(writers.values()) == {1}
+
+
 def test_new_keys_are_distinct_nearly_dense_and_independent_of_partitioning(skewed):
     def keyed(rows):
         blank = rows.withColumn("new", F.when(F.col("position") == 0, F.lit(7).cast("long")))
