@@ -1,13 +1,15 @@
 """Finding what the ingest lost, missed or did not expect."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.json_text import field_types
 from feedlake.operators.ordered import top_per_group
 from feedlake.operators.pages import page_entries, valid_entries
 from feedlake.operators.tables import union_all
-from feedlake.schemas import STATE_KEY
+from feedlake.schemas import ENDPOINTS, STATE_KEY
 from feedlake.sources.scratch import materialize
 
 
@@ -41,6 +43,30 @@ def state_findings(state: DataFrame, lake: DataFrame) -> DataFrame:
     return findings.where(F.col("finding").isNotNull())
 
 
+def landing_gaps(lake: DataFrame, endpoints: Sequence[str] = ENDPOINTS) -> DataFrame:
+    """The days, from the lake's first to its last, on which an endpoint landed no row.
+
+    Silver skips such a day without complaint. ``whole_feed`` tells that no endpoint landed
+    anything, which points to a missed run rather than a quiet endpoint.
+    """
+    landed = lake.select(F.col("content_type").alias("endpoint"), "ingestion_date")
+    landed = materialize(landed.distinct(), "landing-days")
+    day = F.unix_date("ingestion_date")
+    span = landed.agg(F.sequence(F.min(day), F.max(day)).alias("days"))
+    expected = span.select(F.explode("days").alias("day")).withColumn(
+        "endpoint", F.explode(F.lit(list(endpoints)))
+    )
+    calendar = expected.join(landed.withColumn("day", day), ["endpoint", "day"], "left")
+    so_far = Window.partitionBy("endpoint").orderBy("day")
+    days = calendar.select(
+        "endpoint",
+        F.date_from_unix_date("day").alias("missing_date"),
+        F.max("ingestion_date").over(so_far).alias("last_landed"),
+        (F.count("ingestion_date").over(Window.partitionBy("day")) == 0).alias("whole_feed"),
+    )
+    return days.where(~F.col("missing_date").eqNullSafe(F.col("last_landed")))
+
+
 def silent_edits(pages: DataFrame) -> DataFrame:
     """The item versions that came with several texts, which change detection cannot see.
 

@@ -18,6 +18,23 @@ def topic_mix(items: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def site_spellings(items: DataFrame) -> DataFrame:
+    """The site names that differ from a commoner one only in case or surrounding spaces.
+
+    Names are compared exactly everywhere else, so each of these takes items away from its site.
+    """
+    spellings = items.dropna(subset="news_site").groupBy("news_site").count()
+    same_site = Window.partitionBy(F.lower(F.trim("news_site")))
+    commonest_first = same_site.orderBy(F.desc("count"), "news_site")
+    compared = spellings.select(
+        "news_site",
+        F.col("count").alias("items"),
+        F.first("news_site").over(commonest_first).alias("usual_spelling"),
+        F.first("count").over(commonest_first).alias("usual_items"),
+    )
+    return compared.where(F.col("news_site") != F.col("usual_spelling"))
+
+
 def cadence(sources_daily: DataFrame) -> DataFrame:
     """Each source's active days, longest streak and longest silence.
 

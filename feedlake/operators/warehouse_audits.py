@@ -1,4 +1,4 @@
-"""Measuring the rules that a database would enforce on the star and files do not."""
+"""Checking the star: the keys that files do not enforce, and how far its facts lag behind."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -8,8 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.functions.times import date_key
 from feedlake.operators.tables import listed, union_all
-from feedlake.schemas import FOREIGN_KEYS, OPTIONAL_COLUMNS, STAR, TREND_KEY, UNIQUE_KEYS
+from feedlake.schemas import FACT_KEY, FOREIGN_KEYS, OPTIONAL_COLUMNS, STAR, TREND_KEY, UNIQUE_KEYS
 
 
 class Rule(NamedTuple):
@@ -69,6 +70,42 @@ def trend_differences(content_facts: DataFrame, trend_facts: DataFrame) -> DataF
     return both.withColumn("difference", difference).where(difference != 0)
 
 
+def freshness(items: DataFrame, named_facts: DataFrame) -> DataFrame:
+    """What a load of the complete ``items`` would do to facts ``with_member_names``, per type.
+
+    Counts the facts that are ``not_loaded``, ``only_stored``, ``up_to_date`` and ``outdated``, and
+    the outdated ones by what differs. Texts are compared by hash, so the join does not move them.
+    """
+    text = F.xxhash64("title", F.isnull("title"), "summary")
+
+    def side(name: str, day: Column | str, topic: str) -> Column:
+        values = F.struct(day, "news_site", topic, text)
+        return values.cast("struct<day: long, site: string, topic: string, text: long>").alias(name)
+
+    incoming = items.select(
+        F.col("id").alias("id_content"),
+        "content_type",
+        side("new", date_key(F.col("published_date")), "topic"),
+    )
+    stored = named_facts.select(*FACT_KEY, side("old", "date_key", "topic_name"))
+    old, new = F.col("old"), F.col("new")
+    aspects = ("day", "site", "topic", "text")
+    return (
+        stored.join(incoming, FACT_KEY, "full")
+        .groupBy("content_type")
+        .agg(
+            F.count_if(old.isNull()).alias("not_loaded"),
+            F.count_if(new.isNull()).alias("only_stored"),
+            F.count_if(old == new).alias("up_to_date"),
+            F.count_if(old != new).alias("outdated"),
+            *(
+                F.count_if((old != new) & ~old[name].eqNullSafe(new[name])).alias(f"{name}_differs")
+                for name in aspects
+            ),
+        )
+    )
+
+
 def _claims(table: str, rules: Sequence[Rule]) -> Column:
     """The values that one row of a table uses or offers, each with the number of its rule."""
     mandatory = [name for name in STAR[table].names if name not in OPTIONAL_COLUMNS]

@@ -69,6 +69,11 @@ def source_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishers.topic_mix(with_topic(Dataset(spark, data_dir).items("news_site", "title")))
 
 
+def site_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variant spellings of a site's name that split its counts in every report."""
+    return publishers.site_spellings(Dataset(spark, data_dir).items("news_site"))
+
+
 def source_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How regularly each source publishes."""
     items = with_time_buckets(Dataset(spark, data_dir).items("published_at", "news_site"))

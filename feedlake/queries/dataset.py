@@ -87,18 +87,21 @@ class Dataset:
 
     def restore_state(self, lake: Lake) -> TableSet:
         """Publish the ingest state in a lake, without copying it."""
-        return self._adopt(TableSet(self.spark, lake.state), [STATE_TABLE])
+        state = TableSet(self.spark, lake.state)
+        self._adopt(state, [STATE_TABLE])
+        return state
 
     def restore_warehouse(self, lake: Lake, *names: str) -> Warehouse:
         """Publish the named star tables, by default all, in a lake, without copying them."""
-        return self._adopt(Warehouse(self.spark, lake.warehouse), names or list(schemas.STAR))
+        warehouse = Warehouse(self.spark, lake.warehouse)
+        self._adopt(warehouse, names or list(schemas.STAR))
+        return warehouse
 
     def restore_bronze(self, lake: Lake) -> None:
         """Lay the raw lines out as the bronze files of a lake."""
         Bronze(self.spark, lake.bronze).land_backlog(self.table("bronze_lines"))
 
-    def _adopt(self, tables: TableSet, names: Sequence[str]):
+    def _adopt(self, tables: TableSet, names: Sequence[str]) -> None:
         for name in names:
             tables.adopt(name, self.path(name), _SCHEMAS[name])
         tables.publish()
-        return tables

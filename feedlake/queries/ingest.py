@@ -111,8 +111,16 @@ def silent_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_lake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items on which the ingest state disagrees with what bronze and silver hold."""
     data = Dataset(spark, data_dir)
-    lake = union_all([data.silver(), accepted_lines(data.table("bronze_lines"))])
-    return ingest_audits.state_findings(data.table("ingest_state"), lake)
+    return ingest_audits.state_findings(data.table("ingest_state"), _lake_rows(data))
+
+
+def ingest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which an endpoint, or the whole feed, landed nothing."""
+    return ingest_audits.landing_gaps(_lake_rows(Dataset(spark, data_dir)))
+
+
+def _lake_rows(data: Dataset) -> DataFrame:
+    return union_all([data.silver(), accepted_lines(data.table("bronze_lines"))])
 
 
 def _extract(data: Dataset, limit: int | None = None) -> tuple[Lake, DataFrame]:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from feedlake.errors import ConfigurationError
 from feedlake.operators.dimensions import all_members, date_members, source_members, topic_members
 from feedlake.operators.enrich import enrich, with_time_buckets
-from feedlake.operators.facts import CONTENT_COLUMNS, CONTENT_ESSENTIALS
+from feedlake.operators.facts import CONTENT_COLUMNS, CONTENT_ESSENTIALS, complete_rows
 from feedlake.operators.reports import with_member_names
 from feedlake.operators.rollups import rollup
+from feedlake.operators.warehouse_audits import freshness
 from feedlake.plans import warehouse as loads
 from feedlake.plans.export import export_warehouse
 from feedlake.plans.gold import refresh_gold
@@ -47,6 +48,13 @@ def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.select("content_type", "id_content", *keys, "news_site", "topic_name", "title")
 
 
+def warehouse_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the stored content facts lag behind silver, without loading anything."""
+    data = Dataset(spark, data_dir)
+    stored = with_member_names(*data.tables("fact_content", "dim_topic", "dim_source"))
+    return freshness(complete_rows(data.described_items("summary"), CONTENT_ESSENTIALS), stored)
+
+
 def merge_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add gold's publication days to the date dimension."""
     data = Dataset(spark, data_dir)

@@ -4,16 +4,17 @@ import re
 import uuid
 from collections.abc import Iterable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 
-def file_system(spark: SparkSession, location: str):
+def file_system(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a location, and the location as a Hadoop path."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
