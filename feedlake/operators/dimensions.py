@@ -54,13 +54,7 @@ def is_topic(name: Column) -> Column:
     return name.isNotNull() & name.rlike(r"(?U)\S")
 
 
-def highest_key(key: str, *tables: DataFrame) -> Column:
-    """The greatest ``key`` in any of the tables, at least 0, as a scalar subquery."""
-    keys = union_all(table.select(key) for table in tables)
-    return keys.agg(F.greatest(F.max(key), F.lit(0))).scalar()
-
-
-def fill_keys(rows: DataFrame, identity: Sequence[str], key: str, above: Column) -> DataFrame:
+def fill_keys(rows: DataFrame, identity: Sequence[str], key: str, above: int) -> DataFrame:
     """Give each row whose ``key`` is null a key of its own, greater than ``above``.
 
     Rows are hashed by their distinct ``identity`` into stripes that number themselves
@@ -70,17 +64,15 @@ def fill_keys(rows: DataFrame, identity: Sequence[str], key: str, above: Column)
     stripes = split_count(rows)
     stripe = F.pmod(F.xxhash64(*identity), F.lit(stripes))
     place = F.row_number().over(Window.partitionBy(stripe, F.isnull(key)).orderBy(*identity))
-    numbered = rows.withColumn("_number", (place.cast("long") - 1) * stripes + stripe + 1)
-    return numbered.withColumn(key, F.coalesce(key, above + F.col("_number"))).drop("_number")
+    fresh = above + 1 + (place.cast("long") - 1) * stripes + stripe
+    return rows.withColumn(key, F.coalesce(key, fresh))
 
 
-def merge_dimension(
-    name: str, stored: DataFrame, members: DataFrame, facts: Sequence[DataFrame] = ()
-) -> DataFrame:
+def merge_dimension(name: str, stored: DataFrame, members: DataFrame, above: int) -> DataFrame:
     """Insert the ``members`` that a dimension lacks; stored rows and keys stay as they are.
 
-    Each row's ``action`` is ``inserted``, ``updated`` (stored and incoming) or ``kept``. New keys
-    also avoid those in ``facts``, or a new member could inherit facts whose own member is lost.
+    Each row's ``action`` is ``inserted``, ``updated`` (stored and incoming) or ``kept``. A day is
+    its own key; other new members get keys greater than ``above``.
     """
     key, natural_key = DIMENSION_KEYS[name], NATURAL_KEYS[name]
     if key not in natural_key:
@@ -92,9 +84,7 @@ def merge_dimension(
     action = F.when(old.isNull(), "inserted").when(new.isNull(), "kept").otherwise("updated")
     member = F.coalesce(old, new)
     merged = both.select(*(member[c].alias(c) for c in stored.columns), action.alias("action"))
-    if key in natural_key:
-        return merged
-    return fill_keys(merged, natural_key, key, highest_key(key, stored, *facts))
+    return merged if key in natural_key else fill_keys(merged, natural_key, key, above)
 
 
 def with_member_keys(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.times import date_key
-from feedlake.operators.dimensions import fill_keys, highest_key, is_topic, with_member_keys
+from feedlake.operators.dimensions import fill_keys, is_topic, with_member_keys
 from feedlake.schemas import FACT_KEY, STAR, TREND_KEY
 
 # Gold columns without a value in which a row gives no fact, in the order they are reported.
@@ -56,20 +56,23 @@ def trend_facts(trends: DataFrame, dim_topic: DataFrame) -> DataFrame:
     return with_member_keys(facts, "dim_topic", dim_topic, ["date_key"]).drop("topic_name")
 
 
-def upsert_content(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Overwrite matching facts, nulls included, and insert the rest. No stored key changes."""
-    untouched = stored.join(incoming.select(*FACT_KEY), FACT_KEY, "left_anti")
-    keyed = _with_content_keys(stored, incoming, highest_key("content_key", stored))
-    return keyed.unionByName(untouched.withColumn("action", F.lit("kept")))
+def with_content_keys(stored: DataFrame, incoming: DataFrame, above: int) -> DataFrame:
+    """Give incoming facts, one per item, their stored ``content_key`` or a new one over ``above``.
 
+    Keys are settled on the key columns alone, so the texts pass through a single join.
+    """
+    stored_keys = stored.select(*FACT_KEY, "content_key")
+    items = incoming.select(*FACT_KEY).join(stored_keys, FACT_KEY, "left")
+    action = F.when(F.isnull("content_key"), "inserted").otherwise("updated")
+    keys = fill_keys(items.withColumn("action", action), FACT_KEY, "content_key", above)
+    return incoming.join(keys, FACT_KEY).select(*STAR["fact_content"].names, "action")
 
-def upserted_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Only the rows that ``upsert_content`` inserts or updates, for when few come in.
 
-    They are looked up among the stored keys where those lie, without shuffling the table.
-    """
-    matched = stored.join(incoming.select(*FACT_KEY), FACT_KEY, "left_semi")
-    return _with_content_keys(matched, incoming, highest_key("content_key", stored))
+def upsert_content(stored: DataFrame, incoming: DataFrame, above: int) -> DataFrame:
+    """Overwrite matching facts, nulls included, and insert the rest under keys over ``above``."""
+    untouched = stored.join(incoming.select(*FACT_KEY), FACT_KEY, "left_anti")
+    keyed = with_content_keys(stored, incoming, above)
+    return keyed.unionByName(untouched.withColumn("action", F.lit("kept")))
 
 
 def upsert_trends(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -102,18 +105,6 @@ def mark_stale_trends(stored: DataFrame, trends: DataFrame, dim_topic: DataFrame
     return named.join(current, ["date_key", "topic_name"], "left").fillna({"stale": True})
 
 
-def _with_content_keys(stored: DataFrame, incoming: DataFrame, above: Column) -> DataFrame:
-    """Give incoming facts, one per item, their stored ``content_key`` or a new one over ``above``.
-
-    Keys are settled on the key columns alone, so the texts pass through a single join.
-    """
-    stored_keys = stored.select(*FACT_KEY, "content_key")
-    items = incoming.select(*FACT_KEY).join(stored_keys, FACT_KEY, "left")
-    action = F.when(F.isnull("content_key"), "inserted").otherwise("updated")
-    keys = fill_keys(items.withColumn("action", action), FACT_KEY, "content_key", above)
-    return incoming.join(keys, FACT_KEY).select(*STAR["fact_content"].names, "action")
-
-
 def _reject_reason(essentials: list[str]) -> Column:
     def is_missing(name: str) -> Column:
         return ~is_topic(F.col(name)) if name == "topic" else F.isnull(name)

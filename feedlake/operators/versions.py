@@ -52,8 +52,7 @@ def revisions(items: DataFrame, arrivals: DataFrame, remember: Sequence[str]) ->
     that an arrival supersedes, and is null for a new item.
     """
     rank = F.struct(*(name for name in VERSION_ORDER if name in arrivals.columns))
-    touched = items.join(arrivals.select(*ITEM_KEY), ITEM_KEY, "left_semi")
-    held = touched.select(*ITEM_KEY, rank.alias("_held"), F.struct(*remember).alias("replaced"))
+    held = items.select(*ITEM_KEY, rank.alias("_held"), F.struct(*remember).alias("replaced"))
     is_newer = F.col("_held").isNull() | (rank > F.col("_held"))
     return arrivals.join(held, ITEM_KEY, "left").where(is_newer).drop("_held")
 

@@ -46,7 +46,6 @@ def extract_pages(
     failed attempt landed. An absent state is empty.
     """
     batch_id = state.version + 1
-    stored = state.read(STATE_TABLE, INGEST_STATE)
     entries = whole_entries(pages)
     if limit is not None:
         entries = first_entries(entries, limit).drop("arrival_no")
@@ -54,6 +53,7 @@ def extract_pages(
     rejected = rejected_entries(entries)
     write_batch(rejected, quarantine, batch_id)
 
+    stored = state.read(STATE_TABLE, INGEST_STATE, matching=entries.select(*STATE_KEY))
     decided = materialize(changes.decide_entries(entries, stored), "decisions")
     changed = changes.changed_entries(decided)
     dates = distinct_dates(changed, "run_date")

@@ -59,8 +59,8 @@ def update_gold(arrivals: DataFrame, tables: TableSet, rules: Rules = DEFAULT_RU
     spark = tables.spark
     grouped_by = sorted({column for columns in ROLLUPS.values() for column in columns})
     candidates = materialize(latest_versions(arrivals), "arrivals")
-    revised = enrich(revisions(tables.read(CONTENT), candidates, grouped_by), rules)
-    revised = materialize(revised, "revisions")
+    touched = tables.read(CONTENT, matching=candidates.select(*ITEM_KEY))
+    revised = materialize(enrich(revisions(touched, candidates, grouped_by), rules), "revisions")
 
     movements = {name: count_movements(tables.read(name), revised, name) for name in ROLLUPS}
     writes = [partial(tables.write, name, moved_counts(movements[name], name)) for name in ROLLUPS]

@@ -85,8 +85,8 @@ def stage_dimensions(warehouse: Warehouse, **members: DataFrame) -> dict[str, Da
     """Add the given members to the dimensions they are passed for."""
 
     def stage(name: str) -> DataFrame:
-        users = [warehouse.table(f) for f, keys in FOREIGN_KEYS.items() if name in keys.values()]
-        merged = dimensions.merge_dimension(name, warehouse.table(name), members[name], users)
+        above = 0 if name == "dim_date" else warehouse.highest_key(dimensions.DIMENSION_KEYS[name])
+        merged = dimensions.merge_dimension(name, warehouse.table(name), members[name], above)
         return warehouse.write(name, merged)
 
     return dict(zip(members, run_together(warehouse.spark, [partial(stage, n) for n in members])))
@@ -102,11 +102,12 @@ def stage_content_facts(
     content = require_columns(content, CONTENT_COLUMNS, CONTENT)
     complete = facts.complete_rows(content, CONTENT_ESSENTIALS)
     require_unique(complete, ITEM_KEY, CONTENT)
-    stored, topics, sources = map(warehouse.table, ("fact_content", "dim_topic", "dim_source"))
-    incoming = facts.content_facts(complete, topics, sources)
-    if as_patch:
-        return warehouse.patch("fact_content", facts.upserted_rows(stored, incoming), FACT_KEY)
-    return warehouse.write("fact_content", facts.upsert_content(stored, incoming))
+    incoming = facts.content_facts(complete, *map(warehouse.table, ("dim_topic", "dim_source")))
+    name, above = "fact_content", warehouse.highest_key("content_key")
+    if not as_patch:
+        return warehouse.write(name, facts.upsert_content(warehouse.table(name), incoming, above))
+    touched = warehouse.read(name, STAR[name], matching=complete.select(*ITEM_KEY).toDF(*FACT_KEY))
+    return warehouse.patch(name, facts.with_content_keys(touched, incoming, above), FACT_KEY)
 
 
 def stage_trend_facts(warehouse: Warehouse, trends: DataFrame, prune: bool = False) -> DataFrame:

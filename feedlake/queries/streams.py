@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlake.operators.dimensions import highest_key
 from feedlake.operators.reports import with_member_names
 from feedlake.queries.dataset import Dataset
 from feedlake.queries.ingest import ENTRY_COLUMNS
@@ -84,7 +83,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw lines into the stored content fact and read the final facts."""
     data = Dataset(spark, data_dir)
     lake = data.new_lake()
-    data.restore_warehouse(lake, *CONTENT_STAR)
+    highest_stored = data.restore_warehouse(lake, *CONTENT_STAR).highest_key("content_key")
     _backfill_lines(
         data,
         lambda bronze, checkpoint: start_fact_stream(spark, bronze, lake.warehouse, checkpoint),
@@ -93,7 +92,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = with_member_names(star["fact_content"], star["dim_topic"], star["dim_source"])
     # Stored keys never change and new ones lie above them all.
     key = F.col("content_key")
-    stored_key = F.when(key <= highest_key("content_key", data.table("fact_content")), key)
+    stored_key = F.when(key <= highest_stored, key)
     values = ["date_key", "news_site", "topic_name", "title", "keyword_list", "entities"]
     return facts.select("content_type", "id_content", key, stored_key.alias("stored_key"), *values)
 

@@ -7,7 +7,8 @@ that names the current folder of each table::
     <root>/fact_content/v7-3f9c.../part-*.parquet
 
 A job that fails before that point leaves readers with the previous version, and its folders are
-never looked at again.
+never looked at again. A few changed rows of a large table can be written as a patch, a further
+folder whose rows take the place of those with the same key.
 """
 
 import json
@@ -42,17 +43,24 @@ class TableSet:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """Read a table. With a schema, only its columns, and an absent table counts as empty."""
+    def read(
+        self, name: str, schema: StructType | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """Read a table. With a schema, only its columns, and an absent table counts as empty.
+
+        ``matching`` holds key columns and keeps only rows with those keys. It is applied before
+        the patches, so if Spark finds it small enough to broadcast, the table is not shuffled.
+        """
         if name not in self:
             if schema is None:
                 raise MissingInputError(f"no table {name} is published under {self.root}")
             return files.empty_table(self.spark, schema)
         table = self._tables[name]
-        rows = self._read_part(table["base"])
+        base = self._read_part(table["base"])
+        rows = _matching(base, matching)
         if table["patches"]:
-            key, patched = table["key"], self._read_patches(table["patches"])
-            untouched = rows.join(patched.select(*key), key, "left_anti").select(*rows.columns)
+            key, patched = table["key"], _matching(self._read_patches(table["patches"]), matching)
+            untouched = rows.join(patched.select(*key), key, "left_anti").select(*base.columns)
             rows = _union([untouched, _last_per_key(patched, key)])
         return rows if schema is None else rows.select(*schema.names)
 
@@ -66,6 +74,19 @@ class TableSet:
             return self.read(name).limit(0)
         return _last_per_key(self._read_patches(patches), table["key"])
 
+    def high_water_mark(self, name: str, column: str) -> int:
+        """The greatest value of an integer column in the table's files, at least 0.
+
+        Files never change, so a folder is measured once and the answer is published with it.
+        """
+        marks = [0]
+        for part in self._parts(name) if name in self else []:
+            known = part.setdefault("highest", {})
+            if column not in known:
+                known[column] = self._read_part(part).agg(F.max(column)).first()[0] or 0
+            marks.append(known[column])
+        return max(marks)
+
     def create_views(self) -> None:
         """Let the session's SQL read each table under its name."""
         for name in self._tables:
@@ -106,7 +127,7 @@ class TableSet:
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed attempts, for the storage's owner to expire."""
-        parts = [part for t in self._tables.values() for part in [t["base"], *t["patches"]]]
+        parts = [part for name in self._tables for part in self._parts(name)]
         in_use = tuple(part["folder"] for part in parts if "folder" in part)
         return [
             folder
@@ -114,6 +135,9 @@ class TableSet:
             if not folder.endswith(in_use) and _version_of(folder) <= self.version
         ]
 
+    def _parts(self, name: str) -> list[dict]:
+        return [self._tables[name]["base"], *self._tables[name]["patches"]]
+
     def _write_part(self, name: str, rows: DataFrame) -> dict:
         folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{folder}")
@@ -133,6 +157,10 @@ class TableSet:
         )
 
 
+def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    return rows if keys is None else rows.join(keys.distinct(), keys.columns, "left_semi")
+
+
 def _last_per_key(patched: DataFrame, key: list[str]) -> DataFrame:
     last_patch = F.max("_patch").over(Window.partitionBy(*key))
     current = patched.withColumn("_last", last_patch).where(F.col("_patch") == F.col("_last"))

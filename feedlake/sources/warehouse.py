@@ -17,6 +17,13 @@ class Warehouse(TableSet):
         """All five tables of one version, by name."""
         return {name: self.table(name) for name in STAR}
 
+    def highest_key(self, key: str) -> int:
+        """The value above which a surrogate key is free.
+
+        Facts count too, or a new member could inherit the facts of one that is lost.
+        """
+        return max(self.high_water_mark(name, key) for name in STAR if key in STAR[name].names)
+
     def create_views(self) -> None:
         """Let the session's SQL read each table, the star ones with their declared columns."""
         super().create_views()

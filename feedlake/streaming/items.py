@@ -65,7 +65,7 @@ def start_trend_stream(
 
     def apply_batch(tables: TableSet, rows: DataFrame) -> None:
         arrivals = with_topic(with_time_buckets(latest_versions(rows, ranking)), rules)
-        counted = tables.read(_COUNTED_ITEMS, arrivals.schema)
+        counted = tables.read(_COUNTED_ITEMS, arrivals.schema, matching=rows.select(*ITEM_KEY))
         counts = tables.read(_COUNTS, TRENDS_DAILY)
         newer = revisions(counted, arrivals, ROLLUPS[_COUNTS])
         with materialized(spark, newer, "revisions") as revised:

@@ -39,7 +39,7 @@ def start_change_stream(
 
     def extract_batch(tables: TableSet, entries: DataFrame) -> None:
         batch_id = tables.version + 1
-        stored = tables.read(STATE_TABLE, INGEST_STATE)
+        stored = tables.read(STATE_TABLE, INGEST_STATE, matching=entries.select(*STATE_KEY))
         with materialized(spark, decide_entries(entries, stored), "decisions") as decided:
             changed = changed_entries(decided)
             run_together(

@@ -82,7 +82,7 @@ def test_only_a_hot_folder_is_written_by_several_tasks(spark, skewed):
 def test_new_keys_are_distinct_nearly_dense_and_independent_of_partitioning(skewed):
     def keyed(rows):
         blank = rows.withColumn("new", F.when(F.col("position") == 0, F.lit(7).cast("long")))
-        return tuples(fill_keys(blank, ["position"], "new", F.lit(100)), "position", "new")
+        return tuples(fill_keys(blank, ["position"], "new", 100), "position", "new")
 
     stored, *keys = [key for _, key in keyed(skewed)]
     assert stored == 7

@@ -77,6 +77,18 @@ def test_later_patches_win_and_are_folded_in_when_many(spark, lake):
     assert patch(("e", 4)) == ([(None, 2), ("a", 1), ("d", 3), ("e", 4)], 1)
 
 
+def test_the_high_water_mark_follows_patches_and_rewrites(spark, lake):
+    tables = TableSet(spark, lake.gold)
+    assert tables.high_water_mark("rows", "key") == 0
+    for key, mark in [(-3, 0), (9, 9), (4, 9)]:
+        tables.patch("rows", pairs(spark, ("a", key)), ["key"])
+        assert tables.high_water_mark("rows", "key") == mark
+        tables.publish()
+        tables = TableSet(spark, lake.gold)
+    tables.write("rows", pairs(spark, ("a", 12)))
+    assert tables.high_water_mark("rows", "key") == 12
+
+
 def test_adopted_files_are_never_changed(spark, lake, tmp_path):
     outside = str(tmp_path / "outside")
     add_file(outside, INGEST_STATE, [("articles", 1, None)])
