@@ -12,7 +12,7 @@ from feedlake.schemas import INGEST_STATE, STATE_KEY
 from feedlake.sources.bronze import Bronze
 from feedlake.sources.files import write_batch
 from feedlake.sources.landing import read_pages
-from feedlake.sources.scratch import materialize
+from feedlake.sources.scratch import materialize, materialized
 from feedlake.sources.table_set import TableSet
 
 STATE_TABLE = "ingest_state"
@@ -46,15 +46,14 @@ def extract_pages(
     failed attempt landed. An absent state is empty.
     """
     batch_id = state.version + 1
-    entries = whole_entries(pages)
+    fetched = whole_entries(pages)
     if limit is not None:
-        entries = first_entries(entries, limit).drop("arrival_no")
-    entries = materialize(entries, "entries")
-    rejected = rejected_entries(entries)
-    write_batch(rejected, quarantine, batch_id)
+        fetched = first_entries(fetched, limit).drop("arrival_no")
+    with materialized(state.spark, fetched, "entries") as entries:
+        rejected = write_batch(rejected_entries(entries), quarantine, batch_id)
+        stored = state.read(STATE_TABLE, INGEST_STATE, matching=entries.select(*STATE_KEY))
+        decided = materialize(changes.decide_entries(entries, stored), "decisions")
 
-    stored = state.read(STATE_TABLE, INGEST_STATE, matching=entries.select(*STATE_KEY))
-    decided = materialize(changes.decide_entries(entries, stored), "decisions")
     changed = changes.changed_entries(decided)
     dates = distinct_dates(changed, "run_date")
     if dates:

@@ -40,9 +40,8 @@ def load_warehouse(
     """
     source, target = TableSet(spark, gold), Warehouse(spark, warehouse)
     content, trends = source.read(CONTENT), source.read("trends_daily")
-    last_loaded = target.notes.get(source.root, 0)
-    changes = source.changes_since(CONTENT, last_loaded) if incremental else None
-    target.notes[source.root] = source.version
+    changes = source.changes_since(CONTENT, target.notes.get(CONTENT)) if incremental else None
+    target.notes[CONTENT] = source.revision(CONTENT)
     if changes is None:
         return load_tables(content, trends, target, prune)
     return load_tables(changes, trends, target, prune, as_patch=True)

@@ -102,6 +102,8 @@ def replace_partitions(
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(location)
 
 
-def write_batch(rows: DataFrame, location: str, batch_id: int) -> None:
-    """Add a batch to a Parquet table. Writing the same batch again replaces it."""
-    rows.write.mode("overwrite").parquet(f"{location}/batch_id={batch_id}")
+def write_batch(rows: DataFrame, location: str, batch_id: int) -> DataFrame:
+    """Add a batch to a Parquet table and read it back. Writing the batch again replaces it."""
+    folder = f"{location}/batch_id={batch_id}"
+    rows.write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -37,7 +37,7 @@ class TableSet:
         published = files.last_match(spark, f"{self.root}/_versions/*.json")
         manifest = json.loads(files.read_text(spark, published)) if published else {}
         self.version: int = manifest.get("version", 0)
-        self.notes: dict[str, int] = manifest.get("notes", {})
+        self.notes: dict[str, int | str] = manifest.get("notes", {})
         self._tables: dict[str, dict] = manifest.get("tables", {})
 
     def __contains__(self, name: str) -> bool:
@@ -64,12 +64,17 @@ class TableSet:
             rows = _union([untouched, _last_per_key(patched, key)])
         return rows if schema is None else rows.select(*schema.names)
 
-    def changes_since(self, name: str, version: int) -> DataFrame | None:
-        """The rows patched after a version; None if the table was written whole since then."""
-        table = self._tables[name]
-        if table["base"]["version"] > version:
+    def revision(self, name: str) -> str:
+        """A mark of the table's present content, which no other content ever has."""
+        return self._parts(name)[-1]["folder"]
+
+    def changes_since(self, name: str, revision: str | None) -> DataFrame | None:
+        """The rows patched after a ``revision``; None if patches are not all that happened."""
+        table, parts = self._tables[name], self._parts(name)
+        folders = [part["folder"] for part in parts]
+        if revision not in folders:
             return None
-        patches = [part for part in table["patches"] if part["version"] > version]
+        patches = parts[folders.index(revision) + 1 :]
         if not patches:
             return self.read(name).limit(0)
         return _last_per_key(self._read_patches(patches), table["key"])
@@ -114,7 +119,7 @@ class TableSet:
         if not files.exists(self.spark, location):
             raise MissingInputError(f"no table at {location}")
         system, path = files.file_system(self.spark, location)
-        part = self._part(schema, location=system.makeQualified(path).toString())
+        part = {"folder": system.makeQualified(path).toString(), "schema": schema.jsonValue()}
         self._tables[name] = {"base": part, "patches": []}
 
     def publish(self) -> None:
@@ -127,8 +132,7 @@ class TableSet:
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed attempts, for the storage's owner to expire."""
-        parts = [part for name in self._tables for part in self._parts(name)]
-        in_use = tuple(part["folder"] for part in parts if "folder" in part)
+        in_use = tuple(part["folder"] for name in self._tables for part in self._parts(name))
         return [
             folder
             for folder in files.glob(self.spark, f"{self.root}/*/v[0-9]*-*")
@@ -141,13 +145,11 @@ class TableSet:
     def _write_part(self, name: str, rows: DataFrame) -> dict:
         folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{folder}")
-        return self._part(rows.schema, folder=folder)
-
-    def _part(self, schema: StructType, **place: str) -> dict:
-        return {"version": self.version + 1, "schema": schema.jsonValue(), **place}
+        return {"folder": folder, "schema": rows.schema.jsonValue()}
 
     def _read_part(self, part: dict) -> DataFrame:
-        location = part.get("location") or f"{self.root}/{part['folder']}"
+        # Own folders are named relative to the root, so that it can be moved; adopted ones by URI.
+        location = part["folder"] if ":/" in part["folder"] else f"{self.root}/{part['folder']}"
         return self.spark.read.schema(StructType.fromJson(part["schema"])).parquet(location)
 
     def _read_patches(self, patches: list[dict]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Change detection, the extract job and the metadata snapshot."""
+"""Change detection, the extract job and the metadata snapshot. Corrupt input is made up."""
 
 import json
 import random

@@ -77,6 +77,21 @@ def test_later_patches_win_and_are_folded_in_when_many(spark, lake):
     assert patch(("e", 4)) == ([(None, 2), ("a", 1), ("d", 3), ("e", 4)], 1)
 
 
+def test_changes_since_a_revision_are_known_until_the_table_is_rewritten(spark, lake):
+    tables = TableSet(spark, lake.gold)
+    tables.write("rows", pairs(spark, ("a", 1), ("b", 2)))
+    seen = tables.revision("rows")
+    assert tuples(tables.changes_since("rows", seen)) == []
+    for value in "cd":
+        tables.patch("rows", pairs(spark, (value, 2)), ["key"])
+    assert tuples(tables.changes_since("rows", seen)) == [("d", 2)]
+    wanted = pairs(spark, (None, 2), (None, 2), (None, 3)).select("key")
+    assert tuples(tables.read("rows", matching=wanted)) == [("d", 2)]
+
+    tables.write("rows", tables.read("rows"))
+    assert tables.changes_since("rows", seen) is None
+
+
 def test_the_high_water_mark_follows_patches_and_rewrites(spark, lake):
     tables = TableSet(spark, lake.gold)
     assert tables.high_water_mark("rows", "key") == 0
