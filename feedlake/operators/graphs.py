@@ -1,4 +1,8 @@
-"""Graph algorithms as repeated joins. Every step is checkpointed in the shared folder."""
+"""Graph algorithms as repeated joins. Every step is saved in the shared checkpoint folder.
+
+A table that is joined to itself is saved as Parquet. A checkpoint would pass on Spark's estimate of
+its size, which such a join squares in every pass until planning takes longer than the work.
+"""
 
 from functools import partial
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.skew import fits_broadcast, join_lookup
-from feedlake.sources.scratch import cut_lineage
+from feedlake.sources.scratch import cut_lineage, materialize
 
 
 def follow_chains(links: DataFrame, starts: DataFrame) -> DataFrame:
@@ -28,7 +32,7 @@ def follow_chains(links: DataFrame, starts: DataFrame) -> DataFrame:
         reached = reached.unionByName(found)
         onward = jumps.toDF("next", "beyond")
         doubled = join_lookup(jumps, onward, ["next"], ["node"], small=small)
-        jumps = cut_lineage(doubled.select("node", F.col("beyond").alias("next")))
+        jumps = materialize(doubled.select("node", F.col("beyond").alias("next")), "jumps")
         stride *= 2
 
 
@@ -54,7 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Small star: a node and everything it points at then point at the least of those.
         joined = attach(pairs, _least_neighbours(pairs), ["node"], ["root"])
         moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-        pairs = cut_lineage(joined.select(moved, "least").toDF("node", "root").distinct())
+        pairs = materialize(joined.select(moved, "least").toDF("node", "root").distinct(), "edges")
     return pairs
 
 

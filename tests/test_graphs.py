@@ -30,7 +30,7 @@ def walk(links):
     return ending if visited else "no_start", visited
 
 
-def test_components_of_long_paths_a_hub_and_a_random_graph(spark):
+def test_components_of_long_paths_a_hub_and_a_random_graph(spark, either_scale):
     chance = random.Random(1)
     shuffled = chance.sample(range(1_000, 1_200), 200)
     edges = [

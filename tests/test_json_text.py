@@ -1,6 +1,7 @@
 """Strict JSON parsing against Python's parser. The corrupt documents are made up."""
 
 import json
+from itertools import product
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -43,6 +44,26 @@ def test_text_that_only_begins_like_json_is_refused(spark):
     assert evaluate(spark, parse_object(F.col("text"), ["id"]), CORRUPT) == [None] * len(CORRUPT)
 
 
+def test_every_cut_and_typo_of_a_page_is_treated_as_python_treats_it(spark):
+    results = [{"id": 12, "title": 'a "b" \\', "authors": [{"name": "é"}]}, None, {"id": "3"}]
+    whole = json.dumps({"count": -1.5, "results": results, "next": None})
+    places = range(len(whole) + 1)
+    texts = [whole[:place] for place in places]
+    for typo, skipped in product(["", *'{}[]",:\\0x '], [0, 1]):
+        texts += [whole[:place] + typo + whole[place + skipped :] for place in places]
+
+    def python_results(text):
+        try:
+            found = json.loads(text).get("results")
+        except ValueError:
+            return None
+        return found if isinstance(found, list) else None
+
+    entries = evaluate(spark, array_entries(F.col("text"), "results", ["id"], True)["text"], texts)
+    parsed = [page and list(map(json.loads, page)) for page in entries]
+    assert parsed == list(map(python_results, texts))
+
+
 @given(values=st.lists(VALUES, min_size=20))
 def test_any_value_is_json_but_only_an_object_is_parsed(spark, values):
     texts = [f" {json.dumps(value)}\n" for value in values]
