@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.times import date_key
 from feedlake.operators.tables import require_columns, union_all
-from feedlake.skew import join_lookup, split_count
+from feedlake.skew import fits_broadcast, join_lookup, split_count
 
 # Each dimension's key, and the columns that identify a member.
 DIMENSION_KEYS = {"dim_date": "date_key", "dim_topic": "topic_key", "dim_source": "source_key"}
@@ -96,7 +96,7 @@ def with_member_keys(
     """
     key, natural_key = DIMENSION_KEYS[name], NATURAL_KEYS[name]
     keys = dimension.groupBy(*natural_key).agg(F.min(key).alias(key))
-    return join_lookup(rows, keys, natural_key, spread_by, "left")
+    return join_lookup(rows, keys, natural_key, spread_by, "left", fits_broadcast(dimension))
 
 
 def _pool(tables: Sequence[DataFrame], columns: list[str]) -> DataFrame:

@@ -64,14 +64,15 @@ def author_activity(items: DataFrame) -> DataFrame:
     """Each author's articles, blogs, co-written items, sites and span of publication days."""
     trimmed = F.transform("authors", lambda name: F.trim(name))
     names = F.array_distinct(F.filter(trimmed, lambda name: name != ""))
-    credits = items.withColumn("names", names).withColumn("author", F.explode_outer("names"))
+    credited = items.withColumn("names", names).withColumn("is_shared", F.size("names") > 1)
     return (
-        credits.dropna(subset="author")
+        credited.withColumn("author", F.explode_outer("names"))
+        .dropna(subset="author")
         .groupBy("author")
         .agg(
             F.count_if(F.col("content_type") == "articles").alias("articles"),
             F.count_if(F.col("content_type") == "blogs").alias("blogs"),
-            F.count_if(F.size("names") > 1).alias("shared_items"),
+            F.count_if("is_shared").alias("shared_items"),
             F.count_distinct("news_site").alias("sites"),
             F.min("published_date").alias("first_date"),
             F.max("published_date").alias("last_date"),

@@ -100,9 +100,16 @@ def stage_content_facts(
     """
     content = require_columns(content, CONTENT_COLUMNS, CONTENT)
     complete = facts.complete_rows(content, CONTENT_ESSENTIALS)
-    require_unique(complete, ITEM_KEY, CONTENT)
-    incoming = facts.content_facts(complete, *map(warehouse.table, ("dim_topic", "dim_source")))
-    name, above = "fact_content", warehouse.highest_key("content_key")
+    topics, sources = warehouse.table("dim_topic"), warehouse.table("dim_source")
+    incoming, above, _ = run_together(
+        warehouse.spark,
+        [
+            partial(facts.content_facts, complete, topics, sources),
+            partial(warehouse.highest_key, "content_key"),
+            partial(require_unique, complete, ITEM_KEY, CONTENT),
+        ],
+    )
+    name = "fact_content"
     if not as_patch:
         return warehouse.write(name, facts.upsert_content(warehouse.table(name), incoming, above))
     touched = warehouse.read(name, STAR[name], matching=complete.select(*ITEM_KEY).toDF(*FACT_KEY))
