@@ -85,28 +85,31 @@ def add_pages(folder: str, *pages: dict) -> None:
     add_file(folder, schemas.PAGES, list(pages))
 
 
+def add_document(folder: str) -> None:
+    add_file(folder, schemas.FEED_INFO, [(1, DAY, datetime(2024, 3, 1), "{}")])
+
+
 def data_files(folder: str) -> set[str]:
     """The data files under a folder. A rewrite changes their names."""
     return {str(path) for path in Path(folder).rglob("[!._]*.*") if path.is_file()}
 
 
-def _golden(endpoint, item_id, updated, published, title, summary) -> dict:
-    site = {"articles": "Orbit Daily", "blogs": "Sky Notes"}.get(endpoint)
-    fields = {"title": title, "summary": summary, "published_at": published}
-    if (endpoint, item_id) == ("reports", 2):
-        site = "Agency"
-    return line(item(item_id, updated, news_site=site, **fields), endpoint=endpoint)
+def _golden(source, item_id, updated, published, title, summary) -> dict:
+    endpoint, site = source
+    fields = {"title": title, "summary": summary, "news_site": site, "published_at": published}
+    return line(item(item_id, updated, **fields), endpoint=endpoint)
 
 
+_ORBIT, _SKY = ("articles", "Orbit Daily"), ("blogs", "Sky Notes")
 _SIGNED = "The rocket, a new rocket, flies in 2025."
 
 # Seven lines of six items, which between them meet every rule of enrichment and of the load.
 GOLDEN_LINES = [
-    _golden("articles", 1, 1, "2024-01-30", "Falcon booster lands", "Draft"),
-    _golden("articles", 1, 2, "2024-01-30", "NASA signs rocket contract", _SIGNED),
-    _golden("articles", 2, None, "2024-01-31T23:30:00-02:00", "Telesat revenue grows", None),
-    _golden("blogs", 1, 1, "2024-02-29", "A flaw in the US plan", "Plan B"),
-    _golden("blogs", 2, None, "2024-02-01T00:00:00Z", None, "It is on"),
-    _golden("reports", 1, None, "2024-02-01T12:00:00Z", "Café tripod", ""),
-    _golden("reports", 2, None, "nope", "James Webb update", "update"),
+    _golden(_ORBIT, 1, 1, "2024-01-30", "Falcon booster lands", "Draft"),
+    _golden(_ORBIT, 1, 2, "2024-01-30", "NASA signs rocket contract", _SIGNED),
+    _golden(_ORBIT, 2, None, "2024-01-31T23:30:00-02:00", "Telesat revenue grows", None),
+    _golden(_SKY, 1, 1, "2024-02-29", "A flaw in the US plan", "Plan B"),
+    _golden(_SKY, 2, None, "2024-02-01T00:00:00Z", None, "It is on"),
+    _golden(("reports", None), 1, None, "2024-02-01T12:00:00Z", "Café tripod", ""),
+    _golden(("reports", "Agency"), 2, None, "nope", "James Webb update", "update"),
 ]

@@ -1,42 +1,24 @@
-"""The whole chain and its command line, on a lake that starts empty."""
+"""The whole chain, on a lake that starts empty."""
 
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 
-from feedlake.cli import main
 from feedlake.errors import MissingInputError
 from feedlake.operators.tables import compare_digests, row_digests
 from feedlake.plans.chain import Lake, lake_tables, run_chain
-from feedlake.schemas import FEED_INFO
 from feedlake.sources.warehouse import Warehouse
-from tests.feed import DAY, add_file, add_pages, data_files, item, page
+from tests.feed import add_document, add_pages, data_files, item, page
 from tests.support import assert_same_rows, records, table, tuples
 
 
-def add_document(lake):
-    add_file(lake.feed_info, FEED_INFO, [(1, DAY, datetime(2024, 3, 1), "{}")])
-
-
-@pytest.fixture
-def command(spark, tmp_path, capsys):
-    """Run a subcommand on the test's lake and return the rows of the table it prints."""
-
-    def run(*arguments):
-        assert main([*arguments, "--lake", str(tmp_path)]) == 0
-        rows = [text for text in capsys.readouterr().out.splitlines() if text.startswith("|")]
-        return [[cell.strip() for cell in row.strip("|").split("|")] for row in rows[1:]]
-
-    return run
-
-
 def test_a_failed_stage_stops_the_rest_and_the_run_resumes_there(spark, lake):
     add_pages(lake.pages, page(1, item(1)))
     with pytest.raises(MissingInputError, match="feed_info"):
         run_chain(spark, lake, "daily/1")
     assert data_files(lake.bronze) and not data_files(lake.silver)
 
-    add_document(lake)
+    add_document(lake.feed_info)
     assert list(run_chain(spark, lake, "daily/1", stop_after="silver")) == ["snapshot", "silver"]
     assert list(run_chain(spark, lake, "daily/1")) == ["gold", "load"]
     assert not run_chain(spark, lake, "daily/1")
@@ -45,7 +27,7 @@ def test_a_failed_stage_stops_the_rest_and_the_run_resumes_there(spark, lake):
 
 def test_incremental_runs_write_only_changes_and_end_like_full_ones(spark, lake, tmp_path):
     full = Lake.under(str(tmp_path / "full"), pages=lake.pages, feed_info=lake.feed_info)
-    add_document(lake)
+    add_document(lake.feed_info)
     add_pages(lake.pages, page(1, item(1), item(2), item(3)))
     run_chain(spark, full, "first")
     run_chain(spark, lake, "first", incremental=True)
@@ -64,35 +46,6 @@ def test_incremental_runs_write_only_changes_and_end_like_full_ones(spark, lake,
         assert_same_rows(records(updated[name]), records(rebuilt[name]))
 
 
-def test_the_chain_and_then_its_stages_one_by_one_from_the_command_line(lake, command):
-    add_document(lake)
-    add_pages(lake.pages, page(1, item(1), item(2, title="Moon")))
-    command("run", "first")
-    assert command("report", "topics-by-month") == [
-        ["2024", "2", "launch", "1"],
-        ["2024", "2", "science", "1"],
-    ]
-
-    add_pages(lake.pages, page(2, item(1, updated=2, title="Mars"), run_id="run-b"))
-    assert ["run-b", "articles", "1", "0", "0", "1", "0", "1"] in command("extract")
-    command("silver", str(DAY))
-    command("gold", "--incremental")
-    command("load", "--prune")
-    assert command("report", "topics-by-month") == [["2024", "2", "science", "2"]]
-    assert command("sql", "SELECT title FROM fact_content ORDER BY 1") == [["Mars"], ["Moon"]]
-    assert {row[-1] for row in command("audit")} == {"0"}
-
-
-def test_a_refusal_is_one_line_and_a_failing_exit_code(spark, tmp_path, capsys):
-    assert main(["load", "--lake", str(tmp_path)]) == 1
-    assert capsys.readouterr().err.startswith("feedlake: no table content_enriched")
-
-
-def test_a_query_result_can_be_written_whole(spark, awkward_folder, tmp_path):
-    assert main(["query", "topic_rule_hits", awkward_folder, "--output", f"{tmp_path}/hits"]) == 0
-    assert spark.read.parquet(f"{tmp_path}/hits").count() == 25
-
-
 def test_comparing_tables_sees_moved_nulls_and_lost_copies(spark):
     def digests(rows):
         return row_digests({"rows": table(spark, "a string, b string", rows)})
