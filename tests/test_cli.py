@@ -12,10 +12,10 @@ from tests.feed import DAY, add_document, add_pages, item, page
 @pytest.fixture(autouse=True)
 def restore_settings(spark):
     """The command line tunes its session, which the other tests share."""
-    before = {key: spark.conf.get(key) for key in TUNING}
+    unset = TUNING.keys() - spark.conf.getAll.keys()
     yield
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    for key in unset:
+        spark.conf.unset(key)
 
 
 @pytest.fixture
