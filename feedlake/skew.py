@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from feedlake.session import shuffle_partitions
 
@@ -46,11 +47,8 @@ def by_folder(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table of numbers, dates and strings against ``BROADCAST_BYTES``."""
-    row_bytes = F.lit(32 + 8 * len(rows.columns))
-    for name, data_type in rows.dtypes:
-        if data_type == "string":
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+    """Measure a table against ``BROADCAST_BYTES``."""
+    row_bytes = 32 + _bytes_in_memory(F.struct("*"), rows.schema)
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
@@ -88,3 +86,19 @@ def _parts_of_hot_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]
     largest = large.orderBy(F.desc("count"), "group").take(parts)
     total = rows.count() if largest else 0
     return {group: size * parts // total for group, size in largest if size * parts > total}
+
+
+def _bytes_in_memory(value: Column, data_type: DataType) -> Column:
+    """Eight bytes for the value's slot in a row, plus whatever the slot points at."""
+    if isinstance(data_type, StructType):
+        parts = (_bytes_in_memory(value[field.name], field.dataType) for field in data_type)
+        content = sum(parts, F.lit(0))
+    elif isinstance(data_type, ArrayType):
+        content = F.aggregate(
+            value, F.lit(0), lambda n, element: n + _bytes_in_memory(element, data_type.elementType)
+        )
+    elif isinstance(data_type, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    else:
+        return F.lit(8)
+    return 8 + F.coalesce(content, F.lit(0))
