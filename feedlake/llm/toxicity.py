@@ -24,8 +24,6 @@ _PRIOR_WORD = 0.5
 _PRIOR_BACKGROUND = 0.001
 # How many observations the priors are worth.
 _WORD_EVIDENCE, _FACTOR_EVIDENCE = 0.25, 5.0
-# The log-likelihood ratio from which an unlisted word is tried as an insult.
-_SUSPICION = 6.0
 _EM_STEPS = 150
 
 
@@ -99,7 +97,10 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "tex
 
 
 def _suspect_words(sample: DataFrame, grammar: Grammar) -> list[str]:
-    """Words that mark the toxic ones among the texts in which the grammar finds nothing."""
+    """Words that mark the toxic ones among the texts in which the grammar finds nothing.
+
+    Among many words some do so by chance. So a word's likelihood ratio must exceed their number.
+    """
     unexplained = per_row(
         lambda text: [] if grammar.readings(text) else ["", *set(tokens(text))],
         "array<string>",
@@ -107,15 +108,14 @@ def _suspect_words(sample: DataFrame, grammar: Grammar) -> list[str]:
     )
     found = sample.select(F.explode(unexplained).alias("word"), "toxic").groupBy("word")
     counts = found.agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("texts"))
-    toxic, texts, is_total = F.col("toxic"), F.col("texts"), F.col("word") == ""
-    counts = materialize(counts.where((2 * toxic > texts) & (toxic > 1) | is_total), "words")
-    total = counts.where(is_total).first()
+    counts, toxic, texts = materialize(counts, "words"), F.col("toxic"), F.col("texts")
+    total = counts.where(F.col("word") == "").first()
     if total is None or total.toxic in (0, total.texts):
         return []
     usual, clean = total.toxic / total.texts, texts - toxic
     evidence = toxic * (F.log(toxic / texts) - log(usual))
     evidence += F.when(clean > 0, clean * (F.log(clean / texts) - log(1 - usual))).otherwise(0)
-    suspects = counts.where((toxic / texts > usual) & (evidence >= _SUSPICION))
+    suspects = counts.where((toxic / texts > max(usual, 0.5)) & (evidence > log(counts.count())))
     return [row.word for row in suspects.select("word").collect()]
 
 
