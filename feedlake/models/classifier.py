@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from feedlake.functions.text import tokens
 from feedlake.rules import DEFAULT_RULES, Rules
 
-# The model weighs this many of the commonest words, whatever the size of the training set.
-VOCABULARY_SIZE = 2**13
+# Every word is hashed to one of this many features, so none is left out and none is collected.
+FEATURES = 2**18
 
-# Added to every summary, so that there is a vocabulary even if all summaries are empty.
-_ANY_TEXT = "<summary>"
+# Most features stand for no word, so a whole pseudo-count for each would drown a small topic.
+_SMOOTHING = 0.05
 
 
 def with_roles(items: DataFrame, test_from: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -34,8 +34,7 @@ def with_roles(items: DataFrame, test_from: date, rules: Rules = DEFAULT_RULES)
 
 def with_words(items: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the ``words`` of the summary. The title is no input, as the label was read off it."""
-    words = tokens(F.coalesce("summary", F.lit("")), rules)
-    return items.withColumn("words", F.array_append(words, _ANY_TEXT))
+    return items.withColumn("words", tokens(F.coalesce("summary", F.lit("")), rules))
 
 
 def train_classifier(items: DataFrame) -> PipelineModel | None:
@@ -46,8 +45,8 @@ def train_classifier(items: DataFrame) -> PipelineModel | None:
         return None
     labelled = StringIndexerModel.from_labels(topics, "topic", "label").transform(train)
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-        NaiveBayes(),
+        HashingTF(numFeatures=FEATURES, inputCol="words", outputCol="features"),
+        NaiveBayes(smoothing=_SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=topics),
     ]
     return Pipeline(stages=stages).fit(labelled)

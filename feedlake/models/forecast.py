@@ -4,29 +4,30 @@ All of it runs on one row per topic and day of the history.
 """
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-HISTORY_DAYS = 168
-
-# A day this long ago weighs half as much in the trend as the last one.
+# A day this long ago weighs half as much as the last one.
 _HALF_LIFE_DAYS = 56
 
-# A shorter history says too little about a trend to extend one.
-_MIN_TREND_DAYS = 28
+# The slope is halved where the history's days spread this far around their mean, and tends to
+# zero for a shorter history and to the plain least-squares slope for a longer one.
+_RIDGE_DAYS = 6
 
 
 def forecast_volume(trends_daily: DataFrame, last_day: date, horizon: int = 14) -> DataFrame:
     """Forecast the ``horizon`` days after ``last_day`` for every topic seen up to then.
 
-    Counts after that day do not enter the forecast; they are shown as ``actual_items``.
+    Every day up to then counts. Later counts do not enter the forecast; they are shown as
+    ``actual_items``.
     """
     origin = F.lit(last_day.isoformat()).cast("date")
     day = F.col("day")
     counts = trends_daily.withColumn("day", F.datediff("published_date", origin))
     firsts = counts.where(day <= 0).groupBy("topic").agg(F.min("day").alias("first"))
-    span = F.sequence(F.greatest("first", F.lit(1 - HISTORY_DAYS)), F.lit(horizon))
+    span = F.sequence("first", F.lit(horizon))
     calendar = firsts.select("topic", F.explode(span).alias("day"))
     days = calendar.join(counts, ["topic", "day"], "left").fillna({"items": 0})
 
@@ -43,6 +44,8 @@ def _with_usual_counts(days: DataFrame) -> DataFrame:
     """Add ``usual``: the counts of the history with one-day bursts cut off, null after it.
 
     A count may exceed the median of its weekday in the nearby weeks by three Poisson deviations.
+    Also adds each day's ``weight``. It decays with age, and is small until the topic has first
+    neared its full volume: a stray date in 1970 is not followed by decades of true zeros.
     """
     day = F.col("day")
     known = days.repartition("topic").withColumns(
@@ -51,27 +54,32 @@ def _with_usual_counts(days: DataFrame) -> DataFrame:
     nearby = Window.partitionBy("topic", "weekday").orderBy("day").rowsBetween(-3, 3)
     median = F.percentile("known", 0.5).over(nearby)
     ceiling = median + 3 * F.sqrt(median + 1)
-    return known.withColumn("usual", F.when(day <= 0, F.least("known", ceiling)))
+    topic = Window.partitionBy("topic")
+    reached = (F.max("median").over(topic.orderBy("day")) + 1) / (F.max("median").over(topic) + 1)
+    weight = F.pow(F.lit(2.0), day / _HALF_LIFE_DAYS) * F.pow(reached, 3)
+    clipped = known.withColumns(
+        {"median": median, "usual": F.when(day <= 0, F.least("known", ceiling))}
+    )
+    return clipped.withColumn("weight", F.when(day <= 0, weight))
 
 
 def _with_weekday_factor(days: DataFrame) -> DataFrame:
     """Add ``factor``: the weekday's mean over the topic's, 1 where the history cannot tell."""
-    weekday_mean = F.avg("usual").over(Window.partitionBy("topic", "weekday"))
-    topic_mean = F.avg("usual").over(Window.partitionBy("topic"))
+    usual, weight = F.col("usual"), F.col("weight")
+    weekday_mean = _mean(usual, weight, Window.partitionBy("topic", "weekday"))
+    topic_mean = _mean(usual, weight, Window.partitionBy("topic"))
     return days.withColumn("factor", F.coalesce(F.try_divide(weekday_mean, topic_mean), F.lit(1.0)))
 
 
 def _with_level(days: DataFrame) -> DataFrame:
     """Add ``level``: a weighted least-squares line through the counts without their weekday."""
-    day, topic = F.col("day"), Window.partitionBy("topic")
-    weight = F.when(day <= 0, F.col("factor") * F.pow(F.lit(2.0), day / _HALF_LIFE_DAYS))
-    value = F.try_divide("usual", "factor")
+    day, value = F.col("day").cast("double"), F.try_divide("usual", "factor")
+    weight = F.col("factor") * F.col("weight")
+    mean = partial(_mean, weight=weight, group=Window.partitionBy("topic"))
+    spread = mean(day * day) - mean(day) * mean(day)
+    slope = (mean(day * value) - mean(day) * mean(value)) / (spread + _RIDGE_DAYS**2)
+    return days.withColumn("level", mean(value) + slope * (day - mean(day)))
 
-    def mean(of: Column) -> Column:
-        return F.try_divide(F.sum(weight * of).over(topic), F.sum(weight).over(topic))
 
-    slope = F.try_divide(
-        mean(day * value) - mean(day) * mean(value), mean(day * day) - mean(day) * mean(day)
-    )
-    trusted = F.when(F.count("usual").over(topic) >= _MIN_TREND_DAYS, slope)
-    return days.withColumn("level", mean(value) + F.coalesce(trusted, F.lit(0)) * (day - mean(day)))
+def _mean(value: Column, weight: Column, group: WindowSpec) -> Column:
+    return F.try_divide(F.sum(weight * value).over(group), F.sum(weight).over(group))

@@ -1,77 +1,63 @@
 """Discovering themes that no rule names, by clustering the items' TF-IDF vectors."""
 
-import numpy as np
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.text import tokens
 from feedlake.operators.enrich import item_text
+from feedlake.operators.ordered import top_per_group
 from feedlake.operators.tables import union_all
 from feedlake.rules import DEFAULT_RULES, Rules
+from feedlake.skew import join_lookup
 from feedlake.sources.scratch import materialize
 
-# Themes are told apart by this many of the commonest words, whatever the size of the lake.
-VOCABULARY_SIZE = 2**12
+# Every word is hashed to one of this many features, so none is left out and none is collected.
+FEATURES = 2**16
 
+# Keeps an item whose words all stand in every other item from having no direction at all.
+_LEAST_WEIGHT = 0.001
 _SEED = 1
 
 
 def discover_themes(
-    items: DataFrame,
-    themes: int = 8,
-    words_per_theme: int = 10,
-    max_item_share: float = 0.1,
-    rules: Rules = DEFAULT_RULES,
+    items: DataFrame, themes: int = 8, words_per_theme: int = 10, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Replace each item's title and summary by a ``theme`` number and that theme's leading words.
 
-    A word in a single item, or in more than ``max_item_share`` of them, separates nothing and is
-    ignored. An item without any other word has a null theme.
+    Every word counts, a common one less than a rare one. Only an item without any has no theme.
     """
     texts = items.withColumn("words", F.array_distinct(tokens(item_text(), rules)))
     texts = materialize(texts.drop("title", "summary"), "words")
-    kept = [name for name in texts.columns if name != "words"]
-    weights = _word_weights(texts, max_item_share)
-    if not weights:
+    has_words = F.size("words") > 0
+    if texts.where(has_words).isEmpty():
         theme, leading = F.lit(None).cast("int"), F.lit(None).cast("array<string>")
-        return texts.select(*kept, theme.alias("theme"), leading.alias("theme_words"))
+        return texts.withColumns({"theme": theme, "theme_words": leading}).drop("words")
 
-    vectors = materialize(_unit_vectors(texts, weights).select(*kept, "features"), "vectors")
-    has_words = F.size(F.unwrap_udt("features")["values"]) > 0
+    vectors = materialize(_unit_vectors(texts.where(has_words)), "vectors")
     clustering = KMeans(k=themes, predictionCol="theme", distanceMeasure="cosine", seed=_SEED)
-    model = clustering.fit(vectors.where(has_words))
+    themed = materialize(clustering.fit(vectors).transform(vectors).drop("features"), "themes")
+    leading = materialize(_leading_words(themed, words_per_theme), "theme-words")
+    named = join_lookup(themed, leading, ["theme"], ["words"])
+    return union_all([texts.where(~has_words), named]).drop("words")
 
-    leading = F.lit(_leading_words(model, list(weights), words_per_theme))
-    themed = model.transform(vectors.where(has_words))
-    themed = themed.withColumn("theme_words", leading[F.col("theme")])
-    return union_all([themed, vectors.where(~has_words)]).drop("features")
 
-
-def _word_weights(texts: DataFrame, max_item_share: float) -> dict[str, float]:
-    """The vocabulary, each word with its inverse document frequency."""
-    total = texts.count()
-    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    useful = counts.where(F.col("count").between(2, max_item_share * total))
-    commonest = useful.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)
-    return {word: float(np.log((total + 1) / count)) for word, count in commonest}
-
-
-def _unit_vectors(texts: DataFrame, weights: dict[str, float]) -> DataFrame:
-    counter = CountVectorizerModel.from_vocabulary(list(weights), "words", "counts")
-    scaling = Vectors.dense(list(weights.values()))
-    weigher = ElementwiseProduct(scalingVec=scaling, inputCol="counts", outputCol="weighted")
+def _unit_vectors(texts: DataFrame) -> DataFrame:
+    counted = HashingTF(numFeatures=FEATURES, inputCol="words", outputCol="counts").transform(texts)
+    weights = IDF(inputCol="counts").fit(counted).idf + _LEAST_WEIGHT
+    weigher = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="weighted")
     normalizer = Normalizer(inputCol="weighted", outputCol="features")
-    return normalizer.transform(weigher.transform(counter.transform(texts)))
-
-
-def _leading_words(model: KMeansModel, vocabulary: list[str], count: int) -> list[list[str]]:
-    """Per theme, the words whose weight most exceeds their average over all themes."""
-    centres = np.array(model.clusterCenters())
-    ranking = np.argsort(centres.mean(axis=0) - centres, axis=1, kind="stable")[:, :count]
-    return [
-        [vocabulary[word] for word in words if centre[word] > 0]
-        for centre, words in zip(centres, ranking)
-    ]
+    return normalizer.transform(weigher.transform(counted)).drop("counts", "weighted")
+
+
+def _leading_words(themed: DataFrame, count: int) -> DataFrame:
+    """Per theme, the words that are both frequent in it and more frequent there than overall."""
+    sizes = dict(themed.groupBy("theme").count().collect())
+    theme_share = F.lit([sizes.get(theme, 0) / sum(sizes.values()) for theme in range(max(sizes) + 1)])
+    uses = themed.select("theme", F.explode("words").alias("word")).groupBy("theme", "word").count()
+    expected = F.sum("count").over(Window.partitionBy("word")) * theme_share[F.col("theme")]
+    scored = uses.withColumn("excess", F.col("count") * F.log(F.col("count") / expected))
+    best = top_per_group(scored, ["theme"], [F.desc("excess"), "word"], count)
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "word")))
+    return best.groupBy("theme").agg(ranked["word"].alias("theme_words"))

@@ -1,5 +1,6 @@
 """What models learn from the items in silver."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +11,28 @@ from feedlake.operators.enrich import with_topic
 from feedlake.operators.rollups import rollup
 from feedlake.plans.learning import learn_topics
 from feedlake.queries.dataset import Dataset
-from feedlake.sources.scratch import scratch_folder
+from feedlake.sources.scratch import checkpoint_root
+
+# The Spark setting that names the folder for trained models.
+MODELS_SETTING = "spark.feedlake.models.dir"
 
 
 def learned_topic_classifier(
-    spark: SparkSession, data_dir: str, test_from: date = date(2024, 4, 1)
+    spark: SparkSession,
+    data_dir: str,
+    test_from: date = date(2024, 4, 1),
+    location: str | None = None,
 ) -> DataFrame:
-    """Learn topics from summaries published before ``test_from`` and predict one for every item."""
+    """Learn topics from summaries published before ``test_from`` and predict one for every item.
+
+    The model outlives the run at ``location``. By default that is a new folder under the one that
+    ``spark.feedlake.models.dir`` names, or else under the checkpoint folder; the log names it.
+    """
+    if location is None:
+        models = spark.conf.get(MODELS_SETTING, None) or checkpoint_root(spark)
+        location = f"{models.rstrip('/')}/topic-classifier-{uuid.uuid4().hex}"
     items = Dataset(spark, data_dir).described_items("summary")
-    predictions = learn_topics(items, test_from, scratch_folder(spark, "classifier"))
-    return predictions.withColumnRenamed("topic", "rule_topic")
+    return learn_topics(items, test_from, location).withColumnRenamed("topic", "rule_topic")
 
 
 def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:

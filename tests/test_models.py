@@ -68,10 +68,10 @@ def test_planted_themes_are_found_and_named(spark):
     texts = [" ".join(chance.sample(planted[n % 3], 5)) for n in range(300)]
     rows = [(n, "news", text) for n, text in enumerate([*texts, None, "unheard"])]
     items = table(spark, "id long, title string, summary string", rows)
-    themed = discover_themes(items, themes=3, words_per_theme=5, max_item_share=0.5)
-    *assigned, empty, unheard = tuples(themed)
+    themed = discover_themes(items, themes=3, words_per_theme=5)
+    *assigned, title_only, unheard = tuples(themed)
 
-    assert empty[1:] == unheard[1:] == (None, None)
+    assert None not in (*title_only, *unheard)
     assert len({(number % 3, theme) for number, theme, _ in assigned}) == 3
     assert all(set(words) < set(planted[number % 3]) for number, _, words in assigned)
 
@@ -116,3 +116,45 @@ def test_forecast_ignores_the_future_and_copes_with_thin_history(spark):
     assert {key: row[1] for key, row in informed.items()} == {k: r[1] for k, r in blind.items()}
     assert len(blind) == 3 * 14 and all(0 <= predicted < 10 for _, predicted in blind.values())
     assert informed["newborn", 2] == (900, 4.0) and informed["ancient", 14] == (0, 0.0)
+
+
+def test_old_counts_move_the_forecast_but_a_stray_date_hardly_does(spark):
+    history = {("launch", day): 20 for day in range(-250, 1)}
+    plain, richer, stray = (
+        forecast(spark, history | more)["launch", 3][1]
+        for more in ({}, {("launch", -200): 30}, {("launch", -19_829): 40})
+    )
+    assert plain == pytest.approx(20) and abs(richer - plain) > 0.01
+    assert stray == pytest.approx(plain, rel=0.01)
+
+
+def test_a_trend_is_trusted_more_with_every_week_of_history(spark):
+    history = {(f"w{n}", day): 500 + 2 * day for n in range(2, 7) for day in range(1 - 7 * n, 1)}
+    predicted = forecast(spark, history)
+    rises = [predicted[f"w{n}", 14][1] - predicted[f"w{n}", 7][1] for n in range(2, 7)]
+    assert 0 < rises[0] and rises == sorted(rises) and rises[-1] < 14
+
+
+def test_a_word_rarer_than_ten_thousand_others_decides_a_prediction(spark, tmp_path):
+    common = " ".join(f"word{n}" for n in range(10_500))
+    training = [(topic, EARLY, common) for topic in ("launch", "policy")] * 2
+    training += [("launch", EARLY, "booster"), ("policy", EARLY, "treaty")]
+    items = labelled(spark, ("other", CUT, "booster"), ("other", CUT, "treaty"), *training)
+    predictions = tuples(learn_topics(items, CUT, str(tmp_path)), "id", "predicted_topic")
+    assert predictions[:2] == [(0, "launch"), (1, "policy")]
+
+
+def test_a_word_rarer_than_ten_thousand_others_makes_a_theme_among_ten_items(spark):
+    common = " ".join(f"word{n}" for n in range(10_500))
+    rows = [(n, None, text) for n, text in enumerate(["quasar"] * 2 + [common] * 7 + ["a b"])]
+    items = table(spark, "id long, title string, summary string", rows)
+    first, second, *others, wordless = tuples(discover_themes(items))
+    assert first[1:] == second[1:] == (first[1], ["quasar"])
+    assert all(theme not in (None, first[1]) for _, theme, _ in others)
+    assert wordless[1:] == (None, None)
+
+
+def test_the_query_keeps_its_classifier_where_it_is_told_to(spark, awkward_folder, tmp_path):
+    learning.learned_topic_classifier(spark, awkward_folder, location=str(tmp_path))
+    later = table(spark, "summary string", [("rocket",)])
+    assert tuples(suggest_topics(later, str(tmp_path)), "predicted_topic") != [(None,)]
