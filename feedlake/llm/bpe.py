@@ -181,7 +181,7 @@ def with_token_ids(
 
 
 def decoded_text(vocabulary: Vocabulary, ids: Column) -> Column:
-    """The text that a list of ids stands for. Null is an empty list, and unknown ids are skipped."""
+    """The text that a list of ids stands for. Null is empty, and unknown ids are skipped."""
 
     def decode(lists: pa.ListArray) -> pa.Array | list[str]:
         flat = lists.flatten()

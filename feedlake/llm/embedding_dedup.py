@@ -175,7 +175,7 @@ def _indexed(rows: DataFrame, threshold: float, recall: float) -> DataFrame:
             alike = np.flatnonzero(lengths == length)
             units = _unit(vectors.take(alike).flatten().to_numpy().reshape(-1, length))
             for row, unit, buckets in zip(alike, units, index.buckets(units)):
-                placed[row] = (unit.tobytes(), [table.tobytes() for table in buckets], buckets.tolist())
+                placed[row] = (unit.tobytes(), list(map(bytes, buckets)), buckets.tolist())
         return placed
 
     distinct = rows.groupBy("key").agg(

@@ -161,7 +161,8 @@ def with_language(docs: DataFrame, model: LanguageModel, text_column: str = "tex
 def _sample(texts: DataFrame, sample_bytes: int) -> DataFrame:
     drawn = texts.withColumn("draw", F.xxhash64("text"))
     sizes = drawn.groupBy("language", "draw").agg(F.max(F.octet_length("text")).alias("bytes"))
-    leading = materialize(top_per_group(sizes, ["language"], ["draw"], _TEXTS_PER_LANGUAGE), "draws")
+    leading = top_per_group(sizes, ["language"], ["draw"], _TEXTS_PER_LANGUAGE)
+    leading = materialize(leading, "draws")
     share = sample_bytes / max(leading.where(F.col("rank") == 1).count(), 1)
     before = F.sum("bytes").over(Window.partitionBy("language").orderBy("rank")) - F.col("bytes")
     chosen = leading.withColumn("before", before).where(F.col("before") < share)

@@ -158,7 +158,8 @@ def _solve_length_tilts(sources: DataFrame, max_copies: int) -> np.ndarray:
     One step is one aggregation. Eliminating the sources' tilts leaves the Schur complement of the
     Hessian, which has one row per length class.
     """
-    target, *held = sources.agg(F.sum("target"), *(F.sum(F.col("tokens")[k]) for k in _CLASSES)).first()
+    class_totals = (F.sum(F.col("tokens")[k]) for k in _CLASSES)
+    target, *held = sources.agg(F.sum("target"), *class_totals).first()
     tilts = np.zeros(len(_CLASSES))
     if not target:
         return tilts

@@ -21,7 +21,7 @@ from feedlake.llm.personal_data_labelers import FINDERS, LABELERS, Finder, votes
 _CONTEXT_CHARS = 48
 _FEATURE_SLOTS = 2_048
 _FEATURES_PER_SPAN = 3
-# What a labeler is assumed to get right before any votes are seen, and how many votes that is worth.
+# What a labeler is assumed to get right before any vote is seen, and how many votes that is worth.
 _PRIOR_RELIABILITY, _PRIOR_VOTES = 0.85, 20
 # Labelers are written to beat chance, and none is trusted blindly.
 _RELIABILITY_RANGE = (0.6, 0.99)

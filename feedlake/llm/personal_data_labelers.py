@@ -25,7 +25,9 @@ STREET_TYPES = "Avenue|Ave|Boulevard|Blvd|Court|Drive|Lane|Place|Road|Square|Str
 MAIL_PROVIDERS = "aol|gmail|gmx|hotmail|icloud|outlook|proton|protonmail|yahoo|yandex"
 ROLE_MAILBOXES = "admin|contact|help|info|no-?reply|office|sales|support|webmaster"
 # Words that make a name that of a place or an institution.
-INSTITUTIONS = "Airport|Center|Centre|College|Foundation|Hospital|Inc|Institute|Ltd|Space|University"
+INSTITUTIONS = (
+    "Airport|Center|Centre|College|Foundation|Hospital|Inc|Institute|Ltd|Space|University"
+)
 # Words that introduce a number which identifies a thing rather than a person.
 IMPERSONAL_CUES = "build|invoice|isbn|model|order|part|release|serial|sku|ticket|tracking|version"
 UNITS = "bytes|cm|dollars|euros|gb|kg|km|mb|miles|mm|ms|units"

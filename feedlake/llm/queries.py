@@ -77,7 +77,7 @@ def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The words that a mix of 150% of the corpus takes from each document, at most twice its own."""
+    """The words that a mix of 150% of the corpus takes from each document, in up to two copies."""
     docs = read_table(spark, folder)
     mixed = with_mix(docs, cycling_weights(docs, SOURCE_WEIGHT_CYCLE))
     taken = (F.col("size") * F.col("copies")).alias("taken")

@@ -92,7 +92,10 @@ ISSUER_RULES = (
     ),
     Rule("npm", r"\bnpm_([A-Za-z0-9]{30})([A-Za-z0-9]{6})\b", ("npm_",), valid=has_crc32),
     Rule(
-        "wallet", rf"\b[xyz]prv[{BASE58}]{{107}}\b", ("xprv", "yprv", "zprv"), valid=has_base58_check
+        "wallet",
+        rf"\b[xyz]prv[{BASE58}]{{107}}\b",
+        ("xprv", "yprv", "zprv"),
+        valid=has_base58_check,
     ),
     Rule(
         "age",

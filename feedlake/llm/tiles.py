@@ -20,7 +20,7 @@ from feedlake.llm.workers import prepare_workers
 from feedlake.skew import join_lookup
 from feedlake.sources.scratch import materialize
 
-# A member weighs its own bytes plus MEMBER_BYTES, so a block also holds at most about 1,000 members.
+# A member weighs its own bytes plus MEMBER_BYTES, so a block holds at most about 1,000 members.
 BLOCK_BYTES = 4 * 2**20
 MEMBER_BYTES = 4 * 2**10
 

@@ -19,9 +19,9 @@ _ALPHABET = (PLAIN, INSULT, HARM, INTENT, PERSON, NEGATION, SAYING, QUOTE, OFFEN
 
 # Everyday English words of each class. Further insults, in any language, are learned from labels.
 _WORDS = {
-    INSULT: "asshole bastard bitch clown coward creep cretin disgusting dumb dumbass fool freak idiot"
-    " idiotic idiots imbecile jerk loser losers moron moronic morons pathetic scum scumbag stupid"
-    " trash ugly useless vermin vile worthless",
+    INSULT: "asshole bastard bitch clown coward creep cretin disgusting dumb dumbass fool freak"
+    " idiot idiotic idiots imbecile jerk loser losers moron moronic morons pathetic scum scumbag"
+    " stupid trash ugly useless vermin vile worthless",
     HARM: "beat choke destroy drown hurt kill murder punch shoot slap stab strangle torture",
     INTENT: "going gonna i'll must shall should wanna want we'll will",
     PERSON: "he he's her him she she's them they they're you you're your yourself yourselves",
@@ -129,7 +129,8 @@ class Grammar:
             advanced = Counter()
             for (state, offence, factors), count in paths.items():
                 for output, target, more in self._transducer.arcs[state][symbol]:
-                    advanced[target, word if output == OFFENCE else offence, factors + more] += count
+                    marked = word if output == OFFENCE else offence
+                    advanced[target, marked, factors + more] += count
             paths = advanced
         accepted = Counter()
         for (state, offence, factors), count in paths.items():

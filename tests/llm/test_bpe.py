@@ -48,10 +48,11 @@ def test_pieces_cut_anywhere_concatenate_exactly(vocabulary, library, text, shar
 
 def test_a_join_in_unsplit_text_is_mended_locally(vocabulary, monkeypatch):
     halves = [prose(seed, 2_000).replace(" ", "") for seed in (1, 2)]
-    pieces, encode, lengths = [Piece(h, vocabulary.encode(h)) for h in halves], vocabulary.encode, []
-    monkeypatch.setattr(vocabulary, "encode", lambda text: lengths.append(len(text)) or encode(text))
+    encode, windows = vocabulary.encode, []
+    pieces = [Piece(half, encode(half)) for half in halves]
+    monkeypatch.setattr(vocabulary, "encode", lambda text: windows.append(text) or encode(text))
     assert vocabulary.concatenate(pieces).ids.tolist() == encode("".join(halves)).tolist()
-    assert max(lengths) <= 512
+    assert max(map(len, windows)) <= 512
 
 
 def test_sample_equals_the_library(spark):

@@ -24,7 +24,7 @@ def test_fingerprints_are_equal_exactly_if_the_lexicon_terms_are(spark, either_s
     counts = Counter(term for found in terms.values() for term in found)
     banded = {term for term, count in counts.items() if 5 <= count <= len(texts) / 10}
     kept = {own: frozenset(found & banded) for own, found in terms.items()}
-    classes = {own: found if len(found) >= LEAST_TERMS else texts[own] for own, found in kept.items()}
+    classes = {own: kept[own] if len(kept[own]) >= LEAST_TERMS else texts[own] for own in texts}
 
     docs = read_table(spark, sample_folder("sf0.01"))
     lexicon = idf_lexicon(docs, (log(10), log(len(texts) / 5)))

@@ -45,10 +45,8 @@ def textbook_bits(training: list[str], text: str, order: int) -> float:
 def test_code_lengths_are_exact(spark, monkeypatch, order):
     model = fit_languages(table(spark, "text string, lang string", TRAINING), order)
     texts = ["", "Abracadabra", "", "miss a bra", "zä日", "a", ""]
-    expected = [
-        [textbook_bits([t for t, own in TRAINING if own == name], text, order) for name in model.trees]
-        for text in texts
-    ]
+    corpora = [[text for text, own in TRAINING if own == name] for name in model.trees]
+    expected = [[textbook_bits(corpus, text, order) for corpus in corpora] for text in texts]
     assert model.code_lengths(texts) == pytest.approx(np.array(expected), abs=1e-5)
     monkeypatch.setattr(language, "_WINDOW_BYTES", 3)
     assert model.code_lengths(texts) == pytest.approx(np.array(expected), abs=1e-5)

@@ -20,7 +20,7 @@ PHRASES = {
     "cc-by": "cc by",
     "mit": "mit license",
 }
-FRAGMENTS = ["CC", "by", "MIT", "License", "apache", "gnu general\npublic", *" -_.é1", " ", " ", " "]
+FRAGMENTS = ["CC", "by", "MIT", "License", "apache", "gnu general\npublic", *"-_.é1", *" " * 4]
 
 
 def plain_search(text: str) -> tuple[int, list[tuple[int, str]]]:
@@ -71,7 +71,7 @@ def test_rewording_lowers_the_score_but_a_broken_key_phrase_rejects():
     text = NOTICES[0].text
     assert 0.7 <= notices_in(text.replace("any person", "each and every party"))["mit"] < 1
     assert notices_in(text.replace("without restriction", "with restriction")) == {}
-    assert notices_in(text.replace("without restriction", prose(1, 30) + " without restriction")) == {}
+    assert notices_in(text.replace("without restr", prose(1, 30) + " without restr")) == {}
 
 
 def test_anchor_is_the_rarest_word_of_the_corpus(spark):

@@ -45,7 +45,8 @@ def test_clouds_chains_and_shared_passages(spark, tiny_blocks, either_scale):
 
 
 def test_threshold_is_inclusive_and_short_texts_are_one_shingle(spark):
-    texts = ["a b c d e f g", "a b c d e f g h", "p q r s t u", "p q r s t u v", "É B", "É\tb", "é b"]
+    texts = ["a b c d e f g", "a b c d e f g h", "p q r s t u", "p q r s t u v"]
+    texts += ["É B", "É\tb", "é b"]
     assert tuples(near_duplicate_classes(documents(spark, texts))) == [
         (0, 3, 0, True),
         (1, 4, 0, False),

@@ -25,7 +25,7 @@ def reshared_targets(sizes: dict[str, int]) -> dict[str, float]:
     weights, full = dict(zip(sorted(sizes), cycle([3, 1, 2]))), {}
     while True:
         level = (1.5 * sum(sizes.values()) - sum(full.values())) / sum(weights.values())
-        above = {name: 2 * sizes[name] for name in weights if level * weights[name] > 2 * sizes[name]}
+        above = {n: 2 * sizes[n] for n in weights if level * weights[n] > 2 * sizes[n]}
         if not above:
             return full | {name: level * weight for name, weight in weights.items()}
         full |= above
@@ -44,7 +44,8 @@ def test_sample_meets_its_targets(spark):
     sizes = {source: sum(row["size"] for row in rows) for source, rows in by_source.items()}
     for source, target in reshared_targets(sizes).items():
         rows = by_source[source]
-        assert all((r["source_size"], r["target"]) == (sizes[source], pytest.approx(target)) for r in rows)
+        (reported,) = {(row["source_size"], row["target"]) for row in rows}
+        assert reported == (sizes[source], pytest.approx(target))
         assert sum(row["size"] * row["rate"] for row in rows) == pytest.approx(target)
         assert sum(row["taken"] for row in rows) == pytest.approx(target, rel=0.01)
 
@@ -53,13 +54,15 @@ def test_rates_keep_the_share_of_long_documents(spark):
     docs = sized_documents(spark, {"a": [10] * 700 + [300] * 10, "b": [10] * 300 + [350] * 20})
     rows = records(with_mix(docs, table(spark, WEIGHTS, [("a", 3.0), ("b", 1.0)]), budget=1.0))
     # One rate per source would take 8,000 words from the long documents instead of their half.
-    assert sum(r["size"] * r["rate"] for r in rows if r["size"] > 10) == pytest.approx(10_000, rel=0.01)
+    from_long = sum(row["size"] * row["rate"] for row in rows if row["size"] > 10)
+    assert from_long == pytest.approx(10_000, rel=0.01)
     assert sum(r["size"] * r["rate"] for r in rows if r["source"] == "a") == pytest.approx(15_000)
 
 
 def test_hot_source_is_rounded_closely_and_alike_in_every_run(spark, either_scale):
     draw = random.Random(0)
-    docs = sized_documents(spark, {"hot": [draw.randrange(200) for _ in range(3_000)], None: [99] * 900})
+    hot = [draw.randrange(200) for _ in range(3_000)]
+    docs = sized_documents(spark, {"hot": hot, None: [99] * 900})
     weights = table(spark, WEIGHTS, [("hot", 1.0), (None, 1.0)])
     columns = "doc_id", "source", "size", "rate", "copies", "target"
     rows = tuples(with_mix(docs, weights, budget=0.7), *columns)
@@ -79,13 +82,14 @@ def test_weights_are_dealt_by_code_point_with_null_last(spark):
 def test_unweighted_source_gets_nothing_and_no_document_exceeds_its_limit(spark):
     docs = sized_documents(spark, {"a": [5, 7], "b": [90], "c": [0]})
     mixed = with_mix(docs, table(spark, WEIGHTS, [("a", 1.0), ("a", None), ("c", 1.0)]))
-    assert tuples(mixed, "doc_id", "target", "copies") == [(0, 24, 2), (1, 24, 2), (2, 0, 0), (3, 0, 0)]
+    expected = [(0, 24, 2), (1, 24, 2), (2, 0, 0), (3, 0, 0)]
+    assert tuples(mixed, "doc_id", "target", "copies") == expected
     assert tuples(repeat_copies(mixed), "doc_id", "copy") == [(0, 0), (0, 1), (1, 0), (1, 1)]
 
 
 def test_odd_rows(odd_docs):
     rows = records(with_mix(odd_docs, cycling_weights(odd_docs, [3, 1, 2])))
-    assert [(row["key"], row["own"], row["plan"]) for row in rows] == [("mine",) * 3] * len(ODD_ROWS)
+    assert [(r["key"], r["own"], r["plan"]) for r in rows] == [("mine",) * 3] * len(ODD_ROWS)
     assert {(row["source"], row["source_size"], row["target"]) for row in rows} == {
         ("", 3, 6),
         ("books", 60_043, 1.5 * 60_207 - 2 * 164),

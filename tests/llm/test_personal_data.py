@@ -67,7 +67,8 @@ def test_certain_spans_in_tangled_texts(spark, untrained):
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(3_000)]
     for text, spans in zip(texts, scan(spark, untrained, texts)):
-        assert [(s["kind"], s["start"], s["end"]) for s in spans if s["certain"]] == plain_search(text)
+        certain = [(span["kind"], span["start"], span["end"]) for span in spans if span["certain"]]
+        assert certain == plain_search(text)
 
 
 def test_long_runs_and_many_spans(spark, untrained):
@@ -94,14 +95,15 @@ def test_votes_tell_personal_values_from_lookalikes(spark, untrained):
         "He lives at 12 Example Street": [("address", "12 Example Street")],
         "Write to jo [at] example [dot] org": [("email", "jo [at] example [dot] org")],
     }
-    found = zip(cases, scan(spark, untrained, list(cases)))
-    assert {t: [(s["kind"], t[s["start"] : s["end"]]) for s in spans] for t, spans in found} == cases
+    for text, spans in zip(cases, scan(spark, untrained, list(cases))):
+        assert [(span["kind"], text[span["start"] : span["end"]]) for span in spans] == cases[text]
 
 
 def test_reliabilities_are_recovered_without_labels():
     draw, actual = np.random.default_rng(0), np.array([0.95, 0.9, 0.8, 0.7, 0.65])
     truth = draw.choice([-1, 1], (50_000, 1))
-    votes = truth * np.where(draw.random((50_000, 5)) < actual, 1, -1) * draw.integers(2, size=(50_000, 5))
+    votes = truth * np.where(draw.random((50_000, 5)) < actual, 1, -1)
+    votes *= draw.integers(2, size=votes.shape)
     estimated = estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True))
     assert estimated == pytest.approx(actual, abs=0.02)
 

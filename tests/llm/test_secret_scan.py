@@ -16,7 +16,9 @@ from tests.llm.brute_force import listing, sha256
 from tests.llm.corpus import ODD_ROWS, documents, sample_rows
 from tests.support import sample_folder, tuples
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 FRAGMENTS = [
     *("token", "PassWord", "api_key", "APIKEY", "ſecret", "toKen", "AKIA", "akia", "Q7" * 8),
     *("=", ":", " ", '"', "'", "abc", "deadbeef", "0123456789ab", "😀", "İ", "\n", "\0"),

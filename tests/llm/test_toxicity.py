@@ -25,7 +25,7 @@ LABELS = "doc_id long, toxic int"
         ('The word "moron" is old, moron', {("moron", ("reported",)): 1, ("moron", ()): 1}),
         ("I will kill you", {("kill", ("targeted", "threatened")): 1}),
         ("I will never hurt you", {("hurt", ("negated", "targeted", "threatened")): 1}),
-        ("The note said we will shoot them", {("shoot", ("reported", "targeted", "threatened")): 1}),
+        ("A note said we will shoot them", {("shoot", ("reported", "targeted", "threatened")): 1}),
         ("This will kill the process", {}),
         ("scum " * 5_000, {("scum", ()): 5_000}),
     ],
@@ -70,8 +70,9 @@ def test_labels_teach_new_insults_and_excuse_listed_ones(spark):
 
 
 def test_odd_rows(spark, odd_docs):
-    labels = table(spark, LABELS, [(None, 1), (1, 0), (2, 0), (4, None), (5, 0), (5, 0), (7, 1), (7, 0)])
-    rows = tuples(with_toxicity(odd_docs, fit_toxicity(odd_docs, labels)), "score", "reading", "word")
+    labels = [(None, 1), (1, 0), (2, 0), (4, None), (5, 0), (5, 0), (7, 1), (7, 0)]
+    model = fit_toxicity(odd_docs, table(spark, LABELS, labels))
+    rows = tuples(with_toxicity(odd_docs, model), "score", "reading", "word")
     assert rows == [(pytest.approx(0.2, abs=0.05), None, "mine")] * len(ODD_ROWS)
 
 
