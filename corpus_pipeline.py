@@ -44,13 +44,12 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     text, row = F.col("text"), F.col("row")
     changed = row.withField("text", text).withField("n_chars", F.length(text).cast("long"))
     redacted = redact_secrets(_beside_row(docs, "text"))
-    return redacted.select(F.when(text != row["text"], changed).otherwise(row).alias("row")).select(
-        "row.*"
-    )
+    current = F.when(text != row["text"], changed).otherwise(row)
+    return redacted.select(current.alias("row")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, so that each source supplies its target. Copies share an id."""
+    """Leave out or repeat documents so that each source meets its target. Copies share an id."""
     rows = _beside_row(docs, "doc_id", "text", "source")
     return repeat_copies(with_mix(rows, cycling_weights(docs, SOURCE_WEIGHT_CYCLE))).select("row.*")
 
