@@ -14,6 +14,9 @@ BROADCAST_BYTES = 64 * 2**20
 # A group smaller than this is never worth splitting.
 HOT_GROUP_ROWS = 2_000
 
+# Enough to tell the size of a group that fills one part to within a few percent.
+_SAMPLED_ROWS_PER_PART = 1_000
+
 
 def split_count(rows: DataFrame) -> int:
     """Into how many parts hot groups are cut: enough for each task to get several."""
@@ -79,13 +82,19 @@ def join_lookup(
 
 
 def _parts_of_hot_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Each hot group's hash, and how many of the table's ``split_count`` parts it fills."""
-    parts = split_count(rows)
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("group")).count()
-    large = sizes.where(F.col("count") >= HOT_GROUP_ROWS)
-    largest = large.orderBy(F.desc("count"), "group").take(parts)
-    total = rows.count() if largest else 0
-    return {group: size * parts // total for group, size in largest if size * parts > total}
+    """Each hot group's hash, and how many of the table's ``split_count`` parts it fills.
+
+    The answer shapes only the plan, so it is estimated from a sample instead of shuffling all keys.
+    """
+    parts, total = split_count(rows), rows.count()
+    if total < HOT_GROUP_ROWS:
+        return {}
+    share = min(1.0, _SAMPLED_ROWS_PER_PART * parts / total)
+    sampled = rows.select(F.xxhash64(*keys).alias("group")).sample(share, seed=0)
+    largest = sampled.groupBy("group").count().orderBy(F.desc("count"), "group").take(parts)
+    sizes = {group: count / share for group, count in largest if count / share >= HOT_GROUP_ROWS}
+    filled = {group: size * parts / total for group, size in sizes.items()}
+    return {group: int(count) for group, count in filled.items() if count > 1}
 
 
 def _bytes_in_memory(value: Column, data_type: DataType) -> Column:
