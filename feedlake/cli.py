@@ -19,6 +19,9 @@ from feedlake.plans.chain import STAGES, Lake, run_chain
 from feedlake.plans.export import export_warehouse
 from feedlake.plans.extract import run_extract
 from feedlake.plans.gold import catch_up_gold, refresh_gold
+from feedlake.plans.merge import merge_star
+from feedlake.plans.recovery import recover_lost_changes
+from feedlake.plans.repair import repair_warehouse
 from feedlake.plans.silver import repair_layout, run_silver
 from feedlake.plans.snapshot import run_snapshot
 from feedlake.plans.warehouse import load_warehouse, reclassify_facts
@@ -73,6 +76,7 @@ def _run(spark: SparkSession, args: Arguments) -> None:
         rules=args.rules,
         prune=args.prune,
         incremental=args.incremental,
+        skip=args.skip,
     )
     for result in results.values():
         if isinstance(result, DataFrame):
@@ -86,6 +90,14 @@ def _extract(spark: SparkSession, args: Arguments) -> DataFrame:
     return run_extract(spark, *locations, args.since, args.until, args.limit)
 
 
+def _recover(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Reset the ingest state to what the lake holds, and land the changes that were lost."""
+    lake = _lake(args)
+    return recover_lost_changes(
+        spark, lake.pages, lake.state, lake.bronze, lake.all_silver, lake.rejected_entries
+    )
+
+
 def _snapshot(spark: SparkSession, args: Arguments) -> None:
     """Keep one metadata document per run date."""
     lake = _lake(args)
@@ -95,7 +107,7 @@ def _snapshot(spark: SparkSession, args: Arguments) -> None:
 def _silver(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the silver partitions of some ingestion dates."""
     lake = _lake(args)
-    run_silver(spark, lake.bronze, lake.silver, lake.refused_lines, args.dates, args.extra_field)
+    run_silver(spark, lake.bronze, lake.silver, lake.refused_lines, args.dates)
 
 
 def _repair(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -123,6 +135,17 @@ def _reclassify(spark: SparkSession, args: Arguments) -> DataFrame:
     return reclassify_facts(_loaded_warehouse(spark, args), args.rules)
 
 
+def _mend(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Mend or set aside the facts that lack a day, a source or a topic."""
+    warehouse = _loaded_warehouse(spark, args)
+    return repair_warehouse(spark, warehouse.root, _lake(args).all_silver, args.rules)
+
+
+def _merge(spark: SparkSession, args: Arguments) -> None:
+    """Upsert the warehouse into another one that has keys of its own, matching by names."""
+    merge_star(spark, _lake(args).warehouse, args.target)
+
+
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Report from the warehouse."""
     report, *tables = _REPORTS[args.report]
@@ -225,18 +248,20 @@ def build_parser() -> argparse.ArgumentParser:
     run = add(_run, lake, dates, rules, incremental, prune)
     run.add_argument("run_name", help="use the name of a stopped run to resume it")
     run.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
+    run.add_argument("--skip", choices=STAGES, action="append", default=[])
     extract = add(_extract, lake, dates, result)
     extract.add_argument("--limit", type=int, help="trial: entries per run and endpoint")
     add(_snapshot, lake, dates)
-    silver = add(_silver, lake)
-    silver.add_argument("dates", nargs="+", type=date.fromisoformat)
-    silver.add_argument("--extra-field", action="append", default=[], help="keep this field too")
+    add(_recover, lake, result)
+    add(_silver, lake).add_argument("dates", nargs="+", type=date.fromisoformat)
     repair = add(_repair, result)
     repair.add_argument("folder")
     repair.add_argument("target")
     add(_gold, lake, rules, incremental)
     add(_load, lake, incremental, prune, result)
     add(_reclassify, lake, rules, result)
+    add(_mend, lake, rules, result)
+    add(_merge, lake).add_argument("target", help="folder of the other warehouse")
     add(_report, lake, result).add_argument("report", choices=_REPORTS)
     add(_audit, lake, result)
     add(_sql, lake, result).add_argument("statement")

@@ -23,3 +23,7 @@ class ConstraintError(FeedlakeError):
 
 class ConcurrentPublishError(FeedlakeError):
     """Another job published the same tables first; rerun on top of its version."""
+
+
+class UnfinishedBatchError(FeedlakeError):
+    """Another job failed while landing a batch, which only that job can finish."""

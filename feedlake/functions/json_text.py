@@ -6,8 +6,12 @@ it is one complete value exactly if the parser reaches that mark next, without a
 
 A field declared as a string takes any shape: a JSON string gives its content, anything else its
 JSON text. So a surprising value never makes a valid document unreadable.
+
+The parser would round a fraction to a double before writing it out again. Where a value must stay
+whole, such numbers pass through it as tagged strings.
 """
 
+import secrets
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -24,12 +28,14 @@ _STRICT = {
 }
 
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-_STRING_TAG = "$"
+
+# Drawn anew in every process, so that no input can hold them.
+_END_VALUE, _STRING_TAG, _NUMBER_TAG = (f"x{secrets.token_hex(8)}" for _ in range(3))
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one valid JSON value of any kind; false for null."""
-    values = _unwrap(text, "string", f'"{_END_MARK}"', lambda last: last == _END_MARK)
+    values = _unwrap(text, "string", f'"{_END_VALUE}"', lambda last: last == _END_VALUE)
     return values.isNotNull()
 
 
@@ -42,7 +48,7 @@ def array_entries(text: Column, array: str, fields: Iterable[str], with_text: bo
     """The elements of a JSON object's array field; null if there is no such object or array.
 
     Each element becomes a struct of ``item``, its named fields (null if it is no object), and,
-    if ``with_text`` is set, ``text``, the whole element as JSON.
+    if ``with_text`` is set, ``text``, the whole element as JSON with every digit of its numbers.
     """
     item_type = f"struct<{_string_fields(fields)}>"
 
@@ -53,30 +59,46 @@ def array_entries(text: Column, array: str, fields: Iterable[str], with_text: bo
     def elements(source: Column, element_type: str) -> Column:
         return _parse_typed(source, f"`{array}` array<{element_type}>")[array]
 
-    def mixed_entry(element: Column, tagged: Column) -> Column:
-        restored = _restore_quotes(element, tagged)
-        return entry(F.from_json(restored, item_type), restored)
+    def mixed_entry(tagged: Column) -> Column:
+        return let(_untagged(tagged), lambda whole: entry(F.from_json(whole, item_type), whole))
 
     # An array of nothing but objects is read in one step. Any other takes the slower way.
     items = elements(text, item_type)
     if with_text:
-        objects = F.zip_with(items, elements(text, "string"), entry)
+        wholes = F.transform(elements(_tag_numbers(text), "string"), _untag_numbers)
+        objects = F.zip_with(items, wholes, entry)
     else:
         objects = F.transform(items, lambda item: entry(item, None))
-    mixed = F.zip_with(
-        elements(text, "string"), elements(_tag_strings(text), "string"), mixed_entry
-    )
-    return F.coalesce(objects, mixed)
+    mixed = F.transform(elements(_tag_numbers(_tag_strings(text)), "string"), mixed_entry)
+    return F.coalesce(objects, F.when(is_json(text), mixed))
 
 
-def list_field_json(text: Column, field: str, value: Column) -> Column:
-    """A field that ``parse_object`` read from ``text`` as ``value``, as JSON text of any shape.
+def object_fields(text: Column, skip: Iterable[str] = ()) -> Column:
+    """The non-null top-level fields of a valid JSON object, other than those to ``skip``.
 
-    A list is JSON text already. Only a value that may have been a string is looked up again.
+    Each is a struct of ``field`` and ``value``: JSON text of any shape, with strings quoted and
+    every digit kept. A field that is repeated takes its last value.
     """
-    surely_list = value.startswith("[") & ~text.contains('"[')
-    tagged = F.from_json(_tag_strings(text), f"`{field}` string")[field]
-    return F.when(value.isNull() | surely_list, value).otherwise(_restore_quotes(value, tagged))
+
+    def current(entries: Column) -> Column:
+        def counts(entry: Column, place: Column) -> Column:
+            later = F.slice(entries, place + 2, F.size(entries))["key"]
+            return entry["value"].isNotNull() & ~F.array_contains(later, entry["key"])
+
+        return F.filter(entries, counts)
+
+    parsed = F.from_json(_tag_numbers(_tag_strings(text)), "map<string,string>")
+    wanted = F.filter(F.map_entries(parsed), lambda entry: ~entry["key"].isin(list(skip)))
+    return F.transform(
+        let(wanted, current),
+        lambda e: F.struct(e["key"].alias("field"), _untagged(e["value"]).alias("value")),
+    )
+
+
+def object_text(fields: Column) -> Column:
+    """The JSON object that holds the given ``object_fields``; null if there are none."""
+    members = F.transform(fields, lambda f: F.concat(_quoted(f["field"]), F.lit(":"), f["value"]))
+    return F.when(F.size(fields) > 0, F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")))
 
 
 def field_types(text: Column) -> Column:
@@ -111,8 +133,8 @@ def _string_fields(fields: Iterable[str]) -> str:
 
 def _parse_typed(text: Column, fields: str) -> Column:
     object_type = f"struct<{fields}, {_END_MARK} string>"
-    end_mark = f'{{"{_END_MARK}":""}}'
-    return _unwrap(text, object_type, end_mark, lambda last: last[_END_MARK].isNotNull())[0]
+    end_mark = f'{{"{_END_MARK}":"{_END_VALUE}"}}'
+    return _unwrap(text, object_type, end_mark, lambda last: last[_END_MARK] == _END_VALUE)[0]
 
 
 def _unwrap(
@@ -138,6 +160,24 @@ def _tag_strings(text: Column) -> Column:
     )
 
 
-def _restore_quotes(value: Column, tagged: Column) -> Column:
-    quoted = F.to_json(value.cast("variant"))
-    return F.when(tagged.startswith(_STRING_TAG), quoted).otherwise(value)
+def _tag_numbers(text: Column) -> Column:
+    """Turn every number with a fraction or an exponent into a tagged string."""
+    anything_else = rf'(?:[^"0-9-]++|{_STRING_LITERAL}|-?[0-9]++(?![.eE]))*+'
+    pattern = rf"\G({anything_else})(-?[0-9]++[.eE][0-9eE+-]*+)"
+    return F.regexp_replace(text, pattern, f'$1"{_NUMBER_TAG}$3"')
+
+
+def _untag_numbers(value: Column) -> Column:
+    untagged = F.regexp_replace(value, f'"?{_NUMBER_TAG}([0-9.eE+-]++)"?', "$1")
+    return F.when(value.contains(_NUMBER_TAG), untagged).otherwise(value)
+
+
+def _untagged(value: Column) -> Column:
+    """A value that was parsed with its strings and numbers tagged, as JSON text."""
+    content = F.replace(value, F.lit(_STRING_TAG))
+    as_string = F.when(value.startswith(_STRING_TAG), _quoted(content))
+    return as_string.otherwise(_untag_numbers(content))
+
+
+def _quoted(content: Column) -> Column:
+    return F.to_json(content.cast("variant"))

@@ -38,3 +38,10 @@ def month_number(day: Column) -> Column:
 def date_key(day: Column) -> Column:
     """A date as the number ``yyyyMMdd``."""
     return (F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)).cast("long")
+
+
+def day_of_key(key: Column) -> Column:
+    """The day that a ``date_key`` stands for; null if it is no real yyyyMMdd."""
+    parts = [part.try_cast("int") for part in (key / 10_000, key / 100 % 100, key % 100)]
+    midnight = F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(key.between(1_01_01, 9999_12_31), midnight.cast("date"))

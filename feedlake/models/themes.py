@@ -54,7 +54,7 @@ def _unit_vectors(texts: DataFrame) -> DataFrame:
 def _leading_words(themed: DataFrame, count: int) -> DataFrame:
     """Per theme, the words that are both frequent in it and more frequent there than overall."""
     sizes = dict(themed.groupBy("theme").count().collect())
-    theme_share = F.lit([sizes.get(theme, 0) / sum(sizes.values()) for theme in range(max(sizes) + 1)])
+    theme_share = F.lit([sizes.get(n, 0) / sum(sizes.values()) for n in range(max(sizes) + 1)])
     uses = themed.select("theme", F.explode("words").alias("word")).groupBy("theme", "word").count()
     expected = F.sum("count").over(Window.partitionBy("word")) * theme_share[F.col("theme")]
     scored = uses.withColumn("excess", F.col("count") * F.log(F.col("count") / expected))

@@ -40,12 +40,22 @@ def source_members(*tables: DataFrame) -> DataFrame:
     return _pool(tables, NATURAL_KEYS["dim_source"])
 
 
-def all_members(content: DataFrame, *trends: DataFrame) -> dict[str, DataFrame]:
-    """The members that enriched items and any daily trends give each of the three dimensions."""
+def member_names(content: DataFrame, *trends: DataFrame) -> DataFrame:
+    """The distinct combinations of day, topic, site and type in enriched items and daily trends.
+
+    One narrow pass over gold, from which ``all_members`` takes all three dimensions.
+    """
+    dated = ["published_date", "topic"]
+    named = require_columns(content, [*dated, *NATURAL_KEYS["dim_source"]], "gold")
+    return union_all([named, *(require_columns(t, dated, "gold") for t in trends)]).distinct()
+
+
+def all_members(names: DataFrame) -> dict[str, DataFrame]:
+    """The members that ``member_names``, or enriched items, give each of the three dimensions."""
     return {
-        "dim_date": date_members(content, *trends),
-        "dim_topic": topic_members(content, *trends),
-        "dim_source": source_members(content),
+        "dim_date": date_members(names),
+        "dim_topic": topic_members(names),
+        "dim_source": source_members(names),
     }
 
 
@@ -54,37 +64,40 @@ def is_topic(name: Column) -> Column:
     return name.isNotNull() & name.rlike(r"(?U)\S")
 
 
-def fill_keys(rows: DataFrame, identity: Sequence[str], key: str, above: int) -> DataFrame:
-    """Give each row whose ``key`` is null a key of its own, greater than ``above``.
+class KeyStripes:
+    """Hands out keys greater than ``above`` without any task seeing all rows.
 
-    Rows are hashed by their distinct ``identity`` into stripes that number themselves
-    independently and interleave, so no task sees them all and only few numbers are skipped. Keys
-    do not depend on which task got a row, so a task that is run again hands out the same ones.
+    Rows are hashed by their ``identity`` into stripes that number themselves independently and
+    interleave, so only few numbers are skipped. Keys do not depend on which task got a row, so a
+    task that is run again hands out the same ones.
     """
-    stripes = split_count(rows)
-    stripe = F.pmod(F.xxhash64(*identity), F.lit(stripes))
-    place = F.row_number().over(Window.partitionBy(stripe, F.isnull(key)).orderBy(*identity))
-    fresh = above + 1 + (place.cast("long") - 1) * stripes + stripe
-    return rows.withColumn(key, F.coalesce(key, fresh))
+
+    def __init__(self, rows: DataFrame, identity: Sequence[str], above: int) -> None:
+        self.count, self.above = split_count(rows), above
+        self.stripe = F.pmod(F.xxhash64(*identity), F.lit(self.count))
+
+    def key(self, place: Column) -> Column:
+        """The key of the row that has the given place, from 1, among its stripe's new rows."""
+        return self.above + 1 + (place.cast("long") - 1) * self.count + self.stripe
+
+
+def absent_members(name: str, stored: DataFrame, members: DataFrame) -> DataFrame:
+    """The distinct ``members`` that a stored dimension lacks."""
+    return members.join(stored, NATURAL_KEYS[name], "left_anti")
 
 
 def merge_dimension(name: str, stored: DataFrame, members: DataFrame, above: int) -> DataFrame:
     """Insert the ``members`` that a dimension lacks; stored rows and keys stay as they are.
 
-    Each row's ``action`` is ``inserted``, ``updated`` (stored and incoming) or ``kept``. A day is
-    its own key; other new members get keys greater than ``above``.
+    A day is its own key; other new members get keys greater than ``above``.
     """
     key, natural_key = DIMENSION_KEYS[name], NATURAL_KEYS[name]
+    added = absent_members(name, stored, members)
     if key not in natural_key:
-        members = members.withColumn(key, F.lit(None).cast("long"))
-    row, old, new = F.struct(*stored.columns), F.col("old"), F.col("new")
-    both = stored.select(*natural_key, row.alias("old")).join(
-        members.select(*natural_key, row.alias("new")), natural_key, "full"
-    )
-    action = F.when(old.isNull(), "inserted").when(new.isNull(), "kept").otherwise("updated")
-    member = F.coalesce(old, new)
-    merged = both.select(*(member[c].alias(c) for c in stored.columns), action.alias("action"))
-    return merged if key in natural_key else fill_keys(merged, natural_key, key, above)
+        stripes = KeyStripes(added, natural_key, above)
+        place = F.row_number().over(Window.partitionBy(stripes.stripe).orderBy(*natural_key))
+        added = added.withColumn(key, stripes.key(place))
+    return stored.unionByName(added)
 
 
 def with_member_keys(

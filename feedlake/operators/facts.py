@@ -1,14 +1,11 @@
-"""Shaping gold rows as facts and merging them into the stored ones.
+"""Shaping gold rows as facts and merging them into the stored ones."""
 
-A merge returns the whole next table, in which each row's ``action`` is ``inserted``, ``updated``
-(matched, whether or not a value changes) or ``kept`` (stored only).
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.times import date_key
-from feedlake.operators.dimensions import fill_keys, is_topic, with_member_keys
+from feedlake.operators.dimensions import KeyStripes, is_topic
+from feedlake.operators.tables import union_all
 from feedlake.schemas import FACT_KEY, STAR, TREND_KEY
 
 # Gold columns without a value in which a row gives no fact, in the order they are reported.
@@ -28,9 +25,9 @@ def incomplete_rows(rows: DataFrame, essentials: list[str]) -> DataFrame:
     return explained.where(F.col("reason").isNotNull())
 
 
-def content_facts(content: DataFrame, dim_topic: DataFrame, dim_source: DataFrame) -> DataFrame:
-    """Complete enriched items as content facts: keys in place of names, lists as JSON text."""
-    facts = content.select(
+def content_facts(content: DataFrame) -> DataFrame:
+    """The complete enriched items as content facts that name their site and topic."""
+    return complete_rows(content, CONTENT_ESSENTIALS).select(
         "content_type",
         F.col("id").cast("long").alias("id_content"),
         date_key(F.col("published_date")).alias("date_key"),
@@ -41,57 +38,58 @@ def content_facts(content: DataFrame, dim_topic: DataFrame, dim_source: DataFram
         F.to_json("keyword_list").alias("keyword_list"),
         F.to_json("entities").alias("entities"),
     )
-    facts = with_member_keys(facts, "dim_topic", dim_topic, FACT_KEY)
-    facts = with_member_keys(facts, "dim_source", dim_source, FACT_KEY)
-    return facts.drop("news_site", "topic_name")
 
 
-def trend_facts(trends: DataFrame, dim_topic: DataFrame) -> DataFrame:
-    """Complete daily topic counts as trend facts."""
-    facts = trends.select(
+def trend_facts(trends: DataFrame) -> DataFrame:
+    """The complete daily topic counts as trend facts that name their topic."""
+    return complete_rows(trends, TREND_ESSENTIALS).select(
         date_key(F.col("published_date")).alias("date_key"),
         F.col("topic").alias("topic_name"),
         F.col("items").cast("long").alias("items_count"),
     )
-    return with_member_keys(facts, "dim_topic", dim_topic, ["date_key"]).drop("topic_name")
 
 
-def with_content_keys(stored: DataFrame, incoming: DataFrame, above: int) -> DataFrame:
-    """Give incoming facts, one per item, their stored ``content_key`` or a new one over ``above``.
+def upsert_content(stored: DataFrame, incoming: DataFrame, above: int) -> DataFrame:
+    """Overwrite matching facts, nulls included, and insert the rest under keys over ``above``.
 
-    Keys are settled on the key columns alone, so the texts pass through a single join.
+    Both sides, with one row per item, are scanned once and share one shuffle. Sorted within its
+    stripe, a stored fact lies just before its replacement, and new facts are numbered on the way.
     """
-    stored_keys = stored.select(*FACT_KEY, "content_key")
-    items = incoming.select(*FACT_KEY).join(stored_keys, FACT_KEY, "left")
-    action = F.when(F.isnull("content_key"), "inserted").otherwise("updated")
-    keys = fill_keys(items.withColumn("action", action), FACT_KEY, "content_key", above)
-    return incoming.join(keys, FACT_KEY).select(*STAR["fact_content"].names, "action")
+    sides = {False: stored, True: incoming}
+    both = union_all(rows.withColumn("new", F.lit(new)) for new, rows in sides.items())
+    stripes, item, is_new = KeyStripes(both, FACT_KEY, above), F.struct(*FACT_KEY), F.col("new")
+    order = Window.partitionBy("stripe").orderBy(*FACT_KEY, "new")
+    paired = both.withColumn("stripe", stripes.stripe).withColumns(
+        {
+            "held_key": F.when(F.lag(item).over(order) == item, F.lag("content_key").over(order)),
+            "replaced": (F.lead(item).over(order) == item) & F.lead(is_new).over(order),
+        }
+    )
+    inserted = is_new & F.col("held_key").isNull()
+    place = F.count_if(inserted).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    key = F.when(is_new, F.coalesce("held_key", stripes.key(place))).otherwise(F.col("content_key"))
+    current = paired.where(~F.col("replaced").eqNullSafe(True))
+    return current.withColumn("content_key", key).select(*STAR["fact_content"].names)
 
 
-def upsert_content(stored: DataFrame, incoming: DataFrame, above: int) -> DataFrame:
-    """Overwrite matching facts, nulls included, and insert the rest under keys over ``above``."""
-    untouched = stored.join(incoming.select(*FACT_KEY), FACT_KEY, "left_anti")
-    keyed = with_content_keys(stored, incoming, above)
-    return keyed.unionByName(untouched.withColumn("action", F.lit("kept")))
+def upsert_trends(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Replace matching counts, never adding to them, and insert the rest."""
+    return incoming.unionByName(stored.join(incoming, TREND_KEY, "left_anti"))
 
 
-def upsert_trends(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Replace matching counts, never adding to them, and insert the rest.
+def with_actions(
+    merged: DataFrame, stored: DataFrame, loaded: DataFrame, key: list[str]
+) -> DataFrame:
+    """Explain an upsert, given the table before it and the rows that it ``loaded``.
 
-    The count that a row had before is kept beside it as ``stored_count``.
+    Adds the row as it was ``stored``, as a struct, and the ``action``: ``inserted``, ``updated``
+    (matched, whether or not a value changed) or ``kept`` (stored only).
     """
-    before = stored.withColumnRenamed("items_count", "stored_count")
-    action = (
-        F.when(F.col("items_count").isNull(), "kept")
-        .when(F.col("stored_count").isNull(), "inserted")
-        .otherwise("updated")
-    )
-    return before.join(incoming, TREND_KEY, "full").select(
-        *TREND_KEY,
-        F.coalesce("items_count", "stored_count").alias("items_count"),
-        "stored_count",
-        action.alias("action"),
-    )
+    before = stored.select(*key, F.struct("*").alias("stored"))
+    touched = loaded.select(*key, F.lit(True).alias("loaded"))
+    action = F.when(F.isnull("loaded"), "kept").when(F.isnull("stored"), "inserted")
+    explained = merged.join(before, key, "left").join(touched, key, "left")
+    return explained.withColumn("action", action.otherwise("updated")).drop("loaded")
 
 
 def mark_stale_trends(stored: DataFrame, trends: DataFrame, dim_topic: DataFrame) -> DataFrame:

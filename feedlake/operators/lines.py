@@ -5,12 +5,12 @@ Every line is blank, refused or accepted, so the three counts add up to the inpu
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.binding import with_column_once
 from feedlake.functions.identity import IDENTITY_FIELDS, identity_fault, parse_id
-from feedlake.functions.json_text import list_field_json, parse_object
+from feedlake.functions.json_text import object_fields, object_text, parse_object
 from feedlake.functions.times import parse_instant, utc_date
 from feedlake.operators.endpoints import TIME_TEXTS
 
@@ -41,23 +41,31 @@ def accepted_lines(lines: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def silver_rows(lines: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
+def silver_rows(lines: DataFrame) -> DataFrame:
     """The accepted lines as silver rows, repeats and old versions included.
 
-    Lists stay JSON text because their shape differs between endpoints. ``extra_fields`` are kept
-    as text. An unreadable publication time gives a null instant, not a refusal.
+    Lists stay JSON text because their shape differs between endpoints. Every further field, known
+    or not, is kept in the JSON object ``extra_fields``, so fields may appear on any date and change
+    their type. An unreadable publication time gives a null instant, not a refusal.
     """
-    accepted = accepted_lines(lines, [*TEXT_FIELDS, "featured", *LIST_FIELDS, *extra_fields])
-    typed = accepted.withColumns(
+
+    def list_text(name: str) -> Column:
+        return F.get(F.filter("others", lambda other: other["field"] == name), 0)["value"]
+
+    accepted = accepted_lines(lines, [*TEXT_FIELDS, "featured"])
+    others = object_fields(F.col("line"), skip=["id", *TEXT_FIELDS])
+    extras = F.filter("others", lambda other: ~other["field"].isin(*LIST_FIELDS))
+    typed = with_column_once(accepted, "others", others).withColumns(
         {
             "featured": F.col("featured").try_cast("boolean"),
-            **{name: list_field_json(F.col("line"), name, F.col(name)) for name in LIST_FIELDS},
+            **{name: list_text(name) for name in LIST_FIELDS},
+            "extra_fields": object_text(extras),
             "published_at_ts": parse_instant(F.col("published_at")),
         }
     )
     published = utc_date(F.col("published_at_ts"))
     calendar = {"published_year": F.year(published), "published_month": F.month(published)}
-    return typed.withColumns(calendar).drop("line")
+    return typed.withColumns(calendar).drop("line", "others")
 
 
 def _check(lines: DataFrame, fields: Sequence[str]) -> DataFrame:

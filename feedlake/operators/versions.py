@@ -1,6 +1,6 @@
 """Choosing among the landed versions and copies of an item."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,9 @@ from feedlake.skew import hot_groups
 
 # The greatest row in this order is the newest, null ranking lowest. Update time decides, then
 # landing date; the rest only makes every rerun pick the same row.
-VERSION_ORDER = ["updated_at_ts", "ingestion_date", "published_at", "news_site", "title", "summary"]
+NARROW_ORDER = ["updated_at_ts", "ingestion_date", "published_at", "news_site"]
+TIE_BREAKING_TEXTS = ["title", "summary"]
+VERSION_ORDER = [*NARROW_ORDER, *TIE_BREAKING_TEXTS]
 
 
 def ranking_columns(columns: Sequence[str]) -> list[str]:
@@ -45,16 +47,27 @@ def latest_versions(
     return items.select(*key, *(f"newest.`{name}`" for name in columns), *aggregates)
 
 
-def revisions(items: DataFrame, arrivals: DataFrame, remember: Sequence[str]) -> DataFrame:
+def revisions(
+    items: DataFrame,
+    arrivals: DataFrame,
+    remember: Sequence[str],
+    read_texts: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     """The ``arrivals`` that are unknown or newer than their row in ``items``.
 
-    Both hold one row per item. The struct ``replaced`` holds the ``remember`` columns of the row
-    that an arrival supersedes, and is null for a new item.
+    Both hold one row per item, and are compared on the columns of ``NARROW_ORDER``. Stored texts
+    are needed only to break ties, so ``read_texts`` is asked for those of the tied keys alone. The
+    struct ``replaced`` holds the ``remember`` columns of the row that an arrival supersedes, and
+    is null for a new item. ``arrivals`` is read more than once.
     """
-    rank = F.struct(*(name for name in VERSION_ORDER if name in arrivals.columns))
+    rank = F.struct(*NARROW_ORDER)
+    texts = F.struct(*(name for name in TIE_BREAKING_TEXTS if name in arrivals.columns))
     held = items.select(*ITEM_KEY, rank.alias("_held"), F.struct(*remember).alias("replaced"))
-    is_newer = F.col("_held").isNull() | (rank > F.col("_held"))
-    return arrivals.join(held, ITEM_KEY, "left").where(is_newer).drop("_held")
+    compared = arrivals.join(held, ITEM_KEY, "left")
+    tied = compared.where(rank == F.col("_held")).select(*ITEM_KEY)
+    held_texts = read_texts(tied).select(*ITEM_KEY, texts.alias("_texts"))
+    is_newer = F.col("_held").isNull() | (rank > F.col("_held")) | (texts > F.col("_texts"))
+    return compared.join(held_texts, ITEM_KEY, "left").where(is_newer).drop("_held", "_texts")
 
 
 def version_history(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

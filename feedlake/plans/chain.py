@@ -1,5 +1,6 @@
 """The whole chain, from landed pages to the warehouse, as one resumable run."""
 
+from collections.abc import Collection
 from dataclasses import dataclass, fields
 from datetime import date
 from functools import partial
@@ -65,18 +66,20 @@ def run_chain(
     rules: Rules = DEFAULT_RULES,
     prune: bool = False,
     incremental: bool = False,
+    skip: Collection[str] = (),
 ) -> dict[str, object]:
     """Run the stages in order, each reading what the one before wrote.
 
     A failed stage stops the later ones. A finished stage leaves a mark under ``run_name``, so
     calling again with that name resumes where the run stopped, and a new name starts over.
-    Returns the result of each stage that ran.
+    Returns the result of each stage that ran. Stages in ``skip`` are left out, such as the
+    snapshot of a feed that has no metadata document.
 
     An ``incremental`` run updates gold and the content fact instead of writing them anew, so what
     it writes grows with the day's changes and not with the lake. It does not notice changed rules.
     """
-    if stop_after not in STAGES:
-        raise ConfigurationError(f"stop_after must be one of {', '.join(STAGES)}")
+    if not {stop_after, *skip} <= set(STAGES):
+        raise ConfigurationError(f"a stage must be one of {', '.join(STAGES)}")
     if incremental and TableSet(spark, lake.gold).version:
         gold_job = partial(catch_up_gold, spark, lake.silver, lake.gold, rules)
     else:
@@ -93,7 +96,7 @@ def run_chain(
         "load": lambda: load_warehouse(spark, lake.gold, lake.warehouse, prune, incremental),
     }
     results = {}
-    for stage in STAGES[: STAGES.index(stop_after) + 1]:
+    for stage in (name for name in STAGES[: STAGES.index(stop_after) + 1] if name not in skip):
         mark = f"{lake.progress}/runs/{quote(run_name, safe='')}/{stage}.done"
         if files.exists(spark, mark):
             log_event("stage_already_done", run=run_name, stage=stage)

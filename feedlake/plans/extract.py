@@ -1,16 +1,23 @@
-"""The incremental extract: from landed pages to bronze and the next ingest state."""
+"""The incremental extract: from landed pages to bronze and the next ingest state.
 
+A batch is numbered after the state it leads to, and the state is published last. So after a failure
+the same entries still count as changed, and the retry replaces what the failed attempt landed. That
+holds only while the number stands for the same pages, so a job claims it before landing anything.
+"""
+
+import json
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlake.errors import UnfinishedBatchError
 from feedlake.log import log_event
 from feedlake.operators import changes
 from feedlake.operators.pages import first_entries, rejected_entries, whole_entries
-from feedlake.operators.tables import distinct_dates
 from feedlake.schemas import INGEST_STATE, STATE_KEY
+from feedlake.sources import files
 from feedlake.sources.bronze import Bronze
-from feedlake.sources.files import write_batch
 from feedlake.sources.landing import read_pages
 from feedlake.sources.scratch import materialize, materialized
 from feedlake.sources.table_set import TableSet
@@ -18,6 +25,22 @@ from feedlake.sources.table_set import TableSet
 STATE_TABLE = "ingest_state"
 
 
+class Batch(NamedTuple):
+    """What a landing takes: a range of run dates, a trial's ``limit``, and the job that runs it."""
+
+    since: date | None = None
+    until: date | None = None
+    limit: int | None = None
+    job: str = "extract"
+
+
+class Extraction(NamedTuple):
+    """The decision on every valid entry, and the counters of each run and endpoint."""
+
+    decisions: DataFrame
+    counters: DataFrame
+
+
 def run_extract(
     spark: SparkSession,
     pages: str,
@@ -30,35 +53,65 @@ def run_extract(
 ) -> DataFrame:
     """Extract the pages of a range of run dates, and return each run's counters.
 
-    ``limit`` makes it a trial that takes only so many entries of each run and endpoint.
+    ``limit`` makes it a trial that takes only so many entries of each run and endpoint. If an
+    extract of other dates failed halfway, that one is finished first.
     """
-    landed = read_pages(spark, pages, since, until)
-    return extract_pages(landed, TableSet(spark, state), Bronze(spark, bronze), quarantine, limit)
+    stored, raw, batch = TableSet(spark, state), Bronze(spark, bronze), Batch(since, until, limit)
+    if claimed_batch(stored) != batch:
+        finish_failed_extract(pages, stored, raw, quarantine)
+    return extract_pages(pages, stored, raw, quarantine, batch).counters
 
 
 def extract_pages(
-    pages: DataFrame, state: TableSet, bronze: Bronze, quarantine: str, limit: int | None = None
-) -> DataFrame:
-    """Land the new and changed entries of the pages, then advance the state.
-
-    The state is published last, so after a failure at any point the same entries still count as
-    changed. The batch is numbered after the state it leads to, so the retry replaces whatever the
-    failed attempt landed. An absent state is empty.
-    """
+    pages: str, state: TableSet, bronze: Bronze, quarantine: str, batch: Batch = Batch()
+) -> Extraction:
+    """Land the batch's new and changed entries, then advance the state, which may be absent."""
     batch_id = state.version + 1
-    fetched = whole_entries(pages)
-    if limit is not None:
-        fetched = first_entries(fetched, limit).drop("arrival_no")
+    landed = read_pages(state.spark, pages, batch.since, batch.until)
+    fetched = whole_entries(landed)
+    if batch.limit is not None:
+        fetched = first_entries(fetched, batch.limit).drop("arrival_no")
     with materialized(state.spark, fetched, "entries") as entries:
-        rejected = write_batch(rejected_entries(entries), quarantine, batch_id)
+        claim_batch(state, batch)
+        rejected = files.write_batch(rejected_entries(entries), quarantine, batch_id)
         stored = state.read(STATE_TABLE, INGEST_STATE, matching=entries.select(*STATE_KEY))
         decided = materialize(changes.decide_entries(entries, stored), "decisions")
 
     changed = changes.changed_entries(decided)
-    dates = distinct_dates(changed, "run_date")
+    dates = bronze.land_changes(changed, batch_id)
     if dates:
-        bronze.land_changes(changed, batch_id)
         state.patch(STATE_TABLE, changes.raised_state(changed), STATE_KEY)
     state.publish()
     log_event("extract_finished", batch_id=batch_id, dates=len(dates), bronze=bronze.root)
-    return changes.ingest_counts(pages, rejected, decided, bronze.read_dates(dates, batch_id))
+    lines = bronze.read_dates(dates, batch_id)
+    return Extraction(decided, changes.ingest_counts(landed, rejected, decided, lines))
+
+
+def finish_failed_extract(pages: str, state: TableSet, bronze: Bronze, quarantine: str) -> None:
+    """Run again the extract that claimed the next batch number and never published, if any."""
+    failed = claimed_batch(state)
+    if failed and failed.job == Batch().job:
+        log_event("finishing_failed_extract", since=failed.since, until=failed.until)
+        extract_pages(pages, state, bronze, quarantine, failed)
+
+
+def claim_batch(state: TableSet, batch: Batch) -> None:
+    """Reserve the next batch number, or raise ``UnfinishedBatchError`` if another batch has it."""
+    files.create_text(state.spark, _claim_file(state), json.dumps(batch, default=str))
+    holder = claimed_batch(state)
+    if holder != batch:
+        raise UnfinishedBatchError(
+            f"batch {state.version + 1} was begun by the {holder.job}; run that to its end first"
+        )
+
+
+def claimed_batch(state: TableSet) -> Batch | None:
+    """The batch that was begun on top of this state and has not been published."""
+    if not files.exists(state.spark, _claim_file(state)):
+        return None
+    since, until, limit, job = json.loads(files.read_text(state.spark, _claim_file(state)))
+    return Batch(*(day and date.fromisoformat(day) for day in (since, until)), limit, job)
+
+
+def _claim_file(state: TableSet) -> str:
+    return f"{state.root}/_claims/{state.version + 1:010}"

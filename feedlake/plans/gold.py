@@ -11,10 +11,10 @@ from feedlake.operators.endpoints import union_endpoints
 from feedlake.operators.enrich import enrich
 from feedlake.operators.rollups import ROLLUPS, count_movements, moved_counts, rollup
 from feedlake.operators.versions import latest_versions, revisions
-from feedlake.plans.ledger import take_new_dates
 from feedlake.rules import DEFAULT_RULES, Rules
 from feedlake.schemas import ITEM_KEY
 from feedlake.session import run_together
+from feedlake.sources.journal import Journal
 from feedlake.sources.scratch import materialize
 from feedlake.sources.silver import read_silver_dates, silver_tables
 from feedlake.sources.table_set import TableSet
@@ -30,8 +30,11 @@ def refresh_gold(
 
     Text is enriched once: the rollups read three narrow columns of the written table.
     """
-    items = latest_versions(union_endpoints(silver_tables(spark, silver)))
     tables = TableSet(spark, gold)
+    locations = [silver] if isinstance(silver, str) else list(silver)
+    for journal in (Journal(spark, location) for location in locations):
+        tables.notes[journal.root] = journal.position()
+    items = latest_versions(union_endpoints(silver_tables(spark, locations)))
     content = tables.write(CONTENT, enrich(items, rules))
     run_together(spark, [partial(tables.write, name, rollup(content, name)) for name in ROLLUPS])
     tables.publish()
@@ -42,9 +45,12 @@ def refresh_gold(
 def catch_up_gold(
     spark: SparkSession, silver: str, gold: str, rules: Rules = DEFAULT_RULES
 ) -> list[date]:
-    """Update gold from the dates with silver files that no catch-up has taken, and return them."""
-    tables = TableSet(spark, gold)
-    dates = take_new_dates(tables, silver)
+    """Update gold from the silver dates written since it was last built or updated; return them.
+
+    How far silver was taken in is published with the tables, so a failed update can be retried.
+    """
+    tables, journal = TableSet(spark, gold), Journal(spark, silver)
+    dates, tables.notes[journal.root] = journal.news(tables.notes.get(journal.root))
     if dates:
         update_gold(read_silver_dates(spark, silver, dates), tables, rules)
     return dates
@@ -60,7 +66,8 @@ def update_gold(arrivals: DataFrame, tables: TableSet, rules: Rules = DEFAULT_RU
     grouped_by = sorted({column for columns in ROLLUPS.values() for column in columns})
     candidates = materialize(latest_versions(arrivals), "arrivals")
     touched = tables.read(CONTENT, matching=candidates.select(*ITEM_KEY))
-    revised = materialize(enrich(revisions(touched, candidates, grouped_by), rules), "revisions")
+    newer = revisions(touched, candidates, grouped_by, partial(tables.read, CONTENT, None))
+    revised = materialize(enrich(newer, rules), "revisions")
 
     movements = {name: count_movements(tables.read(name), revised, name) for name in ROLLUPS}
     writes = [partial(tables.write, name, moved_counts(movements[name], name)) for name in ROLLUPS]

@@ -12,11 +12,11 @@ from feedlake.errors import ConfigurationError
 from feedlake.log import log_event
 from feedlake.operators.lines import refused_lines, silver_rows
 from feedlake.operators.tables import require_columns, union_all
-from feedlake.plans.ledger import take_new_dates
 from feedlake.session import run_together
 from feedlake.skew import by_folder
 from feedlake.sources import files
 from feedlake.sources.bronze import Bronze
+from feedlake.sources.journal import Journal
 from feedlake.sources.silver import read_layouts, write_silver
 from feedlake.sources.table_set import TableSet
 
@@ -24,12 +24,7 @@ _REPAIR_SUMMARY = "ingestion_date date, rows_found long, rows_kept long"
 
 
 def run_silver(
-    spark: SparkSession,
-    bronze: str,
-    silver: str,
-    quarantine: str,
-    dates: Sequence[date],
-    extra_fields: Sequence[str] = (),
+    spark: SparkSession, bronze: str, silver: str, quarantine: str, dates: Sequence[date]
 ) -> None:
     """Rebuild the silver partitions of the given ingestion dates from all of their bronze.
 
@@ -42,19 +37,20 @@ def run_silver(
     run_together(
         spark,
         [
-            partial(write_silver, silver_rows(lines, extra_fields), silver),
+            partial(write_silver, silver_rows(lines), silver),
             partial(quarantine_lines, lines, quarantine),
         ],
     )
+    Journal(spark, silver).record(dates)
     log_event("silver_finished", dates=len(dates), first=min(dates), last=max(dates))
 
 
 def catch_up_silver(
     spark: SparkSession, bronze: str, silver: str, quarantine: str, ledger: str
 ) -> list[date]:
-    """Run silver for the dates with bronze files that ``ledger`` does not list, and return them."""
+    """Run silver for the dates landed since ``ledger`` last followed bronze, and return them."""
     moved = TableSet(spark, ledger)
-    dates = take_new_dates(moved, bronze)
+    dates, moved.notes["bronze"] = Journal(spark, bronze).news(moved.notes.get("bronze"))
     if dates:
         run_silver(spark, bronze, silver, quarantine, dates)
         moved.publish()

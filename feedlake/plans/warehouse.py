@@ -1,13 +1,12 @@
 """Loading gold into the star schema, and maintaining what is stored there.
 
-The ``stage_`` steps write tables that readers do not see until the warehouse is published. Each
-returns its table as written, with the ``action`` that the step took on every row.
+The ``stage_`` steps write tables that readers do not see until the warehouse is published.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.errors import ConstraintError
@@ -16,16 +15,20 @@ from feedlake.operators import dimensions, facts
 from feedlake.operators.enrich import with_topic
 from feedlake.operators.facts import CONTENT_COLUMNS, CONTENT_ESSENTIALS, TREND_ESSENTIALS
 from feedlake.operators.tables import listed, require_columns, require_unique, union_all
-from feedlake.operators.warehouse_audits import RULES, constraint_violations
+from feedlake.operators.warehouse_audits import RULES, Rule, constraint_violations
 from feedlake.plans.gold import CONTENT
 from feedlake.rules import DEFAULT_RULES, Rules
-from feedlake.schemas import FACT_KEY, FOREIGN_KEYS, ITEM_KEY, STAR, TREND_KEY
+from feedlake.schemas import FACT_KEY, FOREIGN_KEYS, STAR, TREND_KEY
 from feedlake.session import run_together
+from feedlake.sources.scratch import materialize
 from feedlake.sources.table_set import TableSet
 from feedlake.sources.warehouse import Warehouse
 
 Star = Mapping[str, DataFrame]
 
+# The keys of all daily counts that were ever pruned, which an export deletes from its database.
+PRUNED_KEYS = "pruned_trend_keys"
+
 # What is checked of the facts once they are written. Their items were found unique beforehand.
 _LOAD_RULES = [r for r in RULES if r.table in FOREIGN_KEYS and "id_content" not in r.columns]
 
@@ -62,68 +65,87 @@ def load_tables(
     content = require_columns(content, CONTENT_COLUMNS, CONTENT)
     trends = require_columns(trends, TREND_ESSENTIALS, "trends_daily")
     stored = warehouse.star()
-    staged = stage_dimensions(warehouse, **dimensions.all_members(content, trends))
+    names = materialize(dimensions.member_names(content, trends), "members")
+    loaded = dimensions.all_members(names)
     # A reject's full text stays in gold, so finding the rejects need not read all texts again.
     headlines = content.select(*CONTENT_ESSENTIALS, "title")
-    staged["fact_content"], staged["fact_trends_daily"], *_ = run_together(
+    run_together(
         warehouse.spark,
         [
-            partial(stage_content_facts, warehouse, content, as_patch),
-            partial(stage_trend_facts, warehouse, trends, prune),
+            partial(stage_dimensions, warehouse, **loaded),
             partial(stage_rejects, warehouse, "rejected_content", headlines, CONTENT_ESSENTIALS),
             partial(stage_rejects, warehouse, "rejected_trends", trends, TREND_ESSENTIALS),
         ],
     )
-    check_loaded_rows(staged)
+    loaded["fact_content"], loaded["fact_trends_daily"] = run_together(
+        warehouse.spark,
+        [
+            partial(stage_content_facts, warehouse, facts.content_facts(content), as_patch),
+            partial(stage_trend_facts, warehouse, facts.trend_facts(trends), prune),
+        ],
+    )
+    check_loaded_rows(warehouse, loaded["fact_content"], loaded["fact_trends_daily"])
     warehouse.publish()
     log_event("warehouse_loaded", warehouse=warehouse.root, version=warehouse.version)
-    return _load_summary(stored, staged, warehouse.star())
+    return _load_summary(stored, loaded, warehouse.star(), prune)
 
 
-def stage_dimensions(warehouse: Warehouse, **members: DataFrame) -> dict[str, DataFrame]:
-    """Add the given members to the dimensions they are passed for."""
+def stage_dimensions(warehouse: Warehouse, **members: DataFrame) -> None:
+    """Add the given members to the dimensions they are passed for; write only those that grow."""
 
-    def stage(name: str) -> DataFrame:
-        above = 0 if name == "dim_date" else warehouse.highest_key(dimensions.DIMENSION_KEYS[name])
-        merged = dimensions.merge_dimension(name, warehouse.table(name), members[name], above)
-        return warehouse.write(name, merged)
+    def stage(name: str) -> None:
+        stored, key = warehouse.table(name), dimensions.DIMENSION_KEYS[name]
+        if name in warehouse and dimensions.absent_members(name, stored, members[name]).isEmpty():
+            return
+        above = 0 if name == "dim_date" else warehouse.highest_key(key)
+        warehouse.write(name, dimensions.merge_dimension(name, stored, members[name], above))
 
-    return dict(zip(members, run_together(warehouse.spark, [partial(stage, n) for n in members])))
+    run_together(warehouse.spark, [partial(stage, name) for name in members])
 
 
 def stage_content_facts(
-    warehouse: Warehouse, content: DataFrame, as_patch: bool = False
+    warehouse: Warehouse, named: DataFrame, as_patch: bool = False
 ) -> DataFrame:
-    """Upsert enriched items, whose members must be staged already. Refuses a repeated item.
+    """Upsert ``content_facts`` whose members are staged already, and return them as written.
 
-    ``as_patch`` suits few items: it writes and returns only their facts, not the whole table.
+    Refuses a repeated item. ``as_patch`` suits few items: it writes only their own facts.
     """
-    content = require_columns(content, CONTENT_COLUMNS, CONTENT)
-    complete = facts.complete_rows(content, CONTENT_ESSENTIALS)
-    topics, sources = warehouse.table("dim_topic"), warehouse.table("dim_source")
+
+    def with_member_keys() -> DataFrame:
+        keyed = named
+        for name in ("dim_topic", "dim_source"):
+            keyed = dimensions.with_member_keys(keyed, name, warehouse.table(name), FACT_KEY)
+        return keyed.drop("news_site", "topic_name")
+
     incoming, above, _ = run_together(
         warehouse.spark,
         [
-            partial(facts.content_facts, complete, topics, sources),
+            with_member_keys,
             partial(warehouse.highest_key, "content_key"),
-            partial(require_unique, complete, ITEM_KEY, CONTENT),
+            partial(require_unique, named, FACT_KEY, "the loaded content"),
         ],
     )
-    name = "fact_content"
-    if not as_patch:
-        return warehouse.write(name, facts.upsert_content(warehouse.table(name), incoming, above))
-    touched = warehouse.read(name, STAR[name], matching=complete.select(*ITEM_KEY).toDF(*FACT_KEY))
-    return warehouse.patch(name, facts.with_content_keys(touched, incoming, above), FACT_KEY)
+    name, items = "fact_content", named.select(*FACT_KEY)
+    if as_patch:
+        touched = warehouse.read(name, STAR[name], matching=items).select(*FACT_KEY, "content_key")
+        return warehouse.patch(name, facts.upsert_content(touched, incoming, above), FACT_KEY)
+    written = warehouse.write(name, facts.upsert_content(warehouse.table(name), incoming, above))
+    return written.join(items, FACT_KEY, "left_semi")
 
 
-def stage_trend_facts(warehouse: Warehouse, trends: DataFrame, prune: bool = False) -> DataFrame:
-    """Upsert daily topic counts, whose members must be staged already. Refuses a repeated group."""
-    trends = require_columns(trends, TREND_ESSENTIALS, "trends_daily")
-    complete = facts.complete_rows(trends, TREND_ESSENTIALS)
-    require_unique(complete, ["published_date", "topic"], "trends_daily")
-    incoming = facts.trend_facts(complete, warehouse.table("dim_topic"))
-    merged = facts.upsert_trends(warehouse.table("fact_trends_daily"), incoming)
-    return warehouse.write("fact_trends_daily", _loaded(merged) if prune else merged)
+def stage_trend_facts(warehouse: Warehouse, named: DataFrame, prune: bool = False) -> DataFrame:
+    """Upsert ``trend_facts`` whose members are staged already, and return them with their keys.
+
+    Refuses a repeated group. With ``prune``, no other count stays.
+    """
+    require_unique(named, ["date_key", "topic_name"], "the loaded counts")
+    name, topics = "fact_trends_daily", warehouse.table("dim_topic")
+    keyed = dimensions.with_member_keys(named, "dim_topic", topics, ["date_key"])
+    stored, incoming = warehouse.table(name), keyed.drop("topic_name")
+    if prune:
+        _note_pruned(warehouse, stored.join(incoming, TREND_KEY, "left_anti"))
+    warehouse.write(name, incoming if prune else facts.upsert_trends(stored, incoming))
+    return incoming
 
 
 def stage_rejects(
@@ -133,15 +155,20 @@ def stage_rejects(
     return warehouse.write(name, facts.incomplete_rows(rows, essentials))
 
 
-def check_loaded_rows(staged: Star) -> None:
-    """Raise ``ConstraintError`` if the facts that a load wrote break any rule of the star.
+def check_loaded_rows(warehouse: Warehouse, content: DataFrame, counts: DataFrame) -> None:
+    """Raise ``ConstraintError`` if the facts that a load staged break any rule of the star.
 
     Faults in rows that were stored before and are not part of the load do not hold it up.
     """
-    star = {name: _loaded(rows) if name in FOREIGN_KEYS else rows for name, rows in staged.items()}
-    broken = constraint_violations(star, _LOAD_RULES).where(F.col("violations") > 0).collect()
+    loaded = {"fact_content": content, "fact_trends_daily": counts}
+    require_rules(warehouse.star() | loaded, _LOAD_RULES)
+
+
+def require_rules(star: Star, rules: Sequence[Rule]) -> None:
+    """Raise ``ConstraintError`` unless the tables keep all the given rules."""
+    broken = constraint_violations(star, rules).where(F.col("violations") > 0).collect()
     if broken:
-        raise ConstraintError(f"the load breaks {[rule.asDict() for rule in broken]}")
+        raise ConstraintError(f"the star would break {[rule.asDict() for rule in broken]}")
 
 
 def prune_trends(warehouse: Warehouse, trends: DataFrame) -> DataFrame:
@@ -155,6 +182,7 @@ def prune_trends(warehouse: Warehouse, trends: DataFrame) -> DataFrame:
     stale = marked.where("stale").select("date_key", "topic_key", "topic_name", "items_count")
     pruned = warehouse.write("pruned_trends", stale)
     warehouse.write("fact_trends_daily", stored.join(pruned, TREND_KEY, "left_anti"))
+    _note_pruned(warehouse, pruned)
     warehouse.publish()
     log_event("trends_pruned", warehouse=warehouse.root, version=warehouse.version)
     return pruned
@@ -182,24 +210,45 @@ def reclassify_facts(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> Data
     return pairs.agg(F.sum("count").alias("facts")).withColumn("moved", moved)
 
 
-def _loaded(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("action") != "kept")
+def _note_pruned(warehouse: Warehouse, counts: DataFrame) -> None:
+    keys = counts.select(*TREND_KEY)
+    warehouse.write(PRUNED_KEYS, warehouse.read(PRUNED_KEYS, keys.schema).union(keys).distinct())
+
 
+def _load_summary(before: Star, loaded: Star, after: Star, prune: bool) -> DataFrame:
+    """Each table's rows before and after, and how many of the loaded ones were new.
 
-def _load_summary(before: Star, staged: Star, after: Star) -> DataFrame:
-    events = [listed(before["dim_date"].sparkSession, STAR, "table_name")]
-    sides = [(before, F.lit("before")), (staged, F.col("action")), (after, F.lit("after"))]
-    for name in STAR:
-        table_name = F.lit(name).alias("table_name")
-        events += [star[name].select(table_name, event.alias("event")) for star, event in sides]
-    event = F.col("event")
-    return (
+    A pruning load also reports the counts that it ``deleted``, and the items that they add up to.
+    """
+    trends = "fact_trends_daily"
+    sides = {"before": before, "loaded": loaded, "after": after}
+    if prune:
+        sides["deleted"] = {trends: before[trends].join(after[trends], TREND_KEY, "left_anti")}
+    events = [listed(before[trends].sparkSession, STAR, "table_name")]
+    for side, tables in sides.items():
+        for name, rows in tables.items():
+            labels = [F.lit(name).alias("table_name"), F.lit(side).alias("side")]
+            events.append(rows.select(*labels, *["items_count"] * (name == trends)))
+
+    def rows(side: str) -> Column:
+        return F.count_if(F.col("side") == side)
+
+    def items(side: str) -> Column:
+        total = F.coalesce(F.sum(F.when(F.col("side") == side, F.col("items_count"))), F.lit(0))
+        return F.when(F.col("table_name") == trends, total)
+
+    inserted = rows("after") - rows("before") + rows("deleted")
+    summary = (
         union_all(events)
         .groupBy("table_name")
         .agg(
-            F.count_if(event == "before").alias("rows_before"),
-            F.count_if(event == "inserted").alias("inserted"),
-            F.count_if(event == "updated").alias("matched"),
-            F.count_if(event == "after").alias("rows_after"),
+            rows("before").alias("rows_before"),
+            inserted.alias("inserted"),
+            (rows("loaded") - inserted).alias("matched"),
+            rows("deleted").alias("deleted"),
+            rows("after").alias("rows_after"),
+            items("before").alias("items_before"),
+            items("after").alias("items_after"),
         )
     )
+    return summary if prune else summary.drop("deleted", "items_before", "items_after")

@@ -1,14 +1,19 @@
 """The whole chain, run on a lake that starts out as the dataset left it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.functions.json_text import object_fields
 from feedlake.operators.reports import topics_by_month
 from feedlake.operators.tables import compare_digests, row_digests
 from feedlake.plans.chain import Lake, lake_tables, run_chain
+from feedlake.plans.gold import CONTENT
 from feedlake.queries.dataset import Dataset
 from feedlake.sources.bronze import BACKLOG_RUN
 from feedlake.sources.scratch import materialize
+from feedlake.sources.table_set import TableSet
 from feedlake.sources.warehouse import Warehouse
 
 
@@ -38,6 +43,22 @@ def end_to_end_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def carry_undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the chain up to gold on an empty silver, and list each item's undeclared fields.
+
+    One row per ``field`` of the item's newest line, with its ``value`` as JSON text. An item
+    without any has one row in which both are null.
+    """
+    data = Dataset(spark, data_dir)
+    lake = replace(data.new_lake(), silver_history=())
+    data.restore_state(lake)
+    data.restore_bronze(lake)
+    run_chain(spark, lake, "first", stop_after="gold", skip=["snapshot"])
+    fields = F.inline_outer(object_fields(F.col("extra_fields")))
+    content = TableSet(spark, lake.gold).read(CONTENT)
+    return content.select("content_type", "id", "ingestion_date", fields)
+
+
 def _restored_lake(data: Dataset) -> Lake:
     lake = data.new_lake()
     data.restore_state(lake)

@@ -1,6 +1,10 @@
 """The gold layer: enriched items and their rollups."""
 
+from datetime import date
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlake.operators.enrich import (
     ranked_keywords,
@@ -10,10 +14,18 @@ from feedlake.operators.enrich import (
 )
 from feedlake.operators.lines import silver_rows
 from feedlake.operators.rollups import rollup
-from feedlake.plans.gold import CONTENT, refresh_gold, update_gold
+from feedlake.operators.tables import distinct_dates, union_all
+from feedlake.plans.gold import CONTENT, GOLD_TABLES, catch_up_gold, refresh_gold, update_gold
+from feedlake.plans.silver import run_silver
 from feedlake.queries.dataset import Dataset
 from feedlake.sources.table_set import TableSet
 
+_SHOWN_CONTENT = [
+    *("content_type", "id", "title", "summary", "news_site", "ingestion_date"),
+    *("keyword_list", "entities", "topic"),
+    *("published_at_ts", "published_date", "published_month_str"),
+]
+
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each token occurs in each item."""
@@ -37,10 +49,7 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all of gold and read back the enriched items."""
     data = Dataset(spark, data_dir)
     content = refresh_gold(spark, data.silver_location, data.new_lake().gold).read(CONTENT)
-    unchanged = ["title", "summary", "news_site", "ingestion_date"]
-    derived = ["keyword_list", "entities", "topic"]
-    buckets = ["published_at_ts", "published_date", "published_month_str"]
-    return content.select("content_type", "id", *unchanged, *derived, *buckets)
+    return content.select(*_SHOWN_CONTENT)
 
 
 def incremental_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +59,27 @@ def incremental_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_gold(silver_rows(data.table("bronze_lines")), gold)
 
 
+def incremental_gold(
+    spark: SparkSession, data_dir: str, first_until: date = date(2024, 5, 14)
+) -> DataFrame:
+    """Build gold, update it as the raw lines reach silver in two deliveries, and read it all back.
+
+    The first delivery ends with the ingestion date ``first_until``. The rows of all five tables
+    are stacked under their ``table_name``.
+    """
+    data = Dataset(spark, data_dir)
+    lake = data.new_lake()
+    data.restore_bronze(lake)
+    refresh_gold(spark, lake.all_silver, lake.gold)
+    dates = distinct_dates(data.table("bronze_lines"), "ingestion_date")
+    for _, delivery in groupby(dates, lambda day: day <= first_until):
+        run_silver(spark, lake.bronze, lake.silver, lake.refused_lines, list(delivery))
+        catch_up_gold(spark, lake.silver, lake.gold)
+    gold = TableSet(spark, lake.gold)
+    stacked = union_all(gold.read(n).withColumn("table_name", F.lit(n)) for n in GOLD_TABLES)
+    return stacked.select("table_name", *_SHOWN_CONTENT, "items")
+
+
 def trends_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the count of items per publication day and topic."""
     data = Dataset(spark, data_dir)

@@ -11,6 +11,7 @@ from feedlake.operators.crawls import crawl_outcomes
 from feedlake.operators.lines import accepted_lines
 from feedlake.operators.pages import TRIAL_ENTRIES, first_entries, page_entries, valid_entries
 from feedlake.operators.tables import union_all
+from feedlake.plans import recovery
 from feedlake.plans.chain import Lake
 from feedlake.plans.extract import STATE_TABLE, run_extract
 from feedlake.plans.snapshot import read_snapshots, run_snapshot
@@ -46,9 +47,10 @@ def advance_state(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     state = data.restore_state(data.new_lake())
     entries = valid_entries(page_entries(data.table("feed_pages")))
-    written = state.write(STATE_TABLE, changes.advance_state(state.read(STATE_TABLE), entries))
+    advanced = materialize(changes.advance_state(state.read(STATE_TABLE), entries), "state")
+    state.write(STATE_TABLE, advanced.drop("change"))
     state.publish()
-    return written
+    return advanced
 
 
 def extract_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +81,17 @@ def extract_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recover_lost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reset the state to what the lake holds, extract again, and show what that brought back."""
+    data = Dataset(spark, data_dir)
+    lake = data.new_lake()
+    data.restore_state(lake)
+    data.restore_bronze(lake)
+    return recovery.recover_lost_changes(
+        spark, lake.pages, lake.state, lake.bronze, lake.all_silver, lake.rejected_entries
+    )
+
+
 def metadata_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one metadata document per run date and read them back."""
     lake = Dataset(spark, data_dir).new_lake()

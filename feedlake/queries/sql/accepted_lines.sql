@@ -8,6 +8,6 @@ SELECT endpoint AS content_type, ingestion_date, id,
     nullif((item -> 'launches')::VARCHAR, 'null') AS launches,
     instant AS published_at_ts, updated_at_ts,
     year(instant)::INTEGER AS published_year, month(instant)::INTEGER AS published_month,
-    item ->> 'published_at' AS published_at, batch_id
+    item ->> 'published_at' AS published_at, batch_id, item::VARCHAR AS line
 FROM checked_lines LEFT JOIN instants ON time_text = (item ->> 'published_at')
 WHERE reason IS NULL

@@ -6,16 +6,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.errors import ConfigurationError
-from feedlake.operators.dimensions import all_members, date_members, source_members, topic_members
+from feedlake.operators import facts
+from feedlake.operators.dimensions import (
+    DIMENSION_KEYS,
+    all_members,
+    date_members,
+    member_names,
+    source_members,
+    topic_members,
+)
 from feedlake.operators.enrich import enrich, with_time_buckets
-from feedlake.operators.facts import CONTENT_COLUMNS, CONTENT_ESSENTIALS, complete_rows
+from feedlake.operators.facts import CONTENT_ESSENTIALS, complete_rows
 from feedlake.operators.reports import with_member_names
 from feedlake.operators.rollups import rollup
+from feedlake.operators.tables import union_all
 from feedlake.operators.warehouse_audits import freshness
 from feedlake.plans import warehouse as loads
 from feedlake.plans.export import export_warehouse
 from feedlake.plans.gold import refresh_gold
+from feedlake.plans.merge import merge_star
+from feedlake.plans.repair import repair_warehouse
 from feedlake.queries.dataset import Dataset
+from feedlake.schemas import FACT_KEY, FOREIGN_KEYS, OPTIONAL_COLUMNS, TREND_KEY
 from feedlake.session import runs_in_one_process
 from feedlake.sources.database import Database, trial_database
 from feedlake.sources.scratch import materialize
@@ -29,11 +41,45 @@ CONTENT_STAR = ("dim_date", "dim_topic", "dim_source", "fact_content")
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold, merge it into the stored warehouse, and count what happened to each table."""
+    return _load_into_stored(Dataset(spark, data_dir), prune=False)
+
+
+def warehouse_load_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same load, also deleting the daily counts that gold no longer has.
+
+    An item that moved to another day or topic is then reported once.
+    """
+    return _load_into_stored(Dataset(spark, data_dir), prune=True)
+
+
+def merge_into_foreign_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load gold into a new star, merge that into the stored one by names, and read its facts.
+
+    The ``known_`` columns hold a fact's final keys, each null if this merge created it.
+    """
+    data = Dataset(spark, data_dir)
+    own, foreign = data.new_lake(), data.new_lake()
+    refresh_gold(spark, data.silver_location, own.gold)
+    loads.load_warehouse(spark, own.gold, own.warehouse)
+    stored = data.restore_warehouse(foreign)
+    star = merge_star(spark, own.warehouse, foreign.warehouse).star()
+
+    both = union_all(star[name].withColumn("table_name", F.lit(name)) for name in FOREIGN_KEYS)
+    named = with_member_names(both, star["dim_topic"], star["dim_source"])
+    identity = ["table_name", "content_type", "id_content", "date_key", "news_site", "topic_name"]
+    known = [
+        _if_stored(key, stored.highest_key(key)).alias(f"known_{key}")
+        for key in ("content_key", "source_key", "topic_key")
+    ]
+    return named.select(*identity, *known, *OPTIONAL_COLUMNS, "items_count")
+
+
+def warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend or set aside the stored facts that lack a day, source or topic, and list them."""
     data = Dataset(spark, data_dir)
     lake = data.new_lake()
     data.restore_warehouse(lake)
-    refresh_gold(spark, data.silver_location, lake.gold)
-    return loads.load_warehouse(spark, lake.gold, lake.warehouse)
+    return repair_warehouse(spark, lake.warehouse, data.silver_location)
 
 
 def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +89,9 @@ def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_gold(spark, data.silver_location, lake.gold)
     loads.load_warehouse(spark, lake.gold, lake.warehouse)
     star = Warehouse(spark, lake.warehouse).star()
-    facts = with_member_names(star["fact_content"], star["dim_topic"], star["dim_source"])
+    named = with_member_names(star["fact_content"], star["dim_topic"], star["dim_source"])
     keys = ["content_key", "date_key", "source_key", "topic_key"]
-    return facts.select("content_type", "id_content", *keys, "news_site", "topic_name", "title")
+    return named.select("content_type", "id_content", *keys, "news_site", "topic_name", "title")
 
 
 def warehouse_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,14 +105,14 @@ def merge_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add gold's publication days to the date dimension."""
     data = Dataset(spark, data_dir)
     merged = _merge_dimension(data, "dim_date", date_members(*_days_and_topics(data)))
-    return merged.withColumn("is_new", F.col("action") == "inserted").drop("action")
+    return merged.withColumn("is_new", F.isnull("stored_key")).drop("stored_key")
 
 
 def merge_dim_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add gold's topics to the topic dimension."""
     data = Dataset(spark, data_dir)
     merged = _merge_dimension(data, "dim_topic", topic_members(*_days_and_topics(data)))
-    return merged.select("topic_name", "topic_key", _stored_key("topic_key"))
+    return merged.select("topic_name", "topic_key", "stored_key")
 
 
 def merge_dim_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,34 +120,39 @@ def merge_dim_source(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     members = materialize(source_members(data.items("news_site")), "sources")
     merged = _merge_dimension(data, "dim_source", members)
-    return merged.select("news_site", "content_type", "source_key", _stored_key("source_key"))
+    return merged.select("news_site", "content_type", "source_key", "stored_key")
 
 
 def upsert_fact_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the enriched items into the content fact and show what became of each fact."""
     data = Dataset(spark, data_dir)
     star = data.restore_warehouse(data.new_lake(), *CONTENT_STAR)
+    stored = star.table("fact_content").select(*FACT_KEY, "content_key")
     items = enrich(data.items("published_at", "news_site", "title", "summary"))
-    content = materialize(items.select(*CONTENT_COLUMNS), "content")
-    loads.stage_dimensions(star, **all_members(content))
-    facts = loads.stage_content_facts(star, content)
+    content = materialize(items.select(*facts.CONTENT_COLUMNS), "content")
+    loads.stage_dimensions(star, **all_members(materialize(member_names(content), "members")))
+    loaded = loads.stage_content_facts(star, facts.content_facts(content))
     star.publish()
-    named = with_member_names(facts, star.table("dim_topic"), star.table("dim_source"))
-    keys = ["content_type", "id_content", "content_key", _stored_key("content_key")]
-    values = ["news_site", "topic_name", "title", "summary", "keyword_list", "entities"]
-    return named.select(*keys, "action", "date_key", *values)
+    merged = facts.with_actions(star.table("fact_content"), stored, loaded, FACT_KEY)
+    named = with_member_names(merged, star.table("dim_topic"), star.table("dim_source"))
+    keys = ["content_key", F.col("stored.content_key").alias("stored_key")]
+    values = ["date_key", "news_site", "topic_name", *OPTIONAL_COLUMNS]
+    return named.select("content_type", "id_content", *keys, "action", *values)
 
 
 def upsert_fact_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the daily topic counts into the trend fact and show each count before and after."""
     data = Dataset(spark, data_dir)
     star = data.restore_warehouse(data.new_lake(), "dim_date", "dim_topic", "fact_trends_daily")
+    stored = star.table("fact_trends_daily")
     trends = materialize(rollup(data.described_items(), "trends_daily"), "trends")
     loads.stage_dimensions(star, dim_date=date_members(trends), dim_topic=topic_members(trends))
-    facts = loads.stage_trend_facts(star, trends)
+    loaded = loads.stage_trend_facts(star, facts.trend_facts(trends))
     star.publish()
-    named = facts.join(star.table("dim_topic"), "topic_key")
-    return named.select("date_key", "topic_name", "action", "stored_count", "items_count")
+    merged = facts.with_actions(star.table("fact_trends_daily"), stored, loaded, TREND_KEY)
+    before = F.col("stored.items_count").alias("stored_count")
+    named = merged.join(star.table("dim_topic"), "topic_key")
+    return named.select("date_key", "topic_name", "action", before, "items_count")
 
 
 def fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,12 +203,22 @@ def _days_and_topics(data: Dataset) -> tuple[DataFrame, DataFrame]:
     return content, rollup(content, "trends_daily")
 
 
+def _load_into_stored(data: Dataset, prune: bool) -> DataFrame:
+    lake = data.new_lake()
+    data.restore_warehouse(lake)
+    refresh_gold(data.spark, data.silver_location, lake.gold)
+    return loads.load_warehouse(data.spark, lake.gold, lake.warehouse, prune)
+
+
 def _merge_dimension(data: Dataset, name: str, members: DataFrame) -> DataFrame:
-    star = data.restore_warehouse(data.new_lake(), name)
-    merged = loads.stage_dimensions(star, **{name: members})[name]
+    """The published dimension, with each key again as ``stored_key`` unless it is new."""
+    star, key = data.restore_warehouse(data.new_lake(), name), DIMENSION_KEYS[name]
+    stored = star.table(name).select(key, F.col(key).alias("stored_key")).distinct()
+    loads.stage_dimensions(star, **{name: members})
     star.publish()
-    return merged
+    return star.table(name).join(stored, key, "left")
 
 
-def _stored_key(key: str) -> Column:
-    return F.when(F.col("action") != "inserted", F.col(key)).alias("stored_key")
+def _if_stored(key: str, highest_stored: int) -> Column:
+    """Stored keys never change, and new ones lie above them all."""
+    return F.when(F.col(key) <= highest_stored, F.col(key))

@@ -57,6 +57,7 @@ SILVER = _schema(
     authors=_TEXT,
     events=_TEXT,
     launches=_TEXT,
+    extra_fields=_TEXT,
     published_at_ts=_INSTANT,
     updated_at_ts=_INSTANT,
     published_year=_INT,

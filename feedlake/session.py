@@ -16,11 +16,6 @@ TUNING = {
     # Sketches are kept per month and topic or per source: more groups than the default of 128,
     # beyond which a task would sort all of its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # The fact stream keeps one row per item, which belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Settings that can only be chosen when the application starts.

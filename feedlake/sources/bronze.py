@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import schemas
+from feedlake.operators.tables import distinct_dates
 from feedlake.skew import by_folder
 from feedlake.sources import files
+from feedlake.sources.journal import Journal
 
 _FOLDERS = ["endpoint", "ingestion_date", "run_id", "batch_id"]
 
@@ -29,15 +31,22 @@ class Bronze:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def land(self, lines: DataFrame) -> None:
-        """Write rows of the ``BRONZE`` schema. A large folder is split over several tasks."""
-        filed = by_folder(lines.select(*schemas.BRONZE.names), _FOLDERS)
-        files.replace_partitions(filed, self.root, _FOLDERS, "text")
+    def land(self, lines: DataFrame) -> list[date]:
+        """Write rows of the ``BRONZE`` schema, note their dates in the journal and return those.
 
-    def land_changes(self, changed: DataFrame, batch_id: int) -> None:
+        A large folder is split over several tasks.
+        """
+        dates = distinct_dates(lines, "ingestion_date")
+        if dates:
+            filed = by_folder(lines.select(*schemas.BRONZE.names), _FOLDERS)
+            files.replace_partitions(filed, self.root, _FOLDERS, "text")
+            Journal(self.spark, self.root).record(dates)
+        return dates
+
+    def land_changes(self, changed: DataFrame, batch_id: int) -> list[date]:
         """Write the lines of changed entries as one batch, each under its page's run date."""
         filing = {"ingestion_date": F.col("run_date"), "batch_id": F.lit(batch_id)}
-        self.land(changed.withColumns(filing))
+        return self.land(changed.withColumns(filing))
 
     def land_backlog(self, lines: DataFrame) -> None:
         """Write rows of the ``BRONZE_BACKLOG`` schema, which belong to no extract run."""

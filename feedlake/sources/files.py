@@ -23,6 +23,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, path = file_system(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, in name order."""
     system, path = file_system(spark, pattern)

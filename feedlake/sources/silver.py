@@ -31,12 +31,12 @@ def read_silver(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_silver_dates(spark: SparkSession, location: str, dates: Iterable[date]) -> DataFrame:
-    """Read all columns of some ingestion dates, without listing the other dates."""
+    """Read some ingestion dates, without listing the other dates."""
     wanted = files.any_of(dates)
     folders = files.glob(spark, f"{location}/content_type=*/ingestion_date={wanted}")
     if not folders:
         raise MissingInputError(f"no silver data for {wanted} at {location}")
-    return spark.read.options(basePath=location, mergeSchema=True).parquet(*folders)
+    return spark.read.schema(SILVER).option("basePath", location).parquet(*folders)
 
 
 def silver_tables(
@@ -51,9 +51,9 @@ def silver_tables(
     def read(location: str, endpoint: str | None) -> DataFrame | None:
         if not files.has_data(spark, location):
             return None
-        table = spark.read.option("mergeSchema", True).parquet(location)
         if endpoint is None:
-            return table.where(F.col("content_type").isin(*endpoints))
+            return read_silver(spark, location).where(F.col("content_type").isin(*endpoints))
+        table = spark.read.option("mergeSchema", True).parquet(location)
         return table.withColumn("content_type", F.lit(endpoint))
 
     readers = []

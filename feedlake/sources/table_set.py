@@ -13,6 +13,7 @@ folder whose rows take the place of those with the same key.
 
 import json
 import uuid
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from feedlake.errors import ConcurrentPublishError, MissingInputError
 from feedlake.sources import files
+from feedlake.sources.key_ranges import covering_ranges
 
 _union = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
@@ -28,9 +30,12 @@ _union = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True
 class TableSet:
     """The newest published tables under ``root``, plus the changes made through this object."""
 
-    # Each patch makes reading a table dearer, so after this many it is written whole again.
+    # Each patch makes reading a table dearer, so more than this many are merged into one.
     max_patches = 16
 
+    # The table is written whole again only once its patches have grown to this share of it.
+    rewrite_share = 0.25
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
@@ -48,18 +53,18 @@ class TableSet:
     ) -> DataFrame:
         """Read a table. With a schema, only its columns, and an absent table counts as empty.
 
-        ``matching`` holds key columns and keeps only rows with those keys. It is applied before
-        the patches, so if Spark finds it small enough to broadcast, the table is not shuffled.
+        ``matching`` holds key columns, an integer id first, and keeps only rows with those keys.
+        The ranges of its ids are pushed into the scan, which skips what lies between them.
         """
         if name not in self:
             if schema is None:
                 raise MissingInputError(f"no table {name} is published under {self.root}")
             return files.empty_table(self.spark, schema)
         table = self._tables[name]
-        base = self._read_part(table["base"])
-        rows = _matching(base, matching)
+        base, narrowed = self._read_part(table["base"]), _narrowing(matching)
+        rows = narrowed(base)
         if table["patches"]:
-            key, patched = table["key"], _matching(self._read_patches(table["patches"]), matching)
+            key, patched = table["key"], narrowed(self._read_patches(table["patches"]))
             untouched = rows.join(patched.select(*key), key, "left_anti").select(*base.columns)
             rows = _union([untouched, _last_per_key(patched, key)])
         return rows if schema is None else rows.select(*schema.names)
@@ -69,12 +74,15 @@ class TableSet:
         return self._parts(name)[-1]["folder"]
 
     def changes_since(self, name: str, revision: str | None) -> DataFrame | None:
-        """The rows patched after a ``revision``; None if patches are not all that happened."""
+        """At least the rows patched after a ``revision``; None if it was written whole since."""
         table, parts = self._tables[name], self._parts(name)
         folders = [part["folder"] for part in parts]
-        if revision not in folders:
+        if revision in folders:
+            patches = parts[folders.index(revision) + 1 :]
+        elif revision in table.get("merged", ()):
+            patches = table["patches"]
+        else:
             return None
-        patches = parts[folders.index(revision) + 1 :]
         if not patches:
             return self.read(name).limit(0)
         return _last_per_key(self._read_patches(patches), table["key"])
@@ -111,7 +119,7 @@ class TableSet:
         table["key"] = key
         table["patches"].append(part)
         if len(table["patches"]) > self.max_patches:
-            self.write(name, self.read(name))
+            self._compact(name)
         return self._read_part(part)
 
     def adopt(self, name: str, location: str, schema: StructType) -> None:
@@ -142,15 +150,29 @@ class TableSet:
     def _parts(self, name: str) -> list[dict]:
         return [self._tables[name]["base"], *self._tables[name]["patches"]]
 
+    def _compact(self, name: str) -> None:
+        table = self._tables[name]
+        key, patches = table["key"], table["patches"]
+        base, *sizes = (files.size(self.spark, self._location(p)) for p in self._parts(name))
+        if sum(sizes) >= self.rewrite_share * base:
+            self.write(name, _in_key_order(self.read(name), key))
+        else:
+            merged = _in_key_order(_last_per_key(self._read_patches(patches), key), key)
+            table["merged"] = [patch["folder"] for patch in patches]
+            table["patches"] = [self._write_part(name, merged)]
+
     def _write_part(self, name: str, rows: DataFrame) -> dict:
         folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{folder}")
         return {"folder": folder, "schema": rows.schema.jsonValue()}
 
     def _read_part(self, part: dict) -> DataFrame:
+        schema = StructType.fromJson(part["schema"])
+        return self.spark.read.schema(schema).parquet(self._location(part))
+
+    def _location(self, part: dict) -> str:
         # Own folders are named relative to the root, so that it can be moved; adopted ones by URI.
-        location = part["folder"] if ":/" in part["folder"] else f"{self.root}/{part['folder']}"
-        return self.spark.read.schema(StructType.fromJson(part["schema"])).parquet(location)
+        return part["folder"] if ":/" in part["folder"] else f"{self.root}/{part['folder']}"
 
     def _read_patches(self, patches: list[dict]) -> DataFrame:
         return _union(
@@ -159,8 +181,15 @@ class TableSet:
         )
 
 
-def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    return rows if keys is None else rows.join(keys.distinct(), keys.columns, "left_semi")
+def _narrowing(keys: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+    if keys is None:
+        return lambda rows: rows
+    in_range = covering_ranges(keys, keys.columns[0])
+    return lambda rows: rows.where(in_range).join(keys.distinct(), keys.columns, "left_semi")
+
+
+def _in_key_order(rows: DataFrame, key: list[str]) -> DataFrame:
+    return rows.repartitionByRange(*key).sortWithinPartitions(*key)
 
 
 def _last_per_key(patched: DataFrame, key: list[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from feedlake.operators.tables import conform
 from feedlake.schemas import STAR
 from feedlake.sources.table_set import TableSet
 
@@ -13,6 +14,14 @@ class Warehouse(TableSet):
         """One star table with its declared columns."""
         return self.read(name, STAR[name])
 
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table. A star table is stored with exactly its declared columns."""
+        return super().write(name, _declared(name, rows))
+
+    def patch(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
+        """Insert or replace rows, likewise."""
+        return super().patch(name, _declared(name, rows), key)
+
     def star(self) -> dict[str, DataFrame]:
         """All five tables of one version, by name."""
         return {name: self.table(name) for name in STAR}
@@ -29,3 +38,7 @@ class Warehouse(TableSet):
         super().create_views()
         for name, table in self.star().items():
             table.createOrReplaceTempView(name)
+
+
+def _declared(name: str, rows: DataFrame) -> DataFrame:
+    return conform(rows, STAR[name], name) if name in STAR else rows

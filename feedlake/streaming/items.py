@@ -7,13 +7,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.operators.dimensions import all_members
 from feedlake.operators.enrich import enrich, with_time_buckets, with_topic
-from feedlake.operators.facts import CONTENT_COLUMNS
+from feedlake.operators.facts import content_facts
 from feedlake.operators.lines import accepted_lines, refused_lines, silver_rows
 from feedlake.operators.rollups import ROLLUPS, count_movements, moved_counts
-from feedlake.operators.versions import VERSION_ORDER, latest_versions, ranking_columns, revisions
+from feedlake.operators.versions import (
+    NARROW_ORDER,
+    VERSION_ORDER,
+    latest_versions,
+    ranking_columns,
+    revisions,
+)
 from feedlake.plans.warehouse import stage_content_facts, stage_dimensions
 from feedlake.rules import DEFAULT_RULES, Rules
-from feedlake.schemas import ITEM_KEY, TRENDS_DAILY
+from feedlake.schemas import FACT_KEY, ITEM_KEY, STAR, TRENDS_DAILY
 from feedlake.session import run_together
 from feedlake.sources.bronze import Bronze
 from feedlake.sources.scratch import materialized
@@ -24,6 +30,7 @@ from feedlake.streaming.batches import Pace, publish_batches, stream_writer
 
 _COUNTS = "trends_daily"
 _COUNTED_ITEMS = "counted_items"
+_LOADED_VERSIONS = "streamed_versions"
 
 
 def start_silver_stream(
@@ -65,9 +72,9 @@ def start_trend_stream(
 
     def apply_batch(tables: TableSet, rows: DataFrame) -> None:
         arrivals = with_topic(with_time_buckets(latest_versions(rows, ranking)), rules)
-        counted = tables.read(_COUNTED_ITEMS, arrivals.schema, matching=rows.select(*ITEM_KEY))
+        counted = partial(tables.read, _COUNTED_ITEMS, arrivals.schema)
         counts = tables.read(_COUNTS, TRENDS_DAILY)
-        newer = revisions(counted, arrivals, ROLLUPS[_COUNTS])
+        newer = revisions(counted(rows.select(*ITEM_KEY)), arrivals, ROLLUPS[_COUNTS], counted)
         with materialized(spark, newer, "revisions") as revised:
             updated = moved_counts(count_movements(counts, revised, _COUNTS), _COUNTS)
             run_together(
@@ -93,17 +100,32 @@ def start_fact_stream(
 ) -> list[StreamingQuery]:
     """Enrich arriving items that have a day and a site, and upsert them into ``fact_content``.
 
-    The stream's state holds each item's newest complete line, so a late old line cannot undo a
-    newer one. A batch writes only its own facts, as a patch of the stored table.
+    The stream itself has no state. Which version each fact came from is published with the facts,
+    without any text, so a late old line cannot undo a newer one. A batch writes only its own
+    facts, as a patch of the stored table, and only the dimensions that it adds to.
     """
 
-    def apply_batch(star: Warehouse, content: DataFrame) -> None:
-        stage_dimensions(star, **all_members(content))
-        stage_content_facts(star, content, as_patch=True)
+    def apply_batch(star: Warehouse, rows: DataFrame) -> None:
+        def stored_texts(items: DataFrame) -> DataFrame:
+            facts = star.read("fact_content", STAR["fact_content"], items.toDF(*FACT_KEY))
+            return facts.withColumnRenamed("id_content", "id")
+
+        version = [*ITEM_KEY, *NARROW_ORDER]
+        loaded = star.read(_LOADED_VERSIONS, rows.select(version).schema, rows.select(*ITEM_KEY))
+        newer = revisions(loaded, latest_versions(rows, VERSION_ORDER), ITEM_KEY, stored_texts)
+        with materialized(spark, enrich(newer, rules), "revisions") as content:
+            stage_dimensions(star, **all_members(content))
+            run_together(
+                spark,
+                [
+                    partial(stage_content_facts, star, content_facts(content), as_patch=True),
+                    partial(star.patch, _LOADED_VERSIONS, content.select(version), ITEM_KEY),
+                ],
+            )
 
     lines = Bronze(spark, bronze).stream(pace.files_per_batch)
     rows = accepted_lines(lines, ["published_at", "news_site", "title", "summary"])
     complete = with_time_buckets(rows).dropna(subset=["published_date", "news_site"])
-    content = enrich(latest_versions(complete, VERSION_ORDER), rules).select(*CONTENT_COLUMNS)
+    ranked = complete.select(*ITEM_KEY, *VERSION_ORDER)
     open_star = partial(Warehouse, spark, warehouse)
-    return [publish_batches(content, open_star, apply_batch, checkpoint, pace, "update")]
+    return [publish_batches(ranked, open_star, apply_batch, checkpoint, pace)]

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.operators.changes import changed_entries, decide_entries, raised_state
 from feedlake.operators.pages import fetch_progress, rejected_entries, whole_entries
-from feedlake.plans.extract import STATE_TABLE
+from feedlake.plans.extract import STATE_TABLE, Batch, claim_batch
 from feedlake.schemas import INGEST_STATE, STATE_KEY
 from feedlake.session import run_together
 from feedlake.sources.bronze import Bronze
@@ -38,6 +38,7 @@ def start_change_stream(
     """
 
     def extract_batch(tables: TableSet, entries: DataFrame) -> None:
+        claim_batch(tables, Batch(job="change stream"))
         batch_id = tables.version + 1
         stored = tables.read(STATE_TABLE, INGEST_STATE, matching=entries.select(*STATE_KEY))
         with materialized(spark, decide_entries(entries, stored), "decisions") as decided:

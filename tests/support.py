@@ -8,11 +8,13 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime, timezone
+from fractions import Fraction
 from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +25,8 @@ from feedlake.session import STARTUP_TUNING
 
 def sample_folder(scale: str) -> str:
     """The sample dataset of a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -97,7 +101,7 @@ def assert_same_rows(
         values = {name: "float" if isinstance(v, float) else v for name, v in row.items()}
         for name in json_columns:
             if values[name] is not None:
-                values[name] = [json.loads(values[name])]
+                values[name] = [json.loads(values[name], parse_float=Fraction)]
         return json.dumps(values, sort_keys=True, default=repr, ensure_ascii=False)
 
     got, wanted = Counter(map(exact, actual)), Counter(map(exact, expected))

@@ -83,8 +83,8 @@ def test_cadence_counts_streaks_and_silences_across_months(spark):
     rows = [(march(day), "Orbit", "blogs", 2) for day in (-1, 0, 1, 6, 7)]
     rows += [(march(3), "Orbit", "reports", 1), (None, "Orbit", "blogs", 9)]
     rows += [(march(3), None, "blogs", 9)]
-    days = table(spark, "published_date date, news_site string, content_type string, items long", rows)
-    assert tuples(publishers.cadence(days)) == [
+    schema = "published_date date, news_site string, content_type string, items long"
+    assert tuples(publishers.cadence(table(spark, schema, rows))) == [
         ("Orbit", "blogs", 10, 5, march(-1), march(7), 3, 4),
         ("Orbit", "reports", 1, 1, march(3), march(3), 1, 0),
     ]
@@ -93,7 +93,8 @@ def test_cadence_counts_streaks_and_silences_across_months(spark):
 def test_a_site_is_unlisted_by_the_list_in_force_when_it_landed(spark):
     landed = [("A", day) for day in (1, 2, 5, 6, 6, 40)] + [("B", 5), ("B", 6), ("a", 2), (None, 2)]
     rows = table(spark, "news_site string, ingestion_date date", [(s, march(d)) for s, d in landed])
-    assert tuples(metadata.unlisted_sites(rows, snapshots(spark, {2: ["A"], 4: None, 6: ["B"]}))) == [
+    lists = snapshots(spark, {2: ["A"], 4: None, 6: ["B"]})
+    assert tuples(metadata.unlisted_sites(rows, lists)) == [
         ("A", 3, 2, march(6), march(40)),
         ("B", 1, 1, march(5), march(5)),
         ("a", 1, 0, march(2), march(2)),
@@ -101,8 +102,8 @@ def test_a_site_is_unlisted_by_the_list_in_force_when_it_landed(spark):
 
 
 def test_site_lists_are_compared_with_the_last_one_that_exists(spark):
-    lists = snapshots(spark, {1: ["A", "B"], 2: ["B", "A", "A", None], 3: None, 9: ["A", "b"], 10: []})
-    assert tuples(metadata.site_list_changes(lists)) == [
+    lists = {1: ["A", "B"], 2: ["B", "A", "A", None], 3: None, 9: ["A", "b"], 10: []}
+    assert tuples(metadata.site_list_changes(snapshots(spark, lists))) == [
         (march(9), "B", "removed", march(2)),
         (march(9), "b", "added", march(2)),
         (march(10), "A", "removed", march(9)),

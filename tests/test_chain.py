@@ -7,8 +7,10 @@ import pytest
 from feedlake.errors import MissingInputError
 from feedlake.operators.tables import compare_digests, row_digests
 from feedlake.plans.chain import Lake, lake_tables, run_chain
+from feedlake.plans.gold import CONTENT, catch_up_gold
+from feedlake.sources.table_set import TableSet
 from feedlake.sources.warehouse import Warehouse
-from tests.feed import add_document, add_pages, data_files, item, page
+from tests.feed import DAY, add_document, add_pages, data_files, item, page
 from tests.support import assert_same_rows, records, table, tuples
 
 
@@ -46,6 +48,22 @@ def test_incremental_runs_write_only_changes_and_end_like_full_ones(spark, lake,
         assert_same_rows(records(updated[name]), records(rebuilt[name]))
 
 
+def test_undeclared_fields_reach_gold_and_survive_reruns(spark, lake):
+    add_pages(lake.pages, page(1, item(1), item(2, reading_minutes=4)))
+    up_to_gold = {"stop_after": "gold", "skip": ["snapshot"]}
+    run_chain(spark, lake, "first", **up_to_gold)
+    assert catch_up_gold(spark, lake.silver, lake.gold) == []
+
+    add_pages(lake.pages, page(2, item(3, reading_minutes="long", Title={"a": [1.5]}, gone=None)))
+    second = run_chain(spark, lake, "second", incremental=True, **up_to_gold)
+    assert second["gold"] == [DAY]
+    assert tuples(TableSet(spark, lake.gold).read(CONTENT), "id", "extra_fields") == [
+        (1, None),
+        (2, '{"reading_minutes":4}'),
+        (3, '{"reading_minutes":"long","Title":{"a":[1.5]}}'),
+    ]
+
+
 def test_comparing_tables_sees_moved_nulls_and_lost_copies(spark):
     def digests(rows):
         return row_digests({"rows": table(spark, "a string, b string", rows)})

@@ -6,8 +6,10 @@ from datetime import date, datetime
 
 import pytest
 
+from feedlake.errors import UnfinishedBatchError
 from feedlake.operators.changes import advance_state, classify_changes
-from feedlake.plans.extract import STATE_TABLE, run_extract
+from feedlake.plans.extract import STATE_TABLE, Batch, claim_batch, run_extract
+from feedlake.plans.recovery import MISSING_TABLE, recover_lost_changes
 from feedlake.plans.snapshot import read_snapshots, run_snapshot
 from feedlake.queries.dataset import Dataset
 from feedlake.schemas import FEED_INFO, INGEST_STATE
@@ -141,6 +143,63 @@ def test_a_retry_after_a_failure_lands_every_change_once(spark, lake, monkeypatc
     assert stored_ids(spark, lake) == [1, 2]
 
 
+def fail_between_bronze_and_state(spark, lake, monkeypatch, **options):
+    def fail(*_):
+        raise OSError("made-up outage")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(TableSet, "patch", fail)
+        extract(spark, lake, **options)
+
+
+def test_other_days_may_run_before_a_failed_one_is_retried(spark, lake, monkeypatch):
+    next_day = date(2024, 3, 2)
+    add_pages(lake.pages, page(1, item(1), item(2)), page(2, item(2), item(3), run_date=next_day))
+    fail_between_bronze_and_state(spark, lake, monkeypatch, since=DAY, until=DAY)
+    extract(spark, lake, since=next_day, until=next_day)
+    extract(spark, lake, since=DAY, until=DAY)
+    assert landed(spark, lake) == [item(1), item(2), item(3)]
+    assert stored_ids(spark, lake) == [1, 2, 3]
+
+
+def test_a_batch_that_a_stream_began_is_left_to_the_stream(spark, lake):
+    add_pages(lake.pages, page(1, item(1)))
+    claim_batch(TableSet(spark, lake.state), Batch(job="change stream"))
+    with pytest.raises(UnfinishedBatchError, match="change stream"):
+        extract(spark, lake)
+    assert landed(spark, lake) == []
+
+
+def test_bronze_keeps_every_digit(spark, lake):
+    text = '{"id":1,"price":12345678901234567.89,"range":[1e-400,1e400]}'
+    add_pages(lake.pages, page(1, body=f'{{"results": [{text}]}}'))
+    extract(spark, lake)
+    assert tuples(Bronze(spark, lake.bronze).read(), "line") == [(text,)]
+
+
+def test_recovery_lands_what_the_state_wrongly_held_back_and_only_once(spark, lake):
+    def recover():
+        locations = (lake.pages, lake.state, lake.bronze, lake.silver, lake.rejected_entries)
+        columns = ("item_id", "finding", "landed_lines", "recovered_lines", "still_missing")
+        return tuples(recover_lost_changes(spark, *locations), *columns)
+
+    add_pages(lake.pages, page(1, item(1)))
+    extract(spark, lake)
+    state, noted = TableSet(spark, lake.state), datetime(2024, 3, 1, 2)
+    state.write(STATE_TABLE, table(spark, INGEST_STATE, [("articles", n, noted) for n in (1, 2)]))
+    state.publish()
+    add_pages(lake.pages, page(2, item(1, updated=2), item(3)))
+
+    assert recover() == [
+        (1, "state_ahead", 1, 1, False),
+        (2, "not_landed", 0, 0, True),
+        (3, None, 1, 0, False),
+    ]
+    assert tuples(TableSet(spark, lake.state).read(MISSING_TABLE), "item_id") == [(2,)]
+    assert recover() == []
+    assert landed(spark, lake) == [item(1), item(1, updated=2), item(3)]
+
+
 def test_a_trial_takes_the_first_entries_of_the_chosen_dates(spark, lake):
     earlier = page(1, item(9), run_id="run-0", run_date=date(2024, 2, 29))
     add_pages(lake.pages, earlier, page(3, item(3), item(4)), page(2, item("x"), item(2)))

@@ -1,6 +1,7 @@
 """Strict JSON parsing against Python's parser. The corrupt documents are made up."""
 
 import json
+from decimal import Decimal
 from itertools import product
 
 from hypothesis import given
@@ -8,7 +9,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedlake.functions.identity import parse_id
-from feedlake.functions.json_text import array_entries, field_types, is_json, parse_object
+from feedlake.functions.json_text import (
+    array_entries,
+    field_types,
+    is_json,
+    object_fields,
+    object_text,
+    parse_object,
+)
 from tests.support import records, table
 
 STRINGS = st.text('ab"\\{}[]:,$ \n\té🚀', max_size=6) | st.sampled_from(['{"id": 1}', "null", "7"])
@@ -26,6 +34,8 @@ CORRUPT = [
     '{"id": 1}]',
     '{"id": 1}]}',
     '{"id": 1},{"id": 2}]}',
+    '{"id":1},{"feedlake_end_mark":""}]} junk',
+    '{"id":1},"feedlake_end_mark"]} junk',
     "{'id': 1}",
     '{"id": 01}',
     '{"id": NaN}',
@@ -79,6 +89,30 @@ def test_array_elements_keep_their_whole_value(spark, arrays):
     assert [[json.loads(entry["text"]) for entry in page] for page in entries] == arrays
 
 
+def test_numbers_keep_every_digit(spark):
+    numbers = "12345678901234567.89, 1e-400, 1E+400, -0.10, 123456789012345678901234567890"
+    item = f'{{"id": 1, "note": "1.50 \\" 2e5", "deep": {{"values": [{numbers}]}}, "last": 1e400}}'
+    bodies = [f'{{"results": [{elements}]}}' for elements in (item, f'{item}, {numbers}, "1.0"')]
+    pages = evaluate(spark, array_entries(F.col("text"), "results", ["id"], True)["text"], bodies)
+    for body, page in zip(bodies, pages):
+        kept = [json.loads(text, parse_float=Decimal) for text in page]
+        assert repr(kept) == repr(json.loads(body, parse_float=Decimal)["results"])
+
+
+@given(objects=st.lists(st.dictionaries(STRINGS, VALUES), min_size=20))
+def test_an_object_can_be_rebuilt_from_its_fields(spark, objects):
+    texts = [json.dumps(fields, indent=1) for fields in objects]
+    rebuilt = evaluate(spark, object_text(object_fields(F.col("text"))), texts)
+    non_null = [{k: v for k, v in fields.items() if v is not None} for fields in objects]
+    assert [json.loads(text or "{}") for text in rebuilt] == non_null
+
+
+def test_fields_are_told_apart_exactly_and_the_last_repeat_wins(spark):
+    text = '{"id": 1, "ID": 2, "a": 1, "a": 1.10, "b": 1, "b": null}'
+    rebuilt = evaluate(spark, object_text(object_fields(F.col("text"), skip=["id"])), [text])
+    assert rebuilt == ['{"ID":2,"a":1.10}']
+
+
 def test_a_string_that_looks_like_an_item_is_none(spark):
     body = json.dumps({"results": ['{"id": 1}', {"id": 2}, [{"id": 3}]]})
     ids = array_entries(F.col("text"), "results", ["id"], False)["item"]["id"]

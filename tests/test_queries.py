@@ -17,6 +17,7 @@ JSON_COLUMNS = {
     "page_items": ["payload"],
     "extract_to_bronze": ["line"],
     "bronze_to_silver": ["authors", "events", "launches"],
+    "carry_undeclared_fields": ["value"],
 }
 
 # Queries that hand out new keys: their statement without those, the key, and its table.
@@ -52,7 +53,14 @@ def test_query_equals_its_statement(spark, folder, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["item_version_history", "entity_pairs", "star_join", "story_threads", "warehouse_load"],
+    [
+        "item_version_history",
+        "entity_pairs",
+        "star_join",
+        "story_threads",
+        "warehouse_load",
+        "warehouse_repair",
+    ],
 )
 def test_splitting_hot_groups_changes_no_result(spark, awkward_folder, at_scale, name):
     rows = records(QUERIES[name](spark, awkward_folder))

@@ -22,8 +22,8 @@ def land(spark, lake, *lines):
     Bronze(spark, lake.bronze).land_backlog(lines_table(spark, *lines))
 
 
-def move(spark, lake, *dates, **options):
-    run_silver(spark, lake.bronze, lake.silver, lake.refused_lines, dates, **options)
+def move(spark, lake, *dates):
+    run_silver(spark, lake.bronze, lake.silver, lake.refused_lines, dates)
     return tuples(read_silver(spark, lake.silver), "ingestion_date", "id")
 
 
@@ -42,9 +42,9 @@ def test_every_line_is_accepted_refused_or_blank(spark, lake):
     refused = ['{"id": 3', item(None), item(4, updated_at="soon")]
     land(spark, lake, *map(line, [*accepted, *refused, "", " \t"]))
 
-    moved = move(spark, lake, DAY, extra_fields=["reading_minutes"])
+    moved = move(spark, lake, DAY)
     assert moved == [(DAY, 1), (DAY, 1), (DAY, 2)]
-    assert tuples(spark.read.parquet(lake.silver), "reading_minutes")[-1] == ("4",)
+    assert tuples(spark.read.parquet(lake.silver), "extra_fields")[-1] == ('{"reading_minutes":4}',)
     assert tuples(spark.read.parquet(lake.refused_lines), "reason", "line") == [
         ("bad_id", line(refused[1])["line"]),
         ("bad_json", refused[0]),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlake import skew
 from feedlake.operators import ordered
-from feedlake.operators.dimensions import fill_keys
+from feedlake.operators.dimensions import merge_dimension
 from tests.support import plan_of, table, tuples
 
 ROWS = 12_000
@@ -68,6 +68,18 @@ def test_a_lookup_over_the_limit_is_salted_instead_of_broadcast(spark, skewed, m
         assert ("_salt" in plan, "strategy=broadcast" in plan) == (salted, not salted)
 
 
+def test_nested_values_count_towards_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 1_000)
+    schema = "held struct<parts: array<binary>>"
+    assert skew.fits_broadcast(table(spark, schema, [({"parts": [b"x" * 400, None]},), (None,)]))
+    assert not skew.fits_broadcast(table(spark, schema, [({"parts": [b"x" * 400] * 3},)]))
+
+
+def test_hot_groups_of_a_large_table_are_found_from_a_sample(spark):
+    rows = spark.range(300_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
+    assert rows.where(skew.hot_groups(rows, ["key"])).count() == 100_000
+
+
 def test_only_a_hot_folder_is_written_by_several_tasks(spark, skewed):
     coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(coalescing, False)
@@ -79,10 +91,11 @@ def test_only_a_hot_folder_is_written_by_several_tasks(spark, skewed):
     assert writers.pop(0) >= 4 and set(writers.values()) == {1}
 
 
-def test_new_keys_are_distinct_nearly_dense_and_independent_of_partitioning(skewed):
+def test_new_keys_are_distinct_nearly_dense_and_independent_of_partitioning(spark, skewed):
     def keyed(rows):
-        blank = rows.withColumn("new", F.when(F.col("position") == 0, F.lit(7).cast("long")))
-        return tuples(fill_keys(blank, ["position"], "new", 100), "position", "new")
+        held = table(spark, "topic_name string, topic_key long", [("0", 7)])
+        members = rows.select(F.col("position").cast("string").alias("topic_name"))
+        return tuples(merge_dimension("dim_topic", held, members, 100))
 
     stored, *keys = [key for _, key in keyed(skewed)]
     assert stored == 7

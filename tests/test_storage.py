@@ -7,10 +7,11 @@ import pytest
 
 from feedlake.errors import ConcurrentPublishError, ConfigurationError, MissingInputError
 from feedlake.schemas import INGEST_STATE
+from feedlake.sources.key_ranges import covering_ranges
 from feedlake.sources.scratch import checkpoint_root, materialized
 from feedlake.sources.table_set import TableSet
 from tests.feed import add_file, data_files
-from tests.support import table, tuples
+from tests.support import plan_of, table, tuples
 
 
 def pairs(spark, *rows):
@@ -77,6 +78,36 @@ def test_later_patches_win_and_are_folded_in_when_many(spark, lake):
     assert patch(("e", 4)) == ([(None, 2), ("a", 1), ("d", 3), ("e", 4)], 1)
 
 
+def test_tiny_patches_are_merged_with_each_other_and_leave_the_base_alone(spark, lake):
+    tables = TableSet(spark, lake.gold)
+    base = tables.write("rows", spark.range(50_000).selectExpr("md5(string(id)) value", "id key"))
+    for key in range(20):
+        tables.patch("rows", pairs(spark, ("patched", key)), ["key"])
+        if key == 14:
+            seen = tables.revision("rows")
+    current = tables.read("rows")
+    assert set(base.inputFiles()) < set(current.inputFiles())
+    assert len({Path(name).parent for name in current.inputFiles()}) == 5
+    assert (current.count(), current.where("value = 'patched'").count()) == (50_000, 20)
+    assert set(tuples(tables.changes_since("rows", seen), "key")) >= set(zip(range(15, 20)))
+
+
+def test_the_wanted_ids_are_pushed_into_the_scan(spark, lake):
+    tables = TableSet(spark, lake.gold)
+    tables.write("rows", pairs(spark, ("a", 3), ("b", 5_000), ("c", 2**40)))
+    found = tables.read("rows", matching=pairs(spark, (None, 3), (None, 2**40)).select("key"))
+    assert "And(GreaterThanOrEqual(key,0),LessThanOrEqual(key,255))" in plan_of(found)
+    assert tuples(found, "value") == [("a",), ("c",)]
+
+
+@pytest.mark.parametrize("stride", [1, 10**3, 10**15])
+def test_ranges_cover_any_spread_of_ids(spark, stride):
+    ids = [-(2**63), 2**63 - 1, *(stride * n for n in range(-3_000, 3_000))]
+    keys = table(spark, "key long", zip([None, *ids]))
+    assert keys.where(covering_ranges(keys, "key")).count() == len(ids)
+    assert keys.where(covering_ranges(keys.limit(0), "key")).isEmpty()
+
+
 def test_changes_since_a_revision_are_known_until_the_table_is_rewritten(spark, lake):
     tables = TableSet(spark, lake.gold)
     tables.write("rows", pairs(spark, ("a", 1), ("b", 2)))

@@ -2,10 +2,12 @@
 
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedlake.operators.dimensions import DIMENSION_KEYS
 from feedlake.plans.extract import run_extract
 from feedlake.sources.bronze import Bronze
 from feedlake.sources.silver import read_silver
@@ -75,8 +77,9 @@ def test_silver_takes_each_file_once(spark, lake, checkpoint):
     deliver(spark, lake, 2, item(1), item(1), "made-up garbage")
     deliver(spark, lake, 3, item(2))
     assert run() == run() == [(1,), (1,), (2,)]
-    deliver(spark, lake, 1, item(3))
+    deliver(spark, lake, 1, item(3, reading_minutes=4))
     assert run() == [(1,), (1,), (2,), (3,)]
+    assert ('{"reading_minutes":4}',) in tuples(read_silver(spark, lake.silver), "extra_fields")
     assert tuples(spark.read.parquet(lake.refused_lines), "reason") == [("bad_json",)]
 
 
@@ -118,6 +121,15 @@ def test_facts_keep_their_keys_and_newest_complete_line(
     assert facts("title") == [(1, "second"), (2, "stays"), (3, None)]
     assert facts("content_key")[:2] == keys
 
+    before = Warehouse(spark, lake.warehouse)
+    deliver(spark, lake, 3, item(1, updated=3, title="loses the tie"), item(2, 2, title="wins it"))
+    await_streams(start())
+    after = Warehouse(spark, lake.warehouse)
+    assert facts("title") == [(1, "second"), (2, "wins it"), (3, None)]
+    assert all(before.revision(name) == after.revision(name) for name in DIMENSION_KEYS)
+    assert not {"title", "summary"} & set(after.read("streamed_versions").columns)
+    assert not Path(checkpoint, "state").exists()
+
 
 def test_a_running_monitor_counts_a_page_that_is_days_late(spark, lake, checkpoint):
     noon, later = datetime(2024, 3, 1, 12), datetime(2024, 3, 9)

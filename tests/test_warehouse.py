@@ -6,19 +6,30 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from feedlake.errors import ConstraintError, MissingColumnError, MissingInputError
-from feedlake.operators import dimensions, reports
+from feedlake.operators import dimensions, facts, reports
 from feedlake.operators.rollups import rollup
 from feedlake.operators.warehouse_audits import constraint_violations
 from feedlake.plans import warehouse as loads
 from feedlake.plans.export import export_warehouse
 from feedlake.plans.gold import refresh_gold
+from feedlake.plans.merge import merge_star
+from feedlake.plans.repair import repair_warehouse
 from feedlake.rules import Rules
 from feedlake.schemas import STAR
 from feedlake.sources.database import Database, create_table_sql, upsert_star
 from feedlake.sources.silver import write_silver
 from feedlake.sources.warehouse import Warehouse
-from tests.feed import DAY, GOLDEN_LINES, STORED_STAR, data_files, silver_table, star_tables
-from tests.support import table, tuples
+from tests.feed import (
+    DAY,
+    GOLDEN_LINES,
+    STORED_STAR,
+    data_files,
+    item,
+    line,
+    silver_table,
+    star_tables,
+)
+from tests.support import plan_of, table, tuples
 
 CONTENT = (
     "id long, content_type string, published_date date, news_site string, topic string, "
@@ -58,6 +69,8 @@ def test_first_load_fills_the_star_and_a_second_changes_nothing(spark, lake):
         (1, "no_news_site"),
         (2, "no_published_date"),
     ]
+    for name, rows in loaded.star().items():
+        assert spark.read.parquet(*rows.inputFiles()).schema == STAR[name]
     busiest = reports.top_sources(loaded.table("fact_content"), loaded.table("dim_source"))
     assert tuples(busiest) == [("Orbit Daily", "articles", 2), ("Sky Notes", "blogs", 2)]
 
@@ -84,6 +97,12 @@ def test_a_match_is_overwritten_under_its_key(spark, lake, warehouse, prune):
     assert star["fact_trends_daily"] == [*stale, (20240301, new_topic, 2)]
 
 
+def test_the_upsert_scans_each_side_once_and_shuffles_once(spark, warehouse):
+    stored = warehouse.table("fact_content")
+    plan = plan_of(facts.upsert_content(stored, stored.drop("content_key"), 20), "simple")
+    assert [plan.count(step) for step in ("FileScan", "Exchange", "Sort ", "Join")] == [2, 1, 1, 0]
+
+
 def test_load_fails_without_gold(spark, lake):
     with pytest.raises(MissingInputError, match="content_enriched"):
         loads.load_warehouse(spark, lake.gold, lake.warehouse)
@@ -159,6 +178,61 @@ def test_reclassifying_changes_nothing_but_topic_keys(spark, lake, warehouse):
     assert star["fact_content"] == [unmoved, (*moved[:5], crewed_key, *moved[6:])]
 
 
+def test_repair_mends_what_it_can_and_sets_the_rest_aside(spark, lake, warehouse):
+    def fact(key, item_id, day, source, topic):
+        return key, "articles", item_id, day, source, topic, "Moon", None, None, None
+
+    broken = [fact(30, 3, 20240229, 99, 98), fact(40, 4, 20240230, 7, 97)]
+    broken += [fact(50, 5, 20240302, 99, 4)]
+    counts = [(20240303, 4, 1), (20240304, 96, 1)]
+    for name, rows in {"fact_content": broken, "fact_trends_daily": counts}.items():
+        warehouse.write(name, table(spark, STAR[name], STORED_STAR[name] + rows))
+    warehouse.publish()
+    lines = [item(3, 1), item(3, 2, news_site="Sky"), item(5, 1), item(5, 2, news_site=None)]
+    write_silver(silver_table(spark, *map(line, lines)), lake.silver)
+
+    assert [row[1:] for row in tuples(repair_warehouse(spark, lake.warehouse, lake.silver))] == [
+        (30, 20240229, 98, True, True, True, "mended", "Sky", "science"),
+        (40, 20240230, 97, True, False, True, "quarantined", None, None),
+        (50, 20240302, 4, True, True, False, "quarantined", None, None),
+        (None, 20240303, 4, True, False, False, "mended", None, "launch"),
+        (None, 20240304, 96, True, False, True, "quarantined", None, None),
+    ]
+    star, repaired = visible(spark, lake), Warehouse(spark, lake.warehouse)
+    assert [key for key, *_ in star["dim_date"]] == [20240229, 20240301, 20240303]
+    assert star["fact_content"][:-1] == STORED_STAR["fact_content"]
+    assert star["dim_source"][-1][0] > 99 and star["dim_topic"][-1][0] > 98
+    set_aside = [(*broken[1], "no_date,no_topic"), (*broken[2], "no_date,no_source")]
+    assert tuples(repaired.read("quarantined_fact_content")) == set_aside
+    assert repair_warehouse(spark, lake.warehouse, lake.silver).isEmpty()
+
+
+def test_a_merge_goes_by_names_whatever_the_keys(spark, lake, warehouse, tmp_path):
+    clashing = star_tables(
+        spark,
+        dim_topic=[(4, "science"), (5, "launch")],
+        dim_source=[(8, "Orbit", "articles")],
+        fact_content=[(20, "articles", 1, 20240301, 8, 4, "Moon", None, None, None)],
+        fact_trends_daily=[(20240301, 5, 9)],
+    )
+    source = Warehouse(spark, str(tmp_path / "source"))
+    for name, rows in clashing.items():
+        source.write(name, rows)
+    source.publish()
+
+    merge_star(spark, source.root, lake.warehouse)
+    star = visible(spark, lake)
+    science = star["dim_topic"][1][0]
+    merged_fact = (10, "articles", 1, 20240301, 7, science, "Moon", None, None, None)
+    assert star == STORED_STAR | {
+        "dim_topic": [(4, "launch"), (science, "science")],
+        "fact_content": [merged_fact, STORED_STAR["fact_content"][1]],
+        "fact_trends_daily": [(20240301, 4, 9)],
+    }
+    merge_star(spark, source.root, lake.warehouse)
+    assert visible(spark, lake) == star
+
+
 def in_database(spark, database):
     return {n: tuples(spark.read.jdbc(database.url, n), *STAR[n].names) for n in STAR}
 
@@ -179,14 +253,39 @@ def test_rows_staged_twice_arrive_once_and_a_refused_row_undoes_all(spark, datab
     upsert_star(database, star_tables(spark, fact_content=STORED_STAR["fact_content"] * 2))
     assert in_database(spark, database) == STORED_STAR
 
-    renamed_and_orphan = star_tables(spark, dim_topic=[(4, "new")], fact_trends_daily=[(1, 4, 1)])
+    new_and_orphan = star_tables(spark, dim_topic=[(5, "new")], fact_trends_daily=[(1, 4, 1)])
     with pytest.raises(Py4JJavaError, match="foreign key"):
-        upsert_star(database, renamed_and_orphan)
+        upsert_star(database, new_and_orphan)
     assert in_database(spark, database) == STORED_STAR
     tables = spark.read.jdbc(database.url, "sys.systables").where("tabletype = 'T'")
     assert tables.count() == len(STAR)
 
 
+@pytest.mark.parametrize(
+    "changed",
+    [
+        {"dim_topic": [(4, "launch ")]},
+        {"dim_source": [(7, "Orbit", "articles"), (9, "Orbit ", "articles")]},
+        {"fact_content": [(10, "articles", 3, 20240301, 7, 4, None, None, None, None)]},
+    ],
+    ids=["renamed member", "rekeyed member", "key of another item"],
+)
+def test_export_refuses_a_database_with_keys_of_its_own(spark, database, changed):
+    upsert_star(database, star_tables(spark))
+    with pytest.raises(ConstraintError, match=next(iter(changed))):
+        upsert_star(database, star_tables(spark, **changed))
+    assert in_database(spark, database) == STORED_STAR
+
+
+def test_pruned_counts_leave_the_database(spark, lake, warehouse, database):
+    export_warehouse(spark, lake.warehouse, database)
+    for topic in ("science", "policy"):
+        loads.load_tables(*gold_of(spark, {"id": 1, "topic": topic}), warehouse, prune=True)
+    export_warehouse(spark, lake.warehouse, database)
+    assert in_database(spark, database) == visible(spark, lake)
+    assert len(visible(spark, lake)["fact_trends_daily"]) == 1
+
+
 def test_other_databases_get_plain_text_keys():
     assert create_table_sql(Database("jdbc:postgresql://db.example/feed"), "dim_topic") == (
         'CREATE TABLE dim_topic ("topic_key" BIGINT NOT NULL, "topic_name" TEXT NOT NULL, '
