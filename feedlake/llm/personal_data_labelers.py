@@ -6,7 +6,7 @@ and constant stack on any text.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -91,6 +91,17 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]+", "")
 
 
+_CARD = Finder(
+    "card",
+    r"[0-9](?:[ -]?[0-9])++",
+    hint="[0-9]",
+    cues="amex|card|carte|credit|debit|karte|mastercard|tarjeta|visa",
+    check=passes_luhn,
+    certain=True,
+    layout=r"^[0-9]{4}([ -]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})$",
+    personal=r"^(?:3[47]|4|5[1-5]|6011|65).{11}",
+)
+
 FINDERS = (
     Finder(
         "email",
@@ -112,16 +123,7 @@ FINDERS = (
         layout=r"^[1-9][0-9]{0,2}(?:\.[0-9]{1,3}){3}$",
         impersonal=r"^(?:0|10|127|192\.168|255)\.",
     ),
-    Finder(
-        "card",
-        r"[0-9](?:[ -]?[0-9])++",
-        hint="[0-9]",
-        cues="amex|card|carte|credit|debit|karte|mastercard|tarjeta|visa",
-        check=passes_luhn,
-        certain=True,
-        layout=r"^[0-9]{4}([ -]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})$",
-        personal=r"^(?:3[47]|4|5[1-5]|6011|65).{11}",
-    ),
+    _CARD,
     Finder(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
@@ -141,6 +143,12 @@ FINDERS = (
         layout=r"^(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[0-9]{3}[.-][0-9]{4}$",
         impersonal=r"^\(?8(?:00|33|44|55|66|77|88)",
     ),
+    # A card number next to another number, which spoils the check digit of their common run.
+    replace(
+        _CARD,
+        pattern=r"[0-9](?<![\w.].)[0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{3,4}(?!\w)",
+        certain=False,
+    ),
     Finder(
         "ssn",
         r"(?=[0-9])(?<![\w-])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![\w-])",

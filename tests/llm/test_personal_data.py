@@ -85,6 +85,7 @@ def test_votes_tell_personal_values_from_lookalikes(spark, untrained):
         "Call me on 2025550143": [("phone", "2025550143")],
         "It took 2025550143 steps": [],
         "Phone +1 (202) 555-0143": [("phone", "+1 (202) 555-0143")],
+        "Paid by 4111111111111111 12 days ago": [("card", "4111111111111111")],
         "IBAN GB82 WEST 1234 5698 7654 32": [("iban", "GB82 WEST 1234 5698 7654 32")],
         "Code GB83 WEST 1234 5698 7654 32": [],
         "Dr. Jane Testperson, born 1970-01-02": [
