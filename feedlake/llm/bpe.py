@@ -6,11 +6,12 @@ near it, so a window around each join is encoded anew, and doubled until its out
 exactly with those that both sides already have.
 """
 
-import re
+import json
+import os
 import unicodedata
 from array import array
-from collections.abc import Callable, Sequence
-from functools import cached_property
+from collections.abc import Sequence
+from functools import cached_property, partial
 from itertools import count, takewhile
 from pathlib import Path
 from typing import NamedTuple
@@ -22,15 +23,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from feedlake.functions.binding import with_column_once
 from feedlake.llm.columns import digest, spare_name, whole_text
-from feedlake.llm.workers import per_batch, per_row
+from feedlake.llm.merges import MergeTable, is_plain, string_bytes
+from feedlake.llm.workers import per_batch
 from feedlake.session import shuffle_partitions
 from feedlake.skew import join_lookup
 
-# A space that ends a word.
-_WORD_END = re.compile(r" (?<=\S )")
-_WORD_PROBE = "It's  a test ,\tof the\n\n  12345 spaces .   (é) é ́ 'll 你好 -- end "
-_CACHED_WORDS = 400_000
+# A text that would encode differently word by word if a token could span two words.
+_WORD_PROBE = (
+    "It's  a Test, ÉTÉ Straße internationalisation. b.c ,\tof the\n\n"
+    "  12345 spaces .   (é) é ́ 'll 你好 -- end "
+)
+_CACHED_WORDS = 300_000
 _CACHED_WORD_CHARS = 64
 
 _FIRST_WINDOW_CHARS = 128
@@ -54,6 +59,7 @@ class Vocabulary:
 
     def __init__(self, definition: str):
         self.definition = definition
+        self._known_words: dict[str, bytes] = {}
 
     def __reduce__(self) -> tuple:
         return Vocabulary, (self.definition,)
@@ -64,8 +70,18 @@ class Vocabulary:
         return cls(Path(path).read_text(encoding="utf-8"))
 
     def encode(self, text: str) -> np.ndarray:
-        """A text's ids. If no token can span a space, each word is encoded once and remembered."""
-        return np.frombuffer(self._encoder(text), np.int32)
+        """One text's ids."""
+        return np.frombuffer(self._packed_ids([text])[0], np.int32)
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's ids.
+
+        If no token can span two words, each distinct word is encoded once: plain ones all together
+        by the merge table, the others by the library, whose answers are remembered.
+        """
+        if self._splits_words:
+            return self._encode_by_word(texts.cast(pa.string()))
+        return _id_lists(self._packed_ids(texts.to_pylist()))
 
     def decode(self, ids: pa.ListArray) -> pa.Array | list[str]:
         """The text of each list of ids; ids that the vocabulary lacks are skipped."""
@@ -113,6 +129,8 @@ class Vocabulary:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark gives a task one core, whereas the library would start a thread for every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -125,34 +143,50 @@ class Vocabulary:
         return pa.array(list(takewhile(lambda token: token is not None, tokens)), pa.string())
 
     @cached_property
-    def _encoder(self) -> Callable[[str], bytes]:
-        def at_once(text: str) -> bytes:
-            return array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-        def by_word(text: str) -> bytes:
-            first, *others = _WORD_END.split(text)
-            return at_once(first) + b"".join(map(words.__getitem__, others))
+    def _merges(self) -> MergeTable | None:
+        model, normalizer = json.loads(self.definition)["model"], self._tokenizer.normalizer
+        if not MergeTable.suits(model):
+            return None
+        lower_case = normalizer is not None and normalizer.normalize_str("A") == "a"
+        keep_space = len(set(self._packed_ids(["a", " a"]))) == 2
+        return MergeTable(model, lower_case, keep_space)
 
-        words = _WordCache(at_once)
+    @cached_property
+    def _splits_words(self) -> bool:
         splitter = self._tokenizer.pre_tokenizer
-        splits_words = splitter is not None and len(splitter.pre_tokenize_str("a b . . 1 1")) >= 6
-        return by_word if splits_words and by_word(_WORD_PROBE) == at_once(_WORD_PROBE) else at_once
-
-
-class _WordCache(dict):
-    """The packed ids of words that follow a space. Starts afresh when it is full."""
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(word) <= _CACHED_WORD_CHARS:
-            self[word] = ids
+        if splitter is None or len(splitter.pre_tokenize_str("a b. . 1 1")) < 6:
+            return False
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = _WORD_PROBE + " ".join(token.content for token in added)
+        return self._encode_by_word(pa.array([probe])).to_pylist() == [self.encode(probe).tolist()]
+
+    def _encode_by_word(self, texts: pa.StringArray) -> pa.ListArray:
+        words, first_words = _cut_into_words(texts)
+        coded = pc.dictionary_encode(words)
+        plain = is_plain(coded.dictionary) & (self._merges is not None)
+        parts = [self._remembered(coded.dictionary.filter(~plain).to_pylist())]
+        if plain.any():
+            parts.append(self._merges.encode(coded.dictionary.filter(plain)))
+        places = np.where(plain, len(parts[0]) + np.cumsum(plain), np.cumsum(~plain)) - 1
+        ids = pa.concat_arrays(parts).take(places[coded.indices.to_numpy()])
+        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
+
+    def _remembered(self, words: list[str]) -> pa.ListArray:
+        known = self._known_words
+        unseen = [word for word in words if word not in known]
+        known.update(zip(unseen, self._packed_ids(unseen)))
+        ids = _id_lists([known[word] for word in words])
+        for word in unseen:
+            if len(word) > _CACHED_WORD_CHARS or len(known) > _CACHED_WORDS:
+                del known[word]
         return ids
 
+    def _packed_ids(self, texts: list[str]) -> list[bytes]:
+        # The library's result objects are large, so only a few exist at a time.
+        chunks = (texts[start : start + 256] for start in range(0, len(texts), 256))
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return [array("i", encoded.ids).tobytes() for chunk in chunks for encoded in encode(chunk)]
+
 
 def with_token_ids(
     docs: DataFrame,
@@ -170,7 +204,7 @@ def with_token_ids(
     """
     text = whole_text(text_column)
     is_long = F.coalesce(F.octet_length(F.col(text_column).cast("string")), F.lit(0)) > piece_bytes
-    short = docs.where(~is_long).withColumn("token_ids", _encoded(vocabulary, text))
+    short = with_column_once(docs.where(~is_long), "token_ids", _encoded(vocabulary, text))
 
     key, ids = spare_name(docs, "key"), spare_name(docs, "ids")
     long = docs.where(is_long).withColumn(key, digest(text))
@@ -220,7 +254,30 @@ def _encode_in_pieces(texts: DataFrame, vocabulary: Vocabulary, piece_bytes: int
 
 
 def _encoded(vocabulary: Vocabulary, text: Column) -> Column:
-    return per_row(vocabulary.encode, "array<int>", text)
+    return per_batch(vocabulary.encode_all, "array<int>", text)
+
+
+def _cut_into_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """All words and closing marks in one array, and the offsets of the texts in it.
+
+    A word takes the space before it. A run of white space may be one token, so only a space next
+    to visible ASCII starts a word.
+    """
+    data, bounds = string_bytes(texts)
+    visible = (data > 0x20) & (data < 0x7F)
+    starts = np.zeros(len(data) + 1, bool)
+    starts[bounds] = True
+    starts[1:-2] |= (data[1:-1] == 0x20) & (visible[:-2] | visible[2:] & ~starts[2:-1])
+    letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    starts[1:-1] |= letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    cuts = np.flatnonzero(starts).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, np.searchsorted(cuts, bounds)
+
+
+def _id_lists(packed: list[bytes]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, packed)], dtype=np.int32) // 4
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 
 
 def _common_start(first: np.ndarray, second: np.ndarray) -> int:

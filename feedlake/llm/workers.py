@@ -38,6 +38,7 @@ def per_batch(compute: Callable[..., pa.Array | list], returns: str, *columns: C
         result = compute(*arrays)
         return result if isinstance(result, pa.Array) else pa.array(result, arrow_type)
 
+    apply.__name__ = compute.__name__
     return F.arrow_udf(apply, data_type)(*columns)
 
 
@@ -47,4 +48,5 @@ def per_row(compute: Callable[..., object], returns: str, *columns: Column) -> C
     def each_row(*arrays: pa.Array) -> list:
         return list(map(compute, *(array.to_pylist() for array in arrays)))
 
+    each_row.__name__ = compute.__name__
     return per_batch(each_row, returns, *columns)

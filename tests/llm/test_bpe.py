@@ -4,6 +4,7 @@ import os
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -14,11 +15,12 @@ from feedlake.llm.bpe import Piece, Vocabulary, decoded_text, with_token_ids
 from feedlake.llm.queries import VOCABULARY_FILE, default_vocabulary, token_round_trip
 from tests.llm.brute_force import sha256
 from tests.llm.corpus import ODD_ROWS, prose, sample_rows
-from tests.support import records, sample_folder, table, tuples
+from tests.support import plan_of, records, sample_folder, table, tuples
 
 FRAGMENTS = [
     *("a", "ab", "the", "Σ", "İ", "日本", "😀", "1", "!", "'", "'s", "'ll", "ᄀ", "ᅡ"),
     *(" ", "\n", "\t ", " ", "\x1c", "́", "̖", "<|endoftext|>", "<|end", " word"),
+    *(".", ",", "É", "ß", "ÿ", "×", " Q", " a"),
 ]
 runs = st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 3, 40, 127, 300]))
 texts = st.lists(runs, max_size=25).map(lambda parts: "".join(text * n for text, n in parts))
@@ -42,7 +44,8 @@ def test_pieces_cut_anywhere_concatenate_exactly(vocabulary, library, text, shar
     cuts = [0, *sorted(int(share * len(text)) for share in shares), len(text)]
     pieces = [Piece(text[a:b], vocabulary.encode(text[a:b])) for a, b in pairwise(cuts)]
     expected = library.encode(text, add_special_tokens=False).ids
-    assert vocabulary.encode(text).tolist() == expected
+    batch = pa.array(["sliced off", text, *(piece.text for piece in pieces)])[1:]
+    assert vocabulary.encode_all(batch).to_pylist() == [expected, *(p.ids.tolist() for p in pieces)]
     assert vocabulary.concatenate(pieces).ids.tolist() == expected
 
 
@@ -75,6 +78,12 @@ def test_odd_rows_in_small_pieces(odd_docs, vocabulary, library):
         assert library.decoder is None or row["decoded"] == (row["text"] or "")
 
 
+def test_a_text_is_encoded_once_however_often_its_ids_are_used(spark):
+    plan = plan_of(token_round_trip(spark, sample_folder("sf0.01")), "simple")
+    # Once for the short texts, and once for the pieces of the long ones.
+    assert plan.count("encode_all(") == 2
+
+
 def test_decoding_skips_what_is_no_token(spark, vocabulary, library):
     rows = table(spark, "ids array<int>", [(None,), ([],), ([70, None, -1, 10**6, 71],)])
     decoded = rows.select(decoded_text(vocabulary, F.col("ids")).alias("text"))
