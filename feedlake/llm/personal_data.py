@@ -85,9 +85,9 @@ def with_personal_data(
 
     A span has a ``start`` and an exclusive ``end`` in code points, a ``kind`` and a
     ``probability``. Well-formed email and IP addresses, card numbers and international phone
-    numbers are ``certain`` and always reported. Any other span needs the ``threshold``, and gives
-    way to a certain or an earlier one that overlaps it. A null or empty text has none. Every row
-    is scanned on its own, so nothing is shuffled.
+    numbers are ``certain`` and always reported. A value with a wrong checksum never is. Any other
+    span needs the ``threshold``, and gives way to a certain or an earlier one that overlaps it. A
+    null or empty text has none. Every row is scanned on its own, so nothing is shuffled.
     """
 
     def judged(span: Column) -> Column:
@@ -129,12 +129,14 @@ def _spans(number: int, finder: Finder, text: Column) -> Column:
 
     def span(value: Column, end: Column, before: Column, after: Column) -> Column:
         passes = finder.check(value) if finder.check else F.lit(True)
+        # True or false where the span's fate is settled, null where the model has to decide.
+        certain = passes if finder.certain else F.when(~passes, False)
         return F.struct(
             (end - F.length(value)).alias("start"),
             F.lit(number).alias("finder"),
             end.alias("end"),
             F.lit(finder.kind).alias("kind"),
-            (passes if finder.certain else F.lit(None).cast("boolean")).alias("certain"),
+            certain.alias("certain"),
             votes(finder, value, before, after).alias("votes"),
             _features(number, value, before, after).alias("features"),
         )

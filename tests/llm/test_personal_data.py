@@ -55,7 +55,10 @@ def test_sample_equals_plain_search_and_clean_texts_stay_clean(spark):
     for row in sample_rows():
         spans = plain_search(row["text"])
         counts = (sum(span[0] == kind for span in spans) for kind in WELL_FORMED)
-        expected.append((row["doc_id"], *counts, sha256(listing(spans)), listing(spans)))
+        numbers = re.finditer(r"\b[0-9]{16}\b", row["text"])
+        cards = {("card", *number.span()) for number in numbers if is_card(number[0])}
+        all_spans = sorted(cards.union(spans), key=lambda span: span[1])
+        expected.append((row["doc_id"], *counts, sha256(listing(spans)), listing(all_spans)))
     result = personal_data_scan(spark, sample_folder("sf0.01"))
     assert not re.search("Python|Arrow|Exchange", plan_of(result, "simple"))
     assert tuples(result) == sorted(expected)
