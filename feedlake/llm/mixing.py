@@ -34,6 +34,7 @@ _CLASSES = range(len(LENGTH_BOUNDS) + 1)
 _LENGTH_SLACK = 0.01
 _NEWTON_STEPS = 40
 _TOLERANCE = 1e-4
+_RATE_STEPS = 2**22
 
 
 def word_count(text: Column) -> Column:
@@ -93,7 +94,9 @@ def with_mix(
     tilted = materialize(tilted.select("key", "rows", "source_size", "target", "tilt"), "tilts")
 
     def rate_of(tilt: Column, size: Column) -> Column:
-        return max_copies * _logistic(tilt + numbers(length_tilts)[_length_class(size)])
+        # A rate a hair off a whole number would crowd a whole source into one bin of the rounding.
+        share = _logistic(tilt + numbers(length_tilts)[_length_class(size)])
+        return F.rint(max_copies * share * _RATE_STEPS) / _RATE_STEPS
 
     rated = join_lookup(sized, tilted, ["key"], ["draw"])
     rules = rounding_rules(rated.withColumn("rate", rate_of(F.col("tilt"), F.col("size"))))

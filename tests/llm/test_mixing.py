@@ -73,6 +73,13 @@ def test_hot_source_is_rounded_closely_and_alike_in_every_run(spark, either_scal
         assert taken == pytest.approx(rows[0][-1], abs=tolerance)
 
 
+def test_natural_proportions_take_every_document_exactly_once(spark):
+    sizes = {"a": [7] * 30 + [900], "b": [70] * 11}
+    weights = table(spark, WEIGHTS, [(name, sum(own) / 3) for name, own in sizes.items()])
+    mixed = with_mix(sized_documents(spark, sizes), weights, budget=1.0, max_copies=3)
+    assert set(tuples(mixed, "rate", "copies")) == {(1.0, 1)}
+
+
 def test_weights_are_dealt_by_code_point_with_null_last(spark):
     names = ["", "B", "a", *(f"s{n:03}" for n in range(100)), "é", "￿", "😀", None]
     docs = sized_documents(spark, dict.fromkeys(reversed(names), [1, 1]))
