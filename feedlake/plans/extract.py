@@ -7,6 +7,7 @@ holds only while the number stands for the same pages, so a job claims it before
 
 import json
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from feedlake.log import log_event
 from feedlake.operators import changes
 from feedlake.operators.pages import first_entries, rejected_entries, whole_entries
 from feedlake.schemas import INGEST_STATE, STATE_KEY
+from feedlake.session import run_together
 from feedlake.sources import files
 from feedlake.sources.bronze import Bronze
 from feedlake.sources.landing import read_pages
@@ -71,11 +73,15 @@ def extract_pages(
     fetched = whole_entries(landed)
     if batch.limit is not None:
         fetched = first_entries(fetched, batch.limit).drop("arrival_no")
+
+    def decide(entries: DataFrame) -> DataFrame:
+        stored = state.read(STATE_TABLE, INGEST_STATE, matching=entries.select(*STATE_KEY))
+        return materialize(changes.decide_entries(entries, stored), "decisions")
+
     with materialized(state.spark, fetched, "entries") as entries:
         claim_batch(state, batch)
-        rejected = files.write_batch(rejected_entries(entries), quarantine, batch_id)
-        stored = state.read(STATE_TABLE, INGEST_STATE, matching=entries.select(*STATE_KEY))
-        decided = materialize(changes.decide_entries(entries, stored), "decisions")
+        set_aside = partial(files.write_batch, rejected_entries(entries), quarantine, batch_id)
+        rejected, decided = run_together(state.spark, [set_aside, partial(decide, entries)])
 
     changed = changes.changed_entries(decided)
     dates = bronze.land_changes(changed, batch_id)
