@@ -10,7 +10,7 @@ import json
 import os
 import unicodedata
 from array import array
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 from itertools import count, takewhile
 from pathlib import Path
@@ -23,8 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedlake.functions.binding import with_column_once
-from feedlake.llm.columns import digest, spare_name, whole_text
+from feedlake.llm.columns import digest, spare_name, whole_text, with_fields
 from feedlake.llm.merges import MergeTable, is_plain, string_bytes
 from feedlake.llm.workers import per_batch
 from feedlake.session import shuffle_partitions
@@ -83,12 +82,12 @@ class Vocabulary:
             return self._encode_by_word(texts.cast(pa.string()))
         return _id_lists(self._packed_ids(texts.to_pylist()))
 
-    def decode(self, ids: pa.ListArray) -> pa.Array | list[str]:
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids; ids that the vocabulary lacks are skipped."""
         flat = ids.flatten().to_numpy()
         if self._tokenizer.decoder or flat.max(initial=0) >= len(self._tokens):
-            decode = self._tokenizer.decode
-            return [decode(row.values.to_numpy().tolist(), False) for row in ids]
+            rows = (row.values.to_numpy().tolist() for row in ids)
+            return pa.array([self._tokenizer.decode(row, False) for row in rows], pa.string())
         offsets = pc.subtract(ids.offsets, ids.offsets[0])
         return pc.binary_join(pa.ListArray.from_arrays(offsets, self._tokens.take(flat)), " ")
 
@@ -192,6 +191,7 @@ def with_token_ids(
     docs: DataFrame,
     vocabulary: Vocabulary,
     piece_bytes: int = 32 * 2**10,
+    round_trip: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -200,24 +200,41 @@ def with_token_ids(
     Texts up to ``piece_bytes`` are encoded where they lie, without a shuffle. Each distinct longer
     text is encoded once, in pieces of about that size. The result does not depend on
     ``piece_bytes``. Repeated rows stay repeated; ids only spread the copies of a long text over
-    tasks, and may be null.
+    tasks, and may be null. A ``round_trip`` also adds the text that the ids stand for as
+    ``decoded``, in the same pass, which spares each task a second Python process.
     """
+
+    def encoding(encode: Callable[[pa.Array], pa.ListArray], source: Column) -> Column:
+        def encode_batch(values: pa.Array) -> pa.StructArray:
+            fields = {"token_ids": encode(values)}
+            if round_trip:
+                fields["decoded"] = vocabulary.decode(fields["token_ids"])
+            return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+        returns = "token_ids array<int>" + (", decoded string" if round_trip else "")
+        return per_batch(encode_batch, returns, source)
+
     text = whole_text(text_column)
     is_long = F.coalesce(F.octet_length(F.col(text_column).cast("string")), F.lit(0)) > piece_bytes
-    short = with_column_once(docs.where(~is_long), "token_ids", _encoded(vocabulary, text))
+    short = with_fields(docs.where(~is_long), encoding(vocabulary.encode_all, text))
+
+    def concatenate(rows: pa.ListArray) -> pa.ListArray:
+        trees = ([Piece(p["text"].as_py(), p["ids"].values.to_numpy()) for p in r] for r in rows)
+        return _id_lists([vocabulary.concatenate(pieces).ids.tobytes() for pieces in trees])
 
-    key, ids = spare_name(docs, "key"), spare_name(docs, "ids")
+    key, found = spare_name(docs, "key"), spare_name(docs, "ids")
     long = docs.where(is_long).withColumn(key, digest(text))
     distinct = long.select(key, text).toDF("key", "text").dropDuplicates(["key"])
-    encoded = _encode_in_pieces(distinct, vocabulary, piece_bytes).toDF(key, ids)
-    long = join_lookup(long, encoded, [key], [id_column], small=False)
-    return short.unionByName(long.withColumn("token_ids", F.col(ids)).drop(key, ids))
+    pieces = _encoded_pieces(distinct, vocabulary, piece_bytes)
+    whole = pieces.select("key", encoding(concatenate, F.col("pieces"))).toDF(key, found)
+    long = with_fields(join_lookup(long, whole, [key], [id_column], small=False), F.col(found))
+    return short.unionByName(long.drop(key, found))
 
 
 def decoded_text(vocabulary: Vocabulary, ids: Column) -> Column:
     """The text that a list of ids stands for. Null is empty, and unknown ids are skipped."""
 
-    def decode(lists: pa.ListArray) -> pa.Array | list[str]:
+    def decode(lists: pa.ListArray) -> pa.StringArray:
         flat = lists.flatten()
         if lists.null_count or flat.null_count or (pc.min(flat).as_py() or 0) < 0:
             rows = [[i for i in row or () if i is not None and i >= 0] for row in lists.to_pylist()]
@@ -227,36 +244,30 @@ def decoded_text(vocabulary: Vocabulary, ids: Column) -> Column:
     return per_batch(decode, "string", ids)
 
 
-def _encode_in_pieces(texts: DataFrame, vocabulary: Vocabulary, piece_bytes: int) -> DataFrame:
+def _encoded_pieces(texts: DataFrame, vocabulary: Vocabulary, piece_bytes: int) -> DataFrame:
+    """Each text's ``pieces`` in order, with the ids that different tasks have given them."""
+
     def halves(text: Column) -> Column:
         middle = F.shiftright(F.length(text), 1)
         return F.array(F.left(text, middle), F.substr(text, middle + 1))
 
-    def concatenate(rows: pa.ListArray) -> list[np.ndarray]:
-        trees = ([Piece(p["text"].as_py(), p["ids"].values.to_numpy()) for p in r] for r in rows)
-        return [vocabulary.concatenate(pieces).ids for pieces in trees]
-
     depth = F.ceil(F.log2(F.octet_length("text") / piece_bytes))
     leaves = F.aggregate(
         F.sequence(F.lit(1), depth),
         F.array("text"),
         lambda pieces, _: F.flatten(F.transform(pieces, halves)),
     )
-    piece = F.struct("place", "text", _encoded(vocabulary, F.col("text")).alias("ids"))
+    ids = per_batch(vocabulary.encode_all, "array<int>", F.col("text"))
+    piece = F.struct("place", "text", ids.alias("ids"))
     return (
         texts.select("key", F.posexplode(leaves).alias("place", "text"))
         .repartition(shuffle_partitions(texts.sparkSession), "key", "place")
         .select("key", piece.alias("piece"))
         .groupBy("key")
         .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
-        .select("key", per_batch(concatenate, "array<int>", F.col("pieces")))
     )
 
 
-def _encoded(vocabulary: Vocabulary, text: Column) -> Column:
-    return per_batch(vocabulary.encode_all, "array<int>", text)
-
-
 def _cut_into_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     """All words and closing marks in one array, and the offsets of the texts in it.
 

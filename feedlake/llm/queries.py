@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.errors import ConfigurationError
-from feedlake.llm.bpe import Vocabulary, decoded_text, with_token_ids
+from feedlake.llm.bpe import Vocabulary, with_token_ids
 from feedlake.llm.embedding_dedup import near_duplicate_vectors
 from feedlake.llm.language import fit_languages, with_language
 from feedlake.llm.license_templates import FAMILY_NAMES
@@ -105,12 +105,12 @@ def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
-    vocabulary, ids = default_vocabulary(), F.col("token_ids")
-    return with_token_ids(read_table(spark, folder), vocabulary).select(
+    ids = F.col("token_ids")
+    return with_token_ids(read_table(spark, folder), default_vocabulary(), round_trip=True).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decoded_text(vocabulary, ids), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

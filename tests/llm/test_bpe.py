@@ -68,20 +68,20 @@ def test_sample_equals_the_library(spark):
 
 
 def test_odd_rows_in_small_pieces(odd_docs, vocabulary, library):
-    encoded = with_token_ids(odd_docs, vocabulary, piece_bytes=200)
-    rows = records(encoded.withColumn("decoded", decoded_text(vocabulary, F.col("token_ids"))))
+    encoded = with_token_ids(odd_docs, vocabulary, piece_bytes=200, round_trip=True)
+    rows = records(encoded.withColumn("again", decoded_text(vocabulary, F.col("token_ids"))))
     assert len(rows) == len(ODD_ROWS)
     for row in rows:
         assert row["token_ids"] == library.encode(row["text"] or "", add_special_tokens=False).ids
-        assert row["decoded"] == library.decode(row["token_ids"], False)
+        assert row["decoded"] == row["again"] == library.decode(row["token_ids"], False)
         assert row["key"] == row["ids"] == "mine"
         assert library.decoder is None or row["decoded"] == (row["text"] or "")
 
 
 def test_a_text_is_encoded_once_however_often_its_ids_are_used(spark):
     plan = plan_of(token_round_trip(spark, sample_folder("sf0.01")), "simple")
-    # Once for the short texts, and once for the pieces of the long ones.
-    assert plan.count("encode_all(") == 2
+    # One call for the short texts; one for the pieces of the long ones, and one to join those.
+    assert plan.count("encode_batch(") + plan.count("encode_all(") == 3
 
 
 def test_decoding_skips_what_is_no_token(spark, vocabulary, library):
