@@ -55,9 +55,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ``token_ids`` and their number, ``n_tokens``."""
-    encoded = with_token_ids(docs, default_vocabulary()).drop("text")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Replace each row's text by its ``token_ids`` and their number, ``n_tokens``.
+
+    The ids are also decoded again. With ``decoded_sha256``, the digest of that text, a consumer
+    can verify that it reads them with the same vocabulary.
+    """
+    encoded = with_token_ids(docs, default_vocabulary(), round_trip=True)
+    counted = encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return counted.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("text", "decoded")
 
 
 STAGES = [
