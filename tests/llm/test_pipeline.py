@@ -3,10 +3,12 @@
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from feedlake.llm.queries import default_vocabulary
 from feedlake.sources.scratch import materialize
+from tests.llm.brute_force import sha256
 from tests.llm.corpus import DOCUMENTS, edit, prose
 from tests.support import records, table, tuples
 
@@ -33,6 +35,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert (row["lang"], row["n_chars"]) == ("aa", len(redacted))
     assert row["token_ids"] == default_vocabulary().encode(redacted).tolist()
     assert row["n_tokens"] == len(row["token_ids"])
+    library = Tokenizer.from_str(default_vocabulary().definition)
+    assert row["decoded_sha256"] == sha256(library.decode(row["token_ids"], False))
 
 
 @pytest.mark.parametrize("fixture", ["odd_docs", "no_docs"])
