@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from feedlake.errors import ConfigurationError
 from feedlake.llm.columns import whole_text, with_fields
 from feedlake.llm.workers import per_batch, per_row
-from feedlake.operators.ordered import top_per_group
 from feedlake.skew import join_lookup
 from feedlake.sources.scratch import materialize
 
@@ -115,8 +114,8 @@ def fit_languages(
     """Learn every language that labels a non-empty text; other rows are ignored.
 
     The languages share ``sample_bytes`` equally. Each takes distinct whole texts in the order of
-    their hashes until it has its share or 1,000 of them. This bounds the model, which every task
-    holds, and keeps a much-copied text from standing for its language.
+    their hashes until it has its share or about 1,000 of them. This bounds the model, which every
+    task holds, and keeps a much-copied text from standing for its language.
     """
     if not 0 <= order <= 6:
         raise ConfigurationError("the context order must lie between 0 and 6")
@@ -161,12 +160,16 @@ def with_language(docs: DataFrame, model: LanguageModel, text_column: str = "tex
 def _sample(texts: DataFrame, sample_bytes: int) -> DataFrame:
     drawn = texts.withColumn("draw", F.xxhash64("text"))
     sizes = drawn.groupBy("language", "draw").agg(F.max(F.octet_length("text")).alias("bytes"))
-    leading = top_per_group(sizes, ["language"], ["draw"], _TEXTS_PER_LANGUAGE)
-    leading = materialize(leading, "draws")
-    share = sample_bytes / max(leading.where(F.col("rank") == 1).count(), 1)
-    before = F.sum("bytes").over(Window.partitionBy("language").orderBy("rank")) - F.col("bytes")
+    sizes = materialize(sizes, "draws")
+    languages = materialize(sizes.groupBy("language").count(), "languages")
+    # Hashes are uniform, so a text's place in their order can be told without sorting.
+    place = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    counted = join_lookup(sizes, languages, ["language"], ["draw"])
+    leading = counted.where(place <= _TEXTS_PER_LANGUAGE)
+    share = sample_bytes / max(languages.count(), 1)
+    before = F.sum("bytes").over(Window.partitionBy("language").orderBy("draw")) - F.col("bytes")
     chosen = leading.withColumn("before", before).where(F.col("before") < share)
-    chosen = chosen.select("language", "draw")
+    chosen = materialize(chosen.select("language", "draw"), "sample")
     return join_lookup(drawn, chosen, chosen.columns, ["draw"]).dropDuplicates(chosen.columns)
 
 
