@@ -101,15 +101,21 @@ def merge_dimension(name: str, stored: DataFrame, members: DataFrame, above: int
 
 
 def with_member_keys(
-    rows: DataFrame, name: str, dimension: DataFrame, spread_by: Sequence[str]
+    rows: DataFrame,
+    name: str,
+    dimension: DataFrame,
+    spread_by: Sequence[str],
+    small: bool | None = None,
 ) -> DataFrame:
     """Add the key of each row's member, null if it has none.
 
-    A name that is stored twice resolves to its first key, so no row is ever doubled.
+    A name that is stored twice resolves to its first key, so no row is ever doubled. Pass ``small``
+    if it is known whether the dimension ``fits_broadcast``.
     """
     key, natural_key = DIMENSION_KEYS[name], NATURAL_KEYS[name]
     keys = dimension.groupBy(*natural_key).agg(F.min(key).alias(key))
-    return join_lookup(rows, keys, natural_key, spread_by, "left", fits_broadcast(dimension))
+    small = fits_broadcast(dimension) if small is None else small
+    return join_lookup(rows, keys, natural_key, spread_by, "left", small)
 
 
 def _pool(tables: Sequence[DataFrame], columns: list[str]) -> DataFrame:

@@ -20,6 +20,7 @@ from feedlake.plans.gold import CONTENT
 from feedlake.rules import DEFAULT_RULES, Rules
 from feedlake.schemas import FACT_KEY, FOREIGN_KEYS, STAR, TREND_KEY
 from feedlake.session import run_together
+from feedlake.skew import fits_broadcast
 from feedlake.sources.scratch import materialize
 from feedlake.sources.table_set import TableSet
 from feedlake.sources.warehouse import Warehouse
@@ -64,38 +65,53 @@ def load_tables(
     """
     content = require_columns(content, CONTENT_COLUMNS, CONTENT)
     trends = require_columns(trends, TREND_ESSENTIALS, "trends_daily")
-    stored = warehouse.star()
-    names = materialize(dimensions.member_names(content, trends), "members")
-    loaded = dimensions.all_members(names)
+    named = {
+        "fact_content": facts.content_facts(content),
+        "fact_trends_daily": facts.trend_facts(trends),
+    }
     # A reject's full text stays in gold, so finding the rejects need not read all texts again.
     headlines = content.select(*CONTENT_ESSENTIALS, "title")
-    run_together(
+    names, stored, *_ = run_together(
         warehouse.spark,
         [
-            partial(stage_dimensions, warehouse, **loaded),
+            partial(materialize, dimensions.member_names(content, trends), "members"),
+            warehouse.star,
+            warehouse.measure_keys,
             partial(stage_rejects, warehouse, "rejected_content", headlines, CONTENT_ESSENTIALS),
             partial(stage_rejects, warehouse, "rejected_trends", trends, TREND_ESSENTIALS),
         ],
     )
-    loaded["fact_content"], loaded["fact_trends_daily"] = run_together(
+    members = dimensions.all_members(names)
+    stage_dimensions(warehouse, only_grown=as_patch, **members)
+    staged = run_together(
         warehouse.spark,
         [
-            partial(stage_content_facts, warehouse, facts.content_facts(content), as_patch),
-            partial(stage_trend_facts, warehouse, facts.trend_facts(trends), prune),
+            partial(stage_content_facts, warehouse, named["fact_content"], as_patch),
+            partial(stage_trend_facts, warehouse, named["fact_trends_daily"], prune),
+        ],
+    )
+    summary, _ = run_together(
+        warehouse.spark,
+        [
+            lambda: _load_summary(stored, members | named, warehouse.star(), prune),
+            partial(check_loaded_rows, warehouse, *staged),
         ],
     )
-    check_loaded_rows(warehouse, loaded["fact_content"], loaded["fact_trends_daily"])
     warehouse.publish()
     log_event("warehouse_loaded", warehouse=warehouse.root, version=warehouse.version)
-    return _load_summary(stored, loaded, warehouse.star(), prune)
+    return summary
 
 
-def stage_dimensions(warehouse: Warehouse, **members: DataFrame) -> None:
-    """Add the given members to the dimensions they are passed for; write only those that grow."""
+def stage_dimensions(warehouse: Warehouse, only_grown: bool = True, **members: DataFrame) -> None:
+    """Add the given members to the dimensions they are passed for.
+
+    Writing ``only_grown`` ones takes a job each to find out, which pays where few facts are loaded.
+    """
 
     def stage(name: str) -> None:
         stored, key = warehouse.table(name), dimensions.DIMENSION_KEYS[name]
-        if name in warehouse and dimensions.absent_members(name, stored, members[name]).isEmpty():
+        may_stay = only_grown and name in warehouse
+        if may_stay and dimensions.absent_members(name, stored, members[name]).isEmpty():
             return
         above = 0 if name == "dim_date" else warehouse.highest_key(key)
         warehouse.write(name, dimensions.merge_dimension(name, stored, members[name], above))
@@ -110,21 +126,19 @@ def stage_content_facts(
 
     Refuses a repeated item. ``as_patch`` suits few items: it writes only their own facts.
     """
-
-    def with_member_keys() -> DataFrame:
-        keyed = named
-        for name in ("dim_topic", "dim_source"):
-            keyed = dimensions.with_member_keys(keyed, name, warehouse.table(name), FACT_KEY)
-        return keyed.drop("news_site", "topic_name")
-
-    incoming, above, _ = run_together(
+    lookups = {name: warehouse.table(name) for name in ("dim_topic", "dim_source")}
+    above, _, *are_small = run_together(
         warehouse.spark,
         [
-            with_member_keys,
             partial(warehouse.highest_key, "content_key"),
             partial(require_unique, named, FACT_KEY, "the loaded content"),
+            *(partial(fits_broadcast, dimension) for dimension in lookups.values()),
         ],
     )
+    keyed = named
+    for (name, dimension), small in zip(lookups.items(), are_small):
+        keyed = dimensions.with_member_keys(keyed, name, dimension, FACT_KEY, small)
+    incoming = keyed.drop("news_site", "topic_name")
     name, items = "fact_content", named.select(*FACT_KEY)
     if as_patch:
         touched = warehouse.read(name, STAR[name], matching=items).select(*FACT_KEY, "content_key")

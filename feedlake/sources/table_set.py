@@ -13,7 +13,7 @@ folder whose rows take the place of those with the same key.
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -87,16 +87,19 @@ class TableSet:
             return self.read(name).limit(0)
         return _last_per_key(self._read_patches(patches), table["key"])
 
-    def high_water_mark(self, name: str, column: str) -> int:
+    def high_water_mark(self, name: str, column: str, along_with: Sequence[str] = ()) -> int:
         """The greatest value of an integer column in the table's files, at least 0.
 
-        Files never change, so a folder is measured once and the answer is published with it.
+        Files never change, so a folder is measured once and the answer is published with it. The
+        columns ``along_with`` are measured in the same scan.
         """
         marks = [0]
         for part in self._parts(name) if name in self else []:
             known = part.setdefault("highest", {})
             if column not in known:
-                known[column] = self._read_part(part).agg(F.max(column)).first()[0] or 0
+                columns = list({column, *along_with})
+                highest = self._read_part(part).agg(*map(F.max, columns)).first()
+                known.update({own: value or 0 for own, value in zip(columns, highest)})
             marks.append(known[column])
         return max(marks)
 

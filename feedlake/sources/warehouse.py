@@ -1,11 +1,16 @@
 """The star schema: three dimensions and two facts, published together."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from feedlake.operators.tables import conform
 from feedlake.schemas import STAR
+from feedlake.session import run_together
 from feedlake.sources.table_set import TableSet
 
+_SURROGATE_KEYS = ("content_key", "source_key", "topic_key")
+
 
 class Warehouse(TableSet):
     """The star tables under ``root``. A table that was never loaded is empty."""
@@ -33,6 +38,12 @@ class Warehouse(TableSet):
         """
         return max(self.high_water_mark(name, key) for name in STAR if key in STAR[name].names)
 
+    def measure_keys(self) -> None:
+        """Answer every ``highest_key`` in advance, with at most one scan of each table."""
+        held = {name: [k for k in _SURROGATE_KEYS if k in STAR[name].names] for name in STAR}
+        scans = [partial(self.high_water_mark, n, own[0], own) for n, own in held.items() if own]
+        run_together(self.spark, scans)
+
     def create_views(self) -> None:
         """Let the session's SQL read each table, the star ones with their declared columns."""
         super().create_views()
