@@ -8,12 +8,14 @@ nothing, and neither a second run on one date nor the late pages of a run remove
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import schemas
 from feedlake.operators.tables import distinct_dates
+from feedlake.session import run_together
 from feedlake.skew import by_folder
 from feedlake.sources import files
 from feedlake.sources.journal import Journal
@@ -36,9 +38,14 @@ class Bronze:
 
         A large folder is split over several tasks.
         """
-        dates = distinct_dates(lines, "ingestion_date")
+        dates, filed = run_together(
+            self.spark,
+            [
+                partial(distinct_dates, lines, "ingestion_date"),
+                partial(by_folder, lines.select(*schemas.BRONZE.names), _FOLDERS),
+            ],
+        )
         if dates:
-            filed = by_folder(lines.select(*schemas.BRONZE.names), _FOLDERS)
             files.replace_partitions(filed, self.root, _FOLDERS, "text")
             Journal(self.spark, self.root).record(dates)
         return dates
