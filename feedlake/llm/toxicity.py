@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedlake.llm.columns import whole_text, with_fields
-from feedlake.llm.toxicity_grammar import ENGLISH, INSULT, PRIOR_FACTORS, Grammar, tokens
+from feedlake.llm.toxicity_grammar import ENGLISH, INSULT, PRIOR_FACTORS, Grammar, stems, tokens
 from feedlake.llm.workers import per_row
 from feedlake.skew import join_lookup
 from feedlake.sources.scratch import materialize
@@ -97,15 +97,19 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "tex
 
 
 def _suspect_words(sample: DataFrame, grammar: Grammar) -> list[str]:
-    """Words that mark the toxic ones among the texts in which the grammar finds nothing.
+    """Words and stems that mark the toxic ones among the texts in which the grammar finds nothing.
 
     Among many words some do so by chance. So a word's likelihood ratio must exceed their number.
+    A stem pools the evidence of an insult's inflections, each of which may be too rare for that.
     """
-    unexplained = per_row(
-        lambda text: [] if grammar.readings(text) else ["", *set(tokens(text))],
-        "array<string>",
-        F.col("text"),
-    )
+
+    def candidates(text: str) -> list[str]:
+        if grammar.readings(text):
+            return []
+        words = set(tokens(text))
+        return ["", *words.union(*map(stems, words))]
+
+    unexplained = per_row(candidates, "array<string>", F.col("text"))
     found = sample.select(F.explode(unexplained).alias("word"), "toxic").groupBy("word")
     counts = found.agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("texts"))
     counts, toxic, texts = materialize(counts, "words"), F.col("toxic"), F.col("texts")

@@ -11,6 +11,8 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 
+import ahocorasick
+
 from feedlake.llm.transducers import Arc, Transducer
 
 PLAIN, INSULT, HARM, INTENT = "plain", "insult", "harm", "intent"
@@ -35,6 +37,10 @@ ENGLISH = {word: word_class for word_class, words in _WORDS.items() for word in
 # What each factor weighs before any label has been seen.
 PRIOR_FACTORS = {"threatened": 2.0, "targeted": 4.0, "negated": 0.05, "reported": 0.2}
 
+# A lexicon entry that ends in this mark is a stem: it stands for every word that begins with it.
+STEM_MARK = "*"
+_STEM_LENGTHS = range(4, 9)
+
 # How many words may lie between an offence and the word that bears on it.
 _REACH = 3
 _TOKEN = re.compile(r"""[^\W_]+(?:'[^\W_]+)*|["“”«»]""")
@@ -46,7 +52,16 @@ Reading = tuple[str, tuple[str, ...]]
 
 def tokens(text: str) -> list[str]:
     """The words, in lower case, and the quotation marks."""
-    return _TOKEN.findall(text.lower().replace("’", "'"))
+    return _TOKEN.findall(_folded(text))
+
+
+def stems(word: str) -> list[str]:
+    """The stems under which a word and its other inflections could be learned."""
+    return [word[:length] + STEM_MARK for length in _STEM_LENGTHS if length <= len(word)]
+
+
+def _folded(text: str) -> str:
+    return text.lower().replace("’", "'")
 
 
 def _insult(state: None, symbol: str) -> Iterator[Arc]:
@@ -106,22 +121,44 @@ def clause_transducer() -> Transducer:
 
 
 class Grammar:
-    """The clause transducer with a ``lexicon`` that gives words their classes."""
+    """The clause transducer with a ``lexicon`` that gives words their classes.
+
+    Insults and harm verbs may be listed as stems, such as ``idiot*``. A word that is not listed
+    itself is read as its longest listed stem.
+    """
 
     def __init__(self, lexicon: Mapping[str, str]):
         self.lexicon = dict(lexicon)
         self.offending = frozenset(w for w, kind in lexicon.items() if kind in (INSULT, HARM))
         self._transducer = clause_transducer()
+        self._stems = ahocorasick.Automaton()
+        for entry in self.offending:
+            if entry.endswith(STEM_MARK):
+                self._stems.add_word(entry[:-1], entry[:-1])
+        self._stems.make_automaton()
 
     def readings(self, text: str) -> Counter[Reading]:
         """How often each reading matches, over all clauses of the text."""
-        found = Counter()
-        if not self.offending.isdisjoint(tokens(text)):
-            for clause in map(tokens, _CLAUSE_END.split(text.lower())):
+        found, text = Counter(), _folded(text)
+        if self._stems_in(text) or not self.offending.isdisjoint(tokens(text)):
+            for clause in map(self._entries, _CLAUSE_END.split(text)):
                 if not self.offending.isdisjoint(clause):
                     found.update(self._accepting_paths(clause))
         return found
 
+    def _stems_in(self, text: str) -> list[str]:
+        """The stems that occur anywhere in the text, longest first."""
+        hits = self._stems.iter(text) if len(self._stems) else ()
+        return sorted({stem for _, stem in hits}, key=len, reverse=True)
+
+    def _entries(self, clause: str) -> list[str]:
+        """The clause's tokens, with stems in place of the unlisted words that have one."""
+        words = tokens(clause)
+        for stem in self._stems_in(clause):
+            entry = stem + STEM_MARK
+            words = [entry if w.startswith(stem) and w not in self.lexicon else w for w in words]
+        return words
+
     def _accepting_paths(self, clause: list[str]) -> Counter[Reading]:
         """The forward algorithm, keeping paths apart only where their weights differ."""
         paths = {(0, "", ()): 1}

@@ -6,7 +6,7 @@ import pytest
 
 from feedlake.llm.queries import toxicity_scores
 from feedlake.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
-from feedlake.llm.toxicity_grammar import ENGLISH, Grammar
+from feedlake.llm.toxicity_grammar import ENGLISH, INSULT, PLAIN, Grammar
 from feedlake.llm.transducers import Arc, Transducer
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows
 from tests.support import records, sample_folder, table, tuples
@@ -69,6 +69,23 @@ def test_labels_teach_new_insults_and_excuse_listed_ones(spark):
     assert model.judge("trash, trash and trash")[0] < 0.1
 
 
+def test_word_is_read_as_itself_or_else_as_its_longest_stem():
+    grammar = Grammar(ENGLISH | {"blar*": INSULT, "blarg*": INSULT, "blarney": PLAIN})
+    assert grammar.readings("You BLARGS. Blare. Blarney. Unblarg.") == {
+        ("blarg*", ("targeted",)): 1,
+        ("blar*", ()): 1,
+    }
+
+
+def test_inflections_that_are_each_seen_once_teach_their_stem(spark):
+    texts = [prose(n, 30) + f" blarg{prose(-n, 1)}" * (n % 10 == 0) for n in range(200)]
+    labels = table(spark, LABELS, [(n, int(n % 10 == 0)) for n in range(200)])
+    model = fit_toxicity(documents(spark, texts), labels)
+    unseen = documents(spark, ["such blargzz", "not blargzz", "unblargzz", prose(999, 500)])
+    scores = tuples(with_toxicity(unseen, model), "doc_id", "score")
+    assert [score >= 0.5 for _, score in scores] == [True, False, False, False]
+
+
 def test_odd_rows(spark, odd_docs):
     labels = [(None, 1), (1, 0), (2, 0), (4, None), (5, 0), (5, 0), (7, 1), (7, 0)]
     model = fit_toxicity(odd_docs, table(spark, LABELS, labels))
