@@ -93,11 +93,16 @@ class LanguageModel:
         return units / _UNITS_PER_BIT
 
     def predict(self, texts: Sequence[str]) -> list[tuple[str, float]]:
-        """Each text's language, and that language's probability under equal priors."""
+        """Each text's language, and that language's probability under equal priors.
+
+        Even a text in an unknown script has a nearest language, often by a wide margin. So the
+        score is 0 where that language's code is longer than the text's plain bytes.
+        """
         if not self.trees:
             return [(UNDETERMINED, 0.0)] * len(texts)
         bits, languages = self.code_lengths(texts), list(self.trees)
         scores = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
+        scores[bits.min(axis=1) > [8 * len(text.lower().encode()) for text in texts]] = 0
         return [
             (languages[best], score) if any(map(str.isalpha, text)) else (UNDETERMINED, 0.0)
             for text, best, score in zip(texts, bits.argmin(axis=1), scores)
@@ -146,8 +151,9 @@ def with_language(docs: DataFrame, model: LanguageModel, text_column: str = "tex
     """Add ``lang_pred`` and its ``score`` from 0 to 1 to every row, from its whole text alone.
 
     A null text, one without a letter, and any text under a model without languages is ``und``
-    with score 0. A tie goes to the first language by name. Nothing is shuffled, and a text of any
-    length is scored a window at a time.
+    with score 0. A text that no language compresses gets the nearest one, also with score 0. A tie
+    goes to the first language by name. Nothing is shuffled, and a text of any length is scored a
+    window at a time.
     """
     predicted = per_batch(
         lambda texts: model.predict(texts.to_pylist()),

@@ -9,7 +9,7 @@ import pytest
 
 from feedlake.llm import language
 from feedlake.llm.language import fit_languages, with_language
-from feedlake.llm.queries import language_predictions
+from feedlake.llm.queries import language_predictions, read_table
 from tests.llm.corpus import prose, sample_rows
 from tests.support import plan_of, records, sample_folder, table, tuples
 
@@ -72,6 +72,12 @@ def test_tie_goes_to_the_first_language(spark):
     assert model.predict(["ab"]) == [("x", 0.5)]
 
 
+def test_text_in_no_learned_language_scores_zero(spark):
+    model = fit_languages(read_table(spark, sample_folder("sf0.001")))
+    foreign = ["今天天气很好。" * 5, "Сегодня хорошая погода.", "مرحبا بالعالم", "xqzjkw vvbnq pzzxk"]
+    assert all(name in model.trees and score == 0 for name, score in model.predict(foreign))
+
+
 def test_odd_rows(odd_docs):
     predicted = with_language(odd_docs, fit_languages(odd_docs))
     assert "Exchange" not in plan_of(predicted)

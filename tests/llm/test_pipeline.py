@@ -50,6 +50,13 @@ def test_stages_pass_on_the_columns_they_are_given(spark, request, fixture):
     assert all(row["score"] == row["size"] == row["row"] == "mine" for row in encoded)
 
 
+def test_text_in_an_unknown_script_is_dropped_and_not_labelled(spark):
+    rows = [(n, prose(n, 60), "aa", "web", 359) for n in range(10)]
+    rows += [(10, prose(10, 60), None, "web", 359), (11, "Хорошая погода.", None, "web", 15)]
+    kept = corpus_pipeline.identify_language(spark, table(spark, DOCUMENTS, rows), "")
+    assert tuples(kept, "doc_id", "lang") == [(n, "aa") for n in range(11)]
+
+
 def test_unlabelled_corpus_loses_only_empty_texts(spark):
     docs = table(spark, DOCUMENTS, [(0, "words", None, "web", 5), (1, None, None, "web", 0)])
     assert tuples(corpus_pipeline.identify_language(spark, docs, ""), "doc_id") == [(0,)]
