@@ -107,9 +107,12 @@ ISSUER_RULES = (
     Rule("slack", r"\bxox[abps]-[0-9]{8,}-[A-Za-z0-9-]{16,}", ("xoxa-", "xoxb-", "xoxp-", "xoxs-")),
     Rule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{24,}", ("rk_live_", "sk_live_")),
     Rule("google", r"\bAIza[\w-]{35}(?![\w-])", ("AIza",)),
+    # An encrypted key starts with header lines, and one inside a string has escaped line ends.
     Rule(
         "pem",
-        r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY)-----[A-Za-z0-9+/=\s]{32,}-----END \1-----",
+        r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?)-----"
+        r"(?:(?:\s|\\[nr]){1,80}[A-Z][\w-]{1,30}: [^\r\n\\]{1,200}(?=[\r\n\\])){0,8}"
+        r"[A-Za-z0-9+/=\s\\]{32,}-----END \1-----",
         ("-----BEGIN ",),
     ),
 )

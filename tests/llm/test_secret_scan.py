@@ -101,3 +101,21 @@ def test_odd_rows(odd_docs):
 
 def test_empty_table(no_docs):
     assert with_secrets(no_docs).isEmpty()
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\\n", "\n    "])
+@pytest.mark.parametrize(
+    ("label", "headers"),
+    [
+        ("PRIVATE KEY", []),
+        ("RSA PRIVATE KEY", ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0011AABB", ""]),
+        ("PGP PRIVATE KEY BLOCK", ["Comment: Nobody <nobody@example.org>", ""]),
+    ],
+)
+def test_key_block_is_redacted_with_headers_and_escaped_line_ends(label, headers, line_end):
+    # The key is made up for the test.
+    body = ["Tm90QUtleQ" * 6] * 3
+    lines = [f"-----BEGIN {label}-----", *headers, *body, f"-----END {label}-----"]
+    scanner = SecretScanner()
+    assert scanner.redact(f'key: "{line_end.join(lines)}"') == 'key: "[REDACTED]"'
+    assert not scanner.spans(f"A key starts with {lines[0]}, as you know, and ends in {lines[-1]}")
