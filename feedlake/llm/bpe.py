@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from feedlake.llm.columns import digest, spare_name, whole_text, with_fields
 from feedlake.llm.merges import MergeTable, is_plain, string_bytes
-from feedlake.llm.workers import per_batch
+from feedlake.llm.workers import per_batch, per_slice
 from feedlake.session import shuffle_partitions
 from feedlake.skew import join_lookup
 
@@ -212,7 +212,7 @@ def with_token_ids(
             return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
         returns = "token_ids array<int>" + (", decoded string" if round_trip else "")
-        return per_batch(encode_batch, returns, source)
+        return per_slice(encode_batch, returns, source)
 
     text = whole_text(text_column)
     is_long = F.coalesce(F.octet_length(F.col(text_column).cast("string")), F.lit(0)) > piece_bytes
@@ -257,7 +257,7 @@ def _encoded_pieces(texts: DataFrame, vocabulary: Vocabulary, piece_bytes: int)
         F.array("text"),
         lambda pieces, _: F.flatten(F.transform(pieces, halves)),
     )
-    ids = per_batch(vocabulary.encode_all, "array<int>", F.col("text"))
+    ids = per_slice(vocabulary.encode_all, "array<int>", F.col("text"))
     piece = F.struct("place", "text", ids.alias("ids"))
     return (
         texts.select("key", F.posexplode(leaves).alias("place", "text"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedlake.llm.workers import prepare_workers
+from feedlake.llm.workers import prepare_workers, release_memory
 from feedlake.skew import join_lookup
 from feedlake.sources.scratch import materialize
 
@@ -74,9 +74,11 @@ def compare_in_tiles(
     result_type = pa.struct(to_arrow_schema(schema))
 
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         results = chain.from_iterable(map(compare, _read_tiles(batches, names)))
         while some := list(islice(results, _RESULT_ROWS)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, result_type))
+        release_memory()
 
     gathered = rows.repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY, "second")
     return gathered.select(*_TILE_KEY, *names).mapInArrow(compare_all, schema)
