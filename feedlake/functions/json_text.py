@@ -27,7 +27,11 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_STRING_LITERAL = f'"{_STRING_CONTENT}"'
+
+# How a number with a fraction or an exponent ends. Text inside a string may look the same.
+_FRACTION_END = r"[0-9][.eE][0-9eE+-]*+\s*+(?:[,\]}]|\z)"
 
 # Drawn anew in every process, so that no input can hold them.
 _END_VALUE, _STRING_TAG, _NUMBER_TAG = (f"x{secrets.token_hex(8)}" for _ in range(3))
@@ -69,7 +73,7 @@ def array_entries(text: Column, array: str, fields: Iterable[str], with_text: bo
         objects = F.zip_with(items, wholes, entry)
     else:
         objects = F.transform(items, lambda item: entry(item, None))
-    mixed = F.transform(elements(_tag_numbers(_tag_strings(text)), "string"), mixed_entry)
+    mixed = F.transform(elements(_tag_values(text), "string"), mixed_entry)
     return F.coalesce(objects, F.when(is_json(text), mixed))
 
 
@@ -87,7 +91,7 @@ def object_fields(text: Column, skip: Iterable[str] = ()) -> Column:
 
         return F.filter(entries, counts)
 
-    parsed = F.from_json(_tag_numbers(_tag_strings(text)), "map<string,string>")
+    parsed = F.from_json(_tag_values(text), "map<string,string>")
     wanted = F.filter(F.map_entries(parsed), lambda entry: ~entry["key"].isin(list(skip)))
     return F.transform(
         let(wanted, current),
@@ -153,18 +157,28 @@ def _unwrap(
 
 
 def _tag_strings(text: Column) -> Column:
-    """Start every string value with a tag, which tells it from other shapes once it is parsed."""
-    field_names_and_syntax = rf'(?:[^"]++|{_STRING_LITERAL}\s*+:)*+'
-    return F.regexp_replace(
-        text, rf"\G({field_names_and_syntax}){_STRING_LITERAL}", rf'$1"\{_STRING_TAG}$3"'
-    )
+    """Start every string value with a tag, which tells it from other shapes once it is parsed.
+
+    A string that follows a colon is a value, so it is not first read through as a field name.
+    """
+    field_names_and_syntax = rf'(?:[^"]++|(?<!:|: ){_STRING_LITERAL}\s*+:)*+'
+    pattern = rf'\G({field_names_and_syntax}")({_STRING_CONTENT}")'
+    return F.regexp_replace(text, pattern, rf"$1\{_STRING_TAG}$2")
 
 
 def _tag_numbers(text: Column) -> Column:
-    """Turn every number with a fraction or an exponent into a tagged string."""
+    """Turn every number with a fraction or an exponent into a tagged string.
+
+    A plain search spares a text without any such number the walk through all of its strings.
+    """
     anything_else = rf'(?:[^"0-9-]++|{_STRING_LITERAL}|-?[0-9]++(?![.eE]))*+'
     pattern = rf"\G({anything_else})(-?[0-9]++[.eE][0-9eE+-]*+)"
-    return F.regexp_replace(text, pattern, f'$1"{_NUMBER_TAG}$3"')
+    tagged = F.regexp_replace(text, pattern, f'$1"{_NUMBER_TAG}$2"')
+    return F.when(text.rlike(_FRACTION_END), tagged).otherwise(text)
+
+
+def _tag_values(text: Column) -> Column:
+    return let(_tag_strings(text), _tag_numbers)
 
 
 def _untag_numbers(value: Column) -> Column:
@@ -180,4 +194,6 @@ def _untagged(value: Column) -> Column:
 
 
 def _quoted(content: Column) -> Column:
-    return F.to_json(content.cast("variant"))
+    """The text as a JSON string. Most need no escapes, and so no JSON writer of their own."""
+    plain = F.when(content.rlike(r"^[ !#-\[\]-~]*+\z"), F.concat(F.lit('"'), content, F.lit('"')))
+    return plain.otherwise(F.to_json(content.cast("variant")))

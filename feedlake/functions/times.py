@@ -16,8 +16,12 @@ def parse_instant(text: Column) -> Column:
     places on whatever day the job runs.
     """
     has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    zone = F.when(F.length(text) == 10, "T00:00:00Z").when(has_zone, "").otherwise("Z")
-    return F.when(text.rlike(_ISO_INSTANT), F.concat(text, zone).try_cast("timestamp"))
+    zoned = (
+        F.when(F.octet_length(text) == 10, F.concat(text, F.lit("T00:00:00Z")))
+        .when(has_zone, text.cast("string"))
+        .otherwise(F.concat(text, F.lit("Z")))
+    )
+    return F.when(text.rlike(_ISO_INSTANT), zoned.try_cast("timestamp"))
 
 
 def utc_date(instant: Column) -> Column:

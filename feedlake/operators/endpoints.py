@@ -34,8 +34,15 @@ def union_with_lists(tables: Iterable[DataFrame]) -> DataFrame:
 def nested_to_json(table: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Turn arrays, structs and maps into compact JSON text; null stays null."""
     nested = (ArrayType, MapType, StructType)
-    names = {field.name for field in table.schema if isinstance(field.dataType, nested)}
-    return table.withColumns({name: F.to_json(name) for name in names.difference(keep)})
+    types = {field.name: field.dataType for field in table.schema}
+    names = {name for name, data_type in types.items() if isinstance(data_type, nested)}
+
+    def as_json(name: str) -> Column:
+        if isinstance(types[name], ArrayType):
+            return F.when(F.array_size(name) == 0, "[]").otherwise(F.to_json(name))
+        return F.to_json(name)
+
+    return table.withColumns({name: as_json(name) for name in names.difference(keep)})
 
 
 def with_instants(table: DataFrame, *texts: str) -> DataFrame:

@@ -17,7 +17,7 @@ from feedlake.functions.json_text import (
     object_text,
     parse_object,
 )
-from tests.support import records, table
+from tests.support import plan_of, records, table
 
 STRINGS = st.text('ab"\\{}[]:,$ \n\té🚀', max_size=6) | st.sampled_from(['{"id": 1}', "null", "7"])
 SCALARS = st.none() | st.booleans() | st.integers() | st.sampled_from([1.5, -0.25]) | STRINGS
@@ -146,3 +146,20 @@ def test_an_id_is_a_whole_64_bit_number(spark):
     bad = [None, "", "x", "4.0", "1e3", " 4", "4\n", str(2**63)]
     ids = evaluate(spark, parse_id(F.col("text")), [*map(str, good), *bad])
     assert ids == good + [None] * len(bad)
+
+
+def test_only_a_page_with_a_fraction_is_rewritten_before_parsing(spark):
+    values = ["1", "1.10", "1.10 ", "1e400\n", "[2.50]", '"1.10,"']
+    bodies = [f'{{"results": [{{"a": {value}}}]}}' for value in values]
+    texts = array_entries(F.col("text"), "results", ["id"], True)["text"]
+    assert evaluate(spark, texts, bodies) == [[f'{{"a":{value.strip()}}}'] for value in values]
+    pages = spark.range(1).select(F.explode(F.lit(bodies)).alias("text"))
+    assert "THEN regexp_replace(text" in plan_of(pages.select(texts.alias("texts")))
+
+
+def test_string_fields_are_kept_whatever_their_spacing_and_escapes(spark):
+    fields = {"a": "plain / ~", "b: ": 'q"\\\n', "c": "é", "d": [":", "x: "], "e": {"f": ""}}
+    colons = [":", ": ", " : ", ":\n  "]
+    texts = [json.dumps(fields, separators=(",", colon)) for colon in colons]
+    rebuilt = evaluate(spark, object_text(object_fields(F.col("text"))), texts)
+    assert set(rebuilt) == {json.dumps(fields, separators=(",", ":"), ensure_ascii=False)}
