@@ -3,12 +3,14 @@
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlake.errors import ConstraintError, MissingColumnError
+from feedlake.sources.scratch import materialize
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -66,19 +68,37 @@ def compare_digests(before: DataFrame, after: DataFrame, names: Iterable[str]) -
     """Compare two ``row_digests`` of the named tables, empty ones included.
 
     ``rows_removed`` and ``rows_added`` count the rows, and the surplus copies of a row, that only
-    one side has.
+    one side has. All digests are first counted and summed where they lie. Only a table whose two
+    sides disagree in that is read again and shuffled, to match its rows one by one.
     """
+    sides = union_all([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
+    totals = materialize(_digest_totals(sides), "totals")
+    unequal = [name for (name,) in totals.where(~F.col("equal")).select("table_name").collect()]
     copies = (
-        union_all([before.withColumn("old", F.lit(1)), after.withColumn("new", F.lit(1))])
+        sides.where(F.col("table_name").isin(unequal))
         .groupBy("table_name", "digest")
-        .agg(F.count("old").alias("old"), F.count("new").alias("new"))
+        .agg(F.sum("sign").alias("surplus"))
     )
-    surplus = F.col("new") - F.col("old")
-    totals = copies.groupBy("table_name").agg(
-        F.sum("old").alias("rows_before"),
-        F.sum("new").alias("rows_after"),
+    surplus = F.col("surplus")
+    differences = copies.groupBy("table_name").agg(
         F.sum(F.greatest(-surplus, F.lit(0))).alias("rows_removed"),
         F.sum(F.greatest(surplus, F.lit(0))).alias("rows_added"),
     )
     tables = listed(before.sparkSession, names, "table_name").drop("number")
-    return tables.join(totals, "table_name", "left").fillna(0)
+    counted = tables.join(totals.drop("equal"), "table_name", "left")
+    return counted.join(differences, "table_name", "left").fillna(0)
+
+
+def _digest_totals(sides: DataFrame) -> DataFrame:
+    """Each table's rows on both sides, and whether their number and digest sums are ``equal``.
+
+    A digest is summed in four parts of 32 bits. A sum that still overflows counts as unequal.
+    """
+    sign, halves = F.col("sign"), [F.col("digest.high"), F.col("digest.low")]
+    parts = [F.shiftright(F.shiftleft(half, bits), 32) for half in halves for bits in (0, 32)]
+    balanced = [F.try_sum(sign * part).eqNullSafe(0) for part in (F.lit(1), *parts)]
+    return sides.groupBy("table_name").agg(
+        F.count_if(sign < 0).alias("rows_before"),
+        F.count_if(sign > 0).alias("rows_after"),
+        reduce(and_, balanced).alias("equal"),
+    )

@@ -11,7 +11,7 @@ from feedlake.plans.gold import CONTENT, catch_up_gold
 from feedlake.sources.table_set import TableSet
 from feedlake.sources.warehouse import Warehouse
 from tests.feed import DAY, add_document, add_pages, data_files, item, page
-from tests.support import assert_same_rows, records, table, tuples
+from tests.support import assert_same_rows, plan_of, records, table, tuples
 
 
 def test_a_failed_stage_stops_the_rest_and_the_run_resumes_there(spark, lake):
@@ -74,3 +74,15 @@ def test_comparing_tables_sees_moved_nulls_and_lost_copies(spark):
         ("empty", 0, 0, 0, 0),
         ("rows", 4, 3, 2, 1),
     ]
+
+
+def test_only_tables_that_differ_are_matched_row_by_row(spark):
+    def digests(**tables):
+        return row_digests({n: table(spark, "a string", zip(rows)) for n, rows in tables.items()})
+
+    before, names = digests(first="xxy", second="xxz"), ["first", "second"]
+    reordered = compare_digests(before, digests(first="yxx", second="xzx"), names)
+    assert "digest#" not in plan_of(reordered)
+    assert tuples(reordered) == [("first", 3, 3, 0, 0), ("second", 3, 3, 0, 0)]
+    changed = compare_digests(before, digests(first="yxx", second="yyz"), names)
+    assert tuples(changed) == [("first", 3, 3, 0, 0), ("second", 3, 3, 2, 2)]
